@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverstar.functions.numbers import total
+from coverstar.functions.numbers import or_zero, total
+from coverstar.operators.combine import stacked
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
@@ -15,9 +16,29 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return values.where(F.col(key).isNull() | (F.col("row_count") > 1))
 
 
-def surplus_keys(key: str) -> Column:
-    """An aggregate: how many rows have a null key or repeat the key of another. Zero for a primary key."""
-    return F.count("*") - F.count_distinct(key)
+def audit_ids(owners: Mapping[str, DataFrame], users: Mapping[str, DataFrame]) -> DataFrame:
+    """Check integer primary keys (`owners`) and foreign keys (`users`), both given by column name.
+
+    Returns per `key` the owner's `row_count`, its `bad_ids` (null or repeated), and the `orphan_ids`
+    (null, or used but not owned). Ids are packed 64 to a word, so dense ones shuffle next to nothing.
+    """
+    ids = stacked(
+        rows.select(F.lit(key).alias("key"), F.col(key).alias("id"), F.lit(owns).alias("owns"))
+        for owns, tables in ((True, owners), (False, users))
+        for key, rows in tables.items()
+    )
+    owns, bit = F.col("owns"), F.expr("shiftleft(1L, int(id & 63))")
+    words = ids.groupBy("key", F.shiftright("id", 6)).agg(
+        F.count_if(owns).alias("rows"),
+        or_zero(F.bit_or(F.when(owns, bit))).alias("owned"),
+        or_zero(F.bit_or(bit)).alias("seen"),
+        F.count_if(~owns & F.isnull("id")).alias("null_uses"),
+    )
+    return words.groupBy("key").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.col("rows") - F.bit_count("owned")).alias("bad_ids"),
+        F.sum(F.bit_count("seen") - F.bit_count("owned") + F.col("null_uses")).alias("orphan_ids"),
+    )
 
 
 def missing_parents(rows: DataFrame, parents: DataFrame, key: str, *measures: Column) -> DataFrame:

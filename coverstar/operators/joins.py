@@ -46,6 +46,7 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a dimension: left, inner, left_semi or left_anti.
 
@@ -55,6 +56,7 @@ def lookup(
     copies of a row share their salt; adaptive execution splits what remains skewed.
 
     `keys_like` is a cheaper frame with about the same keys as `rows`, to find the hot keys in.
+    `salt_by` names columns that tell rows apart, so that the others need not be read for the salt.
     """
     if fits_broadcast(dimension):
         return join_on(rows, F.broadcast(dimension), keys, how, null_safe)
@@ -62,7 +64,7 @@ def lookup(
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_hashes, salts = _hot_keys(rows if keys_like is None else keys_like, key_hash)
     is_hot = key_hash.isin(hot_hashes)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*(salt_by or rows.columns)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     # The salted hash leads the join keys, which also lets the sort compare one number, not whole keys.
     routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(salt))

@@ -9,11 +9,13 @@ from coverstar.operators.joins import lookup, measured
 from coverstar.operators.ordered import SLICE, Slices
 from coverstar.session import shuffle_partitions
 
-SLICES_PER_TASK = 16
+SLICES_PER_TASK = 32
+
+Ranks = Mapping[str, Callable[[Column], Column]]
 
 
 def values_at_ranks(
-    rows: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
+    rows: DataFrame, by: Sequence[str], value: str, ranks: Ranks, even_share: Column | None = None
 ) -> DataFrame:
     """One row per group with `row_count` and, under each name in `ranks`, the value at that rank.
 
@@ -21,9 +23,16 @@ def values_at_ranks(
     size of the group. The value range is cut into many thin slices. Counting the rows per group and
     slice shows which slices hold a wanted rank, and only the distinct values in those few are
     shuffled and sorted. `rows` is scanned three times and must be repeatable.
+
+    The scan that finds the cuts is saved if the caller knows how the values are distributed and
+    passes `even_share`: an expression of `value` that rises with it and is spread evenly from 0 to 1.
     """
     rows = rows.select(*by, value)
-    sliced = Slices.of(rows, [value], count=SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)).assign(rows)
+    count = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    if even_share is None:
+        sliced = Slices.of(rows, [value], count=count).assign(rows)
+    else:
+        sliced = rows.withColumn(SLICE, F.floor(even_share * count))
     wanted = measured(_ranks_within_slices(sliced, by, ranks))
 
     candidates = lookup(sliced, wanted, [SLICE, *by], "inner", null_safe=True)
@@ -33,9 +42,7 @@ def values_at_ranks(
     return ranked.groupBy(*by, "row_count").agg(*picks)
 
 
-def _ranks_within_slices(
-    sliced: DataFrame, by: Sequence[str], ranks: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
+def _ranks_within_slices(sliced: DataFrame, by: Sequence[str], ranks: Ranks) -> DataFrame:
     """The slices of each group that hold a wanted rank, with those ranks counted from the slice's start."""
     group = Window.partitionBy(*by)
     size = F.col("count")

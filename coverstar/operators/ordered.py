@@ -54,23 +54,27 @@ class Slices:
     by: tuple[str, ...]
     count: int
     row_count: int
-    cuts: Column
+    cuts: dict[str, Column]
     cut_groups: frozenset[int]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), count: int | None = None) -> Slices:
         """Count `rows` and draw cuts from them in one pass: `count` slices, or one per shuffle task."""
         wanted = min(count or shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        keys = rows.select(_group_hash(by).alias(_GROUP), *order)
+        keys = rows.select(_group_hash(by).alias(_GROUP), *order) if by else rows.select(*order)
         row_count, drawn = _draw_sorted(keys, wanted * KEYS_DRAWN_PER_SLICE)
         slices = max(1, min(wanted, len(drawn), count or row_count // MIN_ROWS_PER_SLICE))
-        cuts = [drawn[number * len(drawn) // slices - 1] for number in range(1, slices)]
-        cut_groups = frozenset(cut[_GROUP] for cut in cuts)
-        return cls(tuple(order), tuple(by), slices, row_count, array_literal(cuts, keys.schema), cut_groups)
+        chosen = [drawn[number * len(drawn) // slices - 1] for number in range(1, slices)]
+        cuts = {key.name: array_literal((cut.get(key.name) for cut in chosen), key.dataType) for key in keys.schema}
+        return cls(tuple(order), tuple(by), slices, row_count, cuts, frozenset(cut.get(_GROUP, 0) for cut in chosen))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, from 0 to `count` - 1. It never falls along a group's order."""
-        return self._located(rows).drop(_GROUP, _KEY)
+        return self._located(rows).drop(_GROUP)
+
+    def number(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+        """Add a column that counts the rows of each group from `after` + 1, without gaps."""
+        return self.window(rows, **{name: row_number()}).withColumn(name, F.col(name) + after)
 
     def window(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per function. The order must have no ties within a group.
@@ -94,18 +98,27 @@ class Slices:
 
     def _located(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice by a binary search in the cuts, unrolled into one step per bit."""
-        group = _group_hash(self.by)
-        rows = rows.withColumns({_GROUP: group, _KEY: F.struct(group.alias(_GROUP), *self.order), SLICE: F.lit(0)})
-        key, found = F.col(_KEY), F.col(SLICE)
+        rows = rows.withColumns({_GROUP: _group_hash(self.by), SLICE: F.lit(0)})
+        found = F.col(SLICE)
         for bit in reversed(range((self.count - 1).bit_length())):
             step = 1 << bit
-            rows = rows.withColumn(SLICE, found + F.when(key > F.get(self.cuts, found + (step - 1)), step).otherwise(0))
+            rows = rows.withColumn(SLICE, found + F.when(self._is_above(found + (step - 1)), step).otherwise(0))
         return rows
 
+    def _is_above(self, cut_number: Column) -> Column:
+        """Whether that cut exists and the row comes after it. Plain arrays are far faster here than structs."""
+        above = None
+        for name, values in reversed(self.cuts.items()):
+            own, cut = F.col(name), F.get(values, cut_number)
+            greater = F.coalesce(own > cut, own.isNotNull())
+            above = greater if above is None else greater | (own.eqNullSafe(cut) & above)
+        return (cut_number < self.count - 1) & above
+
     def _carried(self, located: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
         """For each slice of a group that a cut runs through, what its other slices contribute."""
         cut_through = located.where(f"{_GROUP} IN ({', '.join(map(str, sorted(self.cut_groups)))})")
-        summaries = cut_through.groupBy(SLICE, *self.by).agg(
+        keyed = cut_through.withColumn(_KEY, F.struct(*self.order))
+        summaries = keyed.groupBy(SLICE, *self.by).agg(
             F.max(_GROUP).alias(_GROUP), *(f.summary.alias(f"_summary_{name}") for name, f in functions.items())
         )
         slices = Window.partitionBy(_GROUP, *self.by).orderBy(SLICE)
@@ -113,12 +126,6 @@ class Slices:
         return summaries.select(SLICE, *self.by, *across)
 
 
-def with_sequence(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Number all rows `after` + 1, `after` + 2, ... without gaps, in an order that has no ties."""
-    numbered = Slices.of(rows, order).window(rows, **{name: row_number()})
-    return numbered.withColumn(name, F.col(name) + after) if after else numbered
-
-
 def row_number() -> SlicedFunction:
     """The position of the row in its group, from 1."""
     return SlicedFunction(lambda rows: F.row_number().over(rows).cast("bigint"), F.count("*"), _sum_before, _add)
@@ -182,9 +189,9 @@ def _draw_sorted(keys: DataFrame, size: int) -> tuple[int, list[dict]]:
     Every value enters one of `size` lotteries, and the smallest hash wins. Unlike sampling a
     fraction, this needs no row count beforehand and cannot return more than was asked for.
     """
-    entries = keys.withColumn("_ticket", F.xxhash64(*keys.columns))
-    winners = entries.groupBy(F.pmod("_ticket", F.lit(size))).agg(
-        F.count("*").alias("_rows"), *(F.min_by(name, "_ticket").alias(name) for name in keys.columns)
+    entries = keys.withColumn("_lot", F.xxhash64(*keys.columns))
+    winners = entries.groupBy(F.pmod("_lot", F.lit(size))).agg(
+        F.count("*").alias("_rows"), *(F.min_by(name, "_lot").alias(name) for name in keys.columns)
     )
     drawn = F.to_json(
         F.sort_array(F.collect_list(F.struct(*keys.columns))), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}

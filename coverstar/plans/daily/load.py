@@ -13,6 +13,7 @@ from coverstar.operators.validation import is_loadable
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse.star import StarCounts, facts_with_dimensions, replace_star
 from coverstar.scratch import output_folder
+from coverstar.session import in_parallel
 from coverstar.small import collect_small
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
@@ -29,8 +30,11 @@ def load(enriched: DataFrame, warehouse: TableStore, run_time: datetime) -> Star
     new star passes its key checks, and then all tables change at once.
     """
     with warehouse.release() as release:
-        release.replace(QUARANTINE, enriched.where(~is_loadable()))
-        counts = replace_star(release, enriched.where(is_loadable()), run_time)
+        counts, _ = in_parallel(
+            warehouse.spark,
+            lambda: replace_star(release, enriched.where(is_loadable()), run_time),
+            lambda: release.replace(QUARANTINE, enriched.where(~is_loadable())),
+        )
     log.info("loaded %s: %s", warehouse.path, counts)
     return counts
 

@@ -28,9 +28,10 @@ def score_rows(rows: DataFrame) -> DataFrame:
     Each text adds the rarity of its value.
     """
     values = (F.col("age"), F.ln("bmi"), or_zero("children"), F.ln("charges"))
-    placed = rows.withColumns({name: value.cast("double") for name, value in zip(_COORDINATES, values)})
-    rough = _fit(placed)
-    trimmed = _fit(_with_number_scores(placed, rough).where(F.col("_numbers") <= TRIM_SCORE))
+    coordinates = (value.cast("double").alias(name) for name, value in zip(_COORDINATES, values))
+    placed = rows.select("*", smokes().alias("_smokes"), *coordinates)
+    rough = _fit(placed, F.lit(True))
+    trimmed = _fit(_with_number_scores(placed, rough), F.col("_numbers") <= TRIM_SCORE)
     rarities = _text_rarities(rows, sum(moments.count for moments in rough.values()))
     scored = lookup(_with_number_scores(placed, trimmed), measured(rarities), TEXT_COLUMNS, null_safe=True)
 
@@ -45,28 +46,30 @@ def flag_unusual_records(spark: SparkSession, data_dir: str, threshold: float =
     return score_rows(rows).withColumn("is_unusual", F.col("anomaly_score") > threshold)
 
 
-def _fit(placed: DataFrame) -> dict[bool, Moments]:
-    groups = placed.groupBy(smokes()).agg(moments_of(_COORDINATES)).collect()
-    return {is_smoker: read_moments(summary) for is_smoker, summary in groups}
+def _fit(placed: DataFrame, is_kept: Column) -> dict[bool, Moments]:
+    """The moments of smokers and of others. Grouping by `is_kept` computes its score once; a filter would not."""
+    groups = placed.groupBy("_smokes", is_kept).agg(moments_of(_COORDINATES)).collect()
+    return {is_smoker: read_moments(summary) for is_smoker, kept, summary in groups if kept}
 
 
 def _with_number_scores(placed: DataFrame, fits: dict[bool, Moments]) -> DataFrame:
     """Add half the squared Mahalanobis distance, and each number's half squared z-score given the rest."""
-    columns = {name: F.lit(0.0) for name in ("_numbers", *(f"_odd_{name}" for name in NUMBER_COLUMNS))}
-    for is_smoker, moments in fits.items():
-        for name, score in zip(list(columns), _number_scores(moments)):
-            columns[name] = F.when(smokes() == is_smoker, score).otherwise(columns[name])
-    return placed.withColumns(columns)
+    axes = range(len(_COORDINATES))
+    nothing = Moments(0, np.zeros(len(axes)), np.eye(len(axes)))
+    both = [fits.get(is_smoker, nothing) for is_smoker in (True, False)]
+    means = np.array([fit.means for fit in both])
+    # The small added variance gives a finite score to a deviation in a column that is otherwise constant.
+    precision = np.linalg.inv([fit.covariance + 1e-3 * np.eye(len(axes)) for fit in both])
 
+    def own(pair: np.ndarray) -> str:
+        return "if(_smokes, {}D, {}D)".format(*pair)
 
-def _number_scores(moments: Moments) -> list[Column]:
-    # The small added variance gives a finite score to a deviation in a column that is otherwise constant.
-    precision = np.linalg.inv(moments.covariance + 1e-3 * np.eye(len(_COORDINATES))).tolist()
-    offsets = [f"({name} - ({mean!r}D))" for name, mean in zip(_COORDINATES, moments.means.tolist())]
-    pulls = [" + ".join(f"({weight!r}D) * {offset}" for weight, offset in zip(row, offsets)) for row in precision]
-    distance = " + ".join(f"{offset} * ({pull})" for offset, pull in zip(offsets, pulls))
-    own = (f"pow({pull}, 2) / {precision[i][i]!r}D" for i, pull in enumerate(pulls))
-    return [F.expr(square) / 2 for square in (distance, *own)]
+    offsets = (f"{name} - {own(means[:, i])} AS _offset_{i}" for i, name in enumerate(_COORDINATES))
+    pulls = (" + ".join(f"{own(precision[:, i, j])} * _offset_{j}" for j in axes) + f" AS _pull_{i}" for i in axes)
+    distance = " + ".join(f"_offset_{i} * _pull_{i}" for i in axes)
+    odds = (f"_pull_{i} * _pull_{i} / {own(2 * precision[:, i, i])} AS _odd_{NUMBER_COLUMNS[i]}" for i in axes)
+    pulled = placed.selectExpr("*", *offsets).selectExpr("*", *pulls)
+    return pulled.selectExpr("*", f"({distance}) / 2 AS _numbers", *odds)
 
 
 def _text_rarities(rows: DataFrame, row_count: int) -> DataFrame:

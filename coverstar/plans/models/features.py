@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverstar.functions.columns import holds
 from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.numbers import or_zero
 from coverstar.functions.rating import BMI_CATEGORIES
@@ -19,10 +20,6 @@ MIN_ROWS_FOR_EFFECT = 20
 REGION_PREFIX = "region="
 
 
-def indicator(condition: Column) -> Column:
-    return F.when(condition, 1.0).otherwise(0.0)
-
-
 def clamp(value: Column, bounds: tuple[float, float]) -> Column:
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1])).cast("double")
 
@@ -33,11 +30,11 @@ def person_features(regions: Iterable[str]) -> dict[str, Column]:
     return {
         "age": age,
         "age^2": age * age,
-        "sex=male": indicator(F.col("sex") == "male"),
+        "sex=male": holds(F.col("sex") == "male"),
         "bmi": clamp(F.col("bmi"), PLAUSIBLE_BMI),
-        "bmi=obese": indicator(F.col("bmi") >= BMI_CATEGORIES.cuts[-1]),
+        "bmi=obese": holds(F.col("bmi") >= BMI_CATEGORIES.cuts[-1]),
         "children": clamp(or_zero("children"), PLAUSIBLE_CHILDREN),
-        **{REGION_PREFIX + name: indicator(F.col("region") == name) for name in regions},
+        **{REGION_PREFIX + name: holds(F.col("region") == name) for name in regions},
     }
 
 

@@ -1,27 +1,32 @@
-"""Linear and logistic models over named columns: fitted by MLlib, kept as a table, applied as an expression."""
+"""Linear models over named terms, which are numeric or boolean columns without nulls."""
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverstar.plans.models.moments import feature_moments
 from coverstar.small import collect_small, small_frame
 
 INTERCEPT = "intercept"
 COEFFICIENT_SCHEMA = "term string, coefficient double, training_mean double"
+# Each variance is raised by this share, so that terms which add up to a constant can be fitted.
+RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """Coefficients by term, `INTERCEPT` among them, and each term's mean over the training rows.
 
-    A model that had no rows to learn from has no terms and predicts null.
+    A model that had nothing to learn from has no terms and predicts null.
     """
 
     coefficients: Mapping[str, float]
@@ -29,14 +34,18 @@ class LinearModel:
 
     def score(self, terms: Mapping[str, Column]) -> Column:
         """The intercept plus the weighted terms."""
-        weighted = (terms[name] * self.coefficients[name] for name in sorted(self.coefficients) if name != INTERCEPT)
+        names = sorted(self.coefficients.keys() - {INTERCEPT})
+        weighted = (terms[name].cast("double") * self.coefficients[name] for name in names)
         return sum(weighted, F.lit(self.coefficients.get(INTERCEPT)).cast("double"))
 
     def probability(self, terms: Mapping[str, Column]) -> Column:
         return 1 / (1 + F.exp(-self.score(terms)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = ({"term": name, "coefficient": value, "training_mean": self.means[name]} for name, value in self.coefficients.items())
+        rows = (
+            {"term": name, "coefficient": coefficient, "training_mean": self.means[name]}
+            for name, coefficient in self.coefficients.items()
+        )
         return small_frame(spark, rows, COEFFICIENT_SCHEMA)
 
     @classmethod
@@ -45,36 +54,51 @@ class LinearModel:
         return cls({row.term: row.coefficient for row in rows}, {row.term: row.training_mean for row in rows})
 
 
-def fit_least_squares(rows: DataFrame, terms: Mapping[str, Column], label: Column, penalty: float) -> LinearModel:
-    """Ridge regression from a single aggregation of the normal equations."""
-    return _fit(rows, terms, label, GeneralizedLinearRegression(family="gaussian", regParam=penalty))
+def fit_least_squares(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
+    """Regress the label on the terms, in one scan."""
+    moments = feature_moments(rows, {**terms, "_label": label})
+    if not moments.count:
+        return LinearModel({}, {})
+    covariance, means = moments.covariance[:-1, :-1], moments.means[:-1]
+    slopes = _solve(covariance, moments.covariance[:-1, -1], np.diag(covariance))
+    return _model(terms, moments.means[-1] - slopes @ means, slopes, means)
 
 
-def fit_logistic(
-    rows: DataFrame, terms: Mapping[str, Column], label: Column, penalty: float = 0.0, tolerance: float = 1e-9
-) -> LinearModel:
-    """Newton's method, one aggregation per step. If only one class occurs, the intercept is infinite."""
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=tolerance, maxIter=30)
-    return _fit(rows, terms, label, estimator)
+def fit_discriminant(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
+    """The log-odds of a boolean label by Fisher's linear discriminant: one scan, where logistic regression takes ten."""
+    moments = feature_moments(rows, {**terms, "_label": label})
+    share, label_variance = moments.means[-1], moments.covariance[-1, -1]
+    if not label_variance:
+        return LinearModel({}, {})
+    covariance, means = moments.covariance[:-1, :-1], moments.means[:-1]
+    gap = moments.covariance[:-1, -1] / label_variance
+    within_classes = covariance - label_variance * np.outer(gap, gap)
+    slopes = _solve(within_classes, gap, np.diag(covariance))
+    midpoint = means + (0.5 - share) * gap
+    return _model(terms, math.log(share / (1 - share)) - slopes @ midpoint, slopes, means)
+
+
+def fit_logistic(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
+    """Maximum-likelihood logistic regression by MLlib. If only one class occurs, the intercept is infinite."""
+    moments = feature_moments(rows, {**terms, "_label": label})
+    if not moments.count:
+        return LinearModel({}, {})
+    means, varies, slopes = moments.means[:-1], moments.deviations[:-1] > 0, np.zeros(len(terms))
+    if not moments.deviations[-1]:
+        return _model(terms, math.inf if moments.means[-1] else -math.inf, slopes, means)
 
+    values = F.array(*(column.cast("double") for column in itertools.compress(terms.values(), varies)))
+    examples = rows.select(array_to_vector(values.cast("array<double>")), label.cast("double")).toDF("features", "label")
+    fitted = GeneralizedLinearRegression(family="binomial", tol=1e-8, maxIter=30).fit(examples)
+    slopes[varies] = fitted.coefficients
+    return _model(terms, fitted.intercept, slopes, means)
 
-def _fit(
-    rows: DataFrame, terms: Mapping[str, Column], label: Column, estimator: GeneralizedLinearRegression
-) -> LinearModel:
-    """Terms that are constant cannot be told from the intercept; they get a coefficient of zero."""
-    values = [column.cast("double") for column in (label, *terms.values())]
-    summaries = rows.agg(*(F.array(*map(measure, values)) for measure in (F.min, F.max, F.avg))).first()
-    (lowest, highest, _), *ranges = zip(*summaries)
-    if lowest is None:
-        return LinearModel({}, {})
 
-    means = {INTERCEPT: 1.0} | {name: mean for name, (_, _, mean) in zip(terms, ranges)}
-    coefficients = dict.fromkeys(means, 0.0)
-    if lowest == highest:
-        certain = math.inf if lowest else -math.inf
-        return LinearModel(coefficients | {INTERCEPT: certain if estimator.getFamily() == "binomial" else lowest}, means)
+def _solve(covariance: np.ndarray, target: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """A constant term has no variance and no covariances, and gets a slope of zero."""
+    return np.linalg.solve(covariance + np.diag(np.where(variances > 0, RIDGE * variances, 1)), target)
+
 
-    varying = [name for name, (low, high, _) in zip(terms, ranges) if low < high]
-    features = array_to_vector(F.array(*(terms[name] for name in varying)).cast("array<double>"))
-    fitted = estimator.fit(rows.select(features.alias("features"), values[0].alias("label")))
-    return LinearModel(coefficients | {INTERCEPT: fitted.intercept} | dict(zip(varying, fitted.coefficients.tolist())), means)
+def _model(terms: Iterable[str], intercept: float, slopes: np.ndarray, means: np.ndarray) -> LinearModel:
+    names = [INTERCEPT, *terms]
+    return LinearModel(dict(zip(names, [float(intercept), *slopes.tolist()])), dict(zip(names, [1.0, *means.tolist()])))

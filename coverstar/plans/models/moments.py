@@ -1,13 +1,15 @@
 """Means and covariances of a few columns, from one scan."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from coverstar.small import collect_small
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -40,7 +42,37 @@ def read_moments(summary: Row) -> Moments:
     size = len(summary.means)
     if not summary.rows:
         return Moments(0, np.zeros(size), np.zeros((size, size)))
-    covariance = np.zeros((size, size))
-    covariance[np.triu_indices(size)] = summary.covariances
-    covariance += np.triu(covariance, 1).T
-    return Moments(summary.rows, np.array(summary.means), covariance * np.outer(summary.varies, summary.varies))
+    covariance = symmetric(summary.covariances, size) * np.outer(summary.varies, summary.varies)
+    return Moments(summary.rows, np.array(summary.means), covariance)
+
+
+def feature_moments(rows: DataFrame, features: Mapping[str, Column]) -> Moments:
+    """The moments of many non-null features: booleans with few combinations, and numbers of modest size.
+
+    Rows are grouped by the booleans, so only the products of the numbers are summed for each row.
+    """
+    values = rows.select(*(column.alias(f"x{i}") for i, column in enumerate(features.values())))
+    flags = [i for i, (_, kind) in enumerate(values.dtypes) if kind == "boolean"]
+    numbers = [i for i in range(len(features)) if i not in flags]
+    factors = ["1D", *(f"x{i}" for i in numbers)]
+    sums = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(factors, 2))
+    cells = values.groupBy(*(f"x{i}" for i in flags)).agg(F.expr(f"array({sums})"))
+
+    # Within a cell each feature, and a constant that comes last, is a multiple of one of the factors.
+    in_factors = np.zeros((len(features) + 1, len(factors)))
+    in_factors[[-1, *numbers], range(len(factors))] = 1
+    products = np.zeros((len(features) + 1, len(features) + 1))
+    for *cell, cell_sums in sorted(collect_small(cells, "combinations of features")):
+        in_factors[flags, 0] = cell
+        products += in_factors @ symmetric(cell_sums, len(factors)) @ in_factors.T
+
+    count = products[-1, -1]
+    means, squares = products[-1, :-1] / max(count, 1), products[:-1, :-1] / max(count, 1)
+    varies = np.diag(squares) - means**2 > 1e-12 * np.diag(squares)
+    return Moments(round(count), means, (squares - np.outer(means, means)) * np.outer(varies, varies))
+
+
+def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T

@@ -3,14 +3,17 @@
 import logging
 import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.functions.rating import smokes
 from coverstar.operators.enrichment import clean_valid
-from coverstar.plans.models.features import REGION_PREFIX, in_newest_batch, indicator, large_regions, person_features
+from coverstar.plans.models.features import REGION_PREFIX, in_newest_batch, large_regions, person_features
 from coverstar.plans.models.linear import INTERCEPT, LinearModel, fit_least_squares
 from coverstar.scratch import output_folder
+from coverstar.session import in_parallel
+from coverstar.small import collect_small
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.sources.tables import read_table
 
@@ -21,8 +24,8 @@ PRICING_MODEL, PRICING_EVALUATION = "pricing_model", "pricing_evaluation"
 INPUTS = ("age", "sex", "bmi", "children", "smoker", "region")
 # Smoking costs more the heavier the smoker is.
 INTERACTIONS = {"smoker*bmi": ("smoker", "bmi"), "smoker*obese": ("smoker", "bmi=obese")}
-# Training charges are capped at the upper quantile, and no price is below the lower one.
-CHARGE_QUANTILES = (0.005, 0.995)
+# Training charges are capped at the last quantile, and no price is below the first.
+CHARGE_QUANTILES = (0.005, 0.5, 0.995)
 
 
 class PricingModel:
@@ -33,7 +36,7 @@ class PricingModel:
         self._minimum = F.lit(tables.notes[PRICING_MODEL]["minimum_price"]).cast("double")
         self.baseline = F.lit(tables.notes[PRICING_MODEL]["median_charges"]).cast("double")
         regions = [term.removeprefix(REGION_PREFIX) for term in self._linear.means if term.startswith(REGION_PREFIX)]
-        self._terms = _terms(regions)
+        self._terms = {name: column.cast("double") for name, column in _terms(regions).items()}
 
     def price(self) -> Column:
         return F.greatest(self._linear.score(self._terms), self._minimum).alias("predicted_charges")
@@ -64,10 +67,9 @@ class PricingModel:
 
 def train_pricing_model(training: DataFrame, store: TableStore) -> None:
     """Fit the model to cleaned rows and store it. Capping the charges keeps typing errors from steering it."""
-    low, high = CHARGE_QUANTILES
-    [quantiles] = training.agg(F.percentile_approx("charges", [low, 0.5, high], 2000)).first()
-    minimum, median, cap = quantiles or (None, None, None)
-    model = fit_least_squares(training, _terms(large_regions(training)), F.least("charges", F.lit(cap)), penalty=0.1)
+    quantiles, regions = in_parallel(store.spark, lambda: _charge_quantiles(training), lambda: large_regions(training))
+    minimum, median, cap = quantiles
+    model = fit_least_squares(training, _terms(regions), F.least("charges", F.lit(cap)))
     with store.release() as release:
         release.replace(PRICING_MODEL, model.to_frame(store.spark))
         release.notes[PRICING_MODEL] = {"minimum_price": minimum, "median_charges": median}
@@ -106,9 +108,20 @@ def _train_on_earlier_batches(raw_rows: DataFrame, store: TableStore) -> tuple[P
     return PricingModel(store.snapshot()), rows.where(is_test)
 
 
+def _charge_quantiles(training: DataFrame) -> list[float | None]:
+    """`CHARGE_QUANTILES` to within 1%. Unlike a sketch, a histogram does not depend on the order of the rows."""
+    bins = sorted(collect_small(training.groupBy(F.rint(F.ln("charges") * 50) / 50).count(), "bins of charges"))
+    if not bins:
+        return [None] * len(CHARGE_QUANTILES)
+    logarithms, counts = np.array(bins).T
+    return np.exp(logarithms[np.searchsorted(counts.cumsum() / counts.sum(), CHARGE_QUANTILES)]).tolist()
+
+
 def _terms(regions: list[str]) -> dict[str, Column]:
-    features = person_features(regions) | {"smoker": indicator(smokes())}
-    return features | {name: features[first] * features[second] for name, (first, second) in INTERACTIONS.items()}
+    terms = person_features(regions) | {"smoker": smokes()}
+    for name, (first, second) in INTERACTIONS.items():
+        terms[name] = terms[first].cast("double") * terms[second].cast("double")
+    return terms
 
 
 def _input_of(feature: str) -> str:

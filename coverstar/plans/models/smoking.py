@@ -1,9 +1,8 @@
 """Estimating the smoker answer where it is missing or unclear."""
 
 import logging
-import math
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from coverstar.functions.text import cleaned
 from coverstar.operators.enrichment import TEXT_COLUMNS
 from coverstar.operators.validation import is_valid
 from coverstar.plans.models.features import clamp, in_newest_batch, large_regions, person_features
-from coverstar.plans.models.linear import INTERCEPT, fit_logistic
+from coverstar.plans.models.linear import fit_discriminant
 from coverstar.scratch import output_folder
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
@@ -21,12 +20,13 @@ log = logging.getLogger(__name__)
 
 SMOKER_MODEL = "smoker_model"
 PLAUSIBLE_CHARGES = (500, 100_000)
+ROC_BINS = 10_000
 
 
 def estimate_smoking(raw_rows: DataFrame, store: TableStore) -> DataFrame:
     """`smoker_probability` for the rows without a clear answer and, as a test, for the newest batch.
 
-    A logistic model learns from the other batches that smokers pay more than others like them. It is
+    A linear model learns from the other batches that smokers pay more than others like them. It is
     stored with its area under the ROC curve on the newest batch. Without examples of both answers
     there is nothing to learn, and the probability is null.
     """
@@ -38,12 +38,11 @@ def estimate_smoking(raw_rows: DataFrame, store: TableStore) -> DataFrame:
     is_example = ~in_newest_batch(usable) & F.isnotnull("known_smoker")
     examples = usable.where(is_example)
     terms = person_features(large_regions(examples)) | {"ln(charges)": F.ln(clamp(F.col("charges"), PLAUSIBLE_CHARGES))}
-    model = fit_logistic(examples, terms, F.col("known_smoker"), penalty=1e-4, tolerance=0.05)
+    model = fit_discriminant(examples, terms, F.col("known_smoker"))
 
-    has_learnt = math.isfinite(model.coefficients.get(INTERCEPT, math.nan))
-    probability = model.probability(terms) if has_learnt else F.lit(None).cast("double")
-    scored = usable.where(~is_example).select("src_id", "known_smoker", probability.alias("smoker_probability"))
-    quality = {"area_under_roc": _area_under_roc(scored) if has_learnt else None}
+    probability = model.probability(terms).alias("smoker_probability")
+    scored = usable.where(~is_example).select("src_id", "known_smoker", probability)
+    quality = {"area_under_roc": area_under_roc(scored, "smoker_probability", "known_smoker")}
     with store.release() as release:
         release.replace(SMOKER_MODEL, model.to_frame(store.spark))
         release.notes[SMOKER_MODEL] = quality
@@ -57,9 +56,10 @@ def impute_smoker(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return estimate_smoking(read_table(spark, data_dir, "raw_rows"), store)
 
 
-def _area_under_roc(scored: DataFrame) -> float:
-    """Probabilities are binned, so that each task sends on at most a thousand counts."""
-    answers = scored.dropna().select(
-        F.rint(F.col("smoker_probability") * 1000).alias("rawPrediction"), F.col("known_smoker").cast("double").alias("label")
-    )
-    return BinaryClassificationEvaluator().evaluate(answers)
+def area_under_roc(scored: DataFrame, probability: str, label: str) -> float | None:
+    """The chance that a positive row scores above a negative one, from a histogram of `ROC_BINS` bins."""
+    bins = scored.dropna(subset=[probability, label]).groupBy(F.floor(F.col(probability) * ROC_BINS))
+    counts = sorted(bins.agg(F.count_if(label), F.count_if(~F.col(label))).collect())
+    _, positives, negatives = np.array(counts, dtype=float).reshape(-1, 3).T
+    pairs = positives.sum() * negatives.sum()
+    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None

@@ -15,6 +15,7 @@ from coverstar.errors import CoverstarError
 from coverstar.functions.numbers import total
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, smokes
 from coverstar.operators.enrichment import clean_valid
+from coverstar.plans.models.moments import symmetric
 from coverstar.scratch import materialize, output_folder
 from coverstar.small import small_frame
 from coverstar.sources.store import TableStore
@@ -78,9 +79,7 @@ class _Likelihood:
         weight = F.col("row_count") * _product(dict(zip(self._levels, np.exp(logs))))
         regions = self._cells.withColumn("weight", weight).groupBy("region").agg(*self._per_region)
         normaliser, fitted, spread = regions.agg(*self._overall).first()
-        curvature = np.zeros((len(logs), len(logs)))
-        curvature[np.triu_indices(len(logs))] = spread
-        return logs @ self.observed - normaliser, self.observed - fitted, curvature + np.triu(curvature, 1).T
+        return logs @ self.observed - normaliser, self.observed - fitted, symmetric(spread, len(logs))
 
 
 def balance_rating_factors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from coverstar.functions.dates import day_of, month_of
 from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from coverstar.operators.feeds import asks_for_money, distinct_claims, distinct_payments, latest_policies, pay_days
 from coverstar.operators.joins import lookup, measured
-from coverstar.plans.warehouse.incremental import region_ids
+from coverstar.plans.warehouse.star import REGION_DIMENSION
 from coverstar.scratch import output_folder, scratch_scope
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
@@ -24,7 +24,7 @@ def judged_payments(payments: DataFrame, records: DataFrame, regions: DataFrame)
     policies = latest_policies(records, "region").select("policy_id", "record_id", F.col("region").alias("region_name"))
     rows = distinct_payments(payments, "policy_id", month_of("paid_at").alias("paid_month"), "amount")
     rows = lookup(rows, measured(policies), ["policy_id"], keys_like=payments)
-    rows = lookup(rows, measured(region_ids(regions)), ["region_name"])
+    rows = lookup(rows, measured(REGION_DIMENSION.ids(regions)), ["region_name"])
     faults = [
         (F.isnull("policy_id"), "no_policy_id"),
         (F.isnull("record_id"), "unknown_policy"),

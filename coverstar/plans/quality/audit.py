@@ -19,7 +19,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     gives up its rows with the smallest tickets, found by rank without sorting the stratum.
     """
     entries = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), row_id))
-    limits = values_at_ranks(entries, strata, "_ticket", {"_last_ticket": lambda size: F.ceil(size / one_in)})
+    last_drawn = {"_last_ticket": lambda size: F.ceil(size / one_in)}
+    limits = values_at_ranks(entries, strata, "_ticket", last_drawn, even_share=F.col("_ticket") / 2.0**64 + 0.5)
     drawn = lookup(entries, measured(limits), strata, null_safe=True).where(F.col("_ticket") <= F.col("_last_ticket"))
     return drawn.select(*rows.columns, F.col("row_count").alias("stratum_rows"))
 

@@ -1,6 +1,7 @@
 """The rating factors and the risk score, held against the charges."""
 
 import itertools
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,14 +68,20 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.withColumn("lift", ratio("avg_charges", overall))
 
 
-def correlations(rows: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair of numeric columns, over the rows that have both, in one scan."""
-    pairs = (_correlation(first, second) for first, second in itertools.combinations(sorted(rows.columns), 2))
+def correlations(rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+    """Pearson's coefficient for each pair of numeric columns, over the rows that have both, in one scan.
+
+    Only the `optional` columns may hold nulls. The other pairs share their aggregates.
+    """
+    pairs = (_correlation(*pair, optional) for pair in itertools.combinations(sorted(rows.columns), 2))
     return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
-def _correlation(first: str, second: str) -> Column:
-    a, b = F.when(F.isnotnull(second), F.col(first)), F.when(F.isnotnull(first), F.col(second))
+def _correlation(first: str, second: str, optional: Collection[str]) -> Column:
+    a, b = (
+        F.when(F.isnotnull(other), F.col(own)) if other in optional else F.col(own)
+        for own, other in ((first, second), (second, first))
+    )
     # The variance of a constant can come out as a speck of rounding error, but its range cannot.
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     coefficient = ratio(F.covar_pop(first, second), F.stddev_pop(a) * F.stddev_pop(b))
@@ -89,4 +96,4 @@ def _correlation(first: str, second: str) -> Column:
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the rating factors go with each other and with the charges."""
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).withColumn("smoker", smokes().cast("int"))
-    return correlations(rows.select(*FACTORS))
+    return correlations(rows.select(*FACTORS), optional=["children"])

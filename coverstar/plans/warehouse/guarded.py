@@ -8,7 +8,7 @@ from coverstar.functions.text import clean_text
 from coverstar.operators.enrichment import enrich
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.validation import is_valid
-from coverstar.plans.warehouse.incremental import region_ids
+from coverstar.plans.warehouse.star import REGION_DIMENSION
 from coverstar.scratch import output_folder, scratch_scope
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
@@ -42,7 +42,7 @@ def load_guarded(raw_rows: DataFrame, regions: DataFrame, warehouse: TableStore)
     All batches are judged in one pass and written in a second. Published batches are not loaded
     again, while aborted ones get another chance on each run, say after a region was added.
     """
-    ids = measured(region_ids(regions))
+    ids = measured(REGION_DIMENSION.ids(regions))
     is_published = F.col("outcome") == "published"
     with warehouse.release() as release:
         release.create(_SCHEMAS)

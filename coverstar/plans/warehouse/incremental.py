@@ -9,44 +9,67 @@ from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.numbers import or_zero
 from coverstar.operators.combine import stacked
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid, enrich
-from coverstar.operators.joins import join_on, lookup, measured
+from coverstar.operators.joins import fits_broadcast, lookup, measured
+from coverstar.operators.ordered import Slices
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse import star
-from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, PRIMARY_KEYS, REGIONS
+from coverstar.plans.warehouse.star import CUSTOMER_DIMENSION, CUSTOMERS, FACTS, REGION_DIMENSION, Dimension
 from coverstar.scratch import materialize, output_folder, scratch_scope
+from coverstar.session import in_parallel
 from coverstar.small import collect_small
 from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import read_table
 
 
-def region_ids(regions: DataFrame) -> DataFrame:
-    """One id per region name. A name that is stored under several ids takes the smallest."""
-    return regions.dropna(subset="region_id").groupBy("region_name").agg(F.min("region_id").alias("region_id"))
+@scratch_scope()
+def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> None:
+    """Append the customers and regions that are new, and then one fact per enriched row."""
+    release.create(star.STAR_SCHEMAS)
+    last = _last_ids(release)
+    (customers, last_customer), (regions, last_region), arrival = in_parallel(
+        release.spark,
+        lambda: _extend_dimension(release, CUSTOMER_DIMENSION, enriched, last["customer_id"]),
+        lambda: _extend_dimension(release, REGION_DIMENSION, enriched, last["region_id"]),
+        lambda: Slices.of(enriched, ["src_id"]),
+    )
+    release.append(FACTS, star.claim_facts(enriched, arrival, customers, regions, run_time, last["claim_id"]))
+    release.notes["last_ids"] = {
+        "release": release.number + 1,
+        "customer_id": last_customer,
+        "region_id": last_region,
+        "claim_id": last["claim_id"] + arrival.row_count,
+    }
 
 
-def customer_ids(customers: DataFrame) -> DataFrame:
-    """One id per customer key. A customer who is stored under several ids takes the smallest."""
-    return customers.dropna(subset="customer_id").groupBy(*CUSTOMER_KEY).agg(F.min("customer_id").alias("customer_id"))
+def _extend_dimension(release: Release, dimension: Dimension, rows: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """Append the unseen members of `rows`. Returns the ids of all their members, and the last id in use.
 
+    Stored and arriving keys meet in one aggregation, which no repeated key on either side can skew.
+    """
+    key, id_column = dimension.key, dimension.id_column
+    arriving, stored = dimension.appearances(rows), release.read(dimension.table).select(*key, id_column)
+    if fits_broadcast(arriving) and not fits_broadcast(stored):
+        stored = lookup(stored, arriving.select(*key).distinct(), key, "left_semi", null_safe=True)
+    firsts = (F.min(name).alias(name) for name in (id_column, "src_id", "ingestion_ts"))
+    members = materialize(stacked([arriving, stored]).groupBy(*key).agg(*firsts).dropna(subset="src_id"))
 
-@scratch_scope()
-def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> DataFrame:
-    """Append unseen customers and regions, then one fact per enriched row, and return the new facts."""
-    release.create(star.STAR_SCHEMAS)
-    last = _last_ids(release)
-    customers = measured(customer_ids(release.read(CUSTOMERS)))
-    regions = measured(region_ids(release.read(REGIONS)))
-    new_customers = release.append(CUSTOMERS, star.customer_dimension(enriched, customers, last["customer_id"]))
-    new_regions = release.append(REGIONS, star.region_dimension(enriched, regions, last["region_id"]))
-    customers = customers.union(new_customers.select(customers.columns))
-    regions = regions.union(new_regions.select(regions.columns))
-    return release.append(FACTS, star.claim_facts(enriched, customers, regions, run_time, last["claim_id"]))
+    ids = members.dropna(subset=id_column)
+    unseen, last = dimension.numbered(members.where(F.isnull(id_column)).drop(id_column), after)
+    if last > after:
+        ids = stacked([ids, release.append(dimension.table, unseen)])
+    return ids, last
 
 
 def _last_ids(release: Release) -> dict[str, int]:
-    """The greatest ids in use. Those that only orphaned facts hold count too, lest they gain an owner."""
-    rows = stacked(map(release.read, PRIMARY_KEYS))
-    return rows.agg(*(or_zero(F.max(key)).alias(key) for key in PRIMARY_KEYS.values())).first().asDict()
+    """The greatest ids in use. Those that only orphaned facts hold count too, lest they gain an owner.
+
+    The tables are scanned only if something other than `extend_star` has changed them since.
+    """
+    noted = release.notes.get("last_ids", {})
+    if noted.get("release") == release.number:
+        return noted
+    rows = stacked(map(release.read, star.PRIMARY_KEYS))
+    return rows.agg(*(or_zero(F.max(key)).alias(key) for key in star.PRIMARY_KEYS.values())).first().asDict()
 
 
 def append_new_batches(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime) -> list[datetime]:
@@ -55,13 +78,13 @@ def append_new_batches(raw_rows: DataFrame, warehouse: TableStore, run_time: dat
     The list of loaded batches is published together with their facts, so a retry never doubles them.
     """
     offered = [row.batch_ts for row in collect_small(raw_rows.select("batch_ts").distinct(), "batches")]
-    with warehouse.release() as release:
-        loaded = release.notes.setdefault("loaded_batches", [])
-        new = sorted(batch_ts for batch_ts in offered if batch_ts.isoformat() not in loaded)
-        if new:
-            rows = raw_rows.where(F.col("batch_ts").isin([timestamp_literal(batch_ts) for batch_ts in new]))
+    loaded = warehouse.snapshot().notes.get("loaded_batches", [])
+    new = sorted(set(offered) - set(map(datetime.fromisoformat, loaded)))
+    if new:
+        rows = raw_rows.where(F.col("batch_ts").isin([timestamp_literal(batch_ts) for batch_ts in new]))
+        with warehouse.release() as release:
             extend_star(release, enrich(rows), run_time)
-            loaded.extend(batch_ts.isoformat() for batch_ts in new)
+            release.notes["loaded_batches"] = loaded + [batch_ts.isoformat() for batch_ts in new]
     return new
 
 
@@ -84,18 +107,22 @@ def merged_customers(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
     A customer who comes again keeps every stored row and id and only gets a newer `ingestion_ts`.
     """
-    incoming = materialize(
-        rows.groupBy(*CUSTOMER_KEY).agg(F.min("src_id").alias("src_id"), F.max("batch_ts").alias("seen_at"))
+    both = stacked([CUSTOMER_DIMENSION.appearances(rows), stored.select(*CUSTOMER_KEY)])
+    customers = both.groupBy(*CUSTOMER_KEY).agg(
+        F.min("src_id").alias("src_id"),
+        F.max("ingestion_ts").alias("seen_at"),
+        F.bool_or(F.isnull("src_id")).alias("is_stored"),
     )
-    old = lookup(stored, incoming.drop("src_id"), CUSTOMER_KEY, null_safe=True).withColumns(
+    incoming = materialize(customers.dropna(subset="src_id"))
+    old = lookup(stored, measured(incoming.where("is_stored")), CUSTOMER_KEY, null_safe=True).withColumns(
         {
             "ingestion_ts": F.coalesce("seen_at", "ingestion_ts"),
             "change_kind": F.when(F.isnull("seen_at"), "kept").otherwise("updated"),
         }
     )
     [last_id] = stored.agg(or_zero(F.max("customer_id"))).first()
-    unseen = join_on(incoming, stored.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_anti", null_safe=True)
-    new = star.numbered_customers(unseen.withColumnRenamed("seen_at", "ingestion_ts"), last_id)
+    unseen = incoming.where(~F.col("is_stored")).withColumnRenamed("seen_at", "ingestion_ts")
+    new, _ = CUSTOMER_DIMENSION.numbered(unseen, last_id)
     columns = [*stored.columns, "change_kind"]
     return old.select(columns).union(new.withColumn("change_kind", F.lit("inserted")).select(columns))
 

@@ -10,7 +10,7 @@ from coverstar.operators.enrichment import clean_valid, enrich
 from coverstar.operators.validation import is_loadable
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse import star
-from coverstar.scratch import output_folder, scratch_scope
+from coverstar.scratch import output_folder
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.sources.tables import read_table
 
@@ -22,9 +22,9 @@ def build_dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
     warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    with scratch_scope(), warehouse.release() as release:
+    with warehouse.release() as release:
         release.create(star.STAR_SCHEMAS)
-        return release.replace(star.CUSTOMERS, star.customer_dimension(rows))
+        return star.CUSTOMER_DIMENSION.rebuild(release, rows)
 
 
 def build_dim_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -34,9 +34,9 @@ def build_dim_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
     warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    with scratch_scope(), warehouse.release() as release:
+    with warehouse.release() as release:
         release.create(star.STAR_SCHEMAS)
-        return release.replace(star.REGIONS, star.region_dimension(rows))
+        return star.REGION_DIMENSION.rebuild(release, rows)
 
 
 def build_fact_claims(

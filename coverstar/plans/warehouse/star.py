@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from coverstar.errors import ConstraintError
 from coverstar.functions.dates import timestamp_literal
-from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES
-from coverstar.operators.combine import side_by_side
-from coverstar.operators.constraints import orphan_count, surplus_keys
+from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, Bands
+from coverstar.operators.constraints import audit_ids
 from coverstar.operators.enrichment import CUSTOMER_KEY
-from coverstar.operators.joins import join_on, lookup
-from coverstar.operators.ordered import with_sequence
+from coverstar.operators.joins import lookup
+from coverstar.operators.ordered import Slices
 from coverstar.scratch import materialize, scratch_scope
+from coverstar.session import in_parallel
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import table_path
 
@@ -37,24 +37,48 @@ STANDING_TABLES = {CUSTOMERS: "wh_customers", REGIONS: "wh_regions", FACTS: "wh_
 
 
 @dataclass(frozen=True)
-class StarCounts:
-    """The size of a star and the rows that break its constraints."""
+class Dimension:
+    """A dimension table: its surrogate id, its natural key and the bands that it derives from the key."""
+
+    table: str
+    id_column: str
+    key: tuple[str, ...]
+    bands: tuple[Bands, ...] = ()
+
+    def appearances(self, rows: DataFrame) -> DataFrame:
+        """The natural key, src_id and ingestion_ts of each cleaned row."""
+        named = rows.withColumnsRenamed({"region": "region_name", "batch_ts": "ingestion_ts"})
+        return named.select(*self.key, "src_id", "ingestion_ts")
+
+    def numbered(self, members: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
+        """Give materialized `members` their bands and ids above `after`; also returns the last id given."""
+        arrival = Slices.of(members, ["src_id"])
+        numbered = arrival.number(members, self.id_column, after)
+        return numbered.select("*", *(bands.label() for bands in self.bands)), after + arrival.row_count
+
+    @scratch_scope()
+    def rebuild(self, release: Release, rows: DataFrame) -> DataFrame:
+        """Replace the table by the members that occur in the cleaned `rows`, and return it."""
+        firsts = (F.min(name).alias(name) for name in ("src_id", "ingestion_ts"))
+        members, _ = self.numbered(materialize(self.appearances(rows).groupBy(*self.key).agg(*firsts)))
+        return release.replace(self.table, members)
 
-    source_rows: int
-    customer_rows: int
-    region_rows: int
-    fact_rows: int
-    bad_customer_ids: int
-    bad_region_ids: int
-    bad_region_names: int
-    bad_claim_ids: int
-    customer_orphans: int
-    region_orphans: int
+    def ids(self, stored: DataFrame) -> DataFrame:
+        """One id per natural key of a table that may hold anything. Of several ids the smallest counts."""
+        return stored.dropna(subset=self.id_column).groupBy(*self.key).agg(F.min(self.id_column).alias(self.id_column))
 
-    @property
-    def is_sound(self) -> bool:
-        faults = (count for name, count in vars(self).items() if not name.endswith("_rows"))
-        return self.fact_rows == self.source_rows and not any(faults)
+
+CUSTOMER_DIMENSION = Dimension(CUSTOMERS, "customer_id", CUSTOMER_KEY, (AGE_GROUPS, BMI_CATEGORIES))
+REGION_DIMENSION = Dimension(REGIONS, "region_id", ("region_name",))
+
+
+@dataclass(frozen=True)
+class StarCounts:
+    """The rows of each table, the ids that are null or repeated, and the facts' ids that lead nowhere."""
+
+    rows: dict[str, int]
+    bad_ids: int
+    orphans: int
 
 
 def create_star(warehouse: TableStore) -> None:
@@ -74,70 +98,44 @@ def start_from_standing(warehouse: TableStore, data_dir: str, *tables: str) -> N
             release.attach(name, table_path(data_dir, STANDING_TABLES[name]))
 
 
-def customer_dimension(rows: DataFrame, known: DataFrame | None = None, after: int = 0) -> DataFrame:
-    """One row per customer in the cleaned `rows` who is not among the `known` keys, with ids above `after`."""
-    members = rows.groupBy(*CUSTOMER_KEY).agg(F.min("src_id").alias("src_id"), F.min("batch_ts").alias("ingestion_ts"))
-    if known is not None:
-        members = join_on(members, known, CUSTOMER_KEY, "left_anti", null_safe=True)
-    return numbered_customers(members, after)
-
-
-def numbered_customers(members: DataFrame, after: int) -> DataFrame:
-    """Give new members of the customer dimension their bands and, in `src_id` order, ids above `after`."""
-    numbered = with_sequence(materialize(members), "customer_id", ["src_id"], after)
-    return numbered.select("*", AGE_GROUPS.label(), BMI_CATEGORIES.label())
-
-
-def region_dimension(rows: DataFrame, known: DataFrame | None = None, after: int = 0) -> DataFrame:
-    """One row per region in the cleaned `rows` that is not among the `known` names, with ids above `after`."""
-    members = rows.groupBy(F.col("region").alias("region_name")).agg(F.min("src_id").alias("src_id"))
-    if known is not None:
-        members = members.join(known, "region_name", "left_anti")
-    return with_sequence(materialize(members), "region_id", ["src_id"], after)
-
-
 def claim_facts(
-    enriched: DataFrame, customers: DataFrame, regions: DataFrame, run_time: datetime, after: int = 0
+    enriched: DataFrame, arrival: Slices, customers: DataFrame, regions: DataFrame, run_time: datetime, after: int = 0
 ) -> DataFrame:
-    """One fact per enriched row, with a claim id above `after`. An id that cannot be resolved is null."""
-    rows = enriched.select(
-        "src_id", *CUSTOMER_KEY, F.col("region").alias("region_name"), "charges", "charges_bucket", "risk_score", "job_version"
-    )
-    facts = with_sequence(rows, "claim_id", ["src_id"], after)
-    facts = lookup(facts, regions.select("region_name", "region_id"), ["region_name"], keys_like=rows)
-    facts = lookup(facts, customers.select(*CUSTOMER_KEY, "customer_id"), CUSTOMER_KEY, null_safe=True, keys_like=rows)
+    """One fact per enriched row, with claim ids above `after`. A dimension id that cannot be found is null."""
+    rows = enriched.withColumnRenamed("region", "region_name")
+    facts = arrival.number(rows, "claim_id", after)
+    for dimension, table in ((REGION_DIMENSION, regions), (CUSTOMER_DIMENSION, customers)):
+        ids = table.select(*dimension.key, dimension.id_column)
+        facts = lookup(facts, ids, dimension.key, null_safe=True, keys_like=rows, salt_by=["src_id"])
     return facts.withColumn("loaded_at", timestamp_literal(run_time))
 
 
-@scratch_scope()
 def replace_star(release: Release, enriched: DataFrame, run_time: datetime) -> StarCounts:
     """Write both dimensions and then the facts into `release`, and raise unless the result is sound."""
     release.create(STAR_SCHEMAS)
-    customers = release.replace(CUSTOMERS, customer_dimension(enriched))
-    regions = release.replace(REGIONS, region_dimension(enriched))
-    release.replace(FACTS, claim_facts(enriched, customers, regions, run_time))
-    counts = count_star(release, enriched)
-    if not counts.is_sound:
-        raise ConstraintError(f"the new star was not published: {counts}")
+    customers, regions, arrival = in_parallel(
+        release.spark,
+        lambda: CUSTOMER_DIMENSION.rebuild(release, enriched),
+        lambda: REGION_DIMENSION.rebuild(release, enriched),
+        lambda: Slices.of(enriched, ["src_id"]),
+    )
+    release.replace(FACTS, claim_facts(enriched, arrival, customers, regions, run_time))
+    counts = count_star(release)
+    if counts.bad_ids or counts.orphans or counts.rows[FACTS] != arrival.row_count:
+        raise ConstraintError(f"the star built from {arrival.row_count} rows was not published: {counts}")
     return counts
 
 
-def count_star(tables: Snapshot, source: DataFrame) -> StarCounts:
-    """Check all key constraints, and count the rows that the facts were made from, in one query."""
-    customers, regions, facts = map(tables.read, (CUSTOMERS, REGIONS, FACTS))
-    counts = side_by_side(
-        source.agg(F.count("*").alias("source_rows")),
-        customers.agg(F.count("*").alias("customer_rows"), surplus_keys("customer_id").alias("bad_customer_ids")),
-        regions.agg(
-            F.count("*").alias("region_rows"),
-            surplus_keys("region_id").alias("bad_region_ids"),
-            surplus_keys("region_name").alias("bad_region_names"),
-        ),
-        facts.agg(F.count("*").alias("fact_rows"), surplus_keys("claim_id").alias("bad_claim_ids")),
-        orphan_count(facts, customers, "customer_id", "customer_orphans"),
-        orphan_count(facts, regions, "region_id", "region_orphans"),
+def count_star(tables: Snapshot) -> StarCounts:
+    """Count the stored rows and check the three primary and the two foreign keys, in one query."""
+    owners = {key: tables.read(table) for table, key in PRIMARY_KEYS.items()}
+    audits = audit_ids(owners, dict.fromkeys(("customer_id", "region_id"), tables.read(FACTS))).collect()
+    sizes = {audit.key: audit.row_count for audit in audits}
+    return StarCounts(
+        rows={table: sizes.get(key, 0) for table, key in PRIMARY_KEYS.items()},
+        bad_ids=sum(audit.bad_ids for audit in audits),
+        orphans=sum(audit.orphan_ids for audit in audits),
     )
-    return StarCounts(**counts.first().asDict())
 
 
 def facts_with_dimensions(tables: Snapshot) -> DataFrame:

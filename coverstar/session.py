@@ -3,8 +3,12 @@
 The jobs accept any session; none of these settings changes a result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +30,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that this session spreads a shuffle over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit the Spark jobs of independent steps at once, and return their results when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

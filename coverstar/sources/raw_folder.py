@@ -75,11 +75,9 @@ class RawFolder(ExtractSource):
         return _with_line_ids(self._read(files).where(_part() > 0))
 
     def stream_body(self) -> DataFrame:
-        """file_id, batch_ts (the stamp) and line of what follows the header of each file, as the files land."""
+        """file_id and line of what follows the header of each file, as the files land."""
         text = self.spark.readStream.options(**_READ_OPTIONS).text(f"{self.path}/extract_*{CSV_SUFFIX}")
-        stamp = F.to_timestamp_ntz(F.substring_index(_folder_name(), "_", 3), F.lit("'extract_'yyyyMMdd_HHmmss"))
-        body = text.where(_part() > 0)
-        return body.select(_file_id().alias("file_id"), stamp.alias("batch_ts"), F.col("value").alias("line"))
+        return text.where(_part() > 0).select(_file_id().alias("file_id"), F.col("value").alias("line"))
 
     def measure(self, files: Sequence[ExtractFile]) -> DataFrame:
         """file_id, stamp, line_count and byte_count of the given files, as found in this folder."""
@@ -119,9 +117,6 @@ def _part() -> Column:
     return F.substring(F.substring_index(_PATH, "=", -1), 1, 5).cast("bigint")
 
 
-def _folder_name(path: str = _PATH) -> Column:
-    return F.substring_index(F.substring_index(path, "/", -3), CSV_SUFFIX, 1)
-
-
 def _file_id(path: str = _PATH) -> Column:
-    return F.substring_index(_folder_name(path), "_", -1).cast("bigint")
+    name = F.substring_index(F.substring_index(path, "/", -3), CSV_SUFFIX, 1)
+    return F.substring_index(name, "_", -1).cast("bigint")

@@ -6,11 +6,24 @@ views named like the input tables, and is independent of the Spark code, so the
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def has_sql(job: Callable) -> bool:
+    """Estimates, samples and fitted models have no single right answer, and so no SQL."""
+    return _sql_file(job).is_file()
 
 
 def equivalent_sql(job: Callable) -> str:
     """One SELECT statement that returns the same rows as `job` does with its default parameters."""
+    return with_shared_views(_sql_file(job).read_text(encoding="utf-8"))
+
+
+def with_shared_views(select: str) -> str:
+    """Make the named subqueries of `shared_views.sql`, such as valid_rows, available to a statement."""
     shared = files("coverstar").joinpath("shared_views.sql").read_text(encoding="utf-8")
-    package = job.__module__.rpartition(".")[0]
-    own = files(package).joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{own})"
+    return f"{shared}SELECT * FROM (\n{select})"
+
+
+def _sql_file(job: Callable) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]).joinpath(f"{job.__name__}.sql")

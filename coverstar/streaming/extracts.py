@@ -28,9 +28,11 @@ REGION_REPORT = "region_report"
 def pick_up_files(raw: RawFolder, target: SharedPath) -> DataStreamWriter:
     """Append the valid, enriched rows of every file that lands in `raw` to a Parquet folder, once.
 
-    The daily transform reads only the newest file; this job misses none. A row's batch is its file's stamp.
+    The daily transform reads only the newest file; this job misses none. Rows are stamped with the
+    time of their micro-batch, which Spark keeps in the checkpoint and reuses after a failure.
     """
-    enriched = enrich(parse_lines(raw.stream_body()).drop("corrupt_line"))
+    rows = parse_lines(raw.stream_body()).drop("corrupt_line")
+    enriched = enrich(rows.withColumn("batch_ts", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())))
     return enriched.writeStream.format("parquet").options(path=str(target), checkpointLocation=f"{target}/_checkpoint")
 
 

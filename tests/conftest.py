@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coverstar.session import get_session
-from tests.helpers import setting
+from tests.helpers import setting, write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +28,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The sample tables, at a scale at which work is cut into several slices."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

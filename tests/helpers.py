@@ -3,9 +3,11 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coverstar.sources.tables import SCHEMAS, table_path
-from coverstar.sql import equivalent_sql
+from coverstar.sql import equivalent_sql, with_shared_views
+
+BATCH_TS = datetime(2026, 6, 24, 12)
+RUN_TIME = datetime(2026, 6, 25, 6)
+
+
+def raw_row(src_id: int, **changes) -> dict:
+    """A valid row of raw_rows, with the given columns changed."""
+    person = {"age": 30, "sex": "female", "bmi": 24.0, "children": 1, "smoker": "no", "region": "plains"}
+    return {"src_id": src_id, "file_id": 1, "batch_ts": BATCH_TS, **person, "charges": 4000.0} | changes
+
+
+def values_of(result: DataFrame, column, order_by: str | None = None) -> list:
+    """The values of one column or expression, in the order of another column or else sorted."""
+    if order_by:
+        return [value for _, value in rows_of(result.select(order_by, column))]
+    return [value for (value,) in rows_of(result.select(column))]
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -72,9 +94,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query(select: str, data_dir: str) -> pd.DataFrame:
+    """The result of a DuckDB statement that may use the shared views."""
+    return run_sql(with_shared_views(select), data_dir).to_pandas()
+
+
 def assert_matches_sql(job: Callable, spark: SparkSession, data_dir: str) -> None:
     actual, expected = job(spark, data_dir).toArrow(), run_sql(equivalent_sql(job), data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
