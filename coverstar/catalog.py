@@ -13,7 +13,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions in `plans` and `streaming` that take a session and a data folder or source."""
+    """The public functions in `plans` and `streaming` that need only a session and a data folder or source."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -24,5 +24,6 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    leading = list(inspect.signature(function).parameters)[:2]
-    return not function.__name__.startswith("_") and leading in (["spark", "data_dir"], ["spark", "source"])
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return not function.__name__.startswith("_") and required in (["spark", "data_dir"], ["spark", "source"])

@@ -11,6 +11,8 @@ from pyspark.errors import PySparkException
 
 from coverstar.catalog import Job, all_jobs
 from coverstar.errors import CoverstarError
+from coverstar.functions.dates import utc_now
+from coverstar.scratch import scratch_scope
 from coverstar.session import get_session
 
 log = logging.getLogger(__name__)
@@ -24,11 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("coverstar").setLevel(logging.INFO)
     spark = get_session()
     try:
-        result = job(spark, **options)
-        if save_to:
-            result.write.parquet(save_to)
-        else:
-            result.show(show, truncate=40)
+        with scratch_scope():
+            result = job(spark, **options)
+            if save_to:
+                result.write.parquet(save_to)
+            else:
+                result.show(show, truncate=40)
     except (CoverstarError, PySparkException) as error:
         log.error("%s failed: %s", job.__name__, error)
         return 1
@@ -47,27 +50,27 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _, location, *keywords = inspect.signature(job).parameters.values()
-    command.add_argument(location.name)
+    command.add_argument(location.name, help="where the input lies")
     for keyword in keywords:
-        command.add_argument(f"--{keyword.name.replace('_', '-')}", help="default: %(default)s", **_like(keyword.default))
+        command.add_argument(f"--{keyword.name.replace('_', '-')}", **_option_like(keyword.default))
     command.add_argument("--save-to", metavar="FOLDER", help="write the result to this new Parquet folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print if it is not saved")
     command.set_defaults(job=job)
 
 
-def _like(default: Any) -> dict[str, Any]:
-    """How to read an option, judged by its default. On the command line, times default to the present."""
-    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+def _option_like(default: Any) -> dict[str, Any]:
+    """How to read an option, going by its default. On the command line, times default to the present."""
     match default:
+        case None:
+            return {"metavar": "FOLDER", "help": "default: a new folder under spark.checkpoint.dir"}
         case datetime():
-            return {"type": _utc_time, "default": now}
+            return {"type": _utc_time, "default": utc_now(), "help": "default: now; UTC unless a zone is given"}
         case date():
-            return {"type": date.fromisoformat, "default": now.date()}
+            return {"type": date.fromisoformat, "default": utc_now().date(), "help": "default: today"}
         case (first, *_):
-            return {"type": type(first), "nargs": "+", "default": default}
-        case None:
-            return {}
-    return {"type": type(default), "default": default}
+            listed = " ".join(map(str, default))
+            return {"type": type(first), "nargs": "+", "default": default, "help": f"default: {listed}"}
+    return {"type": type(default), "default": default, "help": f"default: {default}"}
 
 
 def _utc_time(text: str) -> datetime:

@@ -1,7 +1,7 @@
 """Dates and times. Timestamps are UTC without zone; nothing here depends on the session's zone."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,13 @@ ISO_DATE = "yyyy-MM-dd"
 DATE_FORMS = (ISO_DATE, "MM/dd/yyyy", "yyyyMMdd")
 
 
+def utc_now() -> datetime:
+    """The present time to the second, in UTC without zone."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def timestamp_literal(moment: datetime) -> Column:
+    """A constant time that, unlike `F.lit(moment)`, is not shifted by the machine's or the session's zone."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 

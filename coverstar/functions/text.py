@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.columns import ColumnOrName
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def clean_text(value: ColumnOrName) -> Column:
     """Lower case without outer spaces. Tabs and no-break spaces are content and stay."""

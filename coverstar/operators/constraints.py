@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverstar.functions.numbers import or_zero, total
+from coverstar.functions.numbers import total
 from coverstar.operators.combine import stacked
 
 
@@ -23,21 +23,21 @@ def audit_ids(owners: Mapping[str, DataFrame], users: Mapping[str, DataFrame]) -
     (null, or used but not owned). Ids are packed 64 to a word, so dense ones shuffle next to nothing.
     """
     ids = stacked(
-        rows.select(F.lit(key).alias("key"), F.col(key).alias("id"), F.lit(owns).alias("owns"))
+        rows.selectExpr(f"'{key}' AS key", f"{key} AS id", f"{owns} AS owns")
         for owns, tables in ((True, owners), (False, users))
         for key, rows in tables.items()
     )
-    owns, bit = F.col("owns"), F.expr("shiftleft(1L, int(id & 63))")
-    words = ids.groupBy("key", F.shiftright("id", 6)).agg(
-        F.count_if(owns).alias("rows"),
-        or_zero(F.bit_or(F.when(owns, bit))).alias("owned"),
-        or_zero(F.bit_or(bit)).alias("seen"),
-        F.count_if(~owns & F.isnull("id")).alias("null_uses"),
+    bits = ids.selectExpr("*", "shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+    words = bits.groupBy("key", "word").agg(
+        F.expr("count_if(owns) AS owner_rows"),
+        F.expr("coalesce(bit_count(bit_or(bit) FILTER (WHERE owns)), 0) AS owned_ids"),
+        F.expr("coalesce(bit_count(bit_or(bit)), 0) AS seen_ids"),
+        F.expr("count_if(NOT owns AND id IS NULL) AS null_uses"),
     )
     return words.groupBy("key").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.col("rows") - F.bit_count("owned")).alias("bad_ids"),
-        F.sum(F.bit_count("seen") - F.bit_count("owned") + F.col("null_uses")).alias("orphan_ids"),
+        F.expr("sum(owner_rows) AS row_count"),
+        F.expr("sum(owner_rows - owned_ids) AS bad_ids"),
+        F.expr("sum(seen_ids - owned_ids + null_uses) AS orphan_ids"),
     )
 
 

@@ -3,17 +3,24 @@
 Claims and payments are delivered at least once, and all deliveries of one id are identical.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import ColumnOrName
 from coverstar.functions.dates import day_of, read_date
+from coverstar.functions.numbers import is_positive
 from coverstar.functions.text import cleaned
 from coverstar.operators.latest import latest_per_key
 
 POLICY_TEXT_COLUMNS = ("status", "sex", "smoker", "region")
 # Records of a policy are ordered by when their state began, and then by arrival.
 RECORD_ORDER = ("updated_at", "record_id")
+# A day of cover earns this fraction of the yearly premium, in leap years too.
+DAYS_PER_YEAR = 365
+# A claim or payment is late if it is received more than this long after it happened.
+DELIVERY_DEADLINE = timedelta(hours=48)
 
 POLICY_CLAIM_SCHEMA = """claim_no bigint, policy_id bigint, claim_amount decimal(12,2),
     reported_at timestamp_ntz, received_at timestamp_ntz"""
@@ -41,7 +48,8 @@ def asks_for_money() -> Column:
 
 def policy_claims(claims: DataFrame) -> DataFrame:
     """The deliveries of claims that add to a policy's costs at a known time, in `POLICY_CLAIM_SCHEMA`."""
-    return claims.where(asks_for_money()).select("claim_no", "policy_id", "claim_amount", "reported_at", "received_at").dropna()
+    columns = ("claim_no", "policy_id", "claim_amount", "reported_at", "received_at")
+    return claims.where(asks_for_money()).select(*columns).dropna()
 
 
 def pay_days(payments: DataFrame) -> DataFrame:
@@ -55,6 +63,7 @@ def is_deleted() -> Column:
 
 
 def clean_policy_text(records: DataFrame) -> DataFrame:
+    """Normalise those of the text columns that the records have."""
     return records.withColumns(cleaned(*(name for name in POLICY_TEXT_COLUMNS if name in records.columns)))
 
 
@@ -64,3 +73,18 @@ def latest_policies(records: DataFrame, *columns: str) -> DataFrame:
     if columns:
         records = records.select("policy_id", *RECORD_ORDER, *columns)
     return clean_policy_text(latest_per_key(records, ["policy_id"], RECORD_ORDER))
+
+
+def policies_on_cover(records: DataFrame, valuation_day: date) -> DataFrame:
+    """The policies that have earned premium by the valuation day, with their cover cut off at that day.
+
+    The columns are policy_id, status, region, start_date, end_date and daily_premium.
+    """
+    return (
+        latest_policies(records, "status", "region", "start_date", "end_date", "charges")
+        .where(~is_deleted() & is_positive("charges") & F.isnotnull("end_date"))
+        .withColumn("end_date", F.least("end_date", F.lit(valuation_day)))
+        .where(F.col("start_date") <= F.col("end_date"))
+        .withColumn("daily_premium", F.col("charges") / DAYS_PER_YEAR)
+        .drop(*RECORD_ORDER, "charges")
+    )

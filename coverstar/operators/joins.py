@@ -5,12 +5,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from coverstar.functions.numbers import or_zero
 from coverstar.scratch import materialize
 from coverstar.session import shuffle_partitions
+from coverstar.small import array_literal
 
 # Hot keys are found in a sample. It steers only where rows are joined, never which rows.
 HOT_KEY_SAMPLE = 0.02
+# A key is hot if it would fill more than the first share of an average task. Its pieces fill the second.
+HOT_KEY_FILL = 1 / 4
+PIECE_FILL = 1 / 16
+# Only this many keys are salted. Any other holds less than a thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
 
 _ROUTE = "_route"
@@ -19,7 +26,7 @@ _ROUTE = "_route"
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size bound for `rows` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def measured(dimension: DataFrame) -> DataFrame:
@@ -34,8 +41,8 @@ def measured(dimension: DataFrame) -> DataFrame:
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """An equi-join that keeps the left key columns; with `null_safe`, null matches null."""
     theirs = {key: f"_their_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(renamed)) for key, renamed in theirs.items()]
-    condition = [ours.eqNullSafe(their) if null_safe else ours == their for ours, their in pairs]
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{ours}` {equals} `{their}`" for ours, their in theirs.items()))
     return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
@@ -61,23 +68,29 @@ def lookup(
     if fits_broadcast(dimension):
         return join_on(rows, F.broadcast(dimension), keys, how, null_safe)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes, salts = _hot_keys(rows if keys_like is None else keys_like, key_hash)
-    is_hot = key_hash.isin(hot_hashes)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*(salt_by or rows.columns)), F.lit(salts))).otherwise(0)
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.expr(f"try_cast(`{key}` AS {types[key]})") for key in keys))
+    hot = _hot_keys(rows if keys_like is None else keys_like, key_hash)
+    if not hot:
+        return join_on(rows, dimension, keys, how, null_safe)
+
+    is_hot = key_hash.isin(list(hot))
+    salts = F.map_from_arrays(array_literal(hot, LongType()), array_literal(hot.values(), LongType()))[key_hash]
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*(salt_by or rows.columns)), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     # The salted hash leads the join keys, which also lets the sort compare one number, not whole keys.
-    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(salt))
+    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(or_zero(salt)))
     copied = dimension.withColumn(_ROUTE, every_salt).withColumn(_ROUTE, key_hash.bitwiseXOR(F.col(_ROUTE)))
     return join_on(routed, copied, [_ROUTE, *keys], how, null_safe).drop(_ROUTE)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
-    """The hashes of the keys that would fill a quarter of a task, and how many salts to use."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key_hash.alias("hash")).sample(HOT_KEY_SAMPLE, seed=0).rollup("hash").count()
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of the hot keys, hottest first, and into how many pieces each is to be cut."""
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("hash")).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    sampled = largest.pop(None, 0)
-    quarter_tasks = {key: 4 * tasks * count / sampled for key, count in largest.items()}
-    hot = [key for key, filled in quarter_tasks.items() if filled > 1]
-    return hot, math.ceil(4 * max(quarter_tasks.values(), default=1))
+    per_task = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return {
+        key: math.ceil(count / (PIECE_FILL * per_task))
+        for key, count in largest.items()
+        if count > max(1, HOT_KEY_FILL * per_task)
+    }

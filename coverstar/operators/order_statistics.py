@@ -1,34 +1,30 @@
-"""Exact order statistics of groups of any size, without sorting the groups."""
+"""Exact percentiles and equal-sized groups of any number of rows, without sorting them all.
 
-from collections.abc import Callable, Mapping, Sequence
+The order is cut into many thin slices. Counting the rows per slice shows which few slices hold a
+wanted rank, and only their rows are shuffled and sorted. The input is scanned three times, to cut,
+to count and to pick, so it must be repeatable.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverstar.operators.joins import lookup, measured
-from coverstar.operators.ordered import SLICE, Slices
-from coverstar.session import shuffle_partitions
-
-SLICES_PER_TASK = 32
-
-Ranks = Mapping[str, Callable[[Column], Column]]
+from coverstar.operators.ordered import SLICE, Slices, thin_slice_count
 
 
 def values_at_ranks(
-    rows: DataFrame, by: Sequence[str], value: str, ranks: Ranks, even_share: Column | None = None
+    rows: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, str], even_share: Column | None = None
 ) -> DataFrame:
     """One row per group with `row_count` and, under each name in `ranks`, the value at that rank.
 
-    A rank counts from 1 in ascending order of the non-null `value` column and is computed from the
-    size of the group. The value range is cut into many thin slices. Counting the rows per group and
-    slice shows which slices hold a wanted rank, and only the distinct values in those few are
-    shuffled and sorted. `rows` is scanned three times and must be repeatable.
-
-    The scan that finds the cuts is saved if the caller knows how the values are distributed and
-    passes `even_share`: an expression of `value` that rises with it and is spread evenly from 0 to 1.
+    A rank is a SQL expression of `row_count`, and counts from 1 in ascending order of the non-null
+    `value` column. The scan that finds the cuts is saved if the caller knows how the values are
+    distributed and passes `even_share`, which rises with `value` and is spread evenly from 0 to 1.
     """
     rows = rows.select(*by, value)
-    count = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    count = thin_slice_count(rows.sparkSession)
     if even_share is None:
         sliced = Slices.of(rows, [value], count=count).assign(rows)
     else:
@@ -38,18 +34,61 @@ def values_at_ranks(
     candidates = lookup(sliced, wanted, [SLICE, *by], "inner", null_safe=True)
     counted = candidates.groupBy(*candidates.columns).count()
     ranked = counted.withColumn("_reached", F.sum("count").over(Window.partitionBy(SLICE, *by).orderBy(value)))
-    picks = (F.min(F.when(F.col("_reached") >= F.col(name), F.col(value))).alias(name) for name in ranks)
+    picks = (F.expr(f"min(`{value}`) FILTER (WHERE _reached >= {name}) AS {name}") for name in ranks)
     return ranked.groupBy(*by, "row_count").agg(*picks)
 
 
-def _ranks_within_slices(sliced: DataFrame, by: Sequence[str], ranks: Ranks) -> DataFrame:
+def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, points: Sequence[int]) -> DataFrame:
+    """Per group, `row_count` and a column p<point> for each whole percent point.
+
+    A percentile that falls between two values is interpolated linearly.
+    """
+    ranks, percentiles = {}, []
+    for point in points:
+        position, below, above = f"(row_count - 1) * {point} / 100", f"below_{point}", f"above_{point}"
+        ranks |= {below: f"floor({position}) + 1", above: f"ceil({position}) + 1"}
+        percentiles.append(f"least({below} + ({above} - {below}) * ({position} % 1), {above}) AS p{point}")
+    return values_at_ranks(rows, by, value, ranks).select(*by, "row_count", *map(F.expr, percentiles))
+
+
+def summarize_tiles(rows: DataFrame, order: Sequence[str], tiles: int, *aggregates: Column) -> DataFrame:
+    """Aggregate stretches of rows that each lie within one of `tiles` equally large groups.
+
+    Returns `tile`, from 1, with the `row_count` and the `aggregates` of each stretch, for the caller
+    to add up per tile. The order must have no ties. A slice inside a tile is one stretch; only a
+    slice that a border runs through is kept row by row.
+    """
+    slices = Slices.of(rows, order, count=thin_slice_count(rows.sparkSession))
+    sliced = slices.assign(rows)
+
+    def tile_of(rank: str) -> Column:
+        return F.expr(f"int({tiles} * ({rank} - 1) DIV {max(slices.row_count, 1)}) + 1")
+
+    # There is one row per slice here, so both the single window and the broadcast are small.
+    sizes = sliced.groupBy(SLICE).count()
+    placed = sizes.withColumn("_before", F.sum("count").over(Window.orderBy(SLICE)) - F.col("count"))
+    borders = placed.select(SLICE, "_before", (tile_of("_before + 1") < tile_of("_before + count")).alias("_is_split"))
+
+    places = {f"_place_{name}": F.when(F.col("_is_split"), F.col(name)) for name in order}
+    stretches = (
+        sliced.join(F.broadcast(borders), SLICE)
+        .withColumns(places)
+        .groupBy(SLICE, "_before", *places)
+        .agg(F.count("*").alias("row_count"), *aggregates)
+        .withColumn("_reached", F.sum("row_count").over(Window.partitionBy(SLICE).orderBy(*places)))
+    )
+    return stretches.withColumn("tile", tile_of("_before + _reached")).drop(SLICE, "_before", "_reached", *places)
+
+
+def _ranks_within_slices(sliced: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """The slices of each group that hold a wanted rank, with those ranks counted from the slice's start."""
-    group = Window.partitionBy(*by)
-    size = F.col("count")
+    group, size = Window.partitionBy(*by), F.col("count")
     sizes = sliced.groupBy(SLICE, *by).count()
     placed = sizes.withColumns(
         {"row_count": F.sum(size).over(group), "_before": F.sum(size).over(group.orderBy(SLICE)) - size}
     )
-    inside = {name: rank(F.col("row_count")) - F.col("_before") for name, rank in ranks.items()}
-    held = (F.when(rank.between(1, size), rank).alias(name) for name, rank in inside.items())
+    held = (
+        F.expr(f"if(({rank}) - _before BETWEEN 1 AND count, ({rank}) - _before, NULL) AS {name}")
+        for name, rank in ranks.items()
+    )
     return placed.select(SLICE, *by, "row_count", *held).dropna(how="all", subset=list(ranks))

@@ -15,7 +15,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverstar.functions.numbers import or_zero
@@ -24,17 +24,25 @@ from coverstar.session import shuffle_partitions
 from coverstar.small import array_literal
 
 SLICE = "_slice"
+
+# These bound the list of cuts, and so decide how evenly rows are spread but never what is computed.
 MAX_SLICES = 16_384
 MIN_ROWS_PER_SLICE = 2_000
+MIN_THIN_SLICES = 256
 KEYS_DRAWN_PER_SLICE = 32
+MAX_KEYS_DRAWN = 4 * MAX_SLICES
 
-_GROUP = "_group"
-_KEY = "_key"
+_GROUP, _KEY, _CUTS = "_group", "_key", "_cuts"
 
 
 @dataclass(frozen=True)
 class SlicedFunction:
-    """A window function, split into its part inside a slice and its part across slices."""
+    """A window function, split into its part inside a slice and its part across slices.
+
+    `inside` is the plain function over the rows of one slice, and `summary` an aggregate of those
+    rows. `across` turns the summaries of a group's slices into what each slice lacks, which
+    `combine` then adds to the value from `inside`.
+    """
 
     inside: Callable[[WindowSpec], Column]
     summary: Column
@@ -54,7 +62,7 @@ class Slices:
     by: tuple[str, ...]
     count: int
     row_count: int
-    cuts: dict[str, Column]
+    cuts: Column
     cut_groups: frozenset[int]
 
     @classmethod
@@ -62,20 +70,16 @@ class Slices:
         """Count `rows` and draw cuts from them in one pass: `count` slices, or one per shuffle task."""
         wanted = min(count or shuffle_partitions(rows.sparkSession), MAX_SLICES)
         keys = rows.select(_group_hash(by).alias(_GROUP), *order) if by else rows.select(*order)
-        row_count, drawn = _draw_sorted(keys, wanted * KEYS_DRAWN_PER_SLICE)
+        row_count, drawn = _draw_sorted(keys, min(wanted * KEYS_DRAWN_PER_SLICE, MAX_KEYS_DRAWN))
         slices = max(1, min(wanted, len(drawn), count or row_count // MIN_ROWS_PER_SLICE))
         chosen = [drawn[number * len(drawn) // slices - 1] for number in range(1, slices)]
-        cuts = {key.name: array_literal((cut.get(key.name) for cut in chosen), key.dataType) for key in keys.schema}
-        return cls(tuple(order), tuple(by), slices, row_count, cuts, frozenset(cut.get(_GROUP, 0) for cut in chosen))
+        cut_groups = frozenset(cut.get(_GROUP, 0) for cut in chosen)
+        return cls(tuple(order), tuple(by), slices, row_count, array_literal(chosen, keys.schema), cut_groups)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, from 0 to `count` - 1. It never falls along a group's order."""
         return self._located(rows).drop(_GROUP)
 
-    def number(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-        """Add a column that counts the rows of each group from `after` + 1, without gaps."""
-        return self.window(rows, **{name: row_number()}).withColumn(name, F.col(name) + after)
-
     def window(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per function. The order must have no ties within a group.
 
@@ -98,21 +102,14 @@ class Slices:
 
     def _located(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice by a binary search in the cuts, unrolled into one step per bit."""
-        rows = rows.withColumns({_GROUP: _group_hash(self.by), SLICE: F.lit(0)})
-        found = F.col(SLICE)
+        key = F.struct(_GROUP, *self.order) if self.by else F.struct(*self.order)
+        rows = rows.withColumn(_GROUP, _group_hash(self.by)).withColumns({_KEY: key, _CUTS: self.cuts, SLICE: F.lit(0)})
         for bit in reversed(range((self.count - 1).bit_length())):
             step = 1 << bit
-            rows = rows.withColumn(SLICE, found + F.when(self._is_above(found + (step - 1)), step).otherwise(0))
-        return rows
-
-    def _is_above(self, cut_number: Column) -> Column:
-        """Whether that cut exists and the row comes after it. Plain arrays are far faster here than structs."""
-        above = None
-        for name, values in reversed(self.cuts.items()):
-            own, cut = F.col(name), F.get(values, cut_number)
-            greater = F.coalesce(own > cut, own.isNotNull())
-            above = greater if above is None else greater | (own.eqNullSafe(cut) & above)
-        return (cut_number < self.count - 1) & above
+            is_beyond = f"{_KEY} > get({_CUTS}, {SLICE} + {step - 1})"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({is_beyond}, {step}, 0)"))
+        # The generator keeps the optimizer from inlining the steps into each other, which grows exponentially.
+        return rows.drop(_CUTS, _KEY).withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def _carried(self, located: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
         """For each slice of a group that a cut runs through, what its other slices contribute."""
@@ -126,6 +123,11 @@ class Slices:
         return summaries.select(SLICE, *self.by, *across)
 
 
+def thin_slice_count(spark: SparkSession) -> int:
+    """So many slices that each fits a task, and that sorting a few is a small part of sorting all."""
+    return min(max(MIN_THIN_SLICES, shuffle_partitions(spark)), MAX_SLICES)
+
+
 def row_number() -> SlicedFunction:
     """The position of the row in its group, from 1."""
     return SlicedFunction(lambda rows: F.row_number().over(rows).cast("bigint"), F.count("*"), _sum_before, _add)
@@ -193,8 +195,7 @@ def _draw_sorted(keys: DataFrame, size: int) -> tuple[int, list[dict]]:
     winners = entries.groupBy(F.pmod("_lot", F.lit(size))).agg(
         F.count("*").alias("_rows"), *(F.min_by(name, "_lot").alias(name) for name in keys.columns)
     )
-    drawn = F.to_json(
-        F.sort_array(F.collect_list(F.struct(*keys.columns))), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    )
-    [(row_count, text)] = winners.agg(or_zero(F.sum("_rows")), drawn).collect()
-    return row_count, json.loads(text)
+    # As JSON, values travel to Python and back without passing through a time zone.
+    value = F.to_json(F.struct(*keys.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    drawn = winners.orderBy(*keys.columns).select("_rows", value).take(size)
+    return sum(rows for rows, _ in drawn), [json.loads(text) for _, text in drawn]

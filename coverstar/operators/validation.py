@@ -1,22 +1,16 @@
 """The rules that a row of an extract must meet before it is enriched."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverstar.functions.columns import holds
-from coverstar.functions.numbers import is_missing, is_positive
-
 # Rows without one of these values are useless; sex and children may be absent.
 CRITICAL_COLUMNS = ("age", "bmi", "charges", "smoker", "region")
-MIN_AGE, MAX_AGE = 1, 120
 
-_IN_RANGE = {
-    "age": lambda: F.col("age").between(MIN_AGE, MAX_AGE),
-    "bmi": lambda: is_positive("bmi"),
-    "charges": lambda: is_positive("charges"),
+# Spark orders NaN above infinity, so the upper bounds keep out both.
+RANGE_RULES = {
+    "age": "age >= 1 AND age <= 120",
+    "bmi": "bmi > 0 AND bmi < double('inf')",
+    "charges": "charges > 0 AND charges < double('inf')",
 }
 
 
@@ -26,13 +20,14 @@ def is_valid(*columns: str) -> Column:
     It is a plain conjunction of comparisons, so all of it reaches a Parquet scan.
     """
     columns = columns or CRITICAL_COLUMNS
-    present = [F.col(name).isNotNull() for name in columns]
-    in_range = [_IN_RANGE[name]() for name in columns if name in _IN_RANGE]
-    return reduce(operator.and_, present + in_range)
+    present = [f"{name} IS NOT NULL" for name in columns]
+    in_range = [RANGE_RULES[name] for name in columns if name in RANGE_RULES]
+    return F.expr(" AND ".join(present + in_range))
 
 
 def lacks_critical_value() -> Column:
-    return reduce(operator.or_, map(_lacks, CRITICAL_COLUMNS))
+    """Whether one of the critical columns is null or NaN."""
+    return F.expr(" OR ".join(map(_lacks, CRITICAL_COLUMNS)))
 
 
 def broken_rules() -> Column:
@@ -40,15 +35,15 @@ def broken_rules() -> Column:
 
     A missing value is reported as missing only, not also as out of range.
     """
-    missing = [F.when(_lacks(name), f"{name}_missing") for name in CRITICAL_COLUMNS]
-    outside = [F.when(~_lacks(name) & ~holds(rule()), f"{name}_range") for name, rule in _IN_RANGE.items()]
-    return F.concat_ws(",", *missing, *outside)
+    broken = {f"{name}_missing": _lacks(name) for name in CRITICAL_COLUMNS}
+    broken |= {f"{name}_range": f"NOT ({_lacks(name)}) AND NOT ({rule})" for name, rule in RANGE_RULES.items()}
+    return F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in broken.items()))
 
 
 def is_loadable() -> Column:
     """Whether a valid row also has the optional values that a full refresh insists on."""
-    return F.col("sex").isNotNull() & F.col("children").isNotNull()
+    return F.expr("sex IS NOT NULL AND children IS NOT NULL")
 
 
-def _lacks(name: str) -> Column:
-    return is_missing(name) if name in _IN_RANGE else F.isnull(name)
+def _lacks(name: str) -> str:
+    return f"{name} IS NULL OR isnan({name})" if name in RANGE_RULES else f"{name} IS NULL"

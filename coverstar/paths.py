@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,23 +20,31 @@ class SharedPath:
         if not path:
             raise SourceError("a path is required, but none is set")
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._uri = self._system.makeQualified(self._path).toString()
+        if isinstance(path, SharedPath):
+            self._system, self._uri = path._system, path._uri
+        else:
+            given = _hadoop_path(spark, str(path))
+            self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+            self._uri = self._system.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self}/{name}")
+        return self._at(f"{self._uri.removesuffix('/')}/{name}")
 
     @property
     def name(self) -> str:
         return self._uri.rpartition("/")[2]
 
+    @property
+    def encoded_name(self) -> str:
+        """The name as a scan reports it in `_metadata.file_name`."""
+        return self._path.toUri().getRawPath().rpartition("/")[2]
+
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self._uri.rpartition("/")[0])
+        return self._at(self._uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -54,6 +63,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern. It stays quick in a large folder."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def starts_with(self, prefix: bytes) -> bool:
         """Whether the content of this file begins with the given bytes."""
         stream = self._system.open(self._path)
@@ -83,17 +97,32 @@ class SharedPath:
         """Rename this file or folder, never over an existing one."""
         if target.exists():
             raise FileExistsError(str(target))
-        if not target.parent.exists():
-            self._system.mkdirs(target.parent._path)
+        folder = target.parent
+        if not folder.exists():
+            self._system.mkdirs(folder._path)
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    @cached_property
+    def _path(self) -> Any:
+        return _hadoop_path(self.spark, self._uri)
+
+    def _at(self, uri: str) -> SharedPath:
+        """Another path on the same file system."""
+        other = SharedPath(self.spark, self)
+        other._uri = uri
+        return other
+
 
 class OwnFolder(SharedPath):
     """A folder under a fresh, unique name: the only kind of path that the library removes."""
 
     def __init__(self, parent: SharedPath, label: str):
-        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, parent / f"{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+def _hadoop_path(spark: SparkSession, text: str) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)

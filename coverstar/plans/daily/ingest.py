@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from coverstar.scratch import output_folder
-from coverstar.sources.extracts import ExtractFile, ExtractSource, open_source
+from coverstar.sources.discovery import open_source
+from coverstar.sources.extracts import ExtractFile, ExtractSource
 from coverstar.sources.raw_folder import RawFolder
 
 log = logging.getLogger(__name__)
@@ -20,9 +21,10 @@ def ingest(source: ExtractSource, raw: RawFolder) -> list[ExtractFile]:
 
 
 def ingest_raw_files(spark: SparkSession, source: str, raw_dir: str | None = None) -> DataFrame:
-    """Keep an untouched, traceable copy of every source CSV, and report each copy's lines and bytes.
+    """Keep an untouched copy of every source CSV under a stamped name, so that any day can be redone.
 
-    `source` is a data folder, a folder of CSV files or one CSV file. Running the job again changes nothing.
+    `source` is a data folder, a folder of CSV files or one CSV file. Running the job again changes
+    nothing. Returns one row per source file, with the lines and bytes of its copy.
     """
     extracts = open_source(spark, source)
     raw = RawFolder(spark, output_folder(spark, raw_dir, "raw"))

@@ -12,11 +12,11 @@ from coverstar.operators.enrichment import enrich
 from coverstar.operators.validation import is_loadable
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse.star import StarCounts, facts_with_dimensions, replace_star
-from coverstar.scratch import output_folder
 from coverstar.session import in_parallel
 from coverstar.small import collect_small
+from coverstar.sources.processed_folder import ProcessedFolder
 from coverstar.sources.store import TableStore
-from coverstar.sources.tables import read_table
+from coverstar.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +50,22 @@ def newest_typed_batch(listing: DataFrame, raw_rows: DataFrame) -> DataFrame:
     return raw_rows.where(F.col("file_id").isin(file_ids))
 
 
+def newest_enriched_batch(spark: SparkSession, source: str, run_time: datetime) -> DataFrame:
+    """The newest batch of a processed folder, or that of a data folder, enriched as of `run_time`."""
+    if not has_table(spark, source, "landed_files"):
+        return ProcessedFolder(spark, source).read_newest()
+    batch = newest_typed_batch(read_table(spark, source, "landed_files"), read_table(spark, source, "raw_rows"))
+    return enrich(batch.withColumn("batch_ts", timestamp_literal(run_time)))
+
+
 def load_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Refresh the warehouse from the newest typed batch, and return its facts with their dimensions."""
-    batch = newest_typed_batch(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "raw_rows"))
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    load(enrich(batch.withColumn("batch_ts", timestamp_literal(run_time))), warehouse, run_time)
+    """Replace the warehouse's two dimensions and its facts by a checked star of the newest Parquet batch.
+
+    `source` is the processed folder of the transform job, or a data folder with typed batches.
+    Returns every stored fact with the columns of its customer and its region.
+    """
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    load(newest_enriched_batch(spark, source, run_time), warehouse, run_time)
     return facts_with_dimensions(warehouse.snapshot()).drop("src_id")

@@ -12,7 +12,7 @@ from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.daily.run import DailyRun
 from coverstar.plans.warehouse.star import FACTS
 from coverstar.scratch import output_folder
-from coverstar.sources.extracts import open_source
+from coverstar.sources.discovery import open_source
 from coverstar.sources.store import Release, TableStore
 
 
@@ -29,7 +29,7 @@ class _StoppingRelease(Release):
 
 class _StoppingWarehouse(TableStore):
     def begin(self) -> Release:
-        return _StoppingRelease(self.path)
+        return _StoppingRelease(self.path, self.last_release())
 
 
 def stop_before_facts(run: DailyRun) -> None:
@@ -56,7 +56,11 @@ def stage_account(run: DailyRun) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, source: str) -> DataFrame:
-    """Rehearse the recovery from a crash between dimensions and facts, in a folder of its own."""
+    """Rehearse the recovery of a daily run that dies between writing its dimensions and its facts.
+
+    The drill works in a folder of its own. Returns one row per stage, with how often it was started
+    and what it stored in the end: only the load should have been started twice.
+    """
     lake = output_folder(spark, None, "drill")
     extracts = open_source(spark, source)
     stop_before_facts(DailyRun.in_folder(lake, extracts, DEFAULT_RUN_TIME))

@@ -17,7 +17,8 @@ from coverstar.plans.daily.transform import transform
 from coverstar.plans.reports.regions import region_report
 from coverstar.plans.warehouse.star import FACTS, REGIONS
 from coverstar.scratch import output_folder
-from coverstar.sources.extracts import ExtractSource, open_source
+from coverstar.sources.discovery import open_source
+from coverstar.sources.extracts import ExtractSource
 from coverstar.sources.processed_folder import ProcessedFolder
 from coverstar.sources.raw_folder import RawFolder
 from coverstar.sources.store import TableStore
@@ -55,6 +56,7 @@ class DailyRun:
         self.journal.run("load", lambda: load(self.processed.read_batch(self.run_time), self.warehouse, self.run_time))
 
     def report(self) -> DataFrame:
+        """Average charges by region, from what the warehouse holds now."""
         tables = self.warehouse.snapshot()
         return region_report(tables.read(FACTS), tables.read(REGIONS))
 
@@ -64,9 +66,14 @@ def daily_run(
     source: str,
     lake_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    retry_delay_seconds: float = 0,
+    retry_delay_seconds: float = 0.0,
 ) -> DataFrame:
-    """Bring the warehouse up to the newest extract, and report its average charges by region."""
+    """Ingest, transform and load in turn, to bring the warehouse up to the newest extract.
+
+    The layers lie in the folders raw, processed and warehouse under `lake_dir`. A stage that fails is
+    retried twice, and starting the job again with the same run time resumes it. Returns the report of
+    average charges and policies per region, the most expensive region first.
+    """
     extracts = open_source(spark, source)
     run = DailyRun.in_folder(output_folder(spark, lake_dir, "lake"), extracts, run_time, retry_delay_seconds)
     run.execute()

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.functions.dates import timestamp_literal
+from coverstar.operators.batches import in_batch, newest_batch
 from coverstar.operators.enrichment import enrich
 from coverstar.operators.validation import is_valid
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.scratch import output_folder, scratch_scope
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, parse_lines
-from coverstar.sources.extracts import ExtractSource, newest, open_source
+from coverstar.sources.discovery import open_source
+from coverstar.sources.extracts import ExtractSource, newest
 from coverstar.sources.processed_folder import ProcessedFolder
 from coverstar.sources.tables import read_table
 
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TransformCounts:
+    """What validation did to the rows of one file."""
+
     rows_in: int
     rows_valid: int
 
@@ -29,6 +33,9 @@ class TransformCounts:
     def rows_dropped(self) -> int:
         return self.rows_in - self.rows_valid
 
+    def __str__(self) -> str:
+        return f"{self.rows_in} rows in, {self.rows_valid} valid, {self.rows_dropped} dropped"
+
 
 @scratch_scope()
 def transform(source: ExtractSource, processed: ProcessedFolder, run_time: datetime) -> TransformCounts:
@@ -45,14 +52,18 @@ def transform(source: ExtractSource, processed: ProcessedFolder, run_time: datet
     processed.write_batch(enrich(observed), run_time)
 
     counts = TransformCounts(**seen.get)
-    log.info("%s: %d rows in, %d valid, %d dropped", file.object_key, counts.rows_in, counts.rows_valid, counts.rows_dropped)
+    log.info("transformed %s: %s", file.object_key, counts)
     return counts
 
 
 def transform_latest_file(
     spark: SparkSession, source: str, processed_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Run the transform job on the newest CSV of `source`, and return the rows that it stored."""
+    """Validate and enrich the newest CSV file, and store it as the Parquet batch of the run time.
+
+    `source` is the raw folder of the ingest job, or anything that that job can read. A rerun replaces
+    this batch and no other. Returns the stored rows, with their bands, risk score and lineage.
+    """
     processed = ProcessedFolder(spark, output_folder(spark, processed_dir, "processed"))
     transform(open_source(spark, source), processed, run_time)
     return processed.read_batch(run_time).drop("src_id", "batch_ts")
@@ -65,17 +76,19 @@ def backfill(raw_rows: DataFrame, processed: ProcessedFolder) -> None:
 
 def redo_batch(raw_rows: DataFrame, processed: ProcessedFolder, batch_ts: datetime) -> None:
     """Enrich one batch again, say after its extract was corrected."""
-    processed.write_batch(_enriched(raw_rows.where(F.col("batch_ts") == timestamp_literal(batch_ts))), batch_ts)
+    processed.write_batch(_enriched(raw_rows.where(in_batch(batch_ts))), batch_ts)
 
 
 def backfill_enriched_batches(spark: SparkSession, data_dir: str, processed_dir: str | None = None) -> DataFrame:
-    """Fill the processed layer from all batches, redo the newest one, and return all that is stored."""
+    """Fill the processed layer from all typed batches, one folder each, and then redo the newest one.
+
+    Redoing a batch replaces its folder and touches no other. Returns every enriched row that is stored.
+    """
     raw_rows = read_table(spark, data_dir, "raw_rows")
     processed = ProcessedFolder(spark, output_folder(spark, processed_dir, "processed"))
     backfill(raw_rows, processed)
-    [newest_batch] = raw_rows.agg(F.max("batch_ts")).first()
-    if newest_batch is not None:
-        redo_batch(raw_rows, processed, newest_batch)
+    if batch_ts := newest_batch(raw_rows):
+        redo_batch(raw_rows, processed, batch_ts)
     return processed.read_all()
 
 

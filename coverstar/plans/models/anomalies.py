@@ -1,7 +1,7 @@
 """Rows that break no rule but are improbable, such as a young non-smoker with a senior smoker's charges."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.functions.numbers import or_zero
@@ -9,6 +9,7 @@ from coverstar.functions.rating import smokes
 from coverstar.operators.enrichment import TEXT_COLUMNS, clean_valid
 from coverstar.operators.joins import lookup, measured
 from coverstar.plans.models.moments import Moments, moments_of, read_moments
+from coverstar.scratch import materialize
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, NUMBER_COLUMNS
 from coverstar.sources.tables import read_table
 
@@ -16,64 +17,81 @@ from coverstar.sources.tables import read_table
 UNUSUAL_SCORE = 14.0
 # The second fit leaves out rows whose numbers alone score above this, one in a thousand of a normal sample.
 TRIM_SCORE = 9.2
+# Added to every variance, so that a deviation in a column that is otherwise constant has a finite score.
+MIN_VARIANCE = 1e-3
 
 _COORDINATES = [f"_x_{name}" for name in NUMBER_COLUMNS]
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
-    """Add `anomaly_score` and `main_reason`, the column that is hardest to believe given the others.
+    """Add `anomaly_score`, the sum of how odd each column is, and `main_reason`, the oddest column.
 
     The numbers are taken as jointly normal among smokers and among others, with BMI and charges on a
-    log scale. The fit is repeated without the far-out rows, so that faults do not hide one another.
-    Each text adds the rarity of its value.
+    log scale. Each is held against the ones before it, so the charges against all that sets a price.
+    The fit is repeated without the far-out rows, so that faults do not hide one another. A text is
+    as odd as it is rare.
     """
     values = (F.col("age"), F.ln("bmi"), or_zero("children"), F.ln("charges"))
     coordinates = (value.cast("double").alias(name) for name, value in zip(_COORDINATES, values))
     placed = rows.select("*", smokes().alias("_smokes"), *coordinates)
     rough = _fit(placed, F.lit(True))
-    trimmed = _fit(_with_number_scores(placed, rough), F.col("_numbers") <= TRIM_SCORE)
-    rarities = _text_rarities(rows, sum(moments.count for moments in rough.values()))
-    scored = lookup(_with_number_scores(placed, trimmed), measured(rarities), TEXT_COLUMNS, null_safe=True)
+    trimmed = _fit(_with_odd_numbers(placed, rough), _oddness(NUMBER_COLUMNS) <= TRIM_SCORE)
+    scored = _with_odd_texts(_with_odd_numbers(placed, trimmed), rows, sum(fit.count for fit in rough.values()))
 
     reasons = (F.struct(F.col(f"_odd_{name}").alias("odd"), F.lit(name).alias("name")) for name in EXTRACT_COLUMNS)
-    score = sum((F.col(f"_odd_{name}") for name in TEXT_COLUMNS), F.col("_numbers"))
-    return scored.select(*rows.columns, score.alias("anomaly_score"), F.greatest(*reasons)["name"].alias("main_reason"))
+    return scored.select(
+        *rows.columns,
+        _oddness(EXTRACT_COLUMNS).alias("anomaly_score"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
+    )
 
 
 def flag_unusual_records(spark: SparkSession, data_dir: str, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Every valid row with a score of how improbable it is, the main reason, and a flag for review."""
+    """Score how improbable each valid row is, to catch faults that no written rule foresees.
+
+    Returns every valid row with its score, the column that adds most to it, and a flag if the score
+    is above the threshold.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).select("src_id", "batch_ts", *EXTRACT_COLUMNS)
     return score_rows(rows).withColumn("is_unusual", F.col("anomaly_score") > threshold)
 
 
+def _oddness(columns: tuple[str, ...]) -> Column:
+    return F.expr(" + ".join(f"_odd_{name}" for name in columns))
+
+
 def _fit(placed: DataFrame, is_kept: Column) -> dict[bool, Moments]:
     """The moments of smokers and of others. Grouping by `is_kept` computes its score once; a filter would not."""
     groups = placed.groupBy("_smokes", is_kept).agg(moments_of(_COORDINATES)).collect()
     return {is_smoker: read_moments(summary) for is_smoker, kept, summary in groups if kept}
 
 
-def _with_number_scores(placed: DataFrame, fits: dict[bool, Moments]) -> DataFrame:
-    """Add half the squared Mahalanobis distance, and each number's half squared z-score given the rest."""
-    axes = range(len(_COORDINATES))
-    nothing = Moments(0, np.zeros(len(axes)), np.eye(len(axes)))
-    both = [fits.get(is_smoker, nothing) for is_smoker in (True, False)]
-    means = np.array([fit.means for fit in both])
-    # The small added variance gives a finite score to a deviation in a column that is otherwise constant.
-    precision = np.linalg.inv([fit.covariance + 1e-3 * np.eye(len(axes)) for fit in both])
-
-    def own(pair: np.ndarray) -> str:
-        return "if(_smokes, {}D, {}D)".format(*pair)
-
-    offsets = (f"{name} - {own(means[:, i])} AS _offset_{i}" for i, name in enumerate(_COORDINATES))
-    pulls = (" + ".join(f"{own(precision[:, i, j])} * _offset_{j}" for j in axes) + f" AS _pull_{i}" for i in axes)
-    distance = " + ".join(f"_offset_{i} * _pull_{i}" for i in axes)
-    odds = (f"_pull_{i} * _pull_{i} / {own(2 * precision[:, i, i])} AS _odd_{NUMBER_COLUMNS[i]}" for i in axes)
-    pulled = placed.selectExpr("*", *offsets).selectExpr("*", *pulls)
-    return pulled.selectExpr("*", f"({distance}) / 2 AS _numbers", *odds)
-
-
-def _text_rarities(rows: DataFrame, row_count: int) -> DataFrame:
-    """For each combination of texts, the negative logarithm of each text's share in its column."""
-    combinations = rows.groupBy(*TEXT_COLUMNS).count()
-    rarities = {f"_odd_{name}": F.ln(row_count / F.sum("count").over(Window.partitionBy(name))) for name in TEXT_COLUMNS}
-    return combinations.withColumns(rarities).drop("count")
+def _with_odd_numbers(placed: DataFrame, fits: dict[bool, Moments]) -> DataFrame:
+    """Add half of each number's squared z-score; together they are half the squared Mahalanobis distance."""
+    unknown = Moments(0, np.zeros(len(_COORDINATES)), np.eye(len(_COORDINATES)))
+    for_smokers, for_others = (_z_scores(fits.get(is_smoker, unknown)) for is_smoker in (True, False))
+    z_scores = (
+        f"if(_smokes, {smoker}, {other}) AS _z_{name}"
+        for name, smoker, other in zip(NUMBER_COLUMNS, for_smokers, for_others)
+    )
+    halved_squares = (f"_z_{name} * _z_{name} / 2 AS _odd_{name}" for name in NUMBER_COLUMNS)
+    return placed.selectExpr("*", *z_scores).selectExpr("*", *halved_squares)
+
+
+def _z_scores(fit: Moments) -> list[str]:
+    """SQL for how many standard deviations each coordinate is from what the earlier ones lead one to expect."""
+    whitening = np.linalg.inv(np.linalg.cholesky(fit.covariance + MIN_VARIANCE * np.eye(len(fit.means))))
+    offsets = [f"({name} - ({mean}D))" for name, mean in zip(_COORDINATES, fit.means)]
+    return [
+        " + ".join(f"{weight}D * {offset}" for weight, offset in zip(weights, offsets[:known]))
+        for known, weights in enumerate(whitening, 1)
+    ]
+
+
+def _with_odd_texts(scored: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
+    """Add the negative logarithm of each text's share in its column. One scan counts all three columns."""
+    combinations = materialize(rows.groupBy(*TEXT_COLUMNS).count())
+    for name in TEXT_COLUMNS:
+        rarities = combinations.groupBy(name).agg(F.ln(row_count / F.sum("count")).alias(f"_odd_{name}"))
+        scored = lookup(scored, measured(rarities), [name], null_safe=True, keys_like=rows)
+    return scored

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import holds
-from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.numbers import or_zero
 from coverstar.functions.rating import BMI_CATEGORIES
+from coverstar.operators.batches import in_batch, newest_batch
+from coverstar.scratch import materialize, scratch_scope
 
 # Validation lets absurd values through; models see them as the nearest plausible one.
 PLAUSIBLE_BMI = (12, 70)
@@ -21,6 +22,7 @@ REGION_PREFIX = "region="
 
 
 def clamp(value: Column, bounds: tuple[float, float]) -> Column:
+    """The value as a double, or the nearest bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1])).cast("double")
 
 
@@ -38,12 +40,11 @@ def person_features(regions: Iterable[str]) -> dict[str, Column]:
     }
 
 
-def large_regions(rows: DataFrame) -> list[str]:
-    sizes = rows.groupBy("region").count().where(F.col("count") >= MIN_ROWS_FOR_EFFECT)
-    return [row.region for row in sizes.orderBy(F.desc("count"), "region").take(REGIONS_WITH_EFFECT)]
-
-
-def in_newest_batch(rows: DataFrame) -> Column:
-    """A condition for the rows that are held out to test what was learnt from the others."""
-    [newest] = rows.agg(F.max("batch_ts")).first()
-    return F.lit(False) if newest is None else F.col("batch_ts") == timestamp_literal(newest)
+def hold_out_newest(rows: DataFrame) -> tuple[Column, list[str]]:
+    """A condition for the newest batch, on which a model is tested, and the large regions of the other batches."""
+    with scratch_scope():
+        sizes = materialize(rows.groupBy("batch_ts", "region").count())
+        is_test = in_batch(newest_batch(sizes))
+        totals = sizes.where(~is_test).groupBy("region").agg(F.sum("count").alias("rows"))
+        largest = totals.where(F.col("rows") >= MIN_ROWS_FOR_EFFECT).orderBy(F.desc("rows"), "region")
+        return is_test, [row.region for row in largest.take(REGIONS_WITH_EFFECT)]

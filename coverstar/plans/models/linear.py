@@ -39,6 +39,7 @@ class LinearModel:
         return sum(weighted, F.lit(self.coefficients.get(INTERCEPT)).cast("double"))
 
     def probability(self, terms: Mapping[str, Column]) -> Column:
+        """The probability whose log-odds are the score."""
         return 1 / (1 + F.exp(-self.score(terms)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -65,7 +66,7 @@ def fit_least_squares(rows: DataFrame, terms: Mapping[str, Column], label: Colum
 
 
 def fit_discriminant(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
-    """The log-odds of a boolean label by Fisher's linear discriminant: one scan, where logistic regression takes ten."""
+    """The log-odds of a boolean label by Fisher's discriminant: one scan, where logistic regression takes ten."""
     moments = feature_moments(rows, {**terms, "_label": label})
     share, label_variance = moments.means[-1], moments.covariance[-1, -1]
     if not label_variance:
@@ -88,7 +89,8 @@ def fit_logistic(rows: DataFrame, terms: Mapping[str, Column], label: Column) ->
         return _model(terms, math.inf if moments.means[-1] else -math.inf, slopes, means)
 
     values = F.array(*(column.cast("double") for column in itertools.compress(terms.values(), varies)))
-    examples = rows.select(array_to_vector(values.cast("array<double>")), label.cast("double")).toDF("features", "label")
+    features = array_to_vector(values.cast("array<double>"))
+    examples = rows.select(features.alias("features"), label.cast("double").alias("label"))
     fitted = GeneralizedLinearRegression(family="binomial", tol=1e-8, maxIter=30).fit(examples)
     slopes[varies] = fitted.coefficients
     return _model(terms, fitted.intercept, slopes, means)

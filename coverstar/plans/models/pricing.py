@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.rating import smokes
 from coverstar.operators.enrichment import clean_valid
-from coverstar.plans.models.features import REGION_PREFIX, in_newest_batch, large_regions, person_features
+from coverstar.plans.models.features import REGION_PREFIX, hold_out_newest, person_features
 from coverstar.plans.models.linear import INTERCEPT, LinearModel, fit_least_squares
-from coverstar.scratch import output_folder
-from coverstar.session import in_parallel
 from coverstar.small import collect_small
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.sources.tables import read_table
@@ -24,7 +22,7 @@ PRICING_MODEL, PRICING_EVALUATION = "pricing_model", "pricing_evaluation"
 INPUTS = ("age", "sex", "bmi", "children", "smoker", "region")
 # Smoking costs more the heavier the smoker is.
 INTERACTIONS = {"smoker*bmi": ("smoker", "bmi"), "smoker*obese": ("smoker", "bmi=obese")}
-# Training charges are capped at the last quantile, and no price is below the first.
+# Of the training charges: the lowest price, the baseline price, and the highest charge that is believed.
 CHARGE_QUANTILES = (0.005, 0.5, 0.995)
 
 
@@ -39,6 +37,7 @@ class PricingModel:
         self._terms = {name: column.cast("double") for name, column in _terms(regions).items()}
 
     def price(self) -> Column:
+        """The predicted charges of a cleaned row; null if the model had nothing to learn from."""
         return F.greatest(self._linear.score(self._terms), self._minimum).alias("predicted_charges")
 
     def breakdown(self) -> list[Column]:
@@ -55,8 +54,10 @@ class PricingModel:
                 first, second = INTERACTIONS[name]
                 base += coefficient * means[first] * means[second]
                 for own, other in ((first, second), (second, first)):
-                    effects[_input_of(own)] += coefficient * (terms[own] - means[own]) * (terms[other] + means[other]) / 2
+                    with_and_without = (terms[other] + means[other]) / 2
+                    effects[_input_of(own)] += coefficient * (terms[own] - means[own]) * with_and_without
             elif name != INTERCEPT:
+                base += coefficient * means[name]
                 effects[_input_of(name)] += coefficient * (terms[name] - means[name])
         return [
             F.lit(base).cast("double").alias("base_charges"),
@@ -65,10 +66,12 @@ class PricingModel:
         ]
 
 
-def train_pricing_model(training: DataFrame, store: TableStore) -> None:
-    """Fit the model to cleaned rows and store it. Capping the charges keeps typing errors from steering it."""
-    quantiles, regions = in_parallel(store.spark, lambda: _charge_quantiles(training), lambda: large_regions(training))
-    minimum, median, cap = quantiles
+def train_pricing_model(training: DataFrame, regions: list[str], store: TableStore) -> None:
+    """Fit the model, with an effect for each of `regions`, to cleaned rows and store it.
+
+    The very highest charges are lowered to the last of `CHARGE_QUANTILES`, so typing errors do not steer it.
+    """
+    minimum, median, cap = _charge_quantiles(training)
     model = fit_least_squares(training, _terms(regions), F.least("charges", F.lit(cap)))
     with store.release() as release:
         release.replace(PRICING_MODEL, model.to_frame(store.spark))
@@ -87,24 +90,32 @@ def evaluate_pricing_model(model: PricingModel, test: DataFrame, store: TableSto
 
 
 def predict_charges(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Train on the earlier batches, and price the newest batch with the stored model."""
-    store = TableStore(spark, output_folder(spark, store_dir, "models"))
+    """Train a pricing model on the earlier batches, store it, and price the newest batch with it.
+
+    The model's error is stored beside that of always quoting the median. Returns one row per valid
+    row of the newest batch, with its actual and its predicted charges.
+    """
+    store = TableStore.for_output(spark, store_dir)
     model, newest = _train_on_earlier_batches(read_table(spark, data_dir, "raw_rows"), store)
     evaluate_pricing_model(model, newest, store)
     return newest.select("src_id", "charges", model.price())
 
 
 def explain_charge_predictions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The prices of `predict_charges`, each as the price of an average customer plus what every input adds."""
-    store = TableStore(spark, output_folder(spark, store_dir, "models"))
+    """Break the prices of `predict_charges` down by input, so that an underwriter can justify each.
+
+    Returns one row per priced row. `base_charges`, the price of an average customer, and the columns
+    ending in `_effect` add up to its predicted charges.
+    """
+    store = TableStore.for_output(spark, store_dir)
     model, newest = _train_on_earlier_batches(read_table(spark, data_dir, "raw_rows"), store)
     return newest.select("src_id", *INPUTS, "charges", model.price(), *model.breakdown())
 
 
 def _train_on_earlier_batches(raw_rows: DataFrame, store: TableStore) -> tuple[PricingModel, DataFrame]:
     rows = clean_valid(raw_rows)
-    is_test = in_newest_batch(rows)
-    train_pricing_model(rows.where(~is_test), store)
+    is_test, regions = hold_out_newest(rows)
+    train_pricing_model(rows.where(~is_test), regions, store)
     return PricingModel(store.snapshot()), rows.where(is_test)
 
 

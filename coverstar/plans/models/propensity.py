@@ -11,7 +11,7 @@ from coverstar.operators.feeds import asks_for_money, latest_policies
 from coverstar.operators.validation import is_valid
 from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.plans.models.linear import fit_logistic
-from coverstar.scratch import materialize, output_folder
+from coverstar.scratch import materialize
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
@@ -34,11 +34,15 @@ def policy_exposures(records: DataFrame, claims: DataFrame, valuation_day: date)
 def claim_propensity_model(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, valuation_day: date = DEFAULT_VALUATION_DAY
 ) -> DataFrame:
-    """Fit and store a logistic regression of claiming on the risk factors and time on cover; score every policy."""
+    """Learn how likely a policy is to have a claim, to see whether the risk score's factors predict claims at all.
+
+    A logistic regression on age, BMI, smoking and time on cover is fitted and stored. Returns one row
+    per policy with valid factors, with its fitted probability.
+    """
     records, claims = read_table(spark, data_dir, "policy_records"), read_table(spark, data_dir, "claim_reports")
     policies = materialize(policy_exposures(records, claims, valuation_day))
     terms = risk_terms() | {"ln(cover_days)": F.ln("cover_days")}
     model = fit_logistic(policies, terms, F.col("has_claim"))
-    with TableStore(spark, output_folder(spark, store_dir, "models")).release() as release:
+    with TableStore.for_output(spark, store_dir).release() as release:
         release.replace(PROPENSITY_MODEL, model.to_frame(spark))
     return policies.select("policy_id", "cover_days", "has_claim", model.probability(terms).alias("claim_probability"))

@@ -29,7 +29,11 @@ def least_squares(moments: Moments) -> tuple[list[float], float | None] | None:
 
 
 def refit_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dollars of charges per unit of BMI, for smoking and per year of age, by ordinary least squares."""
+    """Learn by least squares what BMI, smoking and age are worth, to compare with the hand-set risk weights.
+
+    Returns one row per term and one for the intercept, in dollars per unit. The coefficients are null
+    if the rows do not determine them.
+    """
     terms = risk_terms()
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).withColumns(terms)
     moments = read_moments(rows.agg(moments_of([*terms, "charges"])).first()[0])

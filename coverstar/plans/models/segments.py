@@ -7,68 +7,94 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.numbers import or_zero
+from coverstar.functions.columns import first_match
+from coverstar.functions.numbers import or_zero, ratio
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid
-from coverstar.plans.models.moments import moments_of, read_moments
-from coverstar.scratch import materialize, output_folder
+from coverstar.plans.models.moments import Moments, moments_of, read_moments
+from coverstar.scratch import materialize, scratch_scope
 from coverstar.small import small_frame
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
 SEGMENT_CENTRES = "segment_centres"
 FEATURES = ("age", "bmi", "children", "ln_avg_charges")
+# For the iterations of k-means, customers within a cube of this many standard deviations act as one point.
+CELL_WIDTH = 0.25
 
 Point = Sequence[float]
 
 
 def customer_features(rows: DataFrame) -> DataFrame:
     """One row per customer in the cleaned rows: first_src_id, avg_charges and the unscaled `FEATURES`."""
-    customers = rows.groupBy(*CUSTOMER_KEY).agg(F.min("src_id").alias("first_src_id"), F.avg("charges").alias("avg_charges"))
+    customers = rows.groupBy(*CUSTOMER_KEY).agg(
+        F.min("src_id").alias("first_src_id"), F.avg("charges").alias("avg_charges")
+    )
     values = (F.col("age"), F.col("bmi"), or_zero("children"), F.ln("avg_charges"))
-    return customers.select("first_src_id", "avg_charges", *(v.cast("double").alias(name) for name, v in zip(FEATURES, values)))
+    features = (value.cast("double").alias(name) for name, value in zip(FEATURES, values))
+    return customers.select("first_src_id", "avg_charges", *features)
 
 
+@scratch_scope()
 def find_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
-    """The centres of `count` clusters that all have members, or fewer if there are fewer distinct points."""
-    vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    centres = [centre.tolist() for centre in KMeans(k=count, seed=seed, tol=0.01, maxIter=100).fit(vectors).clusterCenters()]
+    """The centres of `count` clusters that all have members, or fewer if there are fewer distinct points.
+
+    Every point counts towards the weight and the mean of its cell, so the dozens of iterations read
+    the cells and not the customers.
+    """
+    cells = points.groupBy(*(F.rint(F.col(name) / CELL_WIDTH) for name in FEATURES)).agg(
+        F.count("*").alias("weight"), F.array(*map(F.avg, FEATURES)).alias("mean")
+    )
+    vectors = materialize(cells.select("weight", "mean")).withColumn("features", array_to_vector("mean"))
+    model = KMeans(k=count, seed=seed, weightCol="weight", solver="row", tol=0.01, maxIter=100).fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     # K-means can end with too few clusters. The point farthest from its centre then founds another.
     while True:
-        farthest = assign_segments(points, centres).groupBy("segment").agg(F.max(F.struct("distance", *FEATURES))).collect()
-        centres = [centres[segment - 1] for segment, _ in farthest]
-        distance, *point = max(member for _, member in farthest)
-        if len(centres) == count or distance < 1e-24:
+        assigned = assign_segments(points, centres)
+        reach = dict(assigned.groupBy("segment").max("distance").collect())
+        centres = [centres[segment - 1] for segment in reach]
+        if len(centres) == count or max(reach.values()) < 1e-24:
             return sorted(centres, key=lambda centre: centre[::-1])
-        centres.append(point)
+        centres.append(list(assigned.orderBy(F.desc("distance"), *FEATURES).select(*FEATURES).first()))
 
 
 def assign_segments(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the number, from 1, of the nearest centre as `segment`, and the squared `distance` to it."""
-    squares = (" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(FEATURES, centre)) for centre in centres)
-    measured = points.withColumn("distances", F.array(*map(F.expr, squares)).cast("array<double>"))
-    nearest = F.array_min("distances")
-    return measured.withColumns({"segment": F.array_position("distances", nearest).cast("int"), "distance": nearest})
+    distances = {f"_to_{number}": F.expr(_squared_distance(centre)) for number, centre in enumerate(centres, 1)}
+    measured = points.withColumns(distances).withColumn("distance", F.least(*distances, F.lit(None)))
+    nearest = ((F.col(name) == F.col("distance"), number) for number, name in enumerate(distances, 1))
+    return measured.withColumn("segment", first_match(nearest)).drop(*distances)
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, count: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Cluster customers by standardised age, BMI, children and log charges; segment 1 is the cheapest.
+    """Cluster customers by age, BMI, children and log charges, as an alternative to the fixed bands.
 
-    The stored table has each centre's coordinates with the mean and deviation they were scaled by.
+    The centres are stored with the mean and deviation that each feature was standardised by. Returns
+    one row per customer, named by its first src_id, with its segment; segment 1 is the cheapest.
     """
     customers = materialize(customer_features(clean_valid(read_table(spark, data_dir, "raw_rows"))))
     moments = read_moments(customers.agg(moments_of(FEATURES)).first()[0])
-    scaling = list(zip(FEATURES, moments.means.tolist(), moments.deviations.tolist()))
-    points = customers.withColumns({name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scaling})
+    points = customers.withColumns(
+        {name: or_zero(ratio(F.col(name) - mean, F.lit(deviation))) for name, mean, deviation in _scaling(moments)}
+    )
     centres = find_centres(points, count, seed) if moments.count else []
 
     coordinates = (
-        {"segment": segment, "feature": name, "centre": value, "mean": mean, "deviation": spread}
+        {"segment": segment, "feature": name, "centre": value, "mean": mean, "deviation": deviation}
         for segment, centre in enumerate(centres, 1)
-        for value, (name, mean, spread) in zip(centre, scaling)
+        for value, (name, mean, deviation) in zip(centre, _scaling(moments))
     )
     schema = "segment int, feature string, centre double, mean double, deviation double"
-    with TableStore(spark, output_folder(spark, store_dir, "models")).release() as release:
+    with TableStore.for_output(spark, store_dir).release() as release:
         release.replace(SEGMENT_CENTRES, small_frame(spark, coordinates, schema))
-    return assign_segments(points, centres).select("first_src_id", "avg_charges", "segment")
+    return assign_segments(points, centres or [moments.means]).select("first_src_id", "avg_charges", "segment")
+
+
+def _scaling(moments: Moments) -> list[tuple[str, float, float]]:
+    return list(zip(FEATURES, moments.means.tolist(), moments.deviations.tolist()))
+
+
+def _squared_distance(centre: Point) -> str:
+    offsets = [f"({name} - ({value}D))" for name, value in zip(FEATURES, centre)]
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)

@@ -10,9 +10,8 @@ from coverstar.functions.rating import smokes
 from coverstar.functions.text import cleaned
 from coverstar.operators.enrichment import TEXT_COLUMNS
 from coverstar.operators.validation import is_valid
-from coverstar.plans.models.features import clamp, in_newest_batch, large_regions, person_features
+from coverstar.plans.models.features import clamp, hold_out_newest, person_features
 from coverstar.plans.models.linear import fit_discriminant
-from coverstar.scratch import output_folder
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
@@ -35,10 +34,10 @@ def estimate_smoking(raw_rows: DataFrame, store: TableStore) -> DataFrame:
         .withColumns(cleaned(*TEXT_COLUMNS))
         .withColumn("known_smoker", F.when(F.col("smoker").isin("yes", "no"), smokes()))
     )
-    is_example = ~in_newest_batch(usable) & F.isnotnull("known_smoker")
-    examples = usable.where(is_example)
-    terms = person_features(large_regions(examples)) | {"ln(charges)": F.ln(clamp(F.col("charges"), PLAUSIBLE_CHARGES))}
-    model = fit_discriminant(examples, terms, F.col("known_smoker"))
+    is_test, regions = hold_out_newest(usable)
+    is_example = ~is_test & F.isnotnull("known_smoker")
+    terms = person_features(regions) | {"ln(charges)": F.ln(clamp(F.col("charges"), PLAUSIBLE_CHARGES))}
+    model = fit_discriminant(usable.where(is_example), terms, F.col("known_smoker"))
 
     probability = model.probability(terms).alias("smoker_probability")
     scored = usable.where(~is_example).select("src_id", "known_smoker", probability)
@@ -51,15 +50,18 @@ def estimate_smoking(raw_rows: DataFrame, store: TableStore) -> DataFrame:
 
 
 def impute_smoker(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """A probability of smoking for rows that validation would drop, or score wrongly, for want of an answer."""
-    store = TableStore(spark, output_folder(spark, store_dir, "models"))
-    return estimate_smoking(read_table(spark, data_dir, "raw_rows"), store)
+    """Estimate who smokes among the rows that would be dropped, or scored wrongly, for want of an answer.
+
+    Returns a probability for each such row, and for each row of the newest batch, on which the model
+    is tested.
+    """
+    return estimate_smoking(read_table(spark, data_dir, "raw_rows"), TableStore.for_output(spark, store_dir))
 
 
 def area_under_roc(scored: DataFrame, probability: str, label: str) -> float | None:
     """The chance that a positive row scores above a negative one, from a histogram of `ROC_BINS` bins."""
-    bins = scored.dropna(subset=[probability, label]).groupBy(F.floor(F.col(probability) * ROC_BINS))
-    counts = sorted(bins.agg(F.count_if(label), F.count_if(~F.col(label))).collect())
+    bins = scored.groupBy(F.floor(F.col(probability) * ROC_BINS)).agg(F.count_if(label), F.count_if(~F.col(label)))
+    counts = sorted(row for row in bins.collect() if row[0] is not None)
     _, positives, negatives = np.array(counts, dtype=float).reshape(-1, 3).T
     pairs = positives.sum() * negatives.sum()
     return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None

@@ -1,114 +1,144 @@
 """A multiplicative tariff whose totals match the observed charges for every value of every factor.
 
 That is the method of marginal totals, and also the optimum of a Poisson likelihood. For given age,
-BMI and smoker factors each region's factor follows directly, so Newton's method only has to find
-those few, and the regions, however many there are, stay in Spark.
+BMI and smoker factors each region's factor follows directly. So Newton's method only has to find
+those ten, from sums over the regions that have the same size however many regions there are.
 """
 
 import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from coverstar.errors import CoverstarError
-from coverstar.functions.numbers import total
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, smokes
 from coverstar.operators.enrichment import clean_valid
-from coverstar.plans.models.moments import symmetric
-from coverstar.scratch import materialize, output_folder
-from coverstar.small import small_frame
+from coverstar.scratch import materialize, scratch_scope
+from coverstar.small import array_literal, small_frame
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
 RATING_FACTORS = "rating_factors"
 
-FACTOR_LEVELS = {AGE_GROUPS.name: AGE_GROUPS.labels, BMI_CATEGORIES.name: BMI_CATEGORIES.labels, "is_smoker": (False, True)}
+FACTOR_VALUES = {
+    AGE_GROUPS.name: AGE_GROUPS.labels,
+    BMI_CATEGORIES.name: BMI_CATEGORIES.labels,
+    "is_smoker": (False, True),
+}
+# A level is one value of one factor, and a profile one value of each. DESIGN says which has which.
+LEVELS = [(column, value) for column, values in FACTOR_VALUES.items() for value in values]
+PROFILES = [dict(zip(FACTOR_VALUES, values)) for values in itertools.product(*FACTOR_VALUES.values())]
+DESIGN = np.array([[profile[column] == value for column, value in LEVELS] for profile in PROFILES], dtype=float)
+
 # The tariff is balanced once every total is this close to its charges, relatively.
 BALANCE_TOLERANCE = 1e-10
 MAX_STEPS = 100
+# The totals of up to this many regions are fetched once. With more, every step is a Spark job.
+FEW_REGIONS = 5_000
 
-Level = tuple[str, str | bool]
+Sums = Callable[[pd.DataFrame], np.ndarray]
 
 
 def tariff_cells(rows: DataFrame) -> DataFrame:
-    """The number of cleaned rows and their charges for each combination of factor values."""
+    """The number of cleaned rows and their charges per region and `profile`, an index into `PROFILES`."""
     cells = rows.groupBy(AGE_GROUPS.label(), BMI_CATEGORIES.label(), smokes().alias("is_smoker"), "region")
-    return cells.agg(F.count("*").alias("row_count"), F.sum("charges").alias("charges"))
+    profile = F.lit(0)
+    for column, values in FACTOR_VALUES.items():
+        profile = profile * len(values) + F.array_position(F.lit(list(values)), F.col(column)).cast("int") - 1
+    return cells.agg(F.count("*").alias("row_count"), F.sum("charges").alias("charges")).withColumn("profile", profile)
 
 
-def balance(cells: DataFrame) -> dict[Level, float]:
-    """The factor of each age group, BMI category and smoker value that occurs in `cells`."""
-    candidates = [(column, value) for column, values in FACTOR_LEVELS.items() for value in values]
-    sums = cells.agg(*(total("charges", where=_has(level)) for level in candidates)).first()
-    levels = [level for level, charges in zip(candidates, sums) if charges]
-    if not levels:
-        return {}
-    likelihood = _Likelihood(cells, levels, np.array([charges for charges in sums if charges]))
-
-    logs, step, best = np.zeros(len(levels)), np.zeros(len(levels)), -np.inf
-    for _ in range(MAX_STEPS):
-        value, shortfall, curvature = likelihood.at(logs + step)
-        if (abs(shortfall) <= BALANCE_TOLERANCE * likelihood.observed).all():
-            return dict(zip(levels, np.exp(logs + step)))
-        if value < best - 1e-12 * abs(best):
-            step /= 2
-            continue
-        logs, best = logs + step, value
-        # Only products of factors matter, so the curvature is singular without the small addition.
-        step = np.linalg.solve(curvature + 1e-10 * np.diag(likelihood.observed), shortfall)
-        step /= max(1.0, abs(step).max() / 2)
-    raise CoverstarError(f"the tariff is not balanced after {MAX_STEPS} steps")
-
-
-class _Likelihood:
-    """The log-likelihood with the regions' factors at their best, its gradient and its negated Hessian."""
-
-    def __init__(self, cells: DataFrame, levels: list[Level], observed: np.ndarray):
-        self.observed = observed
-        self._levels = levels
-        self._cells = cells.withColumns({f"has_{i}": _has(level) for i, level in enumerate(levels)})
-        pairs = list(itertools.combinations_with_replacement(range(len(levels)), 2))
-        shares = (f"sum(if(has_{i} AND has_{j}, weight, 0)) / sum(weight) AS share_{i}_{j}" for i, j in pairs)
-        self._per_region = list(map(F.expr, ["sum(charges) AS charges", "sum(weight) AS weight", *shares]))
-        fitted = ", ".join(f"sum(charges * share_{i}_{i})" for i in range(len(levels)))
-        spread = ", ".join(f"sum(charges * (share_{i}_{j} - share_{i}_{i} * share_{j}_{j}))" for i, j in pairs)
-        self._overall = list(map(F.expr, ["sum(charges * ln(weight))", f"array({fitted})", f"array({spread})"]))
-
-    def at(self, logs: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        weight = F.col("row_count") * _product(dict(zip(self._levels, np.exp(logs))))
-        regions = self._cells.withColumn("weight", weight).groupBy("region").agg(*self._per_region)
-        normaliser, fitted, spread = regions.agg(*self._overall).first()
-        return logs @ self.observed - normaliser, self.observed - fitted, symmetric(spread, len(logs))
+@scratch_scope()
+def balance(cells: DataFrame) -> np.ndarray:
+    """The factor of each of the `LEVELS`; NaN for one that does not occur in `cells`."""
+    charges = dict(cells.groupBy("profile").sum("charges").collect())
+    observed = np.array([charges.get(profile, 0.0) for profile in range(len(PROFILES))]) @ DESIGN
+    factors, occurs = np.full(len(LEVELS), np.nan), observed > 0
+    if occurs.any():
+        factors[occurs] = np.exp(_maximise(DESIGN[:, occurs], observed[occurs], _over_regions(cells)))
+    return factors
 
 
 def balance_rating_factors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the factors of the balanced tariff, and return its price beside the mean charges of each cell.
+    """Derive a price list of four factors that collects exactly today's charges from every group of customers.
 
-    The regions' factors are in dollars, and the others are multipliers.
+    The stored factors of the regions are in dollars, and those of age group, BMI category and smoking
+    are multipliers. Returns one row per combination that occurs, with its mean charges and its price.
     """
     cells = materialize(tariff_cells(clean_valid(read_table(spark, data_dir, "raw_rows"))))
     factors = balance(cells)
+    products = array_literal(np.exp(DESIGN @ np.nan_to_num(np.log(factors))), DoubleType())
     in_region = Window.partitionBy("region")
     region_factor = F.sum("charges").over(in_region) / F.sum(F.col("row_count") * F.col("product")).over(in_region)
-    priced = cells.withColumn("product", _product(factors)).withColumn("factor", region_factor)
-
-    listed = ({"column_name": column, "value": str(value).lower(), "factor": f} for (column, value), f in factors.items())
+    priced = cells.withColumn("product", F.get(products, "profile")).withColumn("factor", region_factor)
+
+    multipliers = (
+        {"column_name": column, "value": str(value).lower(), "factor": factor}
+        for (column, value), factor in zip(LEVELS, factors)
+        if not np.isnan(factor)
+    )
+    listed = small_frame(spark, multipliers, "column_name string, value string, factor double")
     by_region = priced.groupBy("region").agg(F.max("factor")).select(F.lit("region"), "*")
-    with TableStore(spark, output_folder(spark, store_dir, "models")).release() as release:
-        release.replace(RATING_FACTORS, small_frame(spark, listed, "column_name string, value string, factor double").union(by_region))
+    with TableStore.for_output(spark, store_dir).release() as release:
+        release.replace(RATING_FACTORS, listed.union(by_region))
 
     mean, tariff = F.col("charges") / F.col("row_count"), F.col("product") * F.col("factor")
-    return priced.select(*FACTOR_LEVELS, "region", "row_count", mean.alias("avg_charges"), tariff.alias("tariff"))
+    return priced.select(*FACTOR_VALUES, "region", "row_count", mean.alias("avg_charges"), tariff.alias("tariff"))
+
+
+def _maximise(design: np.ndarray, observed: np.ndarray, over_regions: Callable[[Sums], np.ndarray]) -> np.ndarray:
+    """The logarithms of the factors, by Newton steps that are halved whenever they overshoot."""
+    size = len(observed)
+    logs, step, best = np.zeros(size), np.zeros(size), -np.inf
+    for _ in range(MAX_STEPS):
+        trial = logs + step
+        [normaliser], fitted, curvature = np.split(over_regions(_likelihood_sums(design, trial)), [1, size + 1])
+        likelihood, shortfall = trial @ observed - normaliser, observed - fitted
+        if (abs(shortfall) <= BALANCE_TOLERANCE * observed).all():
+            return trial
+        if likelihood < best - 1e-12 * abs(best):
+            step /= 2
+            continue
+        logs, best = trial, likelihood
+        # Only products of factors matter, so the curvature is singular without the small addition.
+        step = np.linalg.solve(curvature.reshape(size, size) + 1e-10 * np.diag(observed), shortfall)
+        step /= max(1.0, abs(step).max() / 2)
+    raise CoverstarError(f"the tariff is not balanced after {MAX_STEPS} steps")
+
+
+def _likelihood_sums(design: np.ndarray, logs: np.ndarray) -> Sums:
+    """What some regions add to the likelihood's normaliser, to each level's fitted total and to the curvature."""
+
+    def sums(regions: pd.DataFrame) -> np.ndarray:
+        charges = regions["charges"].to_numpy()
+        weights = np.stack(regions["row_counts"]) * np.exp(design @ logs)
+        shares = weights / weights.sum(axis=1, keepdims=True)
+        by_profile, level_shares = charges @ shares, shares @ design
+        curvature = (design.T * by_profile) @ design - (level_shares.T * charges) @ level_shares
+        return np.concatenate([[charges @ np.log(weights.sum(axis=1))], by_profile @ design, curvature.ravel()])
+
+    return sums
+
 
+def _over_regions(cells: DataFrame) -> Callable[[Sums], np.ndarray]:
+    """A way to add up a function of the regions' charges and their row counts per profile."""
+    counts = ", ".join(f"sum(if(profile = {profile}, row_count, 0))" for profile in range(len(PROFILES)))
+    regions = cells.groupBy("region").agg(F.sum("charges"), F.expr(f"array({counts})"))
+    regions = regions.drop("region").toDF("charges", "row_counts")
+    fetched = pd.DataFrame(regions.take(FEW_REGIONS + 1), columns=regions.columns)
+    if len(fetched) <= FEW_REGIONS:
+        return lambda sums: sums(fetched)
+    stored = materialize(regions)
 
-def _has(level: Level) -> Column:
-    column, value = level
-    return F.col(column) == value
+    def on_the_cluster(sums: Sums) -> np.ndarray:
+        def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (pd.DataFrame({"part": sums(batch)}).reset_index() for batch in batches)
 
+        totals = stored.mapInPandas(partial_sums, "index bigint, part double").groupBy("index").sum("part")
+        return np.array([total for _, total in sorted(totals.collect())])
 
-def _product(factors: dict[Level, float]) -> Column:
-    product = F.lit(1.0)
-    for level, factor in factors.items():
-        product *= F.when(_has(level), float(factor)).otherwise(1.0)
-    return product
+    return on_the_cluster

@@ -19,7 +19,12 @@ def claims_with_cover(claims: DataFrame, records: DataFrame) -> DataFrame:
     """Each claim once, with the policy record that held at the end of its day of treatment."""
     deliveries = claims.select("claim_no", "policy_id", service_date())
     states = clean_policy_text(records).select(
-        "policy_id", day_of("updated_at").alias("since"), *RECORD_ORDER, "start_date", "end_date", is_deleted().alias("deleted")
+        "policy_id",
+        day_of("updated_at").alias("since"),
+        *RECORD_ORDER,
+        "start_date",
+        "end_date",
+        is_deleted().alias("deleted"),
     )
     joined = join_as_of(deliveries.distinct(), states, "policy_id", "service_date", "since", RECORD_ORDER, deliveries)
     covered = ~F.col("deleted") & F.col("service_date").between(F.col("start_date"), F.col("end_date"))
@@ -27,8 +32,13 @@ def claims_with_cover(claims: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def claims_with_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each claim was covered, judged by what was true of the policy then, not by later revisions."""
-    return claims_with_cover(read_table(spark, data_dir, "claim_reports"), read_table(spark, data_dir, "policy_records"))
+    """Say whether each claim was covered, by what was true of its policy then and not by later revisions.
+
+    Returns one row per claim, with its day of treatment and the policy record that held on that day.
+    A claim without a readable date or without such a record is not covered.
+    """
+    claims, records = read_table(spark, data_dir, "claim_reports"), read_table(spark, data_dir, "policy_records")
+    return claims_with_cover(claims, records)
 
 
 def resubmitted_bills(claims: DataFrame) -> DataFrame:
@@ -57,5 +67,9 @@ def resubmitted_bills(claims: DataFrame) -> DataFrame:
 
 
 def repeated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bills that came in again under a new claim number and would otherwise be paid twice."""
+    """Find bills that came in again under a new claim number and would otherwise be paid twice.
+
+    Claims are the same bill if policy, day of treatment, amount and type agree, however the date is
+    written. Returns one row per repeat, with the first claim of its bill.
+    """
     return resubmitted_bills(read_table(spark, data_dir, "claim_reports"))

@@ -9,7 +9,6 @@ from coverstar.functions.numbers import is_positive
 from coverstar.functions.text import clean_code
 from coverstar.operators.as_of import join_as_of
 from coverstar.operators.latest import latest_per_key
-from coverstar.scratch import output_folder
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
@@ -22,12 +21,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
-def judged_responses(responses: DataFrame) -> DataFrame:
+def read_responses(responses: DataFrame) -> DataFrame:
     """The responses with their `rate_date`, their `rates` and the `problem` that makes them unusable, if any."""
     # The JSON reader stops after the first value. Only if it also finds `end` was that the whole body.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"end":true}'))
-    parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, f"body {_BODY_SCHEMA}, end boolean", _STRICT_JSON))))
-    read = parsed.toDF(*responses.columns, "answer", "end").withColumns(
+    wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"end":true}'))
+    parsed = F.from_json(wrapped, f"answer {_BODY_SCHEMA}, end boolean", _STRICT_JSON)
+    read = responses.select("*", F.inline(F.array(parsed))).withColumns(
         {"rate_date": read_date(F.col("answer.date"), [ISO_DATE]), "rates": F.col("answer.rates")}
     )
     problems = [
@@ -39,34 +38,45 @@ def judged_responses(responses: DataFrame) -> DataFrame:
     return read.select(*responses.columns, "rate_date", "rates", first_match(problems).alias("problem"))
 
 
-def daily_rates(judged: DataFrame) -> DataFrame:
-    """One rate per day and currency, in units per dollar. The answer fetched last corrects earlier ones."""
-    entries = judged.where(F.isnull("problem")).select("rate_date", "fetched_at", "response_id", F.explode("rates"))
+def daily_rates(answers: DataFrame) -> DataFrame:
+    """One rate per day and currency from `read_responses`. The answer fetched last corrects earlier ones."""
+    entries = answers.where(F.isnull("problem")).select("rate_date", "fetched_at", "response_id", F.explode("rates"))
     number = F.when(F.schema_of_variant("value").rlike(_NUMBER_TYPES), F.col("value").try_cast("double"))
-    quotes = entries.select("rate_date", clean_code("key").alias("currency"), number.alias("rate"), "response_id", "fetched_at")
-    latest = latest_per_key(quotes.where(is_positive("rate")), ["rate_date", "currency"], ["fetched_at", "response_id", "rate"])
-    return latest.drop("fetched_at")
+    quotes = entries.select(
+        "rate_date", clean_code("key").alias("currency"), number.alias("rate"), "response_id", "fetched_at"
+    ).where(is_positive("rate"))
+    return latest_per_key(quotes, ["rate_date", "currency"], ["fetched_at", "response_id", "rate"]).drop("fetched_at")
 
 
 def load_currency_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and return the table of daily rates; unusable answers are kept apart with their problem."""
-    judged = judged_responses(read_table(spark, data_dir, "rate_responses"))
-    with TableStore(spark, output_folder(spark, warehouse_dir, "warehouse")).release() as release:
-        release.replace(REJECTED_RESPONSES, judged.where(F.isnotnull("problem")).drop("rate_date", "rates"))
-        return release.replace(RATES, daily_rates(judged))
+    """Turn the currency service's JSON answers into a table of daily rates, in units per dollar.
+
+    Unusable answers are stored apart with their problem. Returns one row per day and currency that
+    has a rate, with the response it came from; days without one are not filled.
+    """
+    answers = read_responses(read_table(spark, data_dir, "rate_responses"))
+    with TableStore.for_output(spark, warehouse_dir).release() as release:
+        release.replace(REJECTED_RESPONSES, answers.where(F.isnotnull("problem")).drop("rate_date", "rates"))
+        return release.replace(RATES, daily_rates(answers))
 
 
 def billed_payments(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Each payment once, converted at the last rate known on its day. Without such a rate it stays, with nulls."""
-    deliveries = payments.select("payment_id", clean_code("currency").alias("currency"), day_of("paid_at").alias("day"), "amount")
+    deliveries = payments.select(
+        "payment_id", clean_code("currency").alias("currency"), day_of("paid_at").alias("day"), "amount"
+    )
     is_home = F.col("currency") == HOME_CURRENCY
-    priced = join_as_of(deliveries.distinct(), rates.where(~is_home), "currency", "day", "rate_date", keys_like=deliveries)
+    foreign_rates = rates.where(~is_home)
+    priced = join_as_of(deliveries.distinct(), foreign_rates, "currency", "day", "rate_date", keys_like=deliveries)
     rate = F.when(is_home, 1.0).otherwise(F.col("rate"))
     billed = F.col("amount").cast("double") * rate
     return priced.select("payment_id", "currency", "rate_date", rate.alias("rate"), billed.alias("billed_amount"))
 
 
 def convert_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each payer was billed in their own currency. Weekends and outages take the rate before them."""
-    rates = daily_rates(judged_responses(read_table(spark, data_dir, "rate_responses"))).drop("response_id")
+    """Express each premium in the currency that its payer is billed in, at the last rate known on that day.
+
+    Weekends and outages take the rate before them. Returns one row per payment, with the rate and its date.
+    """
+    rates = daily_rates(read_responses(read_table(spark, data_dir, "rate_responses"))).drop("response_id")
     return billed_payments(read_table(spark, data_dir, "premium_payments"), rates)

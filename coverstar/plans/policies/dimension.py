@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.operators.feeds import RECORD_ORDER, clean_policy_text, is_deleted, latest_policies
+from coverstar.operators.joins import fits_broadcast, lookup
 from coverstar.operators.latest import latest_per_key
 from coverstar.operators.ordered import SLICE, Slices, following, previous, row_number
-from coverstar.scratch import output_folder
+from coverstar.session import in_parallel
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import SCHEMAS, read_table
 
@@ -25,18 +26,27 @@ def merge_policy_load(records: DataFrame, warehouse: TableStore) -> None:
     """
     with warehouse.release() as release:
         release.create(dict.fromkeys((POLICIES, DELETED_POLICIES, UNASSIGNED_RECORDS), SCHEMAS["policy_records"]))
-        unassigned = records.where(F.isnull("policy_id"))
-        release.append(UNASSIGNED_RECORDS, unassigned.join(release.read(UNASSIGNED_RECORDS), "record_id", "left_anti"))
-
-        merged = latest_policies(records.unionByName(release.read(POLICIES)).unionByName(release.read(DELETED_POLICIES)))
+        merged = _merged(release.read(POLICIES).unionByName(release.read(DELETED_POLICIES)), records)
+        set_aside = release.read(UNASSIGNED_RECORDS)
+        unassigned = records.where(F.isnull("policy_id")).join(set_aside, "record_id", "left_anti")
         release.clear(POLICIES, DELETED_POLICIES)
-        release.append_split(merged, ~is_deleted(), POLICIES, DELETED_POLICIES)
+        in_parallel(
+            warehouse.spark,
+            lambda: release.append_split(merged, ~is_deleted(), POLICIES, DELETED_POLICIES),
+            lambda: release.append(UNASSIGNED_RECORDS, unassigned),
+        )
+
 
+def merge_dim_policies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loads: int = 3
+) -> DataFrame:
+    """Keep dim_policies at each policy's current state, working through the change feed load by load.
 
-def merge_dim_policies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loads: int = 3) -> DataFrame:
-    """Work through the change feed in arrival order, load by load, and return the policies that remain."""
+    Records without a policy id are set aside. Returns the stored dimension: one row per policy that
+    is not deleted, with the values of its latest record.
+    """
     records = read_table(spark, data_dir, "policy_records")
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
+    warehouse = TableStore.for_output(spark, warehouse_dir)
     numbered = Slices.of(records, ["record_id"], count=loads).assign(records)
     for load in range(loads):
         merge_policy_load(numbered.where(F.col(SLICE) == load).drop(SLICE), warehouse)
@@ -67,7 +77,20 @@ def policy_versions(records: DataFrame) -> DataFrame:
 
 
 def policy_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and return the versioned policy dimension, which answers what held for a policy at any time."""
+    """Store the versioned policy dimension, which answers what held for a policy at any time.
+
+    A change of status, smoker, region or charges opens a version. Returns one row per version, valid
+    from its record's time until the next version's.
+    """
     versions = policy_versions(read_table(spark, data_dir, "policy_records"))
-    with TableStore(spark, output_folder(spark, warehouse_dir, "warehouse")).release() as release:
+    with TableStore.for_output(spark, warehouse_dir).release() as release:
         return release.replace(POLICY_VERSIONS, versions)
+
+
+def _merged(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The latest record of every policy. The policies that a small load does not touch are not shuffled."""
+    touched = records.select("policy_id").distinct()
+    if fits_broadcast(stored) or not fits_broadcast(touched):
+        return latest_policies(stored.unionByName(records))
+    changed = latest_policies(lookup(stored, touched, ["policy_id"], "left_semi").unionByName(records))
+    return lookup(stored, touched, ["policy_id"], "left_anti").unionByName(changed)

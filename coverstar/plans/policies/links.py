@@ -24,7 +24,11 @@ def first_terms(records: DataFrame) -> DataFrame:
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each holder has stayed. A chain is broken if it leads to an unknown policy, or a loop."""
+    """Trace every policy back through its renewals, to measure how long holders stay.
+
+    Returns one row per policy, with its first known term and the renewals since. The outcome is
+    complete, broken if that term renews an unknown policy, or loop if the links never end.
+    """
     return first_terms(read_table(spark, data_dir, "policy_records"))
 
 
@@ -54,5 +58,9 @@ def households(payments: DataFrame) -> DataFrame:
 
 
 def payer_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group policies into households by who pays for them, which says more than equal demographics do."""
+    """Group policies into households by who pays for them, which says more than equal demographics do.
+
+    Policies belong together if shared payers connect them, through any number of steps. Returns one
+    row per paying policy, with the smallest policy id and the size of its household.
+    """
     return households(read_table(spark, data_dir, "premium_payments"))

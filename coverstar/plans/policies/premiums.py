@@ -1,15 +1,26 @@
-"""Premium payments: their fact table, and the times when they stayed out."""
+"""Premium payments: their fact table, the times when they stayed out, and what is still owed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import first_match
 from coverstar.functions.dates import day_of, month_of
-from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero
-from coverstar.operators.feeds import asks_for_money, distinct_claims, distinct_payments, latest_policies, pay_days
+from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio
+from coverstar.operators.feeds import (
+    asks_for_money,
+    clean_policy_text,
+    distinct_claims,
+    distinct_payments,
+    latest_policies,
+    pay_days,
+    policies_on_cover,
+)
 from coverstar.operators.joins import lookup, measured
+from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.plans.warehouse.star import REGION_DIMENSION
-from coverstar.scratch import output_folder, scratch_scope
+from coverstar.scratch import scratch_scope
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
@@ -19,65 +30,121 @@ PREMIUMS, REJECTED_PAYMENTS = "fact_premiums", "rejected_payments"
 MAX_DAYS_BETWEEN_PAYMENTS = 45
 
 
-def judged_payments(payments: DataFrame, records: DataFrame, regions: DataFrame) -> DataFrame:
+def payment_outcomes(payments: DataFrame, records: DataFrame, regions: DataFrame) -> DataFrame:
     """Each payment once, with its `outcome` and, if that is "loaded", the region its policy is in now."""
-    policies = latest_policies(records, "region").select("policy_id", "record_id", F.col("region").alias("region_name"))
+    region_ids = measured(REGION_DIMENSION.ids(regions).withColumnRenamed("region_name", "region"))
+    located = lookup(latest_policies(records, "region"), region_ids, ["region"], keys_like=clean_policy_text(records))
+    policies = measured(located.select("policy_id", "region_id", F.lit(True).alias("is_known")))
     rows = distinct_payments(payments, "policy_id", month_of("paid_at").alias("paid_month"), "amount")
-    rows = lookup(rows, measured(policies), ["policy_id"], keys_like=payments)
-    rows = lookup(rows, measured(REGION_DIMENSION.ids(regions)), ["region_name"])
     faults = [
         (F.isnull("policy_id"), "no_policy_id"),
-        (F.isnull("record_id"), "unknown_policy"),
+        (F.isnull("is_known"), "unknown_policy"),
         (or_zero("amount") == 0, "no_amount"),
         (F.isnull("paid_month"), "no_time"),
     ]
     outcome = first_match(faults, otherwise="loaded")
     region_id = F.when(outcome == "loaded", F.col("region_id")).alias("region_id")
-    return rows.select("payment_id", "policy_id", region_id, "paid_month", "amount", outcome.alias("outcome"))
+    joined = lookup(rows, policies, ["policy_id"], keys_like=payments)
+    return joined.select("payment_id", "policy_id", region_id, "paid_month", "amount", outcome.alias("outcome"))
 
 
 def load_fact_premiums(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace fact_premiums and its quarantine from the payment feed, and return the rows of both."""
+    """Replace fact_premiums from the payment feed, and keep the payments that cannot be booked apart.
+
+    Returns one row per payment from the two tables together, with its outcome: loaded, or its first fault.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("premium_payments", "policy_records", "wh_regions"))
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    with scratch_scope(), warehouse.release() as release:
+    with scratch_scope(), TableStore.for_output(spark, warehouse_dir).release() as release:
         release.clear(PREMIUMS, REJECTED_PAYMENTS)
-        release.append_split(judged_payments(*tables), F.col("outcome") == "loaded", PREMIUMS, REJECTED_PAYMENTS)
+        release.append_split(payment_outcomes(*tables), F.col("outcome") == "loaded", PREMIUMS, REJECTED_PAYMENTS)
     return release.read(PREMIUMS).union(release.read(REJECTED_PAYMENTS))
 
 
-def gaps_between_payments(payments: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS_BETWEEN_PAYMENTS) -> DataFrame:
+def gaps_between_payments(
+    payments: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS_BETWEEN_PAYMENTS
+) -> DataFrame:
     """Successive pay days of a policy more than `max_days` apart, with the claims reported in between.
 
     Both feeds are folded into one row per policy and day, so the calendar bounds each policy's window.
     The claims of a gap are the growth of a running total across it; no claim is joined to any gap.
     """
-    reported = distinct_claims(claims.where(asks_for_money()), "policy_id", day_of("reported_at").alias("day"), "claim_amount")
-    days = (
-        pay_days(payments)
-        .unionByName(reported.dropna(), allowMissingColumns=True)
-        .groupBy("policy_id", "day")
-        .agg(
-            F.bool_or(F.isnull("claim_no")).alias("is_pay_day"),
-            F.count("claim_no").alias("claims"),
-            money_total("claim_amount").alias("claimed"),
-        )
-    )
     in_time = Window.partitionBy("policy_id").orderBy("day")
-    so_far = {
-        name: F.sum(F.when(F.col("is_pay_day"), 0).otherwise(F.col(name))).over(in_time) for name in ("claims", "claimed")
-    }
-    gaps = days.withColumns(so_far).where("is_pay_day").select(
+
+    def so_far(name: str) -> Column:
+        return F.sum(F.when(F.col("is_pay_day"), 0).otherwise(F.col(name))).over(in_time)
+
+    def growth(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(in_time)
+
+    running = _policy_days(payments, claims).withColumns({name: so_far(name) for name in ("claims", "claimed")})
+    gaps = running.where("is_pay_day").select(
         "policy_id",
         F.lag("day").over(in_time).alias("last_paid"),
         F.col("day").alias("next_paid"),
         F.datediff("day", F.lag("day").over(in_time)).alias("gap_days"),
-        (F.col("claims") - F.lag("claims").over(in_time)).alias("claim_count"),
-        (F.col("claimed") - F.lag("claimed").over(in_time)).cast(MONEY_TOTAL).alias("claim_total"),
+        growth("claims").alias("claim_count"),
+        growth("claimed").cast(MONEY_TOTAL).alias("claim_total"),
     )
     return gaps.where(F.col("gap_days") > max_days)
 
 
-def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a policy did not pay, and what it claimed meanwhile."""
-    return gaps_between_payments(read_table(spark, data_dir, "premium_payments"), read_table(spark, data_dir, "claim_reports"))
+def payment_gaps(spark: SparkSession, data_dir: str, max_days: int = MAX_DAYS_BETWEEN_PAYMENTS) -> DataFrame:
+    """Find the stretches in which a policy missed its monthly premium, and what it claimed meanwhile.
+
+    Returns one row per pair of successive pay days that lie too far apart. The time since the last
+    payment is no gap.
+    """
+    payments, claims = read_table(spark, data_dir, "premium_payments"), read_table(spark, data_dir, "claim_reports")
+    return gaps_between_payments(payments, claims, max_days)
+
+
+def premium_balances(payments: DataFrame, records: DataFrame, valuation_day: date) -> DataFrame:
+    """What each policy has earned and paid by the valuation day, and how many days of cover it still owes."""
+    due = distinct_payments(payments.where(day_of("paid_at") <= F.lit(valuation_day)), "policy_id", "amount")
+    paid = due.groupBy("policy_id").agg(F.sum("amount").alias("paid"))
+    cover_days = F.datediff("end_date", "start_date") + 1
+    earned, paid_total = cover_days * F.col("daily_premium"), or_zero("paid").cast(MONEY_TOTAL)
+    return (
+        policies_on_cover(records, valuation_day)
+        .join(paid, "policy_id", "left")
+        .select(
+            "policy_id",
+            "status",
+            "region",
+            earned.alias("earned_premium"),
+            paid_total.alias("paid_total"),
+            (earned - paid_total).alias("arrears"),
+            (cover_days - ratio(paid_total, "daily_premium")).alias("days_behind"),
+        )
+    )
+
+
+def premium_arrears(
+    spark: SparkSession,
+    data_dir: str,
+    valuation_day: date = DEFAULT_VALUATION_DAY,
+    max_days: int = MAX_DAYS_BETWEEN_PAYMENTS,
+) -> DataFrame:
+    """List the policies that have had more cover than they have paid for, as a work list for collections.
+
+    Unlike `payment_gaps` it also finds those that pay too little or have stopped for good. Returns one
+    row per policy that is more than `max_days` of premium behind, with the sum that it owes.
+    """
+    payments, records = read_table(spark, data_dir, "premium_payments"), read_table(spark, data_dir, "policy_records")
+    return premium_balances(payments, records, valuation_day).where(F.col("days_behind") > max_days)
+
+
+def _policy_days(payments: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per policy and day: whether it paid, and the number and sum of the claims that it reported."""
+    day = day_of("reported_at").alias("day")
+    reported = distinct_claims(claims.where(asks_for_money()), "policy_id", day, "claim_amount").dropna()
+    return (
+        pay_days(payments)
+        .unionByName(reported, allowMissingColumns=True)
+        .groupBy("policy_id", "day")
+        .agg(
+            F.bool_or(F.isnull("claim_no")).alias("is_pay_day"),
+            F.count("claim_no").alias("claims"),
+            money_total("claim_amount").alias("claimed"),
+        )
+    )

@@ -19,13 +19,17 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     gives up its rows with the smallest tickets, found by rank without sorting the stratum.
     """
     entries = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), row_id))
-    last_drawn = {"_last_ticket": lambda size: F.ceil(size / one_in)}
+    last_drawn = {"_last_ticket": f"ceil(row_count / {one_in})"}
     limits = values_at_ranks(entries, strata, "_ticket", last_drawn, even_share=F.col("_ticket") / 2.0**64 + 0.5)
     drawn = lookup(entries, measured(limits), strata, null_safe=True).where(F.col("_ticket") <= F.col("_last_ticket"))
     return drawn.select(*rows.columns, F.col("row_count").alias("stratum_rows"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable random share of the valid rows in which every region and premium tier is present."""
-    rows = clean_valid(read_table(spark, data_dir, "raw_rows")).select("src_id", "region", CHARGE_TIERS.label(), "charges")
-    return stratified_sample(rows, ["region", CHARGE_TIERS.name], "src_id", one_in, seed)
+    """Draw a random share of the valid rows for manual audit, in which every region and premium tier is present.
+
+    Returns the drawn rows with the size of their stratum. The same rows and seed give the same sample.
+    """
+    rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
+    tiered = rows.select("src_id", "region", CHARGE_TIERS.label(), "charges")
+    return stratified_sample(tiered, ["region", CHARGE_TIERS.name], "src_id", one_in, seed)

@@ -22,7 +22,11 @@ DRIFT_THRESHOLD = 0.1
 
 
 def batch_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: the days skipped before it, whether it landed late, and its size against recent ones."""
+    """Watch the daily feed for missed days, late uploads and batches of unusual size.
+
+    Returns one row per batch. Its volume is low or high if it is under half or over twice the mean of
+    the seven batches before it.
+    """
     files = read_table(spark, data_dir, "raw_rows").groupBy("batch_ts", "file_id").count()
     batches = (
         files.join(read_table(spark, data_dir, "landed_files"), "file_id", "left")
@@ -45,10 +49,15 @@ def batch_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population stability index of the age, BMI and charge bands between successive batches."""
+    """Detect batches whose mix of people has shifted, which often means a fault at the sender.
+
+    Returns one row per batch and kind of band (age, BMI, charges), with the population stability index
+    against the batch before and whether it exceeds `DRIFT_THRESHOLD`.
+    """
     features = (AGE_GROUPS, BMI_CATEGORIES, CHARGE_TIERS)
-    rows = clean_valid(read_table(spark, data_dir, "raw_rows")).select("batch_ts", *(bands.label() for bands in features))
-    mixes = rows.groupBy("batch_ts").agg(*map(_smoothed_shares, features))
+    rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
+    banded = rows.select("batch_ts", *(bands.label() for bands in features))
+    mixes = banded.groupBy("batch_ts").agg(*map(_smoothed_shares, features))
     in_time = Window.partitionBy("feature").orderBy("batch_ts")
     pairs = (
         mixes.unpivot("batch_ts", [bands.name for bands in features], "feature", "shares")
@@ -57,13 +66,15 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     terms = F.zip_with("shares", "previous_shares", lambda now, before: (now - before) * F.ln(now / before))
     psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-    return pairs.select("batch_ts", "feature", "previous_ts", psi.alias("psi"), (psi > DRIFT_THRESHOLD).alias("drifted"))
+    indices = pairs.select("batch_ts", "feature", "previous_ts", psi.alias("psi"))
+    return indices.withColumn("drifted", F.col("psi") > DRIFT_THRESHOLD)
 
 
 def _smoothed_shares(bands: Bands) -> Column:
     """Half a row is added to each band, so that an empty one has a logarithm."""
     everyone = F.count("*") + 0.5 * len(bands.labels)
-    return F.array(*((F.count_if(F.col(bands.name) == label) + 0.5) / everyone for label in bands.labels)).alias(bands.name)
+    shares = ((F.count_if(F.col(bands.name) == label) + 0.5) / everyone for label in bands.labels)
+    return F.array(*shares).alias(bands.name)
 
 
 def changes_between_batches(rows: DataFrame) -> DataFrame:
@@ -88,10 +99,9 @@ def changes_between_batches(rows: DataFrame) -> DataFrame:
         .agg(F.sum(1 - F.col("is_new")).alias("before"), F.sum("is_new").alias("after"))
     )
     before, after = F.sum("before"), F.sum("after")
+    differs = F.bool_or(F.col("before") != F.col("after"))
     customers = contents.groupBy("batch_ts", *CUSTOMER_KEY).agg(
-        first_match(
-            [(before == 0, "added"), (after == 0, "removed"), (F.bool_or(F.col("before") != F.col("after")), "changed")]
-        ).alias("change_kind"),
+        first_match([(before == 0, "added"), (after == 0, "removed"), (differs, "changed")]).alias("change_kind"),
         before.alias("rows_before"),
         after.alias("rows_after"),
     )
@@ -99,5 +109,9 @@ def changes_between_batches(rows: DataFrame) -> DataFrame:
 
 
 def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the full daily extracts into a change feed of customers."""
+    """Turn the full daily extracts into a change feed, so that consumers need not reread every customer.
+
+    Returns one row per batch and customer who was added or removed since the batch before, or whose
+    regions or charges changed, with that customer's rows in both batches.
+    """
     return changes_between_batches(clean_valid(read_table(spark, data_dir, "raw_rows")))

@@ -1,6 +1,7 @@
 WITH headers AS (
     SELECT file_id, line AS header_line,
-        [lower(trim(name, ' "' || chr(9))) FOR name IN string_split(regexp_replace(line, '^\x{FEFF}', ''), ',')] AS names,
+        [lower(trim(name, ' "' || chr(9)))
+            FOR name IN string_split(regexp_replace(line, '^\x{FEFF}', ''), ',')] AS names,
         ['age', 'sex', 'bmi', 'children', 'smoker', 'region', 'charges'] AS expected
     FROM csv_files LEFT JOIN (SELECT * FROM filled_lines WHERE is_header) USING (file_id)
 )

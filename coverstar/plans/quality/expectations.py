@@ -16,6 +16,7 @@ from coverstar.small import collect_small, small_frame
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, NUMBER_COLUMNS
 from coverstar.sources.tables import read_table
 
+# With more aggregates than this many rules need, Spark no longer compiles a stage as a whole.
 RULES_PER_SCAN = 40
 
 _VERDICT_SCHEMA = "batch_ts timestamp_ntz, rule_id bigint, checked_rows bigint, failed_rows bigint, verdict string"
@@ -79,10 +80,11 @@ class Expectation:
 
 
 def read_expectations(rules: DataFrame) -> list[Expectation]:
+    """The rows of a rule table, which is kept by hand and therefore short."""
     return [Expectation(**row.asDict()) for row in collect_small(rules, "quality rules")]
 
 
-def judge(raw_rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+def apply_expectations(raw_rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """One verdict per batch and expectation. The rules become aggregates of a shared scan."""
     scans = [
         raw_rows.groupBy("batch_ts")
@@ -94,8 +96,13 @@ def judge(raw_rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold every batch against the rule table. A rule that makes no sense is skipped, not fatal."""
-    return judge(read_table(spark, data_dir, "raw_rows"), read_expectations(read_table(spark, data_dir, "quality_rules")))
+    """Hold every batch against the expectations in the rule table, as that table stands when the job runs.
+
+    Returns one row per batch and rule, with the rows checked and failed and a verdict. A rule that
+    makes no sense is skipped, not fatal.
+    """
+    expectations = read_expectations(read_table(spark, data_dir, "quality_rules"))
+    return apply_expectations(read_table(spark, data_dir, "raw_rows"), expectations)
 
 
 def _is_given(number: float | None) -> bool:

@@ -17,7 +17,10 @@ RATIO_BOUNDS = (Decimal("0.1"), Decimal("10"))
 
 
 def check_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many claims write their date in each form, or not at all, or unreadably, and which days they span."""
+    """Show how consistently claims write their day of treatment, so that senders of odd forms can be found.
+
+    Returns one row per form, and for missing and unreadable dates, with its claims and the days they span.
+    """
     claims = distinct_claims(read_table(spark, data_dir, "claim_reports"), F.trim("claim_date").alias("text"))
     text, day = F.col("text"), F.col("day")
     # There are far fewer texts than claims, so each is read only once.
@@ -31,7 +34,10 @@ def check_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_duplicate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Policy states that were sent more than once. More than one variant means that the copies disagree."""
+    """Find policy states that were sent more than once, and tell plain copies from ones that disagree.
+
+    Returns one row per policy and time with several records. More than one variant means a conflict.
+    """
     records = clean_policy_text(read_table(spark, data_dir, "policy_records").dropna(subset="policy_id"))
     variants = records.groupBy(*(name for name in records.columns if name != "record_id")).agg(
         F.count("*").alias("copies"), F.min("record_id").alias("first"), F.max("record_id").alias("last")
@@ -79,13 +85,20 @@ def premium_claim_ratios(
 def check_premium_claim_ratio(
     spark: SparkSession, data_dir: str, bounds: tuple[Decimal, Decimal] = RATIO_BOUNDS
 ) -> DataFrame:
-    """The policies that have paid implausibly little or much for what they have claimed."""
+    """List the policies that have paid implausibly little or much for what they have claimed.
+
+    Returns one row per policy whose premiums, as a multiple of its claims, lie outside the bounds.
+    """
     payments, claims = read_table(spark, data_dir, "premium_payments"), read_table(spark, data_dir, "claim_reports")
     return premium_claim_ratios(payments, claims, bounds).dropna(subset="verdict")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict for each of the six standing checks. They are counts, so one failure hides no other."""
+    """Run the six standing checks on claims, policies and premiums, for a daily look at the feeds' health.
+
+    Returns one row per check, with what it looked at and what it found. The checks are counts, so one
+    that fails hides no other.
+    """
     claims, records = read_table(spark, data_dir, "claim_reports"), read_table(spark, data_dir, "policy_records")
     everything = F.count("*")
     is_odd_date = F.isnotnull("claim_date") & read_date(F.trim("claim_date"), [ISO_DATE]).isNull()

@@ -39,7 +39,11 @@ def _profile_column(rows: DataFrame, name: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, exact distinct counts, ranges, spread and text length of the seven extract columns."""
+    """Describe the seven extract columns as they arrive, to see what validation is up against.
+
+    Returns one row per column, with its nulls, its exact distinct count, and its range, mean and spread
+    or its longest text.
+    """
     return profile(read_table(spark, data_dir, "raw_rows").select(*EXTRACT_COLUMNS))
 
 
@@ -52,15 +56,19 @@ def frequent_values(rows: DataFrame, share: float = SUSPICIOUS_SHARE) -> DataFra
     reported, tracked = round(2 / share), round(20 / share)
     # Adding zero turns -0.0 into 0.0.
     values = rows.select(*(F.when(is_finite(name), F.col(name) + 0.0).alias(name) for name in rows.columns))
-    sketches = (F.call_function("approx_top_k", name, F.lit(reported), F.lit(tracked)).alias(name) for name in rows.columns)
-    tops = values.agg(F.count("*").alias("row_count"), *sketches).unpivot("row_count", rows.columns, "column_name", "top")
+    sketches = (F.expr(f"approx_top_k(`{name}`, {reported}, {tracked})").alias(name) for name in rows.columns)
     return (
-        tops.select("row_count", "column_name", F.inline("top"))
+        values.agg(F.count("*").alias("row_count"), *sketches)
+        .unpivot("row_count", rows.columns, "column_name", "top")
+        .select("row_count", "column_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("row_count")))
         .select("column_name", F.col("item").alias("frequent_value"), F.col("count").alias("count_estimate"))
     )
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbers so common in a column that they are probably a form's default or a placeholder."""
+    """Spot numbers so common in a column that they may be a form's default or a placeholder.
+
+    Returns one row per column and value that fills about a hundredth of the raw rows or more.
+    """
     return frequent_values(read_table(spark, data_dir, "raw_rows").select(*NUMBER_COLUMNS))

@@ -1,5 +1,6 @@
 SELECT *, violations = 0 AS passed FROM (
-    SELECT 'policy_id_null' AS check_name, count(*) AS checked_count, count(*) - count(policy_id) AS violations FROM claims
+    SELECT 'policy_id_null' AS check_name, count(*) AS checked_count, count(*) - count(policy_id) AS violations
+        FROM claims
     UNION ALL
     SELECT 'claim_amount_null', count(*), count(*) - count(claim_amount) FROM claims
     UNION ALL

@@ -1,53 +1,83 @@
 """Looking into the raw CSV files: their rows, their headers and where each line ends up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import first_match
 from coverstar.functions.numbers import or_zero, total
+from coverstar.functions.text import BYTE_ORDER_MARK
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.validation import is_loadable, is_valid
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, header_ids, parse_lines
-from coverstar.sources.extracts import open_source
+from coverstar.sources.discovery import open_source
+from coverstar.sources.extracts import ExtractFile, ExtractSource
 
 
 def read_raw_csv(spark: SparkSession, source: str) -> DataFrame:
-    """The typed rows of all CSV files. A malformed line fails nothing and is shown in `corrupt_line`."""
+    """Read all CSV files with the fixed schema, without validating them, to see what the senders wrote.
+
+    Returns one row per line after a file's header. A malformed line fails nothing: its readable fields
+    are kept, and it is shown whole in `corrupt_line`.
+    """
     extracts = open_source(spark, source)
     return parse_lines(extracts.body(extracts.files()).drop("line_id"))
 
 
-def judge_headers(headers: DataFrame) -> DataFrame:
-    """Add `verdict` and `missing_count` to rows with a `header_line`, which is null for an empty file."""
-    fields = F.split(F.regexp_replace("header_line", r"\A﻿", ""), ",")
+def file_headers(extracts: ExtractSource, files: Sequence[ExtractFile]) -> DataFrame:
+    """Per file its `header_line`, null if it is empty, the cleaned `names` in that line, and a `verdict`."""
+    lines = extracts.lines(files)
+    first_ids = measured(header_ids(lines).withColumnRenamed("header_id", "line_id"))
+    first_lines = lookup(lines, first_ids, ["file_id", "line_id"], "left_semi")
+    headers = extracts.listing(files).join(first_lines, "file_id", "left")
+
+    fields = F.split(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), ",")
     names = F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit(' \t"'))))
     expected = F.lit(list(EXTRACT_COLUMNS))
     verdicts = [
-        (F.isnull("header_line"), "empty"),
+        (F.isnull("line"), "empty"),
         (names == expected, "ok"),
         (F.sort_array(names) == F.sort_array(expected), "reordered"),
     ]
-    return headers.withColumns(
-        {
-            "verdict": first_match(verdicts, otherwise="mismatch"),
-            "missing_count": F.size(F.coalesce(F.array_except(expected, names), expected)),
-        }
-    )
+    verdict = first_match(verdicts, otherwise="mismatch")
+    return headers.select("file_id", F.col("line").alias("header_line"), names.alias("names"), verdict.alias("verdict"))
 
 
 def check_csv_headers(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each file's header with the schema. Columns are read by position, so a changed one matters."""
+    """Compare each file's header with the schema. Columns are read by position, so a changed one matters.
+
+    Returns one row per file, with its header, a verdict (ok, reordered, mismatch or empty) and the
+    number of expected names that it lacks.
+    """
+    extracts = open_source(spark, source)
+    expected = F.lit(list(EXTRACT_COLUMNS))
+    missing = F.size(F.coalesce(F.array_except(expected, "names"), expected))
+    return file_headers(extracts, extracts.files()).withColumn("missing_count", missing).drop("names")
+
+
+def read_csv_by_header(spark: SparkSession, source: str) -> DataFrame:
+    """Read all CSV files like `read_raw_csv`, but follow a header that names the columns in another order.
+
+    Read by position, such a file can pass validation with, say, its regions as smoker answers. Returns
+    one row per line after a file's header, with a flag for the files that had to be put right.
+    """
     extracts = open_source(spark, source)
     files = extracts.files()
-    lines = extracts.lines(files)
-    first_ids = measured(header_ids(lines).withColumnRenamed("header_id", "line_id"))
-    headers = lookup(lines, first_ids, ["file_id", "line_id"], "left_semi")
-    listed = extracts.listing(files).select("file_id")
-    return judge_headers(listed.join(headers.select("file_id", F.col("line").alias("header_line")), "file_id", "left"))
+    expected, was_reordered = F.lit(list(EXTRACT_COLUMNS)), F.col("verdict") == "reordered"
+    names = F.when(was_reordered, F.col("names")).otherwise(expected)
+    places = F.transform(expected, lambda name: F.array_position(names, name).cast("int")).alias("places")
+    layouts = file_headers(extracts, files).select("file_id", was_reordered.alias("was_reordered"), places)
+    body = lookup(extracts.body(files), measured(layouts), ["file_id"])
+    return parse_lines(body, places="places").drop("line_id", "places")
 
 
 def reconcile_layers(spark: SparkSession, source: str) -> DataFrame:
-    """Sort every line of every file into skipped, dropped, set aside or loadable, and follow the charges."""
+    """Account for every line of every file, to prove that nothing gets lost between the layers.
+
+    Returns one row per file, whose skipped, dropped, set-aside and loadable lines add up to all its
+    lines, with the charges of the valid and the loadable ones.
+    """
     extracts = open_source(spark, source)
     files = extracts.files()
     landed = extracts.lines(files).groupBy("file_id").agg(F.count("*").alias("lines"))

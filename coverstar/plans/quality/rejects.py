@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.numbers import ratio
 from coverstar.operators.validation import broken_rules, is_valid, lacks_critical_value
-from coverstar.scratch import output_folder
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
@@ -15,21 +14,28 @@ VALID_ROWS, REJECTED_ROWS = "valid_rows", "rejected_rows"
 
 def split_off_rejects(raw_rows: DataFrame, store: TableStore) -> None:
     """Store each row, unchanged, in exactly one of `VALID_ROWS` and `REJECTED_ROWS`, in a single scan."""
-    judged = raw_rows.select("src_id", "batch_ts", *EXTRACT_COLUMNS, broken_rules().alias("broken_rules"))
+    marked = raw_rows.select("src_id", "batch_ts", *EXTRACT_COLUMNS, broken_rules().alias("broken_rules"))
     with store.release() as release:
         release.clear(VALID_ROWS, REJECTED_ROWS)
-        release.append_split(judged, is_valid(), VALID_ROWS, REJECTED_ROWS)
+        release.append_split(marked, is_valid(), VALID_ROWS, REJECTED_ROWS)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep the rows that fail validation, with every rule they break, so that the sender can fix them."""
-    store = TableStore(spark, output_folder(spark, store_dir, "quarantine"))
+    """Store the rows that fail validation apart from the valid ones, so that the sender can fix them.
+
+    Returns the rejected rows unchanged, each with the names of all the rules that it breaks.
+    """
+    store = TableStore.for_output(spark, store_dir)
     split_off_rejects(read_table(spark, data_dir, "raw_rows"), store)
     return store.read(REJECTED_ROWS)
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the rows that came in, passed and were dropped. A missing value outranks a bad range."""
+    """Count what validation does to each batch, to notice when a sender's data gets worse.
+
+    Returns one row per batch, with its rows in, valid and dropped. A row that both lacks a value and
+    has one out of range counts as lacking.
+    """
     rows_in, valid, missing = F.count("*"), F.count_if(is_valid()), F.count_if(lacks_critical_value())
     return (
         read_table(spark, data_dir, "raw_rows")

@@ -8,7 +8,8 @@ WITH cells AS (
     FROM raw_rows
 ),
 trials AS (
-    SELECT batch_ts, rule_id, number IS NOT NULL OR text IS NOT NULL AS present, kind = 'not_null' OR present AS checked,
+    SELECT batch_ts, rule_id, number IS NOT NULL OR text IS NOT NULL AS present,
+        kind = 'not_null' OR present AS checked,
         CASE kind
             WHEN 'not_null' THEN present
             WHEN 'in_set' THEN coalesce(list_contains(allowed, lower(trim(text, ' '))), false)

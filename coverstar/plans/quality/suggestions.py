@@ -7,10 +7,10 @@ from dataclasses import asdict, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.numbers import is_finite, ratio
 from coverstar.functions.text import clean_text
-from coverstar.plans.quality.expectations import Expectation, judge
+from coverstar.operators.batches import in_batch, newest_batch
+from coverstar.plans.quality.expectations import Expectation, apply_expectations
 from coverstar.small import collect_small, small_frame
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, NUMBER_COLUMNS
 from coverstar.sources.tables import SCHEMAS, read_table
@@ -35,25 +35,26 @@ def learn_expectations(history: DataFrame, first_id: int = 1) -> list[Expectatio
     drafts = [draft for name in EXTRACT_COLUMNS for draft in _drafts(name, summary[name])]
     drafts = [replace(draft, rule_id=rule_id) for rule_id, draft in enumerate(drafts, first_id)]
 
-    checked = judge(history, drafts).where(F.col("checked_rows") > 0)
-    typical = checked.groupBy("rule_id").agg(F.median(1 - ratio("failed_rows", "checked_rows")), F.median("checked_rows"))
+    checked = apply_expectations(history, drafts).where(F.col("checked_rows") > 0)
+    typical = checked.groupBy("rule_id").agg(F.median(_pass_share()), F.median("checked_rows"))
     shares = {rule_id: _tolerant(share, rows) for rule_id, share, rows in collect_small(typical, "rules")}
     return [replace(draft, min_share=shares[draft.rule_id]) for draft in drafts if draft.rule_id in shares]
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules learnt from all batches but the newest, in the layout of the rule table and with unused ids.
+    """Learn expectations from all batches but the newest, as proposals for the hand-kept rule table.
 
-    `hand_kept_rules` counts the existing rules of the same column and kind, so 0 marks a gap.
-    `newest_share` and `newest_verdict` tell how the newest batch, which was held out, fares.
+    Returns one row per rule, in the layout of that table and with unused ids. `hand_kept_rules` counts
+    the existing rules of the same column and kind, so 0 marks a gap. `newest_share` and
+    `newest_verdict` tell how the newest batch, which was held out, fares.
     """
     raw_rows, rules = read_table(spark, data_dir, "raw_rows"), read_table(spark, data_dir, "quality_rules")
-    [newest], [last_id] = raw_rows.agg(F.max("batch_ts")).first(), rules.agg(F.max("rule_id")).first()
-    is_newest = F.col("batch_ts") == timestamp_literal(newest) if newest else F.lit(False)
+    is_newest = in_batch(newest_batch(raw_rows))
+    [last_id] = rules.agg(F.max("rule_id")).first()
     learnt = learn_expectations(raw_rows.where(~is_newest), (last_id or 0) + 1)
 
-    trial = judge(raw_rows.where(is_newest), learnt).select(
-        "rule_id", (1 - ratio("failed_rows", "checked_rows")).alias("newest_share"), F.col("verdict").alias("newest_verdict")
+    trial = apply_expectations(raw_rows.where(is_newest), learnt).select(
+        "rule_id", _pass_share().alias("newest_share"), F.col("verdict").alias("newest_verdict")
     )
     hand_kept = rules.groupBy("column_name", "kind").agg(F.count("*").alias("hand_kept_rules"))
     suggestions = small_frame(spark, map(asdict, learnt), SCHEMAS["quality_rules"])
@@ -65,6 +66,10 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pass_share() -> Column:
+    return 1 - ratio("failed_rows", "checked_rows")
+
+
 def _summary(name: str) -> Column:
     """An aggregate of bounded size: the usual range of a number or of a text's length, and common texts."""
     if name in NUMBER_COLUMNS:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.validation import is_valid
-from coverstar.scratch import output_folder, scratch_scope
+from coverstar.plans.warehouse.star import Star
+from coverstar.scratch import scratch_scope
 from coverstar.sources.store import TableStore
-from coverstar.sources.tables import read_table
 
 CUBE = "charges_cube"
 AXES = ("region_name", AGE_GROUPS.name, BMI_CATEGORIES.name, "smoker")
@@ -17,24 +17,38 @@ AXES = ("region_name", AGE_GROUPS.name, BMI_CATEGORIES.name, "smoker")
 def cube_of_charges(facts: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
     """Policies, exact customers and charges for every combination of `AXES`, where null stands for all.
 
-    A cube multiplies its input by sixteen, so the input is shrunk first. Most customers lie in a
-    single cell and can simply be added up; only the others keep their id for a distinct count.
+    A cube multiplies its input by sixteen, so the input is shrunk first. A customer who lies in one
+    cell per region can simply be added up: once in each region, and in the first of them also for
+    the totals over all regions. Only an id that stands for several people needs a distinct count.
     """
-    cells = _customer_cells(facts, customers, regions)
-    is_scattered = F.count("*").over(Window.partitionBy("customer_id")) > 1
-    merged = (
-        cells.withColumn("scattered_id", F.when(is_scattered, F.col("customer_id")))
-        .groupBy(*AXES, "scattered_id")
-        .agg(F.sum("policies").alias("policies"), F.sum("charges").alias("charges"), F.count_if(F.isnull("scattered_id")).alias("settled"))
+    first_region = F.min("region_name").over(Window.partitionBy("customer_id"))
+    cells = _customer_cells(facts, customers, regions).withColumn("is_first", F.col("region_name") == first_region)
+    merged = cells.groupBy(*AXES, "shared_id").agg(
+        F.sum("policies").alias("policies"),
+        F.sum("charges").alias("charges"),
+        F.count_if(F.isnull("shared_id")).alias("in_region"),
+        F.count_if(F.isnull("shared_id") & F.col("is_first")).alias("in_book"),
     )
+    added_up = F.when(F.grouping("region_name") == 0, F.sum("in_region")).otherwise(F.sum("in_book"))
     return merged.cube(*AXES).agg(
         F.sum("policies").alias("policy_count"),
-        (F.sum("settled") + F.count_distinct("scattered_id")).alias("customer_count"),
+        (added_up + F.count_distinct("shared_id")).alias("customer_count"),
         F.sum("charges").alias("total_charges"),
         (F.sum("charges") / F.sum("policies")).alias("avg_charges"),
     )
 
 
+def charges_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the warehouse's charges by region, age group, BMI category and smoker, with all subtotals.
+
+    Returns one row per combination, where null stands for all, with its policies, its exact number of
+    customers and its total and average charges.
+    """
+    star = Star.open(spark, data_dir)
+    with scratch_scope(), TableStore.for_output(spark, warehouse_dir).release() as release:
+        return release.replace(CUBE, cube_of_charges(star.facts, star.customers, star.regions))
+
+
 def _customer_cells(facts: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
     """Policies and charges per customer and cell. Repeated dimension rows become weights, not joined copies."""
     sums = (
@@ -42,19 +56,15 @@ def _customer_cells(facts: DataFrame, customers: DataFrame, regions: DataFrame)
         .groupBy("customer_id", "region_id")
         .agg(F.count("*").alias("policies"), F.sum("charges").alias("charges"))
     )
+    is_shared = F.count("*").over(Window.partitionBy("customer_id")) > 1
     profiles = (
         customers.where(is_valid("age", "bmi", "smoker"))
         .groupBy("customer_id", AGE_GROUPS.label(), BMI_CATEGORIES.label(), "smoker")
         .agg(F.count("*").alias("customer_copies"))
+        .withColumn("shared_id", F.when(is_shared, F.col("customer_id")))
     )
     names = regions.dropna().groupBy("region_id", "region_name").agg(F.count("*").alias("region_copies"))
     matches = lookup(sums, measured(names), ["region_id"], "inner").join(profiles, "customer_id")
     copies = F.col("customer_copies") * F.col("region_copies")
-    return matches.groupBy("customer_id", *AXES).agg(*(F.sum(F.col(name) * copies).alias(name) for name in ("policies", "charges")))
-
-
-def charges_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and return the cube of the standing warehouse, with all subtotals."""
-    tables = (read_table(spark, data_dir, name) for name in ("wh_claims", "wh_customers", "wh_regions"))
-    with scratch_scope(), TableStore(spark, output_folder(spark, warehouse_dir, "warehouse")).release() as release:
-        return release.replace(CUBE, cube_of_charges(*tables))
+    weighted = (F.sum(F.col(name) * copies).alias(name) for name in ("policies", "charges"))
+    return matches.groupBy("customer_id", "shared_id", *AXES).agg(*weighted)

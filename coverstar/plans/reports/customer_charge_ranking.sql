@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER ranking AS place, sum(total_charges) OVER ranking / sum(total_charges) OVER () AS running_share
+SELECT *, row_number() OVER ranking AS place,
+    sum(total_charges) OVER ranking / sum(total_charges) OVER () AS running_share
 FROM (
     SELECT customer_id, count(*) AS fact_count, sum(charges) AS total_charges
     FROM wh_claims

@@ -1,8 +1,8 @@
 """How charges are distributed, exactly: percentiles, outliers and concentration."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import first_match
@@ -10,56 +10,45 @@ from coverstar.functions.numbers import is_positive
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, smokes
 from coverstar.operators.enrichment import clean_valid
 from coverstar.operators.joins import lookup, measured
-from coverstar.operators.order_statistics import values_at_ranks
+from coverstar.operators.order_statistics import exact_percentiles, values_at_ranks
 from coverstar.operators.ordered import Slices, row_number, running_sum
+from coverstar.plans.warehouse.star import Star
 from coverstar.scratch import materialize
 from coverstar.sources.tables import read_table
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
 # A charge is an outlier if it lies more than this many interquartile ranges outside the quartiles.
-OUTLIER_FENCE = 3
+OUTLIER_FENCE = 3.0
 
 
-def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, points: Sequence[int]) -> DataFrame:
-    """`row_count` and a column p<point> per whole percent point, interpolated between the two nearest values."""
+def charges_percentiles(spark: SparkSession, data_dir: str, points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
+    """Exact medians and tail percentiles of charges, which a few huge premiums do not distort as they do a mean.
 
-    def position(size: Column, point: int) -> Column:
-        return (size - 1) * point / 100
-
-    def rank(point: int, to_whole: Callable[[Column], Column]) -> Callable[[Column], Column]:
-        return lambda size: to_whole(position(size, point)) + 1
-
-    def interpolated(point: int) -> Column:
-        below, above, exact = F.col(f"below_{point}"), F.col(f"above_{point}"), position(F.col("row_count"), point)
-        return F.least(below + (above - below) * (exact - F.floor(exact)), above).alias(f"p{point}")
-
-    ranks = {f"below_{point}": rank(point, F.floor) for point in points}
-    ranks |= {f"above_{point}": rank(point, F.ceil) for point in points}
-    return values_at_ranks(rows, by, value, ranks).select(*by, "row_count", *map(interpolated, points))
-
-
-def charges_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and tail percentiles of charges, for smokers and for others in each region."""
+    Returns one row per region for its smokers and one for its others, with a column per percent point.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).withColumn("is_smoker", smokes())
-    return exact_percentiles(rows, ["region", "is_smoker"], "charges", PERCENT_POINTS)
+    return exact_percentiles(rows, ["region", "is_smoker"], "charges", points)
 
 
 def outliers(rows: DataFrame, peers: Sequence[str], value: str, fence: float = OUTLIER_FENCE) -> DataFrame:
     """The rows far outside the quartiles `q1` and `q3` of their peers, with the `side` they lie on."""
-    ranks = {"q1": lambda size: F.ceil(size / 4), "q3": lambda size: F.ceil(size * 3 / 4)}
+    ranks = {"q1": "ceil(row_count / 4)", "q3": "ceil(row_count * 3 / 4)"}
     quartiles = values_at_ranks(rows, peers, value, ranks).drop("row_count")
     own, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
     side = first_match([(own > q3 + fence * (q3 - q1), "high"), (own < q1 - fence * (q3 - q1), "low")])
     return lookup(rows, measured(quartiles), peers, null_safe=True).withColumn("side", side).dropna(subset="side")
 
 
-def charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows whose charges are far from those of people of like age, build and smoking habit."""
+def charge_outliers(spark: SparkSession, data_dir: str, fence: float = OUTLIER_FENCE) -> DataFrame:
+    """Find valid rows whose charges are far from those of people of like age, build and smoking habit.
+
+    Returns one row per outlier, with the exact quartiles of its peers and the side that it lies on.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).select(
         "src_id", "charges", AGE_GROUPS.label(), BMI_CATEGORIES.label(), smokes().alias("is_smoker")
     )
     peers = (AGE_GROUPS.name, BMI_CATEGORIES.name, "is_smoker")
-    return outliers(rows, peers, "charges").drop(*peers)
+    return outliers(rows, peers, "charges", fence).drop(*peers)
 
 
 def rank_customers(facts: DataFrame) -> DataFrame:
@@ -78,5 +67,8 @@ def rank_customers(facts: DataFrame) -> DataFrame:
 
 
 def customer_charge_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the standing warehouse's charges depends on how few customers."""
-    return rank_customers(read_table(spark, data_dir, "wh_claims"))
+    """Rank the warehouse's customers by their charges, to see how much of the book depends on how few.
+
+    Returns one row per customer id, with its place and the share of all charges down to that place.
+    """
+    return rank_customers(Star.open(spark, data_dir).facts)

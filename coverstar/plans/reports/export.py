@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverstar.operators.joins import lookup, measured
+from coverstar.plans.warehouse.star import Star
 from coverstar.scratch import output_folder, scratch_scope
-from coverstar.sources.tables import read_table
 
 # Spark's defaults trim text, cut timestamps to milliseconds and cannot tell null from empty text.
 _LOSSLESS_CSV = {
@@ -27,8 +27,8 @@ def write_export(rows: DataFrame, folder: str) -> None:
 
     Null is written as \N. Text that looks like that gets one more backslash, which `read_export` drops.
     """
-    escaped = rows.withColumns({name: F.regexp_replace(name, r"\A(\\+N)\z", r"\\$1") for name in _text_columns(rows.schema)})
-    escaped.write.options(**_LOSSLESS_CSV).csv(folder)
+    escapes = {name: F.regexp_replace(name, r"\A(\\+N)\z", r"\\$1") for name in _text_columns(rows.schema)}
+    rows.withColumns(escapes).write.options(**_LOSSLESS_CSV).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -41,7 +41,8 @@ def segment_facts(
     facts: DataFrame, customers: DataFrame, regions: DataFrame, smoker: str, region_names: Sequence[str]
 ) -> DataFrame:
     """The facts of the customers with that smoker answer in those regions, as stored and uncleaned."""
-    in_regions = lookup(facts, measured(regions.where(F.col("region_name").isin(*region_names))), ["region_id"], "inner")
+    chosen = regions.where(F.col("region_name").isin(*region_names))
+    in_regions = lookup(facts, measured(chosen), ["region_id"], "inner")
     segment = customers.where(F.col("smoker") == smoker).select("customer_id", "age", "sex", "bmi")
     matches = lookup(in_regions, measured(segment), ["customer_id"], "inner")
     return matches.select("claim_id", "region_name", "age", "sex", "bmi", "charges", "loaded_at")
@@ -54,11 +55,15 @@ def export_segment(
     smoker: str = "yes",
     region_names: Sequence[str] = ("southeast", "southwest"),
 ) -> DataFrame:
-    """Export one customer segment's facts, and return them as a reader of the export gets them."""
-    tables = (read_table(spark, data_dir, name) for name in ("wh_claims", "wh_customers", "wh_regions"))
+    """Export the facts of one smoker answer and some regions as CSV, for tools that cannot read Parquet.
+
+    Nothing is cleaned or lost: nulls, empty text, spaces, NaN and microseconds all survive. Returns
+    the rows as they are read back from the export.
+    """
+    star = Star.open(spark, data_dir)
     folder = str(output_folder(spark, export_dir, "export"))
     with scratch_scope():
-        rows = segment_facts(*tables, smoker, region_names)
+        rows = segment_facts(star.facts, star.customers, star.regions, smoker, region_names)
         write_export(rows, folder)
     return read_export(spark, folder, rows.schema)
 

@@ -1,26 +1,23 @@
-"""Monthly figures for finance and reserving."""
+"""Monthly figures for finance."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import day_of, month_number, month_of
-from coverstar.functions.numbers import is_positive, money_total, ratio
+from coverstar.functions.dates import month_number, month_of
+from coverstar.functions.numbers import money_total, ratio
 from coverstar.operators.feeds import (
     asks_for_money,
     distinct_claims,
     distinct_payments,
-    is_deleted,
     latest_policies,
-    service_date,
+    policies_on_cover,
 )
 from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.sources.tables import read_table
 
 TRAILING_MONTHS = 12
-# A day of cover earns this fraction of the yearly premium, in leap years too.
-DAYS_PER_YEAR = 365
 
 
 def loss_ratios(payments: DataFrame, claims: DataFrame, records: DataFrame) -> DataFrame:
@@ -28,7 +25,9 @@ def loss_ratios(payments: DataFrame, claims: DataFrame, records: DataFrame) -> D
 
     Money is summed per policy and month before regions are looked up, so a group policy is a few rows.
     """
-    paid = distinct_payments(payments.dropna(subset="amount"), "policy_id", month_of("paid_at").alias("month_start"), "amount")
+    paid = distinct_payments(
+        payments.dropna(subset="amount"), "policy_id", month_of("paid_at").alias("month_start"), "amount"
+    )
     claimed = distinct_claims(
         claims.where(asks_for_money()), "policy_id", month_of("reported_at").alias("month_start"), "claim_amount"
     )
@@ -51,8 +50,12 @@ def loss_ratios(payments: DataFrame, claims: DataFrame, records: DataFrame) -> D
 
 
 def monthly_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each region's premiums goes out again as claims, by month and over the year up to it."""
-    return loss_ratios(*(read_table(spark, data_dir, name) for name in ("premium_payments", "claim_reports", "policy_records")))
+    """How much of each region's premiums goes out again as claims, the first measure of its profitability.
+
+    Returns one row per region and month, with the ratio of that month and of the twelve months up to it.
+    """
+    names = ("premium_payments", "claim_reports", "policy_records")
+    return loss_ratios(*(read_table(spark, data_dir, name) for name in names))
 
 
 def earned_premiums(records: DataFrame, valuation_day: date) -> DataFrame:
@@ -60,18 +63,14 @@ def earned_premiums(records: DataFrame, valuation_day: date) -> DataFrame:
 
     Policies with the same region and period are merged before they are spread over their months.
     """
-    policies = (
-        latest_policies(records, "status", "region", "start_date", "end_date", "charges")
-        .where(~is_deleted() & is_positive("charges") & F.isnotnull("end_date"))
-        .withColumn("end_date", F.least("end_date", F.lit(valuation_day)))
-        .where(F.col("start_date") <= F.col("end_date"))
+    cohorts = (
+        policies_on_cover(records, valuation_day)
+        .groupBy("region", "start_date", "end_date")
+        .agg(F.count("*").alias("policies"), F.sum("daily_premium").alias("daily_premium"))
     )
-    cohorts = policies.groupBy("region", "start_date", "end_date").agg(
-        F.count("*").alias("policies"), F.sum(F.col("charges") / DAYS_PER_YEAR).alias("daily_premium")
-    )
-    months = cohorts.withColumn(
-        "months_in", F.explode(F.sequence(F.lit(0), month_number("end_date") - month_number("start_date")))
-    ).withColumn("month_start", F.add_months(month_of("start_date"), "months_in"))
+    months_in = F.explode(F.sequence(F.lit(0), month_number("end_date") - month_number("start_date")))
+    month_start = F.add_months(month_of("start_date"), "months_in")
+    months = cohorts.withColumn("months_in", months_in).withColumn("month_start", month_start)
     days = F.datediff(F.least("end_date", F.last_day("month_start")), F.greatest("start_date", "month_start")) + 1
     return months.groupBy("region", "month_start").agg(
         F.sum("policies").alias("policy_count"),
@@ -80,23 +79,12 @@ def earned_premiums(records: DataFrame, valuation_day: date) -> DataFrame:
     )
 
 
-def earned_premium_by_month(spark: SparkSession, data_dir: str, valuation_day: date = DEFAULT_VALUATION_DAY) -> DataFrame:
-    """Exposure and earned premium up to the valuation day, whenever the premium was actually paid."""
-    return earned_premiums(read_table(spark, data_dir, "policy_records"), valuation_day)
-
+def earned_premium_by_month(
+    spark: SparkSession, data_dir: str, valuation_day: date = DEFAULT_VALUATION_DAY
+) -> DataFrame:
+    """Spread each yearly premium over its days of cover, since that and not the payment is when it is earned.
 
-def lag_triangle(claims: DataFrame) -> DataFrame:
-    """Claims by month of treatment and by the months until they were reported, with each month's build-up."""
-    dated = distinct_claims(claims.where(asks_for_money()), service_date(), day_of("reported_at").alias("reported"), "claim_amount")
-    lag = month_number("reported") - month_number("service_date")
-    cells = (
-        dated.where(F.col("reported") >= F.col("service_date"))
-        .groupBy(month_of("service_date").alias("service_month"), lag.alias("lag_months"))
-        .agg(F.count("*").alias("claim_count"), money_total("claim_amount").alias("claim_total"))
-    )
-    return cells.withColumn("running_total", F.sum("claim_total").over(Window.partitionBy("service_month").orderBy("lag_months")))
-
-
-def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run-off triangle from which reserves for claims not yet reported are estimated."""
-    return lag_triangle(read_table(spark, data_dir, "claim_reports"))
+    Returns one row per region and month up to the valuation day, with the policies on cover, their
+    days and the earned premium.
+    """
+    return earned_premiums(read_table(spark, data_dir, "policy_records"), valuation_day)

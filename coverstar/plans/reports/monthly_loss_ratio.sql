@@ -12,6 +12,7 @@ months AS (
 )
 SELECT *, CASE WHEN premium_total > 0 THEN claim_total::DOUBLE / premium_total::DOUBLE END AS loss_ratio,
     CASE WHEN sum(premium_total) OVER last_year > 0
-         THEN (sum(claim_total) OVER last_year)::DOUBLE / (sum(premium_total) OVER last_year)::DOUBLE END AS loss_ratio_12m
+         THEN (sum(claim_total) OVER last_year)::DOUBLE / (sum(premium_total) OVER last_year)::DOUBLE
+             END AS loss_ratio_12m
 FROM months
 WINDOW last_year AS (PARTITION BY region ORDER BY month_start RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coverstar.functions.numbers import is_finite, ratio
 from coverstar.functions.rating import CHARGE_TIERS
 from coverstar.operators.enrichment import clean_valid
+from coverstar.plans.warehouse.star import Star
 from coverstar.sources.tables import read_table
 
 
@@ -19,26 +20,34 @@ def region_report(facts: DataFrame, regions: DataFrame) -> DataFrame:
     sums = facts.groupBy("region_id").agg(
         F.count("*").alias("facts"), F.count(charges).alias("charged"), F.sum(charges).alias("charges")
     )
-    report = (
-        sums.join(regions, "region_id")
-        .groupBy("region_name")
-        .agg(F.round(ratio(F.sum("charges"), F.sum("charged")), 2).alias("avg_charges"), F.sum("facts").alias("policy_count"))
-    )
+    average = F.round(ratio(F.sum("charges"), F.sum("charged")), 2)
+    names = sums.join(regions, "region_id").groupBy("region_name")
+    report = names.agg(average.alias("avg_charges"), F.sum("facts").alias("policy_count"))
     ranking = Window.orderBy(F.desc_nulls_last("avg_charges"), F.asc_nulls_last("region_name"))
     return report.withColumn("report_order", F.row_number().over(ranking).cast("bigint")).orderBy("report_order")
 
 
 def avg_charges_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard report, on the standing warehouse."""
-    return region_report(read_table(spark, data_dir, "wh_claims"), read_table(spark, data_dir, "wh_regions"))
+    """The warehouse's standard report: what a policy costs on average in each region.
+
+    Returns one row per region name with facts, the most expensive first. Charges that are not finite
+    count as policies but not towards the average.
+    """
+    star = Star.open(spark, data_dir)
+    return region_report(star.facts, star.regions)
 
 
 def charge_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per premium tier in each batch and region, and how the share of the upper two tiers moves."""
+    """Cross-tabulate the premium tiers, to see whether a region's book moves towards the expensive ones.
+
+    Returns one row per batch and region, with its rows in each tier, the share of the upper two tiers,
+    and that share in the region's batch before.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).select("batch_ts", "region", CHARGE_TIERS.label())
     tier = F.col(CHARGE_TIERS.name)
     mix = rows.groupBy("batch_ts", "region").agg(
         *(F.count_if(tier == label).alias(f"{label}_count") for label in CHARGE_TIERS.labels),
         ratio(F.count_if(tier.isin(*CHARGE_TIERS.labels[-2:])), F.count("*")).alias("upper_share"),
     )
-    return mix.withColumn("previous_upper_share", F.lag("upper_share").over(Window.partitionBy("region").orderBy("batch_ts")))
+    in_time = Window.partitionBy("region").orderBy("batch_ts")
+    return mix.withColumn("previous_upper_share", F.lag("upper_share").over(in_time))

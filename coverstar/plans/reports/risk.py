@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from coverstar.functions.numbers import ratio
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, risk_score, smokes
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid
-from coverstar.operators.ordered import Slices, row_number
+from coverstar.operators.order_statistics import summarize_tiles
 from coverstar.sources.tables import read_table
 
 FACTORS = ("age", "bmi", "charges", "children", "smoker")
 
 
 def smoker_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What smokers pay against non-smokers of the same age group and build, and how sure the difference is.
+    """Measure how much more smokers pay than non-smokers of the same age group and BMI category.
 
-    Rows with any other answer than yes or no are left out.
+    Returns one row per such pair, with both means, their ratio and the standard error of their
+    difference. Rows with any other answer than yes or no are left out.
     """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).where(F.col("smoker").isin("yes", "no"))
     smoker, other = F.when(smokes(), F.col("charges")), F.when(~smokes(), F.col("charges"))
@@ -34,14 +35,19 @@ def smoker_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_customers(spark: SparkSession, data_dir: str, per_region: int = 100) -> DataFrame:
-    """The customers with the highest risk score in each region; among equals, those who came first.
+    """List the customers with the highest risk score in each region, for underwriters to look at first.
 
-    Spark applies the limit in every task before the shuffle, so a large region is never sorted whole.
+    Returns one row per region and place; among equal scores, those who came first rank higher. Spark
+    applies the limit in every task before the shuffle, so a large region is never sorted whole.
     """
     customers = (
         clean_valid(read_table(spark, data_dir, "raw_rows"))
         .groupBy("region", *CUSTOMER_KEY)
-        .agg(F.min("src_id").alias("first_src_id"), F.count("*").alias("row_count"), F.max("charges").alias("max_charges"))
+        .agg(
+            F.min("src_id").alias("first_src_id"),
+            F.count("*").alias("row_count"),
+            F.max("charges").alias("max_charges"),
+        )
         .select("*", risk_score())
     )
     place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("risk_score"), "first_src_id"))
@@ -50,22 +56,26 @@ def top_risk_customers(spark: SparkSession, data_dir: str, per_region: int = 100
 
 
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten equally large groups of rows by rising risk score, and their charges against the overall mean."""
+    """Test the risk score: if it is any good, the charges rise from its lowest tenth of rows to its highest.
+
+    Returns one row per decile, with its range of scores, its mean charges and their lift over the
+    mean of all rows. Equal scores are told apart by arrival, so the deciles are equally large.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).select(risk_score(), "src_id", "charges")
-    ranking = Slices.of(rows, ["risk_score", "src_id"])
-    decile = F.expr(f"10 * (place - 1) DIV {max(ranking.row_count, 1)} + 1").cast("int")
+    aggregates = (F.min("risk_score").alias("low"), F.max("risk_score").alias("high"), F.sum("charges").alias("sum"))
     deciles = (
-        ranking.window(rows, place=row_number())
-        .groupBy(decile.alias("decile"))
+        summarize_tiles(rows, ["risk_score", "src_id"], 10, *aggregates)
+        .groupBy(F.col("tile").alias("decile"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("risk_score").alias("min_score"),
-            F.max("risk_score").alias("max_score"),
-            F.avg("charges").alias("avg_charges"),
+            F.sum("row_count").alias("row_count"),
+            F.min("low").alias("min_score"),
+            F.max("high").alias("max_score"),
+            F.sum("sum").alias("sum"),
         )
     )
-    overall = F.sum(F.col("avg_charges") * ratio("row_count", F.lit(ranking.row_count))).over(Window.partitionBy())
-    return deciles.withColumn("lift", ratio("avg_charges", overall))
+    everyone = Window.partitionBy()
+    mean, overall = ratio("sum", "row_count"), ratio(F.sum("sum").over(everyone), F.sum("row_count").over(everyone))
+    return deciles.withColumns({"avg_charges": mean, "lift": ratio(mean, overall)}).drop("sum")
 
 
 def correlations(rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:
@@ -94,6 +104,9 @@ def _correlation(first: str, second: str, optional: Collection[str]) -> Column:
 
 
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly the rating factors go with each other and with the charges."""
+    """Correlate the rating factors with the charges and each other, to see which of them add information.
+
+    Returns one row per pair, with Pearson's coefficient; it is null if one of the two never varies.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows")).withColumn("smoker", smokes().cast("int"))
     return correlations(rows.select(*FACTORS), optional=["children"])

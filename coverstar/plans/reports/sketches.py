@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid
-from coverstar.scratch import output_folder
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
@@ -19,27 +18,33 @@ QUANTILE_ACCURACY = 4000
 
 def customer_sketches(rows: DataFrame) -> DataFrame:
     """The row count and a HyperLogLog sketch of the customers of each batch and region."""
-    return rows.groupBy("batch_ts", "region").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64(*CUSTOMER_KEY), SKETCH_PRECISION).alias("customers")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64(*CUSTOMER_KEY), SKETCH_PRECISION)
+    return rows.groupBy("batch_ts", "region").agg(F.count("*").alias("row_count"), sketch.alias("customers"))
 
 
 def estimate_customers(sketches: DataFrame) -> DataFrame:
     """Merge sketches per batch and region, per batch, per region and overall; null stands for all."""
     return sketches.cube("batch_ts", "region").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate")
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
     )
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store one sketch per batch and region, and estimate distinct customers at every level from those alone."""
+    """Store one sketch per batch and region, from which distinct customers can be counted at any level later.
+
+    Returns the estimates per batch and region, per batch, per region and overall; null stands for all.
+    """
     sketches = customer_sketches(clean_valid(read_table(spark, data_dir, "raw_rows")))
-    with TableStore(spark, output_folder(spark, store_dir, "sketches")).release() as release:
+    with TableStore.for_output(spark, store_dir).release() as release:
         return estimate_customers(release.replace(CUSTOMER_SKETCHES, sketches))
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of charges per region and overall (null region) in one scan, to hold the tier limits against."""
+    """Estimate the quantiles of charges in a single scan, to hold the limits of the premium tiers against.
+
+    Returns one row per region and percent point; a null region stands for all rows.
+    """
     quantiles = F.percentile_approx("charges", [point / 100 for point in QUANTILE_POINTS], QUANTILE_ACCURACY)
     groups = (
         clean_valid(read_table(spark, data_dir, "raw_rows"))

@@ -9,7 +9,7 @@ from coverstar.operators.enrichment import enrich
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.validation import is_valid
 from coverstar.plans.warehouse.star import REGION_DIMENSION
-from coverstar.scratch import output_folder, scratch_scope
+from coverstar.scratch import scratch_scope
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
@@ -22,7 +22,7 @@ _SCHEMAS = {
 }
 
 
-def judge_batches(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
+def batch_outcomes(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Per batch: its valid rows, those whose region has no id, and whether it may be published."""
     per_region = raw_rows.groupBy("batch_ts", clean_text("region").alias("region_name")).agg(
         F.count_if(is_valid()).alias("rows")
@@ -39,7 +39,7 @@ def judge_batches(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
 def load_guarded(raw_rows: DataFrame, regions: DataFrame, warehouse: TableStore) -> None:
     """Append the facts of every batch whose regions all resolve, and record each batch's outcome.
 
-    All batches are judged in one pass and written in a second. Published batches are not loaded
+    All batches are checked in one pass and written in a second. Published batches are not loaded
     again, while aborted ones get another chance on each run, say after a region was added.
     """
     ids = measured(REGION_DIMENSION.ids(regions))
@@ -48,7 +48,7 @@ def load_guarded(raw_rows: DataFrame, regions: DataFrame, warehouse: TableStore)
         release.create(_SCHEMAS)
         earlier = release.read(BATCH_OUTCOMES)
         done = earlier.where(is_published).select("batch_ts")
-        tried = judge_batches(lookup(raw_rows, done, ["batch_ts"], "left_anti"), ids)
+        tried = batch_outcomes(lookup(raw_rows, done, ["batch_ts"], "left_anti"), ids)
         outcomes = release.replace(BATCH_OUTCOMES, earlier.join(tried, "batch_ts", "left_anti").unionByName(tried))
         passed = outcomes.where(is_published).select("batch_ts").join(done, "batch_ts", "left_anti")
         rows = enrich(lookup(raw_rows, passed, ["batch_ts"], "left_semi"))
@@ -56,8 +56,12 @@ def load_guarded(raw_rows: DataFrame, regions: DataFrame, warehouse: TableStore)
 
 
 def guarded_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load each batch only if the standing region dimension knows all its regions, and say what became of it."""
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
+    """Load each batch only if the standing region dimension knows all its regions, so that none is half there.
+
+    Returns one row per batch: its valid and its unresolved rows, whether it was published or aborted,
+    and how many of its facts are stored.
+    """
+    warehouse = TableStore.for_output(spark, warehouse_dir)
     load_guarded(read_table(spark, data_dir, "raw_rows"), read_table(spark, data_dir, "wh_regions"), warehouse)
     tables = warehouse.snapshot()
     stored = tables.read(GUARDED_FACTS).groupBy("batch_ts").agg(F.count("*").alias("stored_rows"))

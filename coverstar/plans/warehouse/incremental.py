@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.numbers import or_zero
+from coverstar.operators.batches import batch_times
 from coverstar.operators.combine import stacked
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid, enrich
 from coverstar.operators.joins import fits_broadcast, lookup, measured
-from coverstar.operators.ordered import Slices
+from coverstar.operators.numbering import Numbering
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse import star
 from coverstar.plans.warehouse.star import CUSTOMER_DIMENSION, CUSTOMERS, FACTS, REGION_DIMENSION, Dimension
-from coverstar.scratch import materialize, output_folder, scratch_scope
+from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
-from coverstar.small import collect_small
 from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import read_table
 
+_LAST_IDS = "last_ids"
+
 
 @scratch_scope()
 def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> None:
@@ -30,74 +32,46 @@ def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> No
         release.spark,
         lambda: _extend_dimension(release, CUSTOMER_DIMENSION, enriched, last["customer_id"]),
         lambda: _extend_dimension(release, REGION_DIMENSION, enriched, last["region_id"]),
-        lambda: Slices.of(enriched, ["src_id"]),
+        lambda: Numbering.of(enriched, "src_id"),
     )
     release.append(FACTS, star.claim_facts(enriched, arrival, customers, regions, run_time, last["claim_id"]))
-    release.notes["last_ids"] = {
-        "release": release.number + 1,
+    release.notes[_LAST_IDS] = {
+        "release": release.next_number,
         "customer_id": last_customer,
         "region_id": last_region,
         "claim_id": last["claim_id"] + arrival.row_count,
     }
 
 
-def _extend_dimension(release: Release, dimension: Dimension, rows: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """Append the unseen members of `rows`. Returns the ids of all their members, and the last id in use.
-
-    Stored and arriving keys meet in one aggregation, which no repeated key on either side can skew.
-    """
-    key, id_column = dimension.key, dimension.id_column
-    arriving, stored = dimension.appearances(rows), release.read(dimension.table).select(*key, id_column)
-    if fits_broadcast(arriving) and not fits_broadcast(stored):
-        stored = lookup(stored, arriving.select(*key).distinct(), key, "left_semi", null_safe=True)
-    firsts = (F.min(name).alias(name) for name in (id_column, "src_id", "ingestion_ts"))
-    members = materialize(stacked([arriving, stored]).groupBy(*key).agg(*firsts).dropna(subset="src_id"))
-
-    ids = members.dropna(subset=id_column)
-    unseen, last = dimension.numbered(members.where(F.isnull(id_column)).drop(id_column), after)
-    if last > after:
-        ids = stacked([ids, release.append(dimension.table, unseen)])
-    return ids, last
-
-
-def _last_ids(release: Release) -> dict[str, int]:
-    """The greatest ids in use. Those that only orphaned facts hold count too, lest they gain an owner.
-
-    The tables are scanned only if something other than `extend_star` has changed them since.
-    """
-    noted = release.notes.get("last_ids", {})
-    if noted.get("release") == release.number:
-        return noted
-    rows = stacked(map(release.read, star.PRIMARY_KEYS))
-    return rows.agg(*(or_zero(F.max(key)).alias(key) for key in star.PRIMARY_KEYS.values())).first().asDict()
-
-
 def append_new_batches(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime) -> list[datetime]:
     """Load the batches that the warehouse has not seen, and return their times.
 
     The list of loaded batches is published together with their facts, so a retry never doubles them.
     """
-    offered = [row.batch_ts for row in collect_small(raw_rows.select("batch_ts").distinct(), "batches")]
-    loaded = warehouse.snapshot().notes.get("loaded_batches", [])
-    new = sorted(set(offered) - set(map(datetime.fromisoformat, loaded)))
+    loaded = warehouse.snapshot().notes.get(star.LOADED_BATCHES, [])
+    new = sorted(set(batch_times(raw_rows)) - set(map(datetime.fromisoformat, loaded)))
     if new:
         rows = raw_rows.where(F.col("batch_ts").isin([timestamp_literal(batch_ts) for batch_ts in new]))
         with warehouse.release() as release:
             extend_star(release, enrich(rows), run_time)
-            release.notes["loaded_batches"] = loaded + [batch_ts.isoformat() for batch_ts in new]
+            release.notes[star.LOADED_BATCHES] = loaded + new
     return new
 
 
 def append_fact_claims(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Append all batches to a copy of the standing warehouse, retry the load, and return the added facts."""
+    """Append the batches that a warehouse lacks, with ids that continue after the stored ones.
+
+    An empty warehouse starts as a copy of the standing one. The load is done twice, as a scheduler's
+    retry would do it, and the second adds nothing. Returns the facts that are not standing ones.
+    """
     raw_rows = read_table(spark, data_dir, "raw_rows")
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    star.start_from_standing(warehouse, data_dir, *star.STAR_SCHEMAS)
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    star.start_from_standing(warehouse, data_dir)
     for _ in range(2):
         append_new_batches(raw_rows, warehouse, run_time)
-    # Only appended facts know the row that they came from.
+    # Standing facts do not know the row that they came from.
     added = warehouse.read(FACTS).where(F.col("src_id").isNotNull())
     return added.select("claim_id", "src_id", "customer_id", "region_id", "charges")
 
@@ -113,14 +87,18 @@ def merged_customers(stored: DataFrame, rows: DataFrame) -> DataFrame:
         F.max("ingestion_ts").alias("seen_at"),
         F.bool_or(F.isnull("src_id")).alias("is_stored"),
     )
-    incoming = materialize(customers.dropna(subset="src_id"))
-    old = lookup(stored, measured(incoming.where("is_stored")), CUSTOMER_KEY, null_safe=True).withColumns(
+    incoming, (last_id,) = in_parallel(
+        stored.sparkSession,
+        lambda: materialize(customers.dropna(subset="src_id")),
+        lambda: stored.agg(or_zero(F.max("customer_id"))).first(),
+    )
+    returning = measured(incoming.where("is_stored").select(*CUSTOMER_KEY, "seen_at"))
+    old = lookup(stored, returning, CUSTOMER_KEY, null_safe=True).withColumns(
         {
             "ingestion_ts": F.coalesce("seen_at", "ingestion_ts"),
             "change_kind": F.when(F.isnull("seen_at"), "kept").otherwise("updated"),
         }
     )
-    [last_id] = stored.agg(or_zero(F.max("customer_id"))).first()
     unseen = incoming.where(~F.col("is_stored")).withColumnRenamed("seen_at", "ingestion_ts")
     new, _ = CUSTOMER_DIMENSION.numbered(unseen, last_id)
     columns = [*stored.columns, "change_kind"]
@@ -128,10 +106,46 @@ def merged_customers(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def upsert_dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the customers of all batches into dim_customers, which starts as a copy of the standing one."""
+    """Merge the customers of all batches into dim_customers without changing an id that facts rely on.
+
+    An empty warehouse starts as a copy of the standing one. Returns the whole merged dimension, with
+    each row marked as kept, updated or inserted.
+    """
     rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    star.start_from_standing(warehouse, data_dir, CUSTOMERS)
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    star.start_from_standing(warehouse, data_dir)
     with scratch_scope(), warehouse.release() as release:
         merged = release.replace(CUSTOMERS, merged_customers(release.read(CUSTOMERS), rows), label="change_kind")
     return merged.select("customer_id", *CUSTOMER_KEY, "ingestion_ts", "change_kind")
+
+
+def _extend_dimension(release: Release, dimension: Dimension, rows: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """Append the unseen members of `rows`. Returns the ids of all their members, and the last id in use.
+
+    Stored and arriving keys meet in one aggregation, which no repeated key on either side can skew.
+    A small load first picks its own keys out of a large dimension, which is then not shuffled.
+    """
+    key, id_column = dimension.key, dimension.id_column
+    arriving, stored = dimension.appearances(rows), release.read(dimension.table).select(*key, id_column)
+    if not fits_broadcast(stored) and fits_broadcast(arriving):
+        stored = lookup(stored, arriving.select(*key).distinct(), key, "left_semi", null_safe=True)
+    firsts = (F.min(name).alias(name) for name in (id_column, "src_id", "ingestion_ts"))
+    members = materialize(stacked([arriving, stored]).groupBy(*key).agg(*firsts).dropna(subset="src_id"))
+
+    ids = members.dropna(subset=id_column)
+    unseen, last = dimension.numbered(members.where(F.isnull(id_column)).drop(id_column), after)
+    if last > after:
+        ids = stacked([ids, release.append(dimension.table, unseen)])
+    return ids, last
+
+
+def _last_ids(release: Release) -> dict[str, int]:
+    """The greatest ids in use. Those that only orphaned facts hold count too, lest they gain an owner.
+
+    The tables are scanned only if something other than `extend_star` has changed them since.
+    """
+    noted = release.notes.get(_LAST_IDS, {})
+    if noted.get("release") == release.number:
+        return noted
+    rows = stacked(map(release.read, star.PRIMARY_KEYS))
+    return rows.agg(*(or_zero(F.max(key)).alias(key) for key in star.PRIMARY_KEYS.values())).first().asDict()

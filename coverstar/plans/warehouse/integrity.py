@@ -1,4 +1,7 @@
-"""Checks of the standing warehouse against the constraints that its store does not enforce."""
+"""Checks of a warehouse against the constraints that Parquet does not enforce.
+
+Each job takes a data folder with the standing warehouse, or the folder that a load job has filled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +10,14 @@ from coverstar.functions.numbers import is_positive, total
 from coverstar.operators import constraints
 from coverstar.operators.combine import side_by_side, stacked
 from coverstar.operators.enrichment import CUSTOMER_KEY
-from coverstar.sources.tables import read_table
+from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, FOREIGN_KEYS, PRIMARY_KEYS, REGIONS, Star
 
-# The declared constraints. In addition, no column of the three tables may be null.
-UNIQUE_KEYS = {"wh_customers": ("customer_id",), "wh_regions": ("region_id", "region_name"), "wh_claims": ("claim_id",)}
-FOREIGN_KEYS = {"customer_id": "wh_customers", "region_id": "wh_regions"}
+# The declared constraints beyond the star's keys. In addition, no column of the three tables may be null.
+UNIQUE_NAMES = {REGIONS: "region_name"}
 TEXT_LENGTHS = {
-    "wh_customers": {"sex": 10, "smoker": 5},
-    "wh_regions": {"region_name": 50},
-    "wh_claims": {"job_version": 10},
+    CUSTOMERS: {"age_group": 20, "sex": 10, "bmi_category": 20, "smoker": 5},
+    REGIONS: {"region_name": 50},
+    FACTS: {"charges_bucket": 20, "job_version": 10},
 }
 
 
@@ -43,34 +45,50 @@ def reconcile(customers: DataFrame, regions: DataFrame, facts: DataFrame) -> Dat
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control figures of the standing warehouse, to be looked at after every load."""
-    return reconcile(*(read_table(spark, data_dir, name) for name in ("wh_customers", "wh_regions", "wh_claims")))
+    """The control figures of a warehouse, to be looked at after every load.
+
+    Returns one row: the size of each table, the facts without a customer or a region, the distinct
+    members of both dimensions and the smallest charge.
+    """
+    star = Star.open(spark, data_dir)
+    return reconcile(star.customers, star.regions, star.facts)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each null or repeated value of a unique key. More than one distinct row means a conflict, not copies."""
+    """Find the ids and region names that are null or stand on more than one row, and so multiply joins.
+
+    Returns one row per such value. With one distinct row it is a case of plain copies, with more a conflict.
+    """
+    star = Star.open(spark, data_dir)
     findings = stacked(
-        constraints.key_violations(read_table(spark, data_dir, table), key)
-        .withColumnRenamed(key, "id_value" if key.endswith("_id") else "name_value")
-        .withColumns({"table_name": F.lit(table), "column_name": F.lit(key)})
-        for table, keys in UNIQUE_KEYS.items()
-        for key in keys
+        constraints.key_violations(star.tables[table], key)
+        .withColumnRenamed(key, value_column)
+        .withColumns({"table_name": F.lit(star.names[table]), "column_name": F.lit(key)})
+        for value_column, keys in (("id_value", PRIMARY_KEYS), ("name_value", UNIQUE_NAMES))
+        for table, key in keys.items()
     )
     return findings.select("table_name", "column_name", "id_value", "name_value", "row_count", "distinct_rows")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of nulls in every warehouse column, with a verdict."""
-    counts = stacked(_of_table(table, constraints.null_counts(read_table(spark, data_dir, table))) for table in UNIQUE_KEYS)
+    """Count the nulls in every warehouse column, none of which should have any.
+
+    Returns one row per column with a verdict. NaN and empty text are values, not nulls.
+    """
+    star = Star.open(spark, data_dir)
+    counts = stacked(_of_table(star.names[table], constraints.null_counts(rows)) for table, rows in star.tables.items())
     return counts.withColumn("passed", F.col("violations") == 0)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id that facts use but no dimension holds, with the facts and the charges that hang on it."""
-    facts = read_table(spark, data_dir, "wh_claims")
+    """Find the ids that facts use but no dimension holds, since reports silently lose those facts.
+
+    Returns one row per missing id, null included, with the facts and the charges that hang on it.
+    """
+    star = Star.open(spark, data_dir)
     charges = total("charges", where=is_positive("charges"))
     return stacked(
-        constraints.missing_parents(facts, read_table(spark, data_dir, dimension), key, charges)
+        constraints.missing_parents(star.facts, star.tables[dimension], key, charges)
         .select(F.lit(key), "*")
         .toDF("column_name", "missing_id", "fact_count", "total_charges")
         for key, dimension in FOREIGN_KEYS.items()
@@ -78,12 +96,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values of each text column would not fit its declared length, and the longest one."""
-    return stacked(
-        _of_table(table, constraints.overlong_counts(read_table(spark, data_dir, table), limits))
-        for table, limits in TEXT_LENGTHS.items()
-    )
+    """Count the texts that a database with the declared column lengths would refuse.
+
+    Returns one row per text column that the warehouse has, with the length of its longest value.
+    """
+    star = Star.open(spark, data_dir)
+    findings = []
+    for table, rows in star.tables.items():
+        limits = {column: limit for column, limit in TEXT_LENGTHS[table].items() if column in rows.columns}
+        findings.append(_of_table(star.names[table], constraints.overlong_counts(rows, limits)))
+    return stacked(findings)
 
 
-def _of_table(table: str, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(table).alias("table_name"), "*")
+def _of_table(name: str, findings: DataFrame) -> DataFrame:
+    return findings.select(F.lit(name).alias("table_name"), "*")

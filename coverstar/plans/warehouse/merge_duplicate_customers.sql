@@ -1,6 +1,7 @@
 WITH people AS (
     SELECT * FROM (
-        SELECT DISTINCT customer_id, age, lower(trim(sex, ' ')) AS sex, bmi, lower(trim(smoker, ' ')) AS smoker, children
+        SELECT DISTINCT customer_id, age, lower(trim(sex, ' ')) AS sex, bmi, lower(trim(smoker, ' ')) AS smoker,
+            children
         FROM wh_customers
         WHERE customer_id IS NOT NULL
     )

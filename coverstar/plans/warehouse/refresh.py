@@ -5,73 +5,94 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverstar.errors import ConstraintError
+from coverstar.operators.batches import batch_times
 from coverstar.operators.combine import stacked
 from coverstar.operators.enrichment import clean_valid, enrich
 from coverstar.operators.validation import is_loadable
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse import star
-from coverstar.scratch import output_folder
+from coverstar.session import in_parallel
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.sources.tables import read_table
 
 
-def build_dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace dim_customers by the customers of all batches, numbered as they first arrived.
+def refresh_dimension(dimension: star.Dimension, raw_rows: DataFrame, warehouse: TableStore) -> DataFrame:
+    """Replace one dimension by the members of the valid rows, and return it.
 
-    Ids may change, so use `build_fact_claims` for a warehouse that holds facts.
+    Ids are given out anew, so a warehouse whose facts rely on the old ones is refused.
     """
-    rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
     with warehouse.release() as release:
         release.create(star.STAR_SCHEMAS)
-        return star.CUSTOMER_DIMENSION.rebuild(release, rows)
+        if release.folders(star.FACTS) and not release.read(star.FACTS).isEmpty():
+            raise ConstraintError(f"facts refer to {dimension.table} in {warehouse.path}; refresh the whole star")
+        return dimension.rebuild(release, clean_valid(raw_rows))
+
+
+def refresh_star(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime) -> None:
+    """Replace all three tables by a star of the valid rows. Later appends skip the batches that it holds."""
+    with warehouse.release() as release:
+        _, batches = in_parallel(
+            warehouse.spark,
+            lambda: star.replace_star(release, enrich(raw_rows), run_time),
+            lambda: batch_times(raw_rows),
+        )
+        release.notes[star.LOADED_BATCHES] = batches
+
+
+def table_sizes(tables: Snapshot) -> DataFrame:
+    """table_name, row_count and the greatest id of each table of a star."""
+    return stacked(
+        tables.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"max({key}) AS max_id")
+        for name, key in star.PRIMARY_KEYS.items()
+    )
+
+
+def build_dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace dim_customers by the customers of all batches, numbered as they first arrived.
+
+    Returns one row per customer, with its age group, its BMI category and the time of its first batch.
+    """
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    return refresh_dimension(star.CUSTOMER_DIMENSION, read_table(spark, data_dir, "raw_rows"), warehouse)
 
 
 def build_dim_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace dim_regions by the regions of all batches, numbered as they first arrived.
 
-    Ids may change, so use `build_fact_claims` for a warehouse that holds facts.
+    Returns one row per cleaned name. Misspelt and blank names are regions like any other.
     """
-    rows = clean_valid(read_table(spark, data_dir, "raw_rows"))
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    with warehouse.release() as release:
-        release.create(star.STAR_SCHEMAS)
-        return star.REGION_DIMENSION.rebuild(release, rows)
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    return refresh_dimension(star.REGION_DIMENSION, read_table(spark, data_dir, "raw_rows"), warehouse)
 
 
 def build_fact_claims(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Replace fact_claims, and the dimensions that it points to, with one fact per valid row of any batch."""
-    enriched = enrich(read_table(spark, data_dir, "raw_rows"))
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    with warehouse.release() as release:
-        star.replace_star(release, enriched, run_time)
-    return warehouse.read(star.FACTS)
-
+    """Replace fact_claims, and the dimensions that it points to, with one fact per valid row of any batch.
 
-def table_sizes(tables: Snapshot) -> DataFrame:
-    """table_name, row_count and the greatest id of each table of a star."""
-    return stacked(
-        tables.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max(key).alias("max_id"))
-        for name, key in star.PRIMARY_KEYS.items()
-    )
+    Rows without sex or children are facts too. Nothing is replaced if a key stays unresolved or a row
+    is lost or doubled. Returns the stored facts.
+    """
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    refresh_star(read_table(spark, data_dir, "raw_rows"), warehouse, run_time)
+    return warehouse.read(star.FACTS)
 
 
 def full_refresh_rerun(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Refresh a filled warehouse twice, and give its table sizes before (0) and after each refresh.
+    """Refresh a filled warehouse twice, to show that a refresh leaves no old rows and is safe to repeat.
 
-    It shows that a refresh leaves no old rows behind and is safe to repeat.
+    An empty warehouse starts as a copy of the standing one, and rows without sex or children are left
+    out. Returns the rows and the greatest id of each table before (refresh_no 0) and after each refresh.
     """
-    enriched = enrich(read_table(spark, data_dir, "raw_rows")).where(is_loadable())
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    star.start_from_standing(warehouse, data_dir, *star.STAR_SCHEMAS)
+    raw_rows = read_table(spark, data_dir, "raw_rows").where(is_loadable())
+    warehouse = TableStore.for_output(spark, warehouse_dir)
+    star.start_from_standing(warehouse, data_dir)
     snapshots = [warehouse.snapshot()]
     for _ in range(2):
-        with warehouse.release() as release:
-            star.replace_star(release, enriched, run_time)
+        refresh_star(raw_rows, warehouse, run_time)
         snapshots.append(warehouse.snapshot())
     return stacked(
         table_sizes(tables).select(F.lit(number).alias("refresh_no"), "*") for number, tables in enumerate(snapshots)

@@ -1,4 +1,4 @@
-"""Repairs of the standing warehouse. They write corrected copies and leave the original alone."""
+"""Repairs of a warehouse. They publish corrected copies and leave the files of the original alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from coverstar.operators.enrichment import CUSTOMER_KEY
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.latest import unambiguous
 from coverstar.operators.validation import is_valid
-from coverstar.plans.warehouse.star import CUSTOMERS, FACTS
-from coverstar.scratch import output_folder, scratch_scope
+from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, Star
+from coverstar.scratch import scratch_scope
+from coverstar.session import in_parallel
 from coverstar.sources.store import TableStore
-from coverstar.sources.tables import read_table
 
-RETIRED_CUSTOMERS = "retired_customers"
+RETIRED_CUSTOMERS, RESCORED_FACTS = "retired_customers", "rescored_fact_claims"
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -38,16 +38,21 @@ def fold_duplicates(customers: DataFrame, facts: DataFrame, warehouse: TableStor
     moves = duplicate_customers(customers).join(usage, "customer_id", "left")
     with warehouse.release() as release:
         retired = release.append(RETIRED_CUSTOMERS, moves.withColumn("facts_moved", or_zero("facts_moved")))
-        release.replace(CUSTOMERS, lookup(customers, retired, ["customer_id"], "left_anti"))
-        repointed = lookup(facts, retired, ["customer_id"]).withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
-        release.replace(FACTS, repointed.select(facts.columns))
+        in_parallel(
+            warehouse.spark,
+            lambda: release.replace(CUSTOMERS, lookup(customers, retired, ["customer_id"], "left_anti")),
+            lambda: release.replace(FACTS, _repointed(facts, retired)),
+        )
     return retired
 
 
 def merge_duplicate_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Give every customer one id, point the facts to it, and list the retired ids with the facts moved."""
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    return fold_duplicates(read_table(spark, data_dir, "wh_customers"), read_table(spark, data_dir, "wh_claims"), warehouse)
+    """Fold customers who are stored under several ids into the smallest, and point their facts to it.
+
+    Returns one row per retired id, with the id that survives it and the number of facts that moved.
+    """
+    star = Star.open(spark, data_dir)
+    return fold_duplicates(star.customers, star.facts, TableStore.for_output(spark, warehouse_dir))
 
 
 def rescored(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -58,16 +63,26 @@ def rescored(facts: DataFrame, customers: DataFrame) -> DataFrame:
     factors = customers.select("customer_id", *RISK_WEIGHTS).withColumns(cleaned("smoker"))
     scores = unambiguous(factors, "customer_id").where(is_valid(*RISK_WEIGHTS)).select("customer_id", risk_score())
     scored = lookup(facts.drop("risk_score"), measured(scores), ["customer_id"]).withColumns(
-        {"charges_bucket": F.when(is_positive("charges"), CHARGE_TIERS.label()), "previous_version": F.col("job_version")}
+        {
+            "charges_bucket": F.when(is_positive("charges"), CHARGE_TIERS.label()),
+            "previous_version": F.col("job_version"),
+        }
     )
     is_current = F.isnotnull("charges_bucket") & F.isnotnull("risk_score")
     return scored.withColumn("job_version", F.when(is_current, JOB_VERSION).otherwise(F.col("job_version")))
 
 
 def rescore_stored_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a copy of the standing facts that carries the tier and risk score which old loads did not keep."""
-    facts, customers = read_table(spark, data_dir, "wh_claims"), read_table(spark, data_dir, "wh_customers")
-    warehouse = TableStore(spark, output_folder(spark, warehouse_dir, "warehouse"))
-    with scratch_scope(), warehouse.release() as release:
-        stored = release.replace(FACTS, rescored(facts, customers))
+    """Store a copy of the facts with the tier and risk score of today's rules, which old loads did not keep.
+
+    Returns one row per fact. A customer id that stands for people with different risk factors gives no score.
+    """
+    star = Star.open(spark, data_dir)
+    with scratch_scope(), TableStore.for_output(spark, warehouse_dir).release() as release:
+        stored = release.replace(RESCORED_FACTS, rescored(star.facts, star.customers))
     return stored.select("claim_id", "customer_id", "charges_bucket", "risk_score", "previous_version", "job_version")
+
+
+def _repointed(facts: DataFrame, retired: DataFrame) -> DataFrame:
+    moved = lookup(facts, retired, ["customer_id"]).withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+    return moved.select(facts.columns)

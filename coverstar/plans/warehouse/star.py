@@ -3,10 +3,13 @@
 Surrogate keys count from 1 without gaps, in the order of `src_id`, the arrival order of the rows.
 """
 
+from __future__ import annotations
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.errors import ConstraintError
@@ -15,11 +18,11 @@ from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, Bands
 from coverstar.operators.constraints import audit_ids
 from coverstar.operators.enrichment import CUSTOMER_KEY
 from coverstar.operators.joins import lookup
-from coverstar.operators.ordered import Slices
+from coverstar.operators.numbering import Numbering
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
 from coverstar.sources.store import Release, Snapshot, TableStore
-from coverstar.sources.tables import table_path
+from coverstar.sources.tables import read_table, table_path
 
 CUSTOMERS, REGIONS, FACTS = "dim_customers", "dim_regions", "fact_claims"
 
@@ -31,10 +34,43 @@ STAR_SCHEMAS = {
         charges_bucket string, risk_score double, job_version string, loaded_at timestamp_ntz""",
 }
 PRIMARY_KEYS = {CUSTOMERS: "customer_id", REGIONS: "region_id", FACTS: "claim_id"}
+# The columns of the fact table that refer to a dimension.
+FOREIGN_KEYS = {"customer_id": CUSTOMERS, "region_id": REGIONS}
 
 # The input tables that hold the warehouse as earlier loads left it.
 STANDING_TABLES = {CUSTOMERS: "wh_customers", REGIONS: "wh_regions", FACTS: "wh_claims"}
 
+# The note in which a warehouse lists the batches that its facts came from.
+LOADED_BATCHES = "loaded_batches"
+
+
+@dataclass(frozen=True)
+class Star:
+    """A warehouse to check or report on: its three `tables`, and the `names` that they are stored under."""
+
+    tables: Mapping[str, DataFrame]
+    names: Mapping[str, str]
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Star:
+        """The warehouse that a load job has published in `folder`, or else the standing one of a data folder."""
+        loaded = TableStore(spark, folder).snapshot()
+        if loaded.number:
+            return cls({name: loaded.read(name) for name in STAR_SCHEMAS}, {name: name for name in STAR_SCHEMAS})
+        return cls({name: read_table(spark, folder, table) for name, table in STANDING_TABLES.items()}, STANDING_TABLES)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.tables[CUSTOMERS]
+
+    @property
+    def regions(self) -> DataFrame:
+        return self.tables[REGIONS]
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.tables[FACTS]
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -52,8 +88,8 @@ class Dimension:
 
     def numbered(self, members: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
         """Give materialized `members` their bands and ids above `after`; also returns the last id given."""
-        arrival = Slices.of(members, ["src_id"])
-        numbered = arrival.number(members, self.id_column, after)
+        arrival = Numbering.of(members, "src_id")
+        numbered = arrival.apply(members, self.id_column, after)
         return numbered.select("*", *(bands.label() for bands in self.bands)), after + arrival.row_count
 
     @scratch_scope()
@@ -87,37 +123,48 @@ def create_star(warehouse: TableStore) -> None:
         release.create(STAR_SCHEMAS)
 
 
-def start_from_standing(warehouse: TableStore, data_dir: str, *tables: str) -> None:
-    """Let the named tables, where the warehouse lacks them, start as copies of the standing ones.
+def start_from_standing(warehouse: TableStore, data_dir: str) -> None:
+    """Let the tables that the warehouse lacks start as copies of the standing ones.
 
     Stored files are never changed, so the copies share them. Columns that they lack read as null.
     """
-    with warehouse.release() as release:
-        for name in set(tables) - set(release.table_names):
-            release.create({name: STAR_SCHEMAS[name]})
-            release.attach(name, table_path(data_dir, STANDING_TABLES[name]))
+    missing = set(STAR_SCHEMAS) - set(warehouse.snapshot().table_names)
+    if missing:
+        with warehouse.release() as release:
+            release.create(STAR_SCHEMAS)
+            for name in missing:
+                release.attach(name, table_path(data_dir, STANDING_TABLES[name]))
 
 
 def claim_facts(
-    enriched: DataFrame, arrival: Slices, customers: DataFrame, regions: DataFrame, run_time: datetime, after: int = 0
+    enriched: DataFrame,
+    arrival: Numbering,
+    customers: DataFrame,
+    regions: DataFrame,
+    run_time: datetime,
+    after: int = 0,
 ) -> DataFrame:
-    """One fact per enriched row, with claim ids above `after`. A dimension id that cannot be found is null."""
-    rows = enriched.withColumnRenamed("region", "region_name")
-    facts = arrival.number(rows, "claim_id", after)
+    """One fact per enriched row, with claim ids above `after`. A dimension id that cannot be found is null.
+
+    Each step trades wide natural keys for an id, so the shuffle that numbers the facts is the narrowest.
+    """
+    facts = rows = enriched.withColumnRenamed("region", "region_name")
     for dimension, table in ((REGION_DIMENSION, regions), (CUSTOMER_DIMENSION, customers)):
         ids = table.select(*dimension.key, dimension.id_column)
         facts = lookup(facts, ids, dimension.key, null_safe=True, keys_like=rows, salt_by=["src_id"])
-    return facts.withColumn("loaded_at", timestamp_literal(run_time))
+    return arrival.apply(facts, "claim_id", after).withColumn("loaded_at", timestamp_literal(run_time))
 
 
+@scratch_scope()
 def replace_star(release: Release, enriched: DataFrame, run_time: datetime) -> StarCounts:
     """Write both dimensions and then the facts into `release`, and raise unless the result is sound."""
     release.create(STAR_SCHEMAS)
+    release.notes.pop(LOADED_BATCHES, None)
     customers, regions, arrival = in_parallel(
         release.spark,
         lambda: CUSTOMER_DIMENSION.rebuild(release, enriched),
         lambda: REGION_DIMENSION.rebuild(release, enriched),
-        lambda: Slices.of(enriched, ["src_id"]),
+        lambda: Numbering.of(enriched, "src_id"),
     )
     release.replace(FACTS, claim_facts(enriched, arrival, customers, regions, run_time))
     counts = count_star(release)
@@ -129,7 +176,7 @@ def replace_star(release: Release, enriched: DataFrame, run_time: datetime) -> S
 def count_star(tables: Snapshot) -> StarCounts:
     """Count the stored rows and check the three primary and the two foreign keys, in one query."""
     owners = {key: tables.read(table) for table, key in PRIMARY_KEYS.items()}
-    audits = audit_ids(owners, dict.fromkeys(("customer_id", "region_id"), tables.read(FACTS))).collect()
+    audits = audit_ids(owners, dict.fromkeys(FOREIGN_KEYS, owners[PRIMARY_KEYS[FACTS]])).collect()
     sizes = {audit.key: audit.row_count for audit in audits}
     return StarCounts(
         rows={table: sizes.get(key, 0) for table, key in PRIMARY_KEYS.items()},
@@ -141,5 +188,5 @@ def count_star(tables: Snapshot) -> StarCounts:
 def facts_with_dimensions(tables: Snapshot) -> DataFrame:
     """Every stored fact with the columns of its customer and its region."""
     facts = tables.read(FACTS)
-    with_customers = lookup(facts, tables.read(CUSTOMERS), ["customer_id"])
-    return lookup(with_customers, tables.read(REGIONS), ["region_id"], keys_like=facts)
+    with_customers = lookup(facts, tables.read(CUSTOMERS), ["customer_id"], salt_by=["claim_id"])
+    return lookup(with_customers, tables.read(REGIONS), ["region_id"], keys_like=facts, salt_by=["claim_id"])

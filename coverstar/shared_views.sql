@@ -30,7 +30,7 @@ csv_rows AS (
     FROM csv_fields
 ),
 -- The rows of the CSV files and the typed rows pass through the same rules.
-judged_extract_rows AS NOT MATERIALIZED (
+checked_extract_rows AS NOT MATERIALIZED (
     SELECT *, coalesce(
         age BETWEEN 1 AND 120 AND isfinite(bmi) AND bmi > 0 AND isfinite(charges) AND charges > 0
         AND smoker IS NOT NULL AND region IS NOT NULL, false) AS is_valid
@@ -50,12 +50,12 @@ enriched_extract_rows AS NOT MATERIALIZED (
     FROM (
         SELECT * REPLACE (
             lower(trim(sex, ' ')) AS sex, lower(trim(smoker, ' ')) AS smoker, lower(trim(region, ' ')) AS region)
-        FROM judged_extract_rows
+        FROM checked_extract_rows
         WHERE is_valid
     )
 ),
-judged_rows AS (
-    SELECT * FROM judged_extract_rows WHERE origin = 'typed'
+checked_rows AS (
+    SELECT * FROM checked_extract_rows WHERE origin = 'typed'
 ),
 valid_rows AS (
     SELECT * FROM enriched_extract_rows WHERE origin = 'typed'

@@ -21,16 +21,23 @@ EXTRACT_COLUMNS = tuple(EXTRACT_SCHEMA.names)
 NUMBER_COLUMNS = tuple(field.name for field in EXTRACT_SCHEMA if field.dataType != StringType())
 
 _NUMBER_PATTERNS = {
-    IntegerType(): r"\A[+-]?[0-9]+\z",
-    DoubleType(): r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z",
+    "int": r"\A[+-]?[0-9]+\z",
+    "double": r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z",
 }
+# Seven fields, each perhaps in quotes and each followed by a comma, and then the surplus fields.
+_WITH_SURPLUS = r'(?s)\A((?:(?:\s*+"(?:[^"]++|"")*+")?+[^,]*+,){7}).*'
+# The CSV reader fails the whole job on a line with more fields than this.
+_MAX_FIELDS = 20_480
+
 _MISSHAPEN = "_misshapen"
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*EXTRACT_COLUMNS, _MISSHAPEN))
 _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _MISSHAPEN,
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "escape": '"',
+    "maxColumns": str(_MAX_FIELDS),
 }
 
 
@@ -39,25 +46,29 @@ def header_ids(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("line")).groupBy("file_id").agg(F.min("line_id").alias("header_id"))
 
 
-def parse_lines(body: DataFrame) -> DataFrame:
-    """Replace the column `line` by the typed extract columns and `corrupt_line`; skip blank lines.
+def parse_lines(body: DataFrame, places: str | None = None) -> DataFrame:
+    """Replace the column `line` by the columns of `EXTRACT_SCHEMA` and `corrupt_line`; skip blank lines.
 
     Fields are taken by position, and one that is empty, absent or unreadable becomes null. A line
     with an unreadable number or the wrong number of fields keeps what can be read and appears whole
     in `corrupt_line`. Fields are split first and converted afterwards, because the CSV reader's own
     conversion accepts digits of any script and raises an exception for each bad number.
+
+    `places` may name an array column that gives, for each column of the schema, its field from 1 to 7.
     """
     others = [name for name in body.columns if name != "line"]
-    text_schema = ", ".join(f"{name} string" for name in (*EXTRACT_COLUMNS, _MISSHAPEN))
-    # Filters cannot be pushed through a generator, so a line is split once, not once per condition.
-    fields = body.where(~is_blank("line")).select("*", F.inline(F.array(F.from_csv("line", text_schema, _CSV_OPTIONS))))
-    typed = fields.withColumns({f"_{name}": _read_number(EXTRACT_SCHEMA[name]) for name in NUMBER_COLUMNS})
+    texts = body.where(~is_blank("line")).withColumn("_text", F.from_csv(_splittable(), _TEXT_SCHEMA, _CSV_OPTIONS))
+    if places:
+        fields = ", ".join(f"_text.{name}" for name in EXTRACT_COLUMNS)
+        moved = (F.expr(f"elt({places}[{number}], {fields}) AS {name}") for number, name in enumerate(EXTRACT_COLUMNS))
+        texts = texts.withColumn("_text", F.struct(*moved, f"_text.{_MISSHAPEN}"))
+    typed = texts.selectExpr("*", *map(_converted, EXTRACT_SCHEMA))
 
-    is_corrupt = F.isnotnull(_MISSHAPEN)
-    for name in NUMBER_COLUMNS:
-        is_corrupt |= F.isnotnull(name) & F.isnull(f"_{name}")
-    values = (F.col(f"_{name}").alias(name) if name in NUMBER_COLUMNS else name for name in EXTRACT_COLUMNS)
-    return typed.select(*others, *values, F.when(is_corrupt, F.col("line")).alias("corrupt_line"))
+    unreadable = [f"(_text.{name} IS NOT NULL AND {name} IS NULL)" for name in NUMBER_COLUMNS]
+    is_corrupt = F.expr(" OR ".join([f"_text.{_MISSHAPEN} IS NOT NULL", *unreadable]))
+    row = F.struct(*EXTRACT_COLUMNS, F.when(is_corrupt, F.col("line")).alias("corrupt_line"))
+    # Filters cannot be pushed through a generator, so a line is read once, not once per condition.
+    return typed.select(*others, F.inline(F.array(row)))
 
 
 def line_position() -> Column:
@@ -66,10 +77,18 @@ def line_position() -> Column:
     The upper bits number the file's splits and the lower 33 count the rows of the reading task. The
     numbers depend on how files are dealt to tasks, so store them before relying on them twice.
     """
-    split = F.least(F.ceil(F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length")), F.lit(2**15 - 1))
-    return F.shiftleft(split, 33) + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    split = F.ceil(F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length"))
+    return F.shiftleft(F.least(split, F.lit(2**15 - 1)), 33) + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def _splittable() -> Column:
+    """The line; in one that could exceed `_MAX_FIELDS`, the surplus fields, which nobody reads, become one."""
+    is_short = F.octet_length("line") < _MAX_FIELDS
+    return F.when(is_short, F.col("line")).otherwise(F.regexp_replace("line", _WITH_SURPLUS, "$1"))
 
 
-def _read_number(field: StructField) -> Column:
-    text = F.col(field.name)
-    return F.when(text.rlike(_NUMBER_PATTERNS[field.dataType]), text.try_cast(field.dataType))
+def _converted(field: StructField) -> str:
+    text, kind = f"_text.{field.name}", field.dataType.simpleString()
+    if kind not in _NUMBER_PATTERNS:
+        return text
+    return f"if({text} RLIKE r'{_NUMBER_PATTERNS[kind]}', try_cast({text} AS {kind}), NULL) AS {field.name}"

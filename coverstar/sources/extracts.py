@@ -1,7 +1,7 @@
 """Sources of daily CSV extracts: a folder of files, or a listing and a table of their lines."""
 
-import codecs
 import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from coverstar.errors import SourceError
 from coverstar.functions.dates import STAMP_FORMAT
-from coverstar.operators.combine import stacked
+from coverstar.functions.text import BYTE_ORDER_MARK
 from coverstar.operators.joins import lookup, measured
 from coverstar.paths import SharedPath
 from coverstar.scratch import materialize
 from coverstar.small import collect_small, small_frame
 from coverstar.sources.csv_lines import header_ids, line_position
-from coverstar.sources.tables import SCHEMAS, read_table, table_path
+from coverstar.sources.tables import SCHEMAS, has_table, read_table
 
 # Unfinished uploads end in ".csv.tmp" and marker files in neither.
 CSV_SUFFIX = ".csv"
@@ -66,10 +66,8 @@ class ExtractTables(ExtractSource):
     """Extracts held in the tables landed_files and raw_lines of a data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        if not data_dir:
-            raise SourceError("no source is set")
         for name in ("landed_files", "raw_lines"):
-            if not SharedPath(spark, table_path(data_dir, name)).exists():
+            if not has_table(spark, data_dir, name):
                 raise SourceError(f"cannot read the table {name} in {data_dir}")
         self.spark = spark
         self._objects = read_table(spark, data_dir, "landed_files").where(F.col("object_key").endswith(CSV_SUFFIX))
@@ -97,30 +95,25 @@ class CsvFolder(ExtractSource):
         return sorted(ExtractFile(path.modified_at(), _id_of(path.name), str(path)) for path in finished)
 
     def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
+        """Lines end at line feeds only, and the byte order mark that the text reader drops is put back."""
         if not files:
             return small_frame(self.spark, [], SCHEMAS["raw_lines"])
-        return materialize(stacked(map(self._read, files)))
-
-    def _read(self, file: ExtractFile) -> DataFrame:
-        """Split at line feeds only, and put back the byte order mark that the text reader drops."""
-        text = self.spark.read.text(file.object_key, lineSep="\n")
-        lines = text.select(
-            F.lit(file.file_id).cast("bigint").alias("file_id"),
-            line_position().alias("line_id"),
-            F.col("value").alias("line"),
+        text = self.spark.read.text([_without_globs(file.object_key) for file in files], lineSep="\n")
+        lines = text.select(F.col("_metadata.file_name").alias("name"), line_position().alias("line_id"), "value")
+        # The row count of a task runs on from one file into the next, so a file's first id need not be zero.
+        numbered = materialize(lookup(lines, self._described(files), ["name"], "inner").drop("name"))
+        marked = numbered.where("has_mark").groupBy("file_id").agg(F.min("line_id").alias("marked_id"))
+        mark = F.when(F.col("line_id") == F.col("marked_id"), BYTE_ORDER_MARK).otherwise("")
+        restored = lookup(numbered, measured(marked), ["file_id"]).withColumn("line", F.concat(mark, "value"))
+        return restored.select("file_id", "line_id", "line")
+
+    def _described(self, files: Sequence[ExtractFile]) -> DataFrame:
+        paths = {file.file_id: SharedPath(self.spark, file.object_key) for file in files}
+        entries = (
+            {"name": path.encoded_name, "file_id": file_id, "has_mark": path.starts_with(BYTE_ORDER_MARK.encode())}
+            for file_id, path in paths.items()
         )
-        if not SharedPath(self.spark, file.object_key).starts_with(codecs.BOM_UTF8):
-            return lines
-        mark = F.when(F.col("line_id") == 0, "\ufeff").otherwise("")
-        return lines.withColumn("line", F.concat(mark, "line"))
-
-
-def open_source(spark: SparkSession, path: str) -> ExtractSource:
-    """The extracts at `path`, in whichever of the two forms they are kept."""
-    if not path:
-        raise SourceError("no source is set")
-    has_tables = SharedPath(spark, table_path(path, "landed_files")).exists()
-    return ExtractTables(spark, path) if has_tables else CsvFolder(spark, path)
+        return small_frame(self.spark, entries, "name string, file_id bigint, has_mark boolean")
 
 
 def newest(files: Sequence[ExtractFile]) -> ExtractFile:
@@ -132,3 +125,8 @@ def newest(files: Sequence[ExtractFile]) -> ExtractFile:
 def _id_of(name: str) -> int:
     """A positive 63-bit id that stays the same from run to run."""
     return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) >> 1
+
+
+def _without_globs(path: str) -> str:
+    """Spark takes a path for a pattern, and a sender may put any character into a file's name."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

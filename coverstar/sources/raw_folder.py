@@ -26,6 +26,7 @@ from coverstar.scratch import scratch_scope
 from coverstar.sources.csv_lines import header_ids, line_position
 from coverstar.sources.extracts import CSV_SUFFIX, ExtractFile, ExtractSource
 
+_PREFIX = "extract_"
 _ORIGIN = "_source.json"
 _PATH = "_metadata.file_path"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "part-*.txt"}
@@ -38,8 +39,12 @@ class RawFolder(ExtractSource):
         self.spark = spark
         self.path = SharedPath(spark, path)
 
+    def has_files(self) -> bool:
+        """Whether anything has landed here, which tells a raw folder from a folder of plain CSV files."""
+        return any((self.path / name / _ORIGIN).exists() for name in self._names()[:1])
+
     def folder_of(self, file: ExtractFile) -> SharedPath:
-        return self.path / f"extract_{file.stamp}_{file.file_id}{CSV_SUFFIX}"
+        return self.path / f"{_PREFIX}{file.stamp}_{file.file_id}{CSV_SUFFIX}"
 
     @scratch_scope()
     def land(self, source: ExtractSource, files: Sequence[ExtractFile]) -> list[ExtractFile]:
@@ -62,7 +67,7 @@ class RawFolder(ExtractSource):
         return pending
 
     def files(self) -> list[ExtractFile]:
-        origins = [(self.path / name / _ORIGIN).read_json() for name in self.path.names() if name.endswith(CSV_SUFFIX)]
+        origins = [(self.path / name / _ORIGIN).read_json() for name in self._names()]
         return sorted(
             ExtractFile(datetime.fromisoformat(origin["last_modified"]), origin["file_id"], origin["object_key"])
             for origin in origins
@@ -76,7 +81,7 @@ class RawFolder(ExtractSource):
 
     def stream_body(self) -> DataFrame:
         """file_id and line of what follows the header of each file, as the files land."""
-        text = self.spark.readStream.options(**_READ_OPTIONS).text(f"{self.path}/extract_*{CSV_SUFFIX}")
+        text = self.spark.readStream.options(**_READ_OPTIONS).text(f"{self.path}/{_PREFIX}*{CSV_SUFFIX}")
         return text.where(_part() > 0).select(_file_id().alias("file_id"), F.col("value").alias("line"))
 
     def measure(self, files: Sequence[ExtractFile]) -> DataFrame:
@@ -88,6 +93,9 @@ class RawFolder(ExtractSource):
         listed = self.listing(files).join(sizes, "file_id", "left")
         return listed.withColumns({name: or_zero(name) for name in ("line_count", "byte_count")})
 
+    def _names(self) -> list[str]:
+        return [name for name in self.path.names() if name.startswith(_PREFIX) and name.endswith(CSV_SUFFIX)]
+
     def _read(self, files: Sequence[ExtractFile]) -> DataFrame:
         return self.spark.read.options(**_READ_OPTIONS).text([str(self.folder_of(file)) for file in files])
 

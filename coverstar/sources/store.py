@@ -1,8 +1,9 @@
 """A set of Parquet tables that change together or not at all.
 
-New rows always go to new folders. They become visible when a small numbered file that lists the
-folders of every table is created, so a failed job leaves the previous tables as they were, and a
-frame that was read earlier keeps its rows.
+Overwriting three Parquet folders one after the other leaves a broken warehouse if the job dies in
+between. Here new rows always go to new folders. They become visible when a small numbered file that
+lists the folders of every table is created, so a failed job leaves the previous tables as they
+were, and a frame that was read earlier keeps its rows.
 
     with store.release() as release:
         customers = release.replace("dim_customers", ...)
@@ -11,7 +12,8 @@ frame that was read earlier keeps its rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from coverstar.errors import SourceError
 from coverstar.paths import OwnFolder, SharedPath
+from coverstar.scratch import output_folder
 from coverstar.small import small_frame
 
 _RELEASES = "_releases"
@@ -30,47 +33,56 @@ _SIDE = "side"
 
 @dataclass
 class _Table:
+    """The columns of a table as DDL, and its folders with the number of the release that added each."""
+
     schema: str
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 class Snapshot:
     """The tables as of one release, and the `notes` that jobs keep with them, such as their progress."""
 
-    def __init__(self, root: SharedPath):
+    def __init__(self, root: SharedPath, number: int):
         self.spark = root.spark
+        self.number = number
         self._root = root
-        published = [name for name in (root / _RELEASES).names() if name.endswith(".json")]
-        content = (root / _RELEASES / published[-1]).read_json() if published else {}
-        self.number: int = content.get("number", 0)
-        self.notes: dict[str, Any] = content.get("notes", {})
-        self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
+        content = _release_file(root, number).read_json() if number else {"tables": {}, "notes": {}}
+        self.notes: dict[str, Any] = content["notes"]
+        self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
 
     @property
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table."""
+        """The Parquet folders that make up a table, for any tool to read."""
+        return self._located(self._table(name).folders)
+
+    def read(self, name: str) -> DataFrame:
+        return self._read(name, self._table(name).folders)
+
+    def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise SourceError(f"there is no table {name} in {self._root}")
-        return [folder if ":" in folder else f"{self._root}/{folder}" for folder in self._tables[name].folders]
+        return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        return self._read(name, self.folders(name))
+    def _located(self, folders: Iterable[str]) -> list[str]:
+        """The store's own folders are listed relative to it, so that it can be moved; attached ones by URI."""
+        return [folder if ":" in folder else f"{self._root}/{folder}" for folder in folders]
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        schema = self._tables[name].schema
-        if not folders:
+    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
+        schema, paths = self._tables[name].schema, self._located(folders)
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 class Release(Snapshot):
-    """The next snapshot while it is being prepared. It reads its own changes; nobody else sees them."""
+    """The snapshot after release `number` while it is being prepared. Nobody else sees its changes yet."""
 
-    def __init__(self, root: SharedPath):
-        super().__init__(root)
+    def __init__(self, root: SharedPath, number: int):
+        super().__init__(root, number)
+        self.next_number = number + 1
         self._written: list[OwnFolder] = []
 
     def create(self, schemas: Mapping[str, str]) -> None:
@@ -80,68 +92,73 @@ class Release(Snapshot):
 
     def attach(self, name: str, folder: str) -> None:
         """Let a table start from existing Parquet data, which is neither copied nor ever changed."""
-        self._tables[name].folders = [str(SharedPath(self.spark, folder))]
+        self._table(name).folders = {str(SharedPath(self.spark, folder)): 0}
+
+    def clear(self, *names: str) -> None:
+        """Empty those of the tables that exist."""
+        for name in set(names) & set(self._tables):
+            self._tables[name].folders = {}
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. See `append`."""
         self.clear(name)
         return self.append(name, rows, label)
 
-    def clear(self, *names: str) -> None:
-        for name in set(names) & set(self._tables):
-            self._tables[name].folders = []
-
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, matched to the table's columns by name, and return them as stored.
 
         A table that does not exist takes the columns of `rows`. `label` names a text column with few
         values that is no part of the table but is wanted in the returned frame.
         """
-        if label is None:
-            folder = self._write(name, self._conformed(name, rows))
-            return self._add(name, folder)
-        labelled = self._conformed(name, rows, label)
-        folder = self._write(name, labelled, label)
+        conformed = self._conformed(name, rows, label)
+        folder = self._write(name, conformed, partition_by=label)
         self._add(name, folder)
-        return self.spark.read.schema(labelled.schema).parquet(str(folder))
+        return self.spark.read.schema(conformed.schema).parquet(str(folder))
 
     def append_split(self, rows: DataFrame, condition: Column, then: str, otherwise: str) -> None:
         """Append each row to one of two tables with the same columns, in a single pass."""
-        rows = rows.withColumn(_SIDE, F.when(condition, 1).otherwise(0))
-        self._conformed(otherwise, rows, _SIDE)
-        folder = self._write(then, self._conformed(then, rows, _SIDE), _SIDE)
+        sided = self._conformed(then, rows.withColumn(_SIDE, F.when(condition, 1).otherwise(0)), _SIDE)
+        self.create({otherwise: self._tables[then].schema})
+        folder = self._write(then, sided, partition_by=_SIDE)
         for name, side in ((then, folder / f"{_SIDE}=1"), (otherwise, folder / f"{_SIDE}=0")):
             if side.exists():
                 self._add(name, side)
 
-    def _conformed(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
-        if name not in self._tables:
-            fields = (f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in extra)
-            self._tables[name] = _Table(", ".join(fields))
-        schema = StructType.fromDDL(self._tables[name].schema)
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema), *extra)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> SharedPath:
-        folder = OwnFolder(self._root / name, f"release-{self.number + 1}")
-        self._written.append(folder)
-        rows.write.parquet(str(folder), partitionBy=partition_by)
-        return folder
-
-    def _add(self, name: str, folder: SharedPath) -> DataFrame:
-        self._tables[name].folders.append(str(folder).removeprefix(f"{self._root}/"))
-        return self._read(name, [str(folder)])
+    def merge_folders(self, name: str, since: int = 0) -> None:
+        """Rewrite as one the folders that a table has gained after release `since`, so that it opens faster."""
+        folders = self._table(name).folders
+        recent = [folder for folder, number in folders.items() if number > since]
+        if len(recent) > 1:
+            self.append(name, self._read(name, recent))
+            for folder in recent:
+                del folders[folder]
 
     def publish(self) -> None:
         """Make the changes visible. Fails if another writer has published since this release began."""
-        number = self.number + 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        content = {"number": number, "tables": tables, "notes": self.notes}
-        (self._root / _RELEASES / f"{number:010d}.json").create_json(content)
+        _release_file(self._root, self.next_number).create_json({"tables": tables, "notes": self.notes})
 
     def discard(self) -> None:
+        """Remove what this release has written."""
         for folder in self._written:
             folder.remove()
 
+    def _conformed(self, name: str, rows: DataFrame, extra: str | None) -> DataFrame:
+        if name not in self._tables:
+            self.create({name: ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes if column != extra)})
+        schema = StructType.fromDDL(self._tables[name].schema)
+        casts = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in schema]
+        return rows.selectExpr(*casts, extra) if extra else rows.selectExpr(*casts)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> SharedPath:
+        folder = OwnFolder(self._root / name, f"release-{self.next_number}")
+        self._written.append(folder)
+        rows.write.parquet(str(folder), partitionBy=partition_by)
+        return folder
+
+    def _add(self, name: str, folder: SharedPath) -> None:
+        self._tables[name].folders[str(folder).removeprefix(f"{self._root}/")] = self.next_number
+
 
 class TableStore:
     """The tables under one folder. It expects one writer at a time, and any number of readers."""
@@ -150,9 +167,19 @@ class TableStore:
         self.spark = spark
         self.path = SharedPath(spark, path)
 
-    def snapshot(self) -> Snapshot:
-        """The current tables. Read related tables from one snapshot to see them consistent."""
-        return Snapshot(self.path)
+    @classmethod
+    def for_output(cls, spark: SparkSession, chosen: str | None) -> TableStore:
+        """The store in the chosen folder, or else a new one in the cluster's shared folder."""
+        return cls(spark, output_folder(spark, chosen, "store"))
+
+    def last_release(self) -> int:
+        """The number of the current release; 0 if nothing has been published."""
+        name = (self.path / _RELEASES).last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The current tables, or those of an earlier release. Read related tables from one snapshot."""
+        return Snapshot(self.path, self.last_release() if number is None else number)
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -169,10 +196,40 @@ class TableStore:
         release.publish()
 
     def begin(self) -> Release:
-        return Release(self.path)
+        return Release(self.path, self.last_release())
 
     def register_views(self) -> None:
         """Make the current tables available to `spark.sql` under their names."""
         snapshot = self.snapshot()
         for name in snapshot.table_names:
             snapshot.read(name).createOrReplaceTempView(name)
+
+    def unused_folders(self, keep_releases: int = 1) -> list[str]:
+        """The data folders that none of the last releases needs, for a retention job to remove.
+
+        The library never removes what an earlier run wrote. Folders of a release in the making are not listed.
+        """
+        last = self.last_release()
+        kept = [self.snapshot(number) for number in range(max(last - max(keep_releases, 1), 0) + 1, last + 1)]
+        used = {
+            folder.partition(f"/{_SIDE}=")[0]
+            for tables in kept
+            for name in tables.table_names
+            for folder in tables.folders(name)
+        }
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name in self.snapshot(last).table_names
+            for folder in (self.path / name).names()
+            if _release_of(folder) in range(1, last + 1) and f"{self.path}/{name}/{folder}" not in used
+        ]
+
+
+def _release_file(root: SharedPath, number: int) -> SharedPath:
+    return root / _RELEASES / f"{number:010d}.json"
+
+
+def _release_of(folder: str) -> int | None:
+    """The number of the release that wrote a data folder; None for a name that no release gave."""
+    match = re.fullmatch(r"release-(\d+)-[0-9a-f]{32}", folder)
+    return int(match[1]) if match else None

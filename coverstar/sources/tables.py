@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverstar.paths import SharedPath
+
 SCHEMAS = {
     # The listing of the landing store, and the content of its CSV and Parquet objects.
     "landed_files": "file_id bigint, object_key string, last_modified timestamp_ntz",
@@ -33,6 +35,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `data_dir`, which must be set, holds that input table."""
+    return (SharedPath(spark, data_dir) / f"{name}.parquet").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, whether it is a single file or a folder of parts."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

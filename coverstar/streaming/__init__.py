@@ -1,8 +1,9 @@
 """Jobs that keep results current as files, rows, claims and payments arrive.
 
-Each job takes streaming DataFrames and returns a writer, so the caller chooses the trigger:
+Each job takes streaming DataFrames and returns a writer, so the caller chooses source and trigger:
 
     take_in_claims(claims, store).trigger(processingTime="5 minutes").start()
 
-The functions named `stream_*` replay the tables of a data folder through a job and return what it stored.
+The functions named `stream_*` replay the history in a data folder through a job and return what it
+stored. Given a `store_dir`, that is how a job's tables are filled before it goes live.
 """

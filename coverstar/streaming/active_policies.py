@@ -20,8 +20,11 @@ _COLUMNS = ("policy_id", *RECORD_ORDER, "status", "smoker", "region", "charges")
 _STATES = KeyedTable(
     "policy_states",
     ("policy_id",),
-    "policy_id bigint, updated_at timestamp_ntz, record_id bigint, status string, smoker string, region string, charges double",
+    """policy_id bigint, updated_at timestamp_ntz, record_id bigint,
+        status string, smoker string, region string, charges double""",
 )
+# A double has 53 significant bits; one more allows for a logarithm that was rounded up.
+_SIGNIFICANT_BITS, _SMALLEST_EXPONENT = 54, -1074
 _SUMS = "active_policy_sums"
 _SCHEMAS = {
     **_STATES.schemas,
@@ -35,10 +38,13 @@ def track_active_policies(records: DataFrame, store: TableStore) -> DataStreamWr
     return store_writer(records.select(*_COLUMNS), store, ACTIVE_POLICIES, _SCHEMAS, _apply_changes)
 
 
-def stream_active_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, smokers and yearly premium of active policies per region, after the whole change feed."""
+def stream_active_policies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the size of the active book current from the change feed, also as policies move, lapse or are deleted.
+
+    Returns one row per region, null included, with its active policies, their smokers and their yearly premium.
+    """
     records = read_table(spark, data_dir, "policy_records").select(*_COLUMNS)
-    return replay(track_active_policies, "record_id", records).read(ACTIVE_POLICIES)
+    return replay(track_active_policies, [records], "record_id", store_dir).read(ACTIVE_POLICIES)
 
 
 def _apply_changes(batch: DataFrame, release: Release) -> None:
@@ -46,7 +52,7 @@ def _apply_changes(batch: DataFrame, release: Release) -> None:
     before = measured(_STATES.get(release, batch))
     after = _STATES.put(release, latest_policies(batch.unionByName(before)))
     changes = release.read(_SUMS).unionByName(_contributions(before, -1)).unionByName(_contributions(after, 1))
-    sums = changes.groupBy("region", "unit").agg(*(F.sum(name).alias(name) for name in ("policies", "smokers", "units")))
+    sums = changes.groupBy("region", "unit").sum("policies", "smokers", "units").toDF(*changes.columns)
     stored = release.replace(_SUMS, sums.where(F.col("policies") > 0))
     figures = stored.groupBy("region").agg(
         F.sum("policies").alias("policy_count"),
@@ -63,7 +69,7 @@ def _contributions(states: DataFrame, sign: int) -> DataFrame:
     out its region's sum. So charges are kept as whole numbers of a power of two, which is exact.
     """
     charges = F.when(is_positive("charges"), F.col("charges"))
-    unit = F.pow(2, F.greatest(F.floor(F.log2(charges)) - 54, F.lit(-1074)))
+    unit = F.pow(2, F.greatest(F.floor(F.log2(charges)) - _SIGNIFICANT_BITS, F.lit(_SMALLEST_EXPONENT)))
     return states.where(F.col("status") == "active").select(
         "region",
         unit.alias("unit"),

@@ -11,6 +11,7 @@ from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from coverstar.operators.feeds import POLICY_CLAIM_SCHEMA, policy_claims
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.ordered import Slices, row_number, running_sum
+from coverstar.scratch import materialize
 from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
@@ -26,7 +27,8 @@ _SEEN_CLAIMS = "alert_claims"
 _TOTALS = KeyedTable(
     "yearly_claim_totals",
     _KEY,
-    f"policy_id bigint, claim_year int, count bigint, total {MONEY_TOTAL}, count_before bigint, total_before {MONEY_TOTAL}",
+    f"""policy_id bigint, claim_year int, count bigint, total {MONEY_TOTAL},
+        count_before bigint, total_before {MONEY_TOTAL}""",
 )
 _SCHEMAS = {
     **_TOTALS.schemas,
@@ -41,15 +43,37 @@ def alert_on_high_costs(claims: DataFrame, store: TableStore, threshold: Decimal
     return store_writer(policy_claims(claims), store, ALERTS, _SCHEMAS, partial(_raise_alerts, threshold=threshold))
 
 
-def stream_high_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All alerts that the claim feed raises: at most one per policy and year of reporting."""
+def stream_high_cost_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, threshold: Decimal = HIGH_COST
+) -> DataFrame:
+    """Raise an alert as soon as a policy's claims of one year reach the threshold, so that someone looks into it.
+
+    Returns at most one row per policy and year of reporting: the claim that crossed the line, with the
+    number and sum of the claims received up to it.
+    """
     claims = read_table(spark, data_dir, "claim_reports").drop("claim_date", "claim_type", "note")
-    return replay(alert_on_high_costs, "received_at", claims).read(ALERTS)
+    return replay(partial(alert_on_high_costs, threshold=threshold), [claims], "received_at", store_dir).read(ALERTS)
 
 
 def _raise_alerts(batch: DataFrame, release: Release, threshold: Decimal) -> None:
     """Totals tell which policies cross the threshold in this batch; only their claims are put in order."""
     new = record_new_claims(batch, release, _SEEN_CLAIMS).withColumn("claim_year", F.year("reported_at"))
+    crossing = _add_to_totals(new, release).where((F.col("total_before") < threshold) & (F.col("total") >= threshold))
+    suspects = materialize(lookup(new, measured(crossing.drop("count", "total")), _KEY, "inner"))
+
+    in_order = Slices.of(suspects, ["received_at", "claim_no"], by=_KEY)
+    running = in_order.window(suspects, place=row_number(), so_far=running_sum("claim_amount")).withColumns(
+        {
+            "claim_count": F.col("count_before") + F.col("place"),
+            "running_total": F.col("total_before") + F.col("so_far"),
+        }
+    )
+    reached = F.col("running_total")
+    release.append(ALERTS, running.where((reached >= threshold) & (reached - F.col("claim_amount") < threshold)))
+
+
+def _add_to_totals(new: DataFrame, release: Release) -> DataFrame:
+    """Store and return the figures of the policies and years that the new claims belong to."""
     added = new.groupBy(*_KEY).agg(F.count("*").alias("added_count"), money_total("claim_amount").alias("added_total"))
     totals = added.join(_TOTALS.get(release, new), list(_KEY), "left").withColumns(
         {
@@ -59,12 +83,4 @@ def _raise_alerts(batch: DataFrame, release: Release, threshold: Decimal) -> Non
             "total": or_zero("total") + F.col("added_total"),
         }
     )
-    crossing = _TOTALS.put(release, totals).where((F.col("total_before") < threshold) & (F.col("total") >= threshold))
-
-    suspects = lookup(new, measured(crossing.select(*_KEY, "count_before", "total_before")), _KEY, "inner")
-    in_order = Slices.of(suspects, ["received_at", "claim_no"], by=_KEY)
-    running = in_order.window(suspects, place=row_number(), so_far=running_sum("claim_amount")).withColumns(
-        {"claim_count": F.col("count_before") + F.col("place"), "running_total": F.col("total_before") + F.col("so_far")}
-    )
-    reached = F.col("running_total")
-    release.append(ALERTS, running.where((reached >= threshold) & (reached - F.col("claim_amount") < threshold)))
+    return _TOTALS.put(release, totals)

@@ -1,7 +1,5 @@
 """Taking in the claim feed, and its daily totals."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +8,8 @@ from coverstar.functions.columns import first_match
 from coverstar.functions.dates import day_of
 from coverstar.functions.numbers import MONEY_TOTAL, money_total
 from coverstar.functions.text import cleaned
-from coverstar.operators.feeds import asks_for_money, service_date
+from coverstar.operators.feeds import DELIVERY_DEADLINE, asks_for_money, service_date
+from coverstar.session import in_parallel
 from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import SCHEMAS, read_table
 from coverstar.streaming.replay import replay
@@ -20,9 +19,6 @@ from coverstar.streaming.state import record_new_claims, unseen_claims
 ACCEPTED_CLAIMS, REJECTED_CLAIMS = "accepted_claims", "rejected_claims"
 DAILY_CLAIMS, LATE_CLAIMS = "daily_claims", "late_claims"
 
-# A claim is late if it is received more than this long after it was reported.
-REPORTING_DEADLINE = timedelta(hours=48)
-
 _COUNTED_CLAIMS = "counted_claims"
 _COUNTED_SCHEMA = """claim_no bigint, policy_id bigint, claim_amount decimal(12,2), claim_type string,
     reported_at timestamp_ntz, received_at timestamp_ntz"""
@@ -40,16 +36,19 @@ def take_in_claims(claims: DataFrame, store: TableStore) -> DataStreamWriter:
 
     def route(batch: DataFrame, release: Release) -> None:
         new = unseen_claims(batch, release.read(ACCEPTED_CLAIMS).union(release.read(REJECTED_CLAIMS)))
-        judged = new.select("*", service_date()).withColumn("outcome", first_match(faults, otherwise="accepted"))
-        release.append_split(judged, F.col("outcome") == "accepted", ACCEPTED_CLAIMS, REJECTED_CLAIMS)
+        routed = new.select("*", service_date()).withColumn("outcome", first_match(faults, otherwise="accepted"))
+        release.append_split(routed, F.col("outcome") == "accepted", ACCEPTED_CLAIMS, REJECTED_CLAIMS)
 
     schema = f"{SCHEMAS['claim_reports']}, service_date date, outcome string"
     return store_writer(claims, store, "claim_intake", {ACCEPTED_CLAIMS: schema, REJECTED_CLAIMS: schema}, route)
 
 
-def stream_claim_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every claim of the feed: accepted, or why not."""
-    tables = replay(take_in_claims, "received_at", read_table(spark, data_dir, "claim_reports"))
+def stream_claim_intake(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Take in the claim feed: drop repeated deliveries, and keep unusable claims apart from accepted ones.
+
+    Returns one row per claim, with its day of treatment and its outcome: accepted, or its first fault.
+    """
+    tables = replay(take_in_claims, [read_table(spark, data_dir, "claim_reports")], "received_at", store_dir)
     stored = tables.read(ACCEPTED_CLAIMS).union(tables.read(REJECTED_CLAIMS))
     return stored.select("claim_no", "policy_id", "service_date", "claim_amount", "outcome")
 
@@ -60,11 +59,10 @@ def total_daily_claims(claims: DataFrame, store: TableStore) -> DataStreamWriter
     Lateness is read from a claim's own two times and not from a watermark, so it does not depend on
     what else happened to arrive before it.
     """
-    is_late = F.col("received_at") > F.col("reported_at") + F.lit(REPORTING_DEADLINE)
+    is_late = F.col("received_at") > F.col("reported_at") + F.lit(DELIVERY_DEADLINE)
 
     def add_to_totals(batch: DataFrame, release: Release) -> None:
         new = record_new_claims(batch, release, _COUNTED_CLAIMS)
-        release.append(LATE_CLAIMS, new.where(is_late))
         added = new.groupBy(day_of("reported_at").alias("report_day"), "claim_type").agg(
             F.count_if(~is_late).alias("claim_count"),
             money_total("claim_amount", where=~is_late).alias("claim_total"),
@@ -72,7 +70,11 @@ def total_daily_claims(claims: DataFrame, store: TableStore) -> DataStreamWriter
             money_total("claim_amount", where=is_late).alias("late_total"),
         )
         days = release.read(DAILY_CLAIMS).unionByName(added).groupBy("report_day", "claim_type")
-        release.replace(DAILY_CLAIMS, days.agg(*(F.sum(name).alias(name) for name in _TOTALS)))
+        in_parallel(
+            release.spark,
+            lambda: release.replace(DAILY_CLAIMS, days.agg(*(F.sum(name).alias(name) for name in _TOTALS))),
+            lambda: release.append(LATE_CLAIMS, new.where(is_late)),
+        )
 
     schemas = {
         _COUNTED_CLAIMS: _COUNTED_SCHEMA,
@@ -84,7 +86,10 @@ def total_daily_claims(claims: DataFrame, store: TableStore) -> DataStreamWriter
     return store_writer(usable.withColumns(cleaned("claim_type")), store, DAILY_CLAIMS, schemas, add_to_totals)
 
 
-def stream_daily_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and sum of the claims of each day and type, those on time apart from the late ones."""
+def stream_daily_claims(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Total the claims of each day as they arrive, and show how much came in too late for the day's figures.
+
+    Returns one row per day of reporting and claim type, with the number and sum of timely and of late claims.
+    """
     claims = read_table(spark, data_dir, "claim_reports").drop("claim_date", "note")
-    return replay(total_daily_claims, "received_at", claims).read(DAILY_CLAIMS)
+    return replay(total_daily_claims, [claims], "received_at", store_dir).read(DAILY_CLAIMS)

@@ -25,7 +25,8 @@ _EPISODES = KeyedTable(
     "claim_episodes",
     ("policy_id",),
     f"""policy_id bigint, episodes array<struct<
-        first_reported: timestamp_ntz, last_reported: timestamp_ntz, claim_count: bigint, claim_total: {MONEY_TOTAL}>>""",
+        first_reported: timestamp_ntz, last_reported: timestamp_ntz,
+        claim_count: bigint, claim_total: {MONEY_TOTAL}>>""",
 )
 
 
@@ -36,13 +37,18 @@ def group_into_episodes(claims: DataFrame, store: TableStore) -> DataStreamWrite
 
 
 def current_episodes(tables: Snapshot) -> DataFrame:
+    """One row per episode, as far as the claims have arrived."""
     return _EPISODES.current(tables).select("policy_id", F.inline("episodes"))
 
 
-def stream_claim_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every episode of care in the claim feed, with its span, its claims and their sum; open ones included."""
+def stream_claim_episodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Group each policy's claims into episodes of care, so that the cost of one illness is seen as a whole.
+
+    A pause of more than two weeks ends an episode. Returns one row per episode, open ones included,
+    with its first and last time of reporting, its claims and their sum.
+    """
     claims = read_table(spark, data_dir, "claim_reports").drop("claim_date", "claim_type", "note")
-    return current_episodes(replay(group_into_episodes, "received_at", claims))
+    return current_episodes(replay(group_into_episodes, [claims], "received_at", store_dir))
 
 
 def _extend_episodes(batch: DataFrame, release: Release) -> None:
@@ -60,9 +66,11 @@ def _extend_episodes(batch: DataFrame, release: Release) -> None:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Join the spans of each policy that no long pause divides. The calendar bounds a policy's spans."""
     in_time = Window.partitionBy("policy_id").orderBy("first_reported")
     reached = F.max("last_reported").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     follows_pause = holds(F.col("first_reported") > reached + F.lit(MAX_PAUSE))
     numbered = spans.withColumn("pause", follows_pause).withColumn("pauses", F.count_if("pause").over(in_time))
-    episode = F.struct(F.min("first_reported"), F.max("last_reported"), F.sum("claim_count"), money_total("claim_total"))
+    span = (F.min("first_reported"), F.max("last_reported"))
+    episode = F.struct(*span, F.sum("claim_count"), money_total("claim_total"))
     return numbered.groupBy("policy_id", "pauses").agg(episode.alias("episode"))

@@ -1,11 +1,10 @@
 """The daily flow as streams: picking up files, loading the star and reporting by region."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coverstar.functions.dates import utc_now
 from coverstar.functions.text import clean_text
 from coverstar.operators.enrichment import CUSTOMER_KEY, enrich
 from coverstar.operators.validation import is_valid
@@ -14,7 +13,7 @@ from coverstar.plans.warehouse.incremental import extend_star
 from coverstar.plans.warehouse.star import STAR_SCHEMAS, facts_with_dimensions
 from coverstar.scratch import output_folder
 from coverstar.sources.csv_lines import parse_lines
-from coverstar.sources.extracts import open_source
+from coverstar.sources.discovery import open_source
 from coverstar.sources.processed_folder import ENRICHED_SCHEMA
 from coverstar.sources.raw_folder import RawFolder
 from coverstar.sources.store import Release, TableStore
@@ -24,31 +23,37 @@ from coverstar.streaming.sink import run_available, store_writer
 
 REGION_REPORT = "region_report"
 
+_REPORT_SCHEMA = """region_name string, policy_count bigint, dropped_count bigint, avg_charges double,
+    latest_batch_ts timestamp_ntz"""
+
 
 def pick_up_files(raw: RawFolder, target: SharedPath) -> DataStreamWriter:
     """Append the valid, enriched rows of every file that lands in `raw` to a Parquet folder, once.
 
-    The daily transform reads only the newest file; this job misses none. Rows are stamped with the
-    time of their micro-batch, which Spark keeps in the checkpoint and reuses after a failure.
+    Rows are stamped with the time of their micro-batch, which Spark keeps in the checkpoint and
+    reuses after a failure.
     """
     rows = parse_lines(raw.stream_body()).drop("corrupt_line")
     enriched = enrich(rows.withColumn("batch_ts", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())))
     return enriched.writeStream.format("parquet").options(path=str(target), checkpointLocation=f"{target}/_checkpoint")
 
 
-def stream_file_pickup(spark: SparkSession, source: str) -> DataFrame:
-    """Land the older half of the files, then the rest, then none, with a pickup run after each.
+def stream_file_pickup(spark: SparkSession, source: str, lake_dir: str | None = None) -> DataFrame:
+    """Enrich every CSV file exactly once as it lands, where the daily transform reads only the newest.
 
-    Returns the rows, charges and highest risk score stored for each file and premium tier.
+    The older half of the files lands, then the rest, then none, and the pickup is started anew after
+    each. Returns the rows, charges and highest risk score stored for each file and premium tier.
     """
-    extracts, lake = open_source(spark, source), output_folder(spark, None, "lake")
+    extracts, lake = open_source(spark, source), output_folder(spark, lake_dir, "lake")
     raw, files = RawFolder(spark, lake / "raw"), extracts.files()
     for arriving in (files[: len(files) // 2], files[len(files) // 2 :], []):
         raw.land(extracts, arriving)
         run_available(pick_up_files(raw, lake / "enriched"))
     stored = spark.read.schema(f"file_id bigint, {ENRICHED_SCHEMA}").parquet(f"{lake}/enriched")
     return stored.groupBy("file_id", "charges_bucket").agg(
-        F.count("*").alias("stored_rows"), F.sum("charges").alias("total_charges"), F.max("risk_score").alias("max_risk_score")
+        F.count("*").alias("stored_rows"),
+        F.sum("charges").alias("total_charges"),
+        F.max("risk_score").alias("max_risk_score"),
     )
 
 
@@ -56,15 +61,19 @@ def keep_star_loaded(raw_rows: DataFrame, warehouse: TableStore) -> DataStreamWr
     """Add each valid row as a fact, after any customer or region that it is the first to name."""
 
     def load(batch: DataFrame, release: Release) -> None:
-        extend_star(release, enrich(batch), datetime.now(UTC).replace(tzinfo=None))
+        extend_star(release, enrich(batch), utc_now())
 
     return store_writer(raw_rows, warehouse, "star", STAR_SCHEMAS, load)
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty warehouse from the raw rows as they arrived; returns the facts with their dimensions."""
-    tables = replay(keep_star_loaded, "src_id", read_table(spark, data_dir, "raw_rows"))
-    return facts_with_dimensions(tables).select("src_id", "customer_id", "region_id", *CUSTOMER_KEY, "region_name", "charges")
+def stream_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fill an empty warehouse from the raw rows in the order they arrived, never changing an id once given.
+
+    Returns one row per stored fact, with the natural keys of its customer and its region.
+    """
+    rows = read_table(spark, data_dir, "raw_rows").drop("file_id")
+    facts = facts_with_dimensions(replay(keep_star_loaded, [rows], "src_id", store_dir))
+    return facts.select("src_id", "customer_id", "region_id", *CUSTOMER_KEY, "region_name", "charges")
 
 
 def keep_region_report(raw_rows: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -79,11 +88,13 @@ def keep_region_report(raw_rows: DataFrame, store: TableStore) -> DataStreamWrit
     def publish(batch: DataFrame, release: Release) -> None:
         release.replace(REGION_REPORT, batch)
 
-    schema = "region_name string, policy_count bigint, dropped_count bigint, avg_charges double, latest_batch_ts timestamp_ntz"
-    return store_writer(report, store, REGION_REPORT, {REGION_REPORT: schema}, publish).outputMode("complete")
+    return store_writer(report, store, REGION_REPORT, {REGION_REPORT: _REPORT_SCHEMA}, publish).outputMode("complete")
+
 
+def stream_region_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep average charges by region current as rows arrive, without waiting for the daily load.
 
-def stream_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running report of average charges and dropped rows by region, after all raw rows have arrived."""
-    rows = read_table(spark, data_dir, "raw_rows").drop("src_id", "file_id", "sex", "children")
-    return replay(keep_region_report, "batch_ts", rows).read(REGION_REPORT)
+    Returns one row per cleaned region, null included, with its valid and dropped rows and its latest batch.
+    """
+    rows = read_table(spark, data_dir, "raw_rows").drop("file_id", "sex", "children")
+    return replay(keep_region_report, [rows], "src_id", store_dir).read(REGION_REPORT)

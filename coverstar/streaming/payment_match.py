@@ -8,22 +8,23 @@ from coverstar.functions.dates import day_of
 from coverstar.operators.as_of import join_as_of
 from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import pay_days
+from coverstar.operators.joins import lookup, measured
 from coverstar.scratch import materialize
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
-from coverstar.streaming.state import KeyedTable, unseen_claims
 
 # A policy is paid up if it paid on the day a claim was reported or in this many days before.
 GRACE_DAYS = 35
 
-_PAY_DAYS = "pay_days"
-_MATCHES = KeyedTable(
-    "claim_payment_matches",
-    ("policy_id", "report_day", "claim_no"),
-    "claim_no bigint, policy_id bigint, report_day date, received_at timestamp_ntz, last_paid date",
-)
+_CLAIM = ("claim_no", "policy_id", "report_day")
+# A late payment can only move a claim's last pay day forward, so a correction is simply one more row.
+_MATCHES, _PAY_DAYS = "claim_payment_matches", "pay_days"
+_SCHEMAS = {
+    _MATCHES: "claim_no bigint, policy_id bigint, report_day date, last_paid date",
+    _PAY_DAYS: "policy_id bigint, day date",
+}
 
 
 def match_claims_to_payments(claims: DataFrame, payments: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -32,31 +33,46 @@ def match_claims_to_payments(claims: DataFrame, payments: DataFrame, store: Tabl
     A stream-to-stream join would pair every claim of a policy with every one of its payments. Here
     payments shrink to pay days, and each claim looks up only the last of them.
     """
-    reported = claims.select("claim_no", "policy_id", day_of("reported_at").alias("report_day"), "received_at").dropna()
-    schemas = {**_MATCHES.schemas, _PAY_DAYS: "policy_id bigint, day date"}
-    return store_writer(stacked([reported, pay_days(payments)]), store, _MATCHES.name, schemas, _match)
+    reported = claims.select("claim_no", "policy_id", day_of("reported_at").alias("report_day")).dropna()
+    return store_writer(stacked([reported, pay_days(payments)]), store, _MATCHES, _SCHEMAS, _match)
 
 
 def current_matches(tables: Snapshot) -> DataFrame:
-    return _MATCHES.current(tables).select("claim_no", "policy_id", "last_paid", F.isnotnull("last_paid").alias("paid_up"))
+    """One row per claim, with the last pay day that is known to cover it."""
+    matches = tables.read(_MATCHES).groupBy("claim_no", "policy_id").agg(F.max("last_paid").alias("last_paid"))
+    return matches.withColumn("paid_up", F.isnotnull("last_paid"))
 
 
-def stream_claim_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each claim with a policy and a time, the last pay day within the grace period, after both feeds."""
+def stream_claim_payment_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Match the claim stream with the payment stream, to hold back claims on policies that were not paid.
+
+    Returns one row per claim with a policy and a time of reporting: the last pay day within the grace
+    period, if there is one, however long after the claim that payment was received.
+    """
     claims = read_table(spark, data_dir, "claim_reports").select("claim_no", "policy_id", "reported_at", "received_at")
     payments = read_table(spark, data_dir, "premium_payments").select("policy_id", "amount", "paid_at", "received_at")
-    return current_matches(replay(match_claims_to_payments, "received_at", claims, payments))
+    return current_matches(replay(match_claims_to_payments, [claims, payments], "received_at", store_dir))
 
 
 def _match(batch: DataFrame, release: Release) -> None:
-    """Judge the new claims, and judge anew the earlier ones that a new pay day could bear on."""
+    """Match the arriving claims, and match anew the earlier ones that a new pay day could bear on."""
     new_days = release.append(_PAY_DAYS, batch.select("policy_id", "day").dropna().distinct())
-    new_claims = unseen_claims(batch.drop("day").dropna(), release.read(_MATCHES.name))
-    earlier = _MATCHES.get(release, new_days).where(F.col("report_day") >= new_days.agg(F.min("day")).scalar())
-    claims = materialize(stacked([new_claims.withColumn("is_new", F.lit(True)), earlier]))
+    earlier = _earlier_claims(release, new_days).withColumn("is_stored", F.lit(True))
+    both = stacked([batch.select(*_CLAIM).dropna(), earlier])
+    claims = materialize(both.groupBy(*_CLAIM).agg(*(F.max(name).alias(name) for name in ("last_paid", "is_stored"))))
 
     first_day = claims.agg(F.date_sub(F.min("report_day"), GRACE_DAYS)).scalar()
-    matched = join_as_of(claims, release.read(_PAY_DAYS).where(F.col("day") >= first_day), "policy_id", "report_day", "day")
+    days = release.read(_PAY_DAYS).where(F.col("day") >= first_day)
+    matched = join_as_of(claims, days, "policy_id", "report_day", "day")
     last_paid = F.when(F.datediff("report_day", "day") <= GRACE_DAYS, F.col("day"))
-    changed = matched.where(F.col("is_new") | ~last_paid.eqNullSafe(F.col("last_paid")))
-    _MATCHES.put(release, changed.withColumn("last_paid", last_paid))
+    changed = matched.where(F.isnull("is_stored") | ~last_paid.eqNullSafe(F.col("last_paid")))
+    release.append(_MATCHES, changed.withColumn("last_paid", last_paid))
+
+
+def _earlier_claims(tables: Snapshot, new_days: DataFrame) -> DataFrame:
+    """The stored matches of the policies that have just paid, from the earliest of the new days on."""
+    stored = tables.read(_MATCHES)
+    if not tables.folders(_MATCHES):
+        return stored
+    recent = stored.where(F.col("report_day") >= new_days.agg(F.min("day")).scalar())
+    return lookup(recent, measured(new_days.select("policy_id").distinct()), ["policy_id"], "left_semi")

@@ -1,12 +1,15 @@
 """Feeding stored history to a streaming job, to fill its tables before it goes live."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from coverstar.errors import CoverstarError
 from coverstar.operators.ordered import SLICE, Slices
-from coverstar.scratch import output_folder, scratch_folder, scratch_scope
+from coverstar.scratch import scratch_folder, scratch_scope
+from coverstar.session import in_parallel
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.streaming.sink import run_available
 
@@ -30,17 +33,25 @@ class Instalments:
 
 @scratch_scope()
 def replay(
-    job: Callable[..., DataStreamWriter], order: str, *tables: DataFrame, instalments: int = INSTALMENTS
+    job: Callable[..., DataStreamWriter],
+    tables: Sequence[DataFrame],
+    order: str,
+    store_dir: str | None = None,
+    instalments: int = INSTALMENTS,
 ) -> Snapshot:
-    """Run `job(*streams, store)` over the tables in `order`, into a new store, and return its final tables.
+    """Run `job(*streams, store)` over the tables in `order`, into an empty store, and return its final tables.
 
-    The query is stopped after each instalment and started anew from its checkpoint for the next.
+    The query is stopped after each instalment and started anew from its checkpoint for the next. That
+    checkpoint is the replay's own, so the job can afterwards go live on the same store with any source.
     """
     spark = tables[0].sparkSession
-    store = TableStore(spark, output_folder(spark, None, "stream"))
-    feeds = [Instalments(rows, order, instalments) for rows in tables]
+    store = TableStore.for_output(spark, store_dir)
+    if store.last_release():
+        raise CoverstarError(f"{store.path} is not empty, so a replay could count its rows twice")
+    feeds = in_parallel(spark, *(partial(Instalments, rows, order, instalments) for rows in tables))
+    writer = job(*(feed.stream for feed in feeds), store).option("checkpointLocation", str(scratch_folder(spark)))
     for number in range(instalments):
         for feed in feeds:
             feed.deliver(number)
-        run_available(job(*(feed.stream for feed in feeds), store))
+        run_available(writer)
     return store.snapshot()

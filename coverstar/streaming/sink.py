@@ -1,6 +1,6 @@
 """Applying each micro-batch to a table store exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverstar.scratch import scratch_scope
 from coverstar.sources.store import Release, TableStore
 
+# Every so many releases, the folders that they added are merged; so are that many merged ones, and so on.
+MERGE_EVERY = 50
+
 BatchStep = Callable[[DataFrame, Release], object]
 
 
@@ -18,24 +21,39 @@ def store_writer(
 
     The batch's number is published with its changes. If the process stops before Spark has recorded
     the batch as done, Spark offers it again after the restart, and it is recognised and skipped.
+    The checkpoint lies in the store; to feed the same tables from a new source, set another one.
     """
     if not set(schemas) <= set(store.snapshot().table_names):
         with store.release() as release:
             release.create(schemas)
-    progress = f"{name}.last_batch"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        # Each checkpoint counts its batches from zero, and has a query id of its own.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = f"{name}.{query_id}.last_batch"
         if batch_id <= store.snapshot().notes.get(progress, -1):
             # Stateful operators upstream commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), store.release() as release:
             step(batch, release)
+            _merge_small_folders(release, schemas)
             release.notes[progress] = batch_id
 
-    return stream.writeStream.option("checkpointLocation", str(store.path / "_streams" / name)).foreachBatch(apply_once)
+    checkpoint = store.path / "_streams" / name
+    return stream.writeStream.option("checkpointLocation", str(checkpoint)).foreachBatch(apply_once)
 
 
 def run_available(writer: DataStreamWriter) -> None:
     """Start the query, or resume it from its checkpoint, and stop it once it has caught up."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _merge_small_folders(release: Release, tables: Iterable[str]) -> None:
+    """Keep the folders of a table, and the rewrites of a row, logarithmic in the number of batches."""
+    span = 1
+    while release.next_number % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    if span > 1:
+        for name in tables:
+            release.merge_folders(name, since=release.next_number - span)

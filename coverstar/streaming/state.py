@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverstar.operators.joins import lookup, measured
-from coverstar.operators.latest import latest_per_key
 from coverstar.sources.store import Release, Snapshot
 
-COMPACT_AFTER = 50
+COMPACT_AFTER = 30
 
 _VERSION = "version"
 
@@ -39,7 +38,7 @@ def record_new_claims(batch: DataFrame, release: Release, ledger: str) -> DataFr
 class KeyedTable:
     """A table with one current row per key, to which a batch writes only the rows that it changes.
 
-    Newer versions of a row hide older ones, which are dropped every `COMPACT_AFTER` batches.
+    Newer versions of a row hide older ones, which are dropped once the table has `COMPACT_AFTER` folders.
     """
 
     name: str
@@ -51,18 +50,21 @@ class KeyedTable:
         return {self.name: f"{self.columns}, {_VERSION} bigint"}
 
     def current(self, tables: Snapshot) -> DataFrame:
-        return self._latest(tables.read(self.name))
+        return self._latest(tables.read(self.name)).drop(_VERSION)
 
     def get(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted` in those of the keys that `wanted` has."""
-        keys = [key for key in self.keys if key in wanted.columns]
-        return self._latest(lookup(tables.read(self.name), measured(wanted.select(keys).distinct()), keys, "left_semi"))
+        """The current rows of the keys that occur in `wanted`."""
+        versions = tables.read(self.name)
+        if tables.folders(self.name):
+            versions = lookup(versions, measured(wanted.select(*self.keys).distinct()), self.keys, "left_semi")
+        return self._latest(versions).drop(_VERSION)
 
     def put(self, release: Release, rows: DataFrame) -> DataFrame:
         """Make `rows` the current rows of their keys, and return them as stored."""
         if len(release.folders(self.name)) >= COMPACT_AFTER:
-            release.replace(self.name, latest_per_key(release.read(self.name), self.keys, [_VERSION]))
-        return release.append(self.name, rows.withColumn(_VERSION, F.lit(release.number))).drop(_VERSION)
+            release.replace(self.name, self._latest(release.read(self.name)))
+        return release.append(self.name, rows.withColumn(_VERSION, F.lit(release.next_number))).drop(_VERSION)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, [_VERSION]).drop(_VERSION)
+        values = (F.max_by(name, _VERSION).alias(name) for name in versions.columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*values)

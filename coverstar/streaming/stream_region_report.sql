@@ -1,5 +1,5 @@
 SELECT lower(trim(region, ' ')) AS region_name, count(*) FILTER (is_valid) AS policy_count,
     count(*) FILTER (NOT is_valid) AS dropped_count, avg(charges) FILTER (is_valid) AS avg_charges,
     max(batch_ts) AS latest_batch_ts
-FROM judged_rows
+FROM checked_rows
 GROUP BY region_name

@@ -13,7 +13,16 @@ READABLE = {
     "15821010": date(1582, 10, 10),
     "12/31/9999": date(9999, 12, 31),
 }
-UNREADABLE = ["", "2025-02-29", "2025-3-7", "0000-01-01", "13/01/2025", "2025-01-05T00:00", "2025-01-05\n", "+2025-01-05"]
+UNREADABLE = [
+    "",
+    "2025-02-29",
+    "2025-3-7",
+    "0000-01-01",
+    "13/01/2025",
+    "2025-01-05T00:00",
+    "2025-01-05\n",
+    "+2025-01-05",
+]
 
 
 def test_only_real_days_in_an_exact_form_are_read(spark):

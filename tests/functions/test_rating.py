@@ -4,9 +4,23 @@ from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, CHARGE_TIERS,
 from tests.helpers import frame, rows_of
 
 EDGES = {
-    BMI_CATEGORIES: {18.49: "underweight", 18.5: "normal", 24.99: "normal", 25: "overweight", 29.99: "overweight", 30: "obese"},
+    BMI_CATEGORIES: {
+        18.49: "underweight",
+        18.5: "normal",
+        24.99: "normal",
+        25: "overweight",
+        29.99: "overweight",
+        30: "obese",
+    },
     AGE_GROUPS: {24: "young adult", 25: "adult", 39: "adult", 40: "middle_aged", 59: "middle_aged", 60: "senior"},
-    CHARGE_TIERS: {4999.99: "low", 5000: "medium", 14999.99: "medium", 15000: "high", 29999.99: "high", 30000: "very_high"},
+    CHARGE_TIERS: {
+        4999.99: "low",
+        5000: "medium",
+        14999.99: "medium",
+        15000: "high",
+        29999.99: "high",
+        30000: "very_high",
+    },
 }
 
 
@@ -23,6 +37,11 @@ def test_bands_that_make_no_sense_are_refused(cuts, labels):
 
 
 def test_the_risk_score(spark):
-    expected = [(19, 27.9, "yes", 62.17), (18, 33.77, "no", 13.73), (60, 25.84, "former smoker", 19.75), (5, 18.75, "no", 6.63)]
+    expected = [
+        (19, 27.9, "yes", 62.17),
+        (18, 33.77, "no", 13.73),
+        (60, 25.84, "former smoker", 19.75),
+        (5, 18.75, "no", 6.63),
+    ]
     people = frame(spark, [person[:3] for person in expected], "age int, bmi double, smoker string")
     assert rows_of(people.select("*", risk_score())) == sorted(expected)

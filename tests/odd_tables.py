@@ -9,28 +9,35 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+COLUMNS = ("age", "sex", "bmi", "children", "smoker", "region", "charges")
 AGES = [None, -1, 0, 1, 24, 25, 35, 35, 39, 40, 59, 60, 120, 121]
 BMIS = [None, math.nan, math.inf, -0.0, 0.0, 18.49, 18.5, 22.35, 24.99, 25.0, 26.0, 26.0, 29.99, 30.0, 44.685, 900.5]
 CHARGES = [None, math.nan, -math.inf, 0.0, -3.0, 0.01, 4999.99, 5000.0, 15000.0, 29999.99, 30000.0, 1e9]
 CHILDREN = [None, -1, 0, 0, 0, 2]
 SEXES = [None, "female", "female", " FEMALE ", "male", "", "prefers not to say", "\\N", 'say "no", twice', "two\nlines"]
 SMOKERS = [None, "yes", "yes", " Yes", "no", "no", "NO  ", "yes\t", "", "former smoker"]
-REGIONS = [None, "southeast", "southeast", "SouthEast ", "southwest", "RÍO", "río", "río", "  ", "\U0001f5fa" * 60]
+REGIONS = [
+    *(None, "southeast", "southeast", "SouthEast ", "southwest"),
+    *("RÍO", "río", "ri\u0301o", "  ", "\U0001f5fa" * 60),
+]
+AMOUNTS = ["0", "-100", "0.01", "100", "100", "1000", "10000", "10000", "9999999999.99"]
+START_DATES = [date(2024, 2, 29), date(2025, 1, 5), date(2026, 7, 1)]
 CLAIM_DATES = [
     *(None, "", " ", "2025-02-29", "2024-02-29", "02/29/2024", "20240229", " 2025-01-05 ", "2025-1-5", "0000-01-01"),
     *("0001-01-01", "1582-10-10", "9999-12-31", "2025-01-05T00:00", "2025-01-05\n", "13/01/2025", "２０２５-01-05"),
     *("2025-01-05", "01/05/2025", "20250105", "2025-03-09", "2025-04-20") * 4,
 ]
 ODD_LINES = [
-    *("", " \t", "age,sex,bmi,children,smoker,region,charges", "-- end of page --", ",,,,,,", "35;male;26;0;no;plains;9"),
+    *("", " \t", "age,sex,bmi,children,smoker,region,charges", "-- end of page --", ",,,,,,"),
+    "35;male;26;0;no;plains;9",
     *("41.0,male,26,0,no,plains,9", "2147483648,male,26,0,no,plains,9", "٤١,male,26,0,no,plains,9", "35,male,26"),
     *('+35 ,\t"Male" , 2.6e1,-0, no,"plains, upper",.5', '35,"",26.,0,no,"  ",9,extra', '35,male," 26",0,no,plains,9'),
     *("35,male,26,none,no,plains,$9", "35,male,nan,0,no,plains,NaN", "#35,male,26,0,no,plains,9"),
 ]
 HEADERS = [
     ["age,sex,bmi,children,smoker,region,charges"],
-    ["", " \t", '﻿"AGE", sex ,bmi,children,smoker,region,charges'],
-    ["﻿age,sex,bmi,children,region,smoker,charges"],
+    ["", " \t", '\ufeff"AGE", sex ,bmi,children,smoker,region,charges'],
+    ["\ufeffage,sex,bmi,children,region,smoker,charges"],
     ["age,age,bmi,children,smoker,region,charges,"],
     [],
 ]
@@ -69,7 +76,8 @@ def _person(dice: random.Random) -> dict:
 
 def _moment(dice: random.Random) -> datetime:
     """Often exactly midnight, or one microsecond from it, and whole weeks apart."""
-    offset = dice.choice([timedelta(0), timedelta(0), timedelta.resolution, -timedelta.resolution, timedelta(hours=2.5)])
+    tick = timedelta.resolution
+    offset = dice.choice([timedelta(0), timedelta(0), tick, -tick, timedelta(hours=2.5)])
     return START + timedelta(days=dice.choice([dice.randrange(420), 7 * dice.randrange(20), 67])) + offset
 
 
@@ -83,23 +91,24 @@ def _extracts(dice: random.Random, size: int) -> dict[str, list]:
     lines = []
     for file_id in (0, 1, 2, 3, 4, 6, 7, 99):
         people = (_person(dice) for _ in range(size // 4))
-        order = ("age", "sex", "bmi", "children", "smoker", "region", "charges")
-        body = [",".join("" if person[name] is None else str(person[name]) for name in order) for person in people]
+        body = [",".join("" if person[name] is None else str(person[name]) for name in COLUMNS) for person in people]
         body = [line.replace("nan", "NaN") for line in body if not set('"\n\\') & set(line)] + ODD_LINES
         lines += [(file_id, line) for line in HEADERS[file_id % 5] + dice.sample(body, len(body))]
 
     batches = [landed, landed + timedelta.resolution, START, START + timedelta(days=3)]
     rows = [
-        {"src_id": src_id, "file_id": dice.choice([9, 10, 11, 12, 13, 99]), "batch_ts": dice.choice(batches), **_person(dice)}
+        {"src_id": src_id, "file_id": dice.choice([9, 10, 11, 12, 13, 99]), "batch_ts": dice.choice(batches)}
+        | _person(dice)
         for src_id in _ids(dice, 2 * size)
     ]
     rows[0] |= {"batch_ts": START + timedelta(days=1), "age": None, "file_id": 99}
-    rows[1] |= {"batch_ts": START + timedelta(days=2), "age": 3, "bmi": 20.0, "smoker": "no", "region": "río", "charges": 1.0}
+    child = {"age": 3, "bmi": 20.0, "smoker": "no", "region": "río", "charges": 1.0}
+    rows[1] |= {"batch_ts": START + timedelta(days=2), **child}
 
     rules = [
         {
             "rule_id": rule_id,
-            "column_name": dice.choice(["age", "sex", "bmi", "children", "smoker", "region", "charges", "AGE", "src_id"]),
+            "column_name": dice.choice([*COLUMNS, "AGE", "src_id"]),
             "kind": dice.choice(["not_null", "between", "length", "in_set", "Between"]),
             "min_value": dice.choice([None, math.nan, 0.0, 3.0, 25.0, -math.inf]),
             "max_value": dice.choice([None, math.nan, 0.0, 6.0, 60.0, math.inf]),
@@ -109,12 +118,14 @@ def _extracts(dice: random.Random, size: int) -> dict[str, list]:
         for rule_id in _ids(dice, 50)
     ]
     numbered = [(line_id, *line) for line_id, line in zip(sorted(_ids(dice, len(lines))), lines)]
-    return {"landed_files": files, "raw_lines": dice.sample(numbered, len(numbered)), "raw_rows": rows, "quality_rules": rules}
+    shuffled = dice.sample(numbered, len(numbered))
+    return {"landed_files": files, "raw_lines": shuffled, "raw_rows": rows, "quality_rules": rules}
 
 
 def _warehouse(dice: random.Random, size: int) -> dict[str, list]:
     customers = [
-        {"customer_id": dice.choice([None, *range(-3, size // 3)]), "ingestion_ts": dice.choice([None, START]), **_person(dice)}
+        {"customer_id": dice.choice([None, *range(-3, size // 3)]), "ingestion_ts": dice.choice([None, START])}
+        | _person(dice)
         for _ in range(size // 3)
     ]
     regions = [(dice.choice([None, *range(8)]), name) for name in REGIONS] + [(1, "southwest"), (2, "río")]
@@ -129,7 +140,11 @@ def _warehouse(dice: random.Random, size: int) -> dict[str, list]:
         }
         for _ in range(size)
     ]
-    return {"wh_customers": customers + customers[:30], "wh_regions": regions + regions[-2:], "wh_claims": facts + facts[:30]}
+    return {
+        "wh_customers": customers + customers[:30],
+        "wh_regions": regions + regions[-2:],
+        "wh_claims": facts + facts[:30],
+    }
 
 
 def _feeds(dice: random.Random, size: int) -> dict[str, list]:
@@ -140,10 +155,11 @@ def _feeds(dice: random.Random, size: int) -> dict[str, list]:
         return None if dice.random() < 0.1 else value
 
     def amount() -> Decimal | None:
-        return maybe(Decimal(dice.choice(["0", "-100", "0.01", "100", "100", "1000", "10000", "10000", "9999999999.99"])))
+        return maybe(Decimal(dice.choice(AMOUNTS)))
 
     def received(moment: datetime | None) -> datetime:
-        delays = [timedelta(0), timedelta(hours=48), timedelta(hours=48, microseconds=1), timedelta(days=200), -timedelta(days=1)]
+        deadline = timedelta(hours=48)
+        delays = [timedelta(0), deadline, deadline + timedelta.resolution, timedelta(days=200), -timedelta(days=1)]
         return (moment or START) + dice.choice(delays)
 
     records = [
@@ -152,7 +168,7 @@ def _feeds(dice: random.Random, size: int) -> dict[str, list]:
             "policy_id": policy_id(),
             "updated_at": maybe(_moment(dice)),
             "status": dice.choice([None, "active", "active", " ACTIVE", "lapsed", "deleted", "Deleted "]),
-            "start_date": maybe(dice.choice([_moment(dice).date(), date(2024, 2, 29), date(2025, 1, 5), date(2026, 7, 1)])),
+            "start_date": maybe(dice.choice([_moment(dice).date(), *START_DATES])),
             "end_date": maybe(dice.choice([_moment(dice).date(), date(2025, 1, 5), date(2099, 12, 31)])),
             "renews_policy_id": dice.choice([None, policy_id(), policy_id(), dice.randrange(size // 5)]),
             **_person(dice),
@@ -166,9 +182,11 @@ def _feeds(dice: random.Random, size: int) -> dict[str, list]:
     for payment_id, claim_no in zip(_ids(dice, size), _ids(dice, size)):
         paid_at, reported_at = maybe(_moment(dice)), maybe(_moment(dice))
         currency = dice.choice([None, "USD", " usd", "CAD", "cad ", "EUR", "CHF", "", "ZZZ"])
-        payments.append((payment_id, policy_id(), maybe(dice.randrange(3 * size)), amount(), currency, paid_at, received(paid_at)))
+        policy, payer = policy_id(), maybe(dice.randrange(3 * size))
+        payments.append((payment_id, policy, payer, amount(), currency, paid_at, received(paid_at)))
         kind, note = dice.choice([None, "dental", " Dental", "inpatient"]), dice.choice([None, 'a "long"\nnote' * 50])
-        claims.append((claim_no, policy_id(), dice.choice(CLAIM_DATES), amount(), kind, reported_at, received(reported_at), note))
+        policy, claim_date = policy_id(), dice.choice(CLAIM_DATES)
+        claims.append((claim_no, policy, claim_date, amount(), kind, reported_at, received(reported_at), note))
 
     values = [None, "1.5", 0, -1, True, [2], {"mid": 2}, 2, 0.1234567890123456, 1.25e-7, 131.5, 10**20]
     answers = [

@@ -7,5 +7,6 @@ def test_ids_are_audited_across_word_boundaries_and_signs(spark):
         return frame(spark, [(value, value) for value in values], "sound bigint, broken bigint")
 
     sound = ids(-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1)
-    audits = audit_ids({"sound": sound, "broken": ids(1, 1, 1, None, 63)}, {"sound": sound, "broken": ids(1, 65, 65, -1, None)})
+    owners = {"sound": sound, "broken": ids(1, 1, 1, None, 63)}
+    audits = audit_ids(owners, users={"sound": sound, "broken": ids(1, 65, 65, -1, None)})
     assert rows_of(audits) == [("broken", 5, 3, 3), ("sound", 8, 0, 0)]

@@ -55,14 +55,16 @@ def test_as_of_finds_the_last_state_on_or_before_each_day(spark):
     )
 
     def last_state(key, day):
-        earlier = [(since, state) for state, own, since in states if key and day and since and own == key and since <= day]
+        of_key = [(since, state) for state, own, since in states if key and since and own == key]
+        earlier = [(since, state) for since, state in of_key if day and since <= day]
         return max(earlier, default=(None, None))
 
     assert_same_rows(joined, [(*row, *last_state(*row[1:])) for row in asked])
 
 
 def test_the_latest_row_is_taken_whole_and_null_is_oldest(spark):
-    rows = frame(spark, [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None), (2, None, 3, "c")], "k int, t int, n int, v string")
+    records = [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None), (2, None, 3, "c")]
+    rows = frame(spark, records, "k int, t int, n int, v string")
     assert rows_of(latest_per_key(rows, ["k"], ["t", "n"])) == [(1, 5, 2, None), (2, None, 3, "c")]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coverstar.operators.order_statistics import values_at_ranks
+from coverstar.operators.order_statistics import summarize_tiles, values_at_ranks
 from coverstar.operators.ordered import SLICE, Slices, first_in_group, following, previous, row_number, running_sum
 from tests.helpers import BATCH_TS, assert_same_rows, frame, rows_of, values_of
 
@@ -23,7 +23,7 @@ def rows(spark):
             dice.choice(["hot", "hot", None, str(dice.randrange(40))]),
             dice.choice([None, math.nan, -math.inf, -0.0, 0.0, 1.5, 1.5]),
             dice.choice([None, BATCH_TS, BATCH_TS + timedelta.resolution]),
-            dice.choice([None, "", "é", "\U0001f600", "�"]),
+            dice.choice([None, "", "é", "\U0001f600", "\ufffd"]),
             number * 2**50,
             dice.randrange(100),
         )
@@ -45,7 +45,7 @@ def test_all_functions_agree_with_a_plain_window(rows, by, count):
 
 def test_cuts_from_other_rows_still_give_the_right_numbers(spark):
     slices = Slices.of(spark.range(40, 50), ["id"], count=5)
-    assert values_of(slices.number(spark.range(100), "n", after=2**40), "n", "id") == [2**40 + n for n in range(1, 101)]
+    assert values_of(slices.window(spark.range(100), n=row_number()), "n", "id") == list(range(1, 101))
 
 
 @pytest.mark.parametrize("count", [3, 5, 8])
@@ -56,13 +56,32 @@ def test_a_hot_group_is_spread_evenly_over_exactly_the_slices_asked_for(spark, c
     assert max(sizes.values()) < 1.6 * 30_000 / count
 
 
+def test_a_window_is_planned_and_right_with_as_many_slices_as_a_cluster_has_tasks(spark):
+    many = spark.range(20_000).selectExpr("id % 3 AS key", "id % 7 AS day", "id")
+    slices = Slices.of(many, ["day", "id"], ["key"], count=2_500)
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("day", "id"))
+    assert slices.count == 2_500
+    assert_same_rows(slices.window(many, place=row_number()), many.withColumn("place", plain))
+
+
 def test_values_at_ranks_agree_with_sorting(spark):
     dice = random.Random(1)
     groups = {"hot": [5.0] * 900 + [dice.random() * 10 for _ in range(1200)], "one": [3.0], None: [2.0, -1e300, 1e300]}
-    values = frame(spark, [(key, value) for key, group in groups.items() for value in group], "key string, value double")
-    ranks = {"least": lambda size: F.lit(1), "tenth": lambda size: F.ceil(size / 10), "half": lambda size: F.ceil(size / 2)}
+    pairs = [(key, value) for key, group in groups.items() for value in group]
+    values = frame(spark, pairs, "key string, value double")
+    ranks = {"lowest": "1", "tenth": "ceil(row_count / 10)", "half": "ceil(row_count / 2)", "highest": "row_count"}
     expected = [
         (key, len(group), *(sorted(group)[math.ceil(len(group) / part) - 1] for part in (len(group), 10, 2, 1)))
         for key, group in groups.items()
     ]
-    assert_same_rows(values_at_ranks(values, ["key"], "value", ranks | {"most": lambda size: size}), expected)
+    assert_same_rows(values_at_ranks(values, ["key"], "value", ranks), expected)
+
+
+@pytest.mark.parametrize("size", [3, 20_001])
+def test_tiles_are_equally_large_although_most_rows_are_never_sorted(spark, size):
+    skewed = spark.range(size).withColumn("score", F.expr("if(id % 2 = 0, 50, id % 101)"))
+    stretches = summarize_tiles(skewed, ["score", "id"], 10, F.sum("id").alias("ids"))
+    place = F.row_number().over(Window.orderBy("score", "id"))
+    expected = skewed.withColumn("tile", F.floor(10 * (place - 1) / size) + 1).groupBy("tile")
+    assert_same_rows(stretches.groupBy("tile").sum("row_count", "ids"), expected.agg(F.count("*"), F.sum("id")))
+    assert stretches.count() <= max(3, size / 10)

@@ -17,7 +17,10 @@ CASES = [
     ({"bmi": math.inf}, "bmi_range"),
     ({"charges": math.nan}, "charges_missing"),
     ({"charges": -100.0}, "charges_range"),
-    ({"age": 200, "charges": 0.0, "smoker": None, "region": None}, "smoker_missing,region_missing,age_range,charges_range"),
+    (
+        {"age": 200, "charges": 0.0, "smoker": None, "region": None},
+        "smoker_missing,region_missing,age_range,charges_range",
+    ),
 ]
 
 
@@ -35,7 +38,8 @@ def test_cleaning_lowers_all_letters_and_strips_only_spaces(spark):
 def test_enrichment_adds_six_columns_and_keeps_repeats(spark):
     rows = frame(spark, [raw_row(1, age=19, bmi=27.9, smoker=" YES ", charges=16_000.0)] * 2, "raw_rows")
     added = enrich(rows).drop(*rows.columns)
-    assert added.columns == ["bmi_category", "age_group", "risk_score", "charges_bucket", "ingestion_timestamp", "job_version"]
+    derived = ["bmi_category", "age_group", "risk_score", "charges_bucket"]
+    assert added.columns == [*derived, "ingestion_timestamp", "job_version"]
     assert rows_of(added) == [("overweight", "young adult", 62.17, "high", "2026-06-24 12:00:00", "1.0.0")] * 2
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from coverstar.plans.models import tariff
 from coverstar.plans.models.anomalies import flag_unusual_records
 from coverstar.plans.models.pricing import PRICING_EVALUATION, explain_charge_predictions, predict_charges
 from coverstar.plans.models.propensity import PROPENSITY_MODEL, claim_propensity_model
@@ -15,7 +16,7 @@ from coverstar.plans.models.segments import SEGMENT_CENTRES, customer_segments
 from coverstar.plans.models.smoking import SMOKER_MODEL, impute_smoker
 from coverstar.plans.models.tariff import RATING_FACTORS, balance_rating_factors
 from coverstar.sources.store import TableStore
-from tests.helpers import RUN_TIME, assert_same_rows, query, raw_row, rows_of, values_of, write_tables
+from tests.helpers import BATCH_TS, RUN_TIME, assert_same_rows, query, raw_row, rows_of, values_of, write_tables
 
 
 def population(size: int) -> list[dict]:
@@ -25,8 +26,9 @@ def population(size: int) -> list[dict]:
     for number in range(size):
         age, smoker = int(dice.integers(18, 70)), dice.random() < 0.2
         charges = 2000 * np.exp(age / 30 + smoker + dice.normal(0, 0.1))
-        person = {"age": age, "bmi": dice.normal(27, 3), "children": int(dice.integers(3)), "smoker": ["no", "yes"][smoker]}
-        rows.append(raw_row(number, **person, charges=charges) | ({"batch_ts": RUN_TIME} if number >= 0.75 * size else {}))
+        person = {"age": age, "bmi": dice.normal(27, 3), "children": int(dice.integers(3))}
+        batch_ts = RUN_TIME if number >= 0.75 * size else BATCH_TS
+        rows.append(raw_row(number, **person, smoker=["no", "yes"][smoker], charges=charges, batch_ts=batch_ts))
     return rows
 
 
@@ -53,7 +55,8 @@ def test_constant_charges_have_weights_but_no_r_squared(spark, tmp_path):
 
 def assert_balanced_product_of_stored_factors(spark, data_dir, store_dir):
     cells = balance_rating_factors(spark, data_dir, store_dir).toPandas()
-    factors = {(column, value): factor for column, value, factor in rows_of(TableStore(spark, store_dir).read(RATING_FACTORS))}
+    stored = TableStore(spark, store_dir).read(RATING_FACTORS)
+    factors = {(column, value): factor for column, value, factor in rows_of(stored)}
     rows = query("SELECT *, smoker = 'yes' AS is_smoker FROM valid_rows", data_dir)
     columns = ["age_group", "bmi_category", "is_smoker", "region"]
     observed = rows.groupby(columns).charges.agg(["size", "mean"]).reset_index()
@@ -71,8 +74,18 @@ def test_the_tariff_is_balanced_on_every_margin(spark, data_dir, tmp_path):
 
 
 def test_the_tariff_copes_with_factors_that_cannot_be_told_apart(spark, tmp_path):
-    rows = [raw_row(1, charges=0.01), raw_row(2, age=70, smoker="yes", charges=1e9), raw_row(3, bmi=40.0, region="islands")]
-    assert_balanced_product_of_stored_factors(spark, write_tables(tmp_path / "in", raw_rows=rows), str(tmp_path / "out"))
+    rows = [
+        raw_row(1, charges=0.01),
+        raw_row(2, age=70, smoker="yes", charges=1e9),
+        raw_row(3, bmi=40.0, region="islands"),
+    ]
+    data_dir = write_tables(tmp_path / "in", raw_rows=rows)
+    assert_balanced_product_of_stored_factors(spark, data_dir, str(tmp_path / "out"))
+
+
+def test_the_tariff_is_balanced_on_the_cluster_if_there_are_many_regions(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tariff, "FEW_REGIONS", 3)
+    assert_balanced_product_of_stored_factors(spark, sample_dir, str(tmp_path))
 
 
 def test_prices_beat_the_median_by_far_on_the_newest_batch(spark, sample_dir, tmp_path):
@@ -130,7 +143,8 @@ def test_smokers_of_the_newest_batch_are_told_from_others(spark, sample_dir, tmp
     assert scored.smoker_probability.between(0, 1).all()
     assert area > 0.95
     assert scored.dropna().smoker_probability.mean() == pytest.approx(scored.known_smoker.dropna().mean(), abs=0.03)
-    assert TableStore(spark, str(tmp_path)).snapshot().notes[SMOKER_MODEL]["area_under_roc"] == pytest.approx(area, abs=0.002)
+    reported = TableStore(spark, str(tmp_path)).snapshot().notes[SMOKER_MODEL]
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_smoker_probabilities_ignore_the_answers_of_the_scored_rows(spark, tmp_path):
@@ -157,7 +171,8 @@ def test_claim_propensity_is_the_maximum_likelihood_fit(spark, sample_dir, tmp_p
                AND end_date IS NOT NULL AND cover_days > 0""",
         sample_dir,
     )
-    terms = np.c_[np.ones(len(policies)), policies.age, policies.bmi, np.log(policies.cover_days), policies.smoker == "yes"]
+    smokes = policies.smoker == "yes"
+    terms = np.c_[np.ones(len(policies)), policies.age, policies.bmi, np.log(policies.cover_days), smokes]
     weights = np.zeros(5)
     for _ in range(20):
         fitted = 1 / (1 + np.exp(-terms @ weights))

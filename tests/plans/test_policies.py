@@ -4,15 +4,22 @@ from decimal import Decimal
 from coverstar.plans.policies.claims import claims_with_cover, resubmitted_bills
 from coverstar.plans.policies.currency import REJECTED_RESPONSES, load_currency_rates
 from coverstar.plans.policies.dimension import POLICIES, UNASSIGNED_RECORDS, merge_policy_load, policy_versions
-from coverstar.plans.policies.premiums import PREMIUMS, REJECTED_PAYMENTS, gaps_between_payments, load_fact_premiums
+from coverstar.plans.policies.premiums import (
+    PREMIUMS,
+    REJECTED_PAYMENTS,
+    gaps_between_payments,
+    load_fact_premiums,
+    premium_balances,
+)
 from coverstar.sources.store import TableStore
-from tests.helpers import frame, query, rows_of, values_of, write_tables
+from tests.helpers import frame, query, rows_of, setting, values_of, write_tables
 
 NEW_YEAR = datetime(2025, 1, 1)
 
 
 def record(record_id, policy_id, day, status="active", **values):
-    return {"record_id": record_id, "policy_id": policy_id, "updated_at": NEW_YEAR + timedelta(day), "status": status, **values}
+    updated_at = NEW_YEAR + timedelta(day)
+    return {"record_id": record_id, "policy_id": policy_id, "updated_at": updated_at, "status": status, **values}
 
 
 def test_late_and_repeated_loads_neither_overwrite_nor_revive(spark, tmp_path):
@@ -25,8 +32,18 @@ def test_late_and_repeated_loads_neither_overwrite_nor_revive(spark, tmp_path):
     assert values_of(warehouse.read(UNASSIGNED_RECORDS), "record_id") == [7]
 
 
+def test_a_small_load_is_merged_into_a_dimension_too_large_to_broadcast(spark, tmp_path):
+    warehouse = TableStore(spark, str(tmp_path))
+    merge_policy_load(frame(spark, [record(n, n, day=5) for n in range(1, 3001)], "policy_records"), warehouse)
+    changes = [record(-1, 1, day=6), record(-2, 2, day=4), record(-3, 3, day=6, status="deleted"), record(-4, 0, day=1)]
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        merge_policy_load(frame(spark, changes, "policy_records"), warehouse)
+    assert values_of(warehouse.read(POLICIES), "record_id", "policy_id") == [-4, -1, 2, *range(4, 3001)]
+
+
 def test_the_versions_of_a_policy_that_spans_many_slices_join_up(spark):
-    records = frame(spark, [record(day, 1, day, charges=float(day // 1500 % 2)) for day in range(16_000)], "policy_records")
+    revisions = [record(day, 1, day, charges=float(day // 1500 % 2)) for day in range(16_000)]
+    records = frame(spark, revisions, "policy_records")
     starts = [NEW_YEAR + timedelta(day) for day in range(0, 16_000, 1500)]
     versions = policy_versions(records).select("version_no", "valid_from", "valid_to")
     assert rows_of(versions) == list(zip(range(1, 12), starts, [*starts[1:], None]))
@@ -39,13 +56,13 @@ def test_a_bill_that_spans_many_slices_is_numbered_in_order(spark):
     assert rows_of(repeats) == [(n, 8999, 8999 - n) for n in range(8999)]
 
 
-def test_a_claim_is_judged_by_the_state_at_the_end_of_its_day(spark):
+def test_a_claim_is_held_against_the_state_at_the_end_of_its_day(spark):
     cover = {"start_date": date(2025, 1, 1), "end_date": date(2025, 1, 3)}
     records = [record(1, 1, 1.999, **cover), record(2, 1, 4, "deleted", **cover)]
     claims = [{"claim_no": day, "policy_id": 1, "claim_date": f"01/0{day}/2025"} for day in range(1, 6)]
-    judged = claims_with_cover(frame(spark, claims, "claim_reports"), frame(spark, records, "policy_records"))
-    assert values_of(judged, "record_id", "claim_no") == [None, 1, 1, 1, 2]
-    assert values_of(judged, "covered", "claim_no") == [False, True, True, False, False]
+    checked = claims_with_cover(frame(spark, claims, "claim_reports"), frame(spark, records, "policy_records"))
+    assert values_of(checked, "record_id", "claim_no") == [None, 1, 1, 1, 2]
+    assert values_of(checked, "covered", "claim_no") == [False, True, True, False, False]
 
 
 def test_a_gap_is_over_45_days_and_holds_only_the_claims_strictly_inside(spark):
@@ -58,6 +75,16 @@ def test_a_gap_is_over_45_days_and_holds_only_the_claims_strictly_inside(spark):
     assert rows_of(gaps) == [(1, date(2025, 2, 15), date(2025, 4, 2), 46, 2, Decimal(136))]
 
 
+def test_a_balance_counts_cover_and_payments_up_to_the_valuation_day(spark):
+    policy = record(1, 1, 0, start_date=date(2025, 1, 1), end_date=date(2025, 12, 31), charges=730.0)
+    payments = [
+        {"payment_id": day, "policy_id": 1, "amount": Decimal(amount), "paid_at": NEW_YEAR + timedelta(day)}
+        for day, amount in [(0, 60), (0, 60), (99, -10), (100, 60)]
+    ]
+    tables = frame(spark, payments, "premium_payments"), frame(spark, [policy], "policy_records")
+    assert rows_of(premium_balances(*tables, date(2025, 4, 10))) == [(1, "active", None, 200.0, 50, 150.0, 75.0)]
+
+
 def test_a_rerun_stores_each_payment_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         load_fact_premiums(spark, odd_dir, str(tmp_path))

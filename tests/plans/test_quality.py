@@ -5,9 +5,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from coverstar.plans.quality.audit import audit_sample, stratified_sample
-from coverstar.plans.quality.expectations import judge, read_expectations
+from coverstar.plans.quality.expectations import apply_expectations, read_expectations
 from coverstar.plans.quality.feeds import premium_claim_ratios
 from coverstar.plans.quality.profile import approx_frequent_values, frequent_values
+from coverstar.plans.quality.raw_files import read_csv_by_header
 from coverstar.plans.quality.rejects import REJECTED_ROWS, VALID_ROWS, quarantine_rejects
 from coverstar.plans.quality.suggestions import suggest_quality_rules
 from coverstar.sources.csv_lines import NUMBER_COLUMNS
@@ -18,15 +19,15 @@ from tests.helpers import BATCH_TS, RUN_TIME, frame, query, raw_row, rows_of, va
 
 def test_every_row_is_stored_either_as_valid_or_as_rejected(spark, odd_dir, tmp_path):
     quarantine_rejects(spark, odd_dir, str(tmp_path))
-    store, judged = TableStore(spark, str(tmp_path)), query("FROM judged_rows", odd_dir)
-    assert values_of(store.read(VALID_ROWS), "src_id") == sorted(judged.src_id[judged.is_valid])
-    assert values_of(store.read(REJECTED_ROWS), "src_id") == sorted(judged.src_id[~judged.is_valid])
+    store, checked = TableStore(spark, str(tmp_path)), query("FROM checked_rows", odd_dir)
+    assert values_of(store.read(VALID_ROWS), "src_id") == sorted(checked.src_id[checked.is_valid])
+    assert values_of(store.read(REJECTED_ROWS), "src_id") == sorted(checked.src_id[~checked.is_valid])
 
 
 def test_a_ratio_exactly_on_a_bound_is_fine(spark):
     amounts = [("0.07", "0.70"), ("0.06", "0.70"), ("2.20", "0.22"), ("2.21", "0.22"), ("0.30", "3.00")]
     payments = [{"payment_id": n, "policy_id": n, "amount": Decimal(paid)} for n, (paid, _) in enumerate(amounts)]
-    claims = [{"claim_no": n, "policy_id": n, "claim_amount": Decimal(claimed)} for n, (_, claimed) in enumerate(amounts)]
+    claims = [{"claim_no": n, "policy_id": n, "claim_amount": Decimal(owed)} for n, (_, owed) in enumerate(amounts)]
     ratios = premium_claim_ratios(frame(spark, payments, "premium_payments"), frame(spark, claims, "claim_reports"))
     assert values_of(ratios, "verdict", "policy_id") == [None, "too_low", None, "too_high", None]
 
@@ -53,7 +54,8 @@ def test_a_frequent_value_is_found_among_far_more_values_than_the_sketch_holds(s
 
 def test_the_audit_sample_takes_a_hundredth_of_every_stratum(spark, data_dir):
     sample = audit_sample(spark, data_dir).toPandas()
-    rows = query("SELECT *, count(*) OVER (PARTITION BY region, charges_bucket) AS stratum_rows FROM valid_rows", data_dir)
+    sized = "SELECT *, count(*) OVER (PARTITION BY region, charges_bucket) AS stratum_rows FROM valid_rows"
+    rows = query(sized, data_dir)
     strata = ["region", "charges_bucket"]
     assert sample.src_id.is_unique
     assert len(sample.merge(rows, on=list(sample.columns))) == len(sample)
@@ -76,7 +78,8 @@ def test_suggested_rules_pass_the_history_and_catch_a_damaged_batch(spark, tmp_p
         return raw_row(number, batch_ts=batch_ts, age=20 + number % 50, region=f"office {number}")
 
     history = [usual(number, BATCH_TS) for number in range(3000)] + [raw_row(-1, age=999, smoker="maybe")]
-    damaged = [usual(number, RUN_TIME) | {"bmi": None, "smoker": "n", "charges": 400_000.0} for number in range(3000, 3100)]
+    damage = {"bmi": None, "smoker": "n", "charges": 400_000.0}
+    damaged = [usual(number, RUN_TIME) | damage for number in range(3000, 3100)]
     newest = damaged + [usual(number, RUN_TIME) for number in range(3100, 4000)]
     hand_kept = [{"rule_id": 40, "column_name": "age", "kind": "between"}]
     data_dir = write_tables(tmp_path, raw_rows=history + newest, quality_rules=hand_kept)
@@ -93,4 +96,14 @@ def test_suggested_rules_pass_the_history_and_catch_a_damaged_batch(spark, tmp_p
     assert min(rule.rule_id for rule in rules.values()) == 41
 
     expectations = read_expectations(suggestions.select(read_table(spark, data_dir, "quality_rules").columns))
-    assert set(values_of(judge(frame(spark, history, "raw_rows"), expectations), "verdict")) == {"pass"}
+    verdicts = apply_expectations(frame(spark, history, "raw_rows"), expectations)
+    assert set(values_of(verdicts, "verdict")) == {"pass"}
+
+
+def test_only_a_header_with_the_same_names_in_another_order_moves_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Charges,age,sex,bmi,children,region,smoker\n9.5,30,male,24,1,plains,no\n")
+    (tmp_path / "b.csv").write_text("age,gender,bmi,children,region,smoker,charges\n40,male,24,1,no,plains,9.5\n")
+    assert rows_of(read_csv_by_header(spark, str(tmp_path)).drop("file_id")) == [
+        (False, 40, "male", 24.0, 1, "no", "plains", 9.5, None),
+        (True, 30, "male", 24.0, 1, "no", "plains", 9.5, None),
+    ]

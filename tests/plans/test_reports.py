@@ -1,5 +1,6 @@
 import math
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 from coverstar.plans.reports.distribution import rank_customers
 from coverstar.plans.reports.export import read_export, write_export
 from coverstar.plans.reports.regions import region_report
+from coverstar.plans.reports.reserving import chain_ladder
 from coverstar.plans.reports.risk import top_risk_customers
 from coverstar.plans.reports.sketches import (
     CUSTOMER_SKETCHES,
@@ -21,13 +23,15 @@ from tests.helpers import assert_same_rows, frame, plan_of, query, rows_of, run_
 
 
 def test_the_region_report_is_ordered_and_counts_every_match(spark):
-    facts = frame(spark, [(1, 10.0), (1, math.nan), (2, 10.0), (3, None), (4, 99.0), (None, 99.0)], "region_id int, charges double")
+    charges = [(1, 10.0), (1, math.nan), (2, 10.0), (3, None), (4, 99.0), (None, 99.0)]
+    facts = frame(spark, charges, "region_id int, charges double")
     regions = frame(spark, [(1, "b"), (1, "b"), (2, "a"), (3, None), (None, "c")], "wh_regions")
     assert region_report(facts, regions).collect() == [("a", 10.0, 1, 1), ("b", 10.0, 4, 2), (None, None, 1, 3)]
 
 
 def test_an_export_comes_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb\r", "\\", "\\N", "\\\\N", "#a", "\ta", "﻿é", "x" * 9999]
+    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb\r", "\\", "\\N", "\\\\N", "#a", "\ta"]
+    texts += ["\ufeffé", "x" * 9999]
     numbers = [None, math.nan, math.inf, -math.inf, 5e-324, 0.1 + 0.2]
     moments = [None, datetime.min, datetime.max]
     rows = [(text, numbers[n % 6], moments[n % 3], text) for n, text in enumerate(texts)]
@@ -49,8 +53,22 @@ def test_equal_totals_are_ranked_by_id_and_the_share_rises_to_one(spark):
     assert shares[-1] == 1
 
 
+def test_young_months_are_expected_to_grow_as_older_ones_did(spark):
+    reported = {1: [100, 50, 15], 2: [200, 100], 3: [40]}
+    cells = [
+        (date(2026, month, 1), lag, Decimal(amount))
+        for month, amounts in reported.items()
+        for lag, amount in enumerate(amounts)
+    ]
+    triangle = frame(spark, cells, "service_month date, lag_months int, claim_total decimal(22,2)")
+    assert values_of(chain_ladder(triangle, date(2026, 3, 31)), "reserve", "age_months") == pytest.approx([26, 30, 0])
+    without_tail = chain_ladder(triangle, date(2026, 3, 31), development_months=1)
+    assert values_of(without_tail, "reserve", "age_months") == pytest.approx([20, 0, 0])
+
+
 def test_the_top_customers_are_limited_before_the_shuffle(spark, sample_dir):
-    limits = [line for line in plan_of(top_risk_customers(spark, sample_dir)).splitlines() if "WindowGroupLimit" in line]
+    plan = plan_of(top_risk_customers(spark, sample_dir))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert limits[-1].endswith("100, Partial")
 
 

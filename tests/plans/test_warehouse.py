@@ -1,4 +1,6 @@
+import random
 from datetime import timedelta
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,31 @@ from coverstar.plans.daily.load import load
 from coverstar.plans.warehouse import star
 from coverstar.plans.warehouse.guarded import BATCH_OUTCOMES, GUARDED_FACTS, load_guarded
 from coverstar.plans.warehouse.incremental import append_fact_claims, append_new_batches, upsert_dim_customers
-from coverstar.plans.warehouse.integrity import reconcile
+from coverstar.plans.warehouse.integrity import (
+    check_foreign_keys,
+    check_not_null,
+    check_text_lengths,
+    check_unique_keys,
+    reconcile,
+    reconcile_warehouse,
+)
+from coverstar.plans.warehouse.refresh import refresh_dimension, refresh_star
+from coverstar.plans.warehouse.region_names import suggest_region_fixes
 from coverstar.plans.warehouse.repair import duplicate_customers, fold_duplicates
 from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS, StarCounts
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
-from tests.helpers import BATCH_TS, RUN_TIME, assert_same_rows, frame, raw_row, rows_of, values_of, write_tables
+from tests.helpers import (
+    BATCH_TS,
+    RUN_TIME,
+    assert_same_rows,
+    frame,
+    raw_row,
+    rows_of,
+    setting,
+    values_of,
+    write_tables,
+)
 
 NEXT_DAY = BATCH_TS + timedelta(days=1)
 ROWS = [raw_row(30, region="islands"), raw_row(10, age=61, sex="male"), raw_row(20, charges=20_000.0)]
@@ -36,7 +57,8 @@ def filled(spark, tmp_path_factory):
 
 def test_creating_the_star_gives_three_empty_tables(warehouse):
     star.create_star(warehouse)
-    assert {name: warehouse.read(name).count() for name in warehouse.snapshot().table_names} == dict.fromkeys(star.STAR_SCHEMAS, 0)
+    sizes = {name: warehouse.read(name).count() for name in warehouse.snapshot().table_names}
+    assert sizes == dict.fromkeys(star.STAR_SCHEMAS, 0)
 
 
 def test_creating_the_star_again_keeps_its_rows(filled):
@@ -57,6 +79,21 @@ def test_a_load_stores_each_value_under_its_own_name_with_ids_in_arrival_order(f
     ]
 
 
+def test_the_checks_run_on_a_loaded_warehouse_and_find_it_sound(spark, filled):
+    folder = str(filled.path)
+    assert rows_of(reconcile_warehouse(spark, folder)) == [(2, 2, 3, 0, 0, 2, 2, 4000.0)]
+    assert check_unique_keys(spark, folder).isEmpty()
+    assert check_foreign_keys(spark, folder).isEmpty()
+    assert values_of(check_not_null(spark, folder), "passed") == [True] * 20
+    assert values_of(check_text_lengths(spark, folder), "table_name") == [CUSTOMERS] * 4 + [REGIONS] + [FACTS] * 2
+
+
+def test_a_dimension_is_not_renumbered_under_its_facts(spark, filled):
+    with pytest.raises(ConstraintError, match="facts refer to dim_regions"):
+        refresh_dimension(star.REGION_DIMENSION, frame(spark, ROWS[:1], "raw_rows"), filled)
+    assert filled.read(REGIONS).count() == 2
+
+
 DAMAGES = {
     "repeated key": lambda facts: facts.withColumn("claim_id", F.lit(1)),
     "null key": lambda facts: facts.withColumn("region_id", F.lit(None)),
@@ -84,6 +121,16 @@ def test_appending_loads_each_batch_once_and_continues_the_ids(spark, warehouse)
     assert rows_of(ids) == [(1, 10, 1, 1), (2, 20, 2, 1), (3, 30, 2, 2), (4, 40, 2, 1), (5, 50, 3, 3)]
 
 
+def test_a_small_batch_is_appended_after_a_refresh_without_repeating_its_batches(spark, warehouse):
+    first = [raw_row(n, bmi=20 + n / 1000) for n in range(1, 3001)]
+    later = [raw_row(4000, batch_ts=NEXT_DAY, bmi=19.0), raw_row(4001, batch_ts=NEXT_DAY, bmi=21.0)]
+    refresh_star(frame(spark, first, "raw_rows"), warehouse, RUN_TIME)
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert append_new_batches(frame(spark, first[:2] + later, "raw_rows"), warehouse, RUN_TIME) == [NEXT_DAY]
+    added = warehouse.read(FACTS).where("claim_id > 3000").select("claim_id", "src_id", "customer_id")
+    assert rows_of(added) == [(3001, 4000, 3001), (3002, 4001, 1000)]
+
+
 def test_appending_leaves_the_standing_tables_and_their_orphans_alone(spark, tmp_path, warehouse):
     orphan = {"claim_id": 7, "customer_id": 90, "region_id": 80}
     data_dir = write_tables(tmp_path / "in", raw_rows=[raw_row(1)], wh_claims=[orphan], wh_regions=[(None, "plains")])
@@ -103,7 +150,8 @@ def test_merging_the_same_customers_again_changes_no_stored_value(spark, odd_dir
 
 
 def test_an_aborted_batch_stores_nothing_until_its_region_is_known(spark, warehouse):
-    rows = frame(spark, [raw_row(1), raw_row(2, batch_ts=NEXT_DAY), raw_row(3, batch_ts=NEXT_DAY, region="New ")], "raw_rows")
+    later = [raw_row(2, batch_ts=NEXT_DAY), raw_row(3, batch_ts=NEXT_DAY, region="New ")]
+    rows = frame(spark, [raw_row(1), *later], "raw_rows")
     regions = [(5, "plains"), (4, "plains"), (None, "new")]
 
     load_guarded(rows, frame(spark, regions, "wh_regions"), warehouse)
@@ -123,3 +171,32 @@ def test_folding_duplicates_keeps_all_facts_adds_no_orphan_and_leaves_nothing_to
     assert (after.fact_rows, after.customer_orphans) == (before.fact_rows, before.customer_orphans)
     assert after.customer_rows <= before.customer_rows - retired.count() < before.customer_rows
     assert duplicate_customers(warehouse.read(CUSTOMERS)).isEmpty()
+
+
+@cache
+def edit_distance(first: str, second: str) -> int:
+    if not first or not second:
+        return len(first + second)
+    replaced = edit_distance(first[1:], second[1:]) + (first[0] != second[0])
+    return min(replaced, edit_distance(first[1:], second) + 1, edit_distance(first, second[1:]) + 1)
+
+
+def test_suggested_regions_agree_with_comparing_all_names(spark, tmp_path):
+    # Made-up names from few letters, so that many are nearly alike, and some that are misspelt on purpose.
+    dice = random.Random(0)
+    names = sorted({"".join(dice.choices("abí-\t", k=dice.randrange(7))) for _ in range(300)})
+    regions = list(enumerate([*dice.sample(names, 12), "río verde", "southeast"]))
+    names += ["ri\u0301o\xa0verde", "south east", "high desert", "x" * 2000]
+    rows = [raw_row(n, region=name) for n, name in enumerate(names)] + [raw_row(-1, region="invalid", age=0)]
+    data_dir = write_tables(tmp_path, raw_rows=rows, wh_regions=[*regions, (None, "high desert"), (99, None)])
+
+    def suggestion(name):
+        spellings = {text: "".join(filter(str.isalnum, text)) for text in (name, *dict(regions).values())}
+        similar = [(n, known) for n, known in regions if spellings[known] and 0 < len(spellings[name]) < 20]
+        matches = [(edit_distance(spellings[name], spellings[known]), n, known) for n, known in similar]
+        edits, region_id, known = min((match for match in matches if match[0] <= 1), default=(None, None, None))
+        return name, 1, 1, region_id, known, edits
+
+    expected = [suggestion(name) for name in names if name not in dict(regions).values()]
+    assert {("south east", 1, 1, 13, "southeast", 0), ("high desert", 1, 1, None, None, None)} < set(expected)
+    assert_same_rows(suggest_region_fixes(spark, data_dir), expected)

@@ -16,6 +16,8 @@ LINES = {
     "19;male;27.9;0;no;islands;9": ((None,) * 7, True),
     "19,male,27.9,0,no," + "x" * 100_000 + ",9": ((19, "male", 27.9, 0, "no", "x" * 100_000, 9.0), False),
     "19,male,27.9,0,no,islands,9" + ",x" * 30_000: ((19, "male", 27.9, 0, "no", "islands", 9.0), True),
+    '19,male,27.9,0,no,"' + "x," * 30_000 + '",9': ((19, "male", 27.9, 0, "no", "x," * 30_000, 9.0), False),
+    '19,ma"le,27.9,0,no,"a,b",9' + "," * 30_000: ((19, 'ma"le', 27.9, 0, "no", "a,b", 9.0), True),
 }
 
 

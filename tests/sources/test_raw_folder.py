@@ -13,7 +13,8 @@ from tests.helpers import query, rows_of, setting, values_of, write_tables
 
 
 def landed_contents(raw_dir: Path) -> dict[str, bytes]:
-    return {file.name: b"".join(part.read_bytes() for part in sorted(file.glob("*/part-*"))) for file in raw_dir.iterdir()}
+    parts = {file.name: sorted(file.glob("*/part-*")) for file in raw_dir.iterdir()}
+    return {name: b"".join(map(Path.read_bytes, paths)) for name, paths in parts.items()}
 
 
 def change_times(folder: Path) -> dict[Path, int]:
@@ -45,7 +46,7 @@ def test_a_landed_file_is_never_written_again(spark, tmp_path):
 
 
 def test_a_plain_file_keeps_its_bytes_and_order_when_many_tasks_read_it(spark, tmp_path):
-    lines = ["﻿age,sex\r", *(f"{number},río \r" for number in range(9000)), "", "last"]
+    lines = ["\ufeffage,sex\r", *(f"{number},río \r" for number in range(9000)), "", "last"]
     source, raw_dir = tmp_path / "in box", tmp_path / "raw = layer"
     source.mkdir()
     (source / "daily extract.csv").write_bytes(content := "\n".join([*lines, ""]).encode())
@@ -62,6 +63,20 @@ def test_a_plain_file_keeps_its_bytes_and_order_when_many_tasks_read_it(spark, t
     assert len(list(raw_dir.glob("*/part=*"))) > 3
 
 
+def test_plain_files_with_any_names_land_apart_when_one_task_reads_them_all(spark, tmp_path):
+    contents = {
+        "a+b 100%.csv": "first\nlonger than all the others\n",
+        "río [1] {x}*.csv": "\ufeffsecond\nfile\n",
+        "mark.csv": "\ufeff\n",
+        "empty.csv": "",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    with setting(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        ingest_raw_files(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert sorted(landed_contents(tmp_path / "raw").values()) == sorted(text.encode() for text in contents.values())
+
+
 def test_a_failed_landing_leaves_nothing_behind(spark, odd_dir, tmp_path, monkeypatch):
     write_parts = raw_folder._write_parts
     monkeypatch.setattr(raw_folder, "_write_parts", lambda *arguments: write_parts(*arguments) or 1 / 0)

@@ -70,6 +70,28 @@ def test_a_store_can_be_moved_and_queried_with_sql(spark, store, tmp_path):
     assert rows_of(spark.sql("SELECT sum(id) FROM numbers")) == [(3,)]
 
 
+def test_merging_folders_keeps_the_rows_and_leaves_older_folders_alone(spark, store):
+    for start in (3, 4):
+        with store.release() as release:
+            release.append("numbers", spark.range(start, start + 1))
+    oldest = store.snapshot().folders("numbers")[0]
+    with store.release() as release:
+        release.merge_folders("numbers", since=1)
+    kept, _ = store.snapshot().folders("numbers")
+    assert kept == oldest
+    assert values_of(store.read("numbers"), "id") == [1, 2, 3, 4]
+
+
+def test_earlier_releases_stay_readable_and_their_folders_can_be_listed_for_removal(spark, store):
+    with store.release() as release:
+        release.clear("numbers")
+        release.append_split(spark.range(2), F.col("id") > 5, "numbers", "others")
+    store.begin().append("numbers", spark.range(1))
+    assert values_of(store.snapshot(1).read("numbers"), "id") == [1, 2]
+    assert store.unused_folders(keep_releases=1) == store.snapshot(1).folders("numbers")
+    assert store.unused_folders(keep_releases=2) == []
+
+
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(SourceError, match="no table absent"):
         store.read("absent")

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coverstar.errors import CoverstarError
 from coverstar.paths import SharedPath
 from coverstar.plans.daily.ingest import ingest_raw_files
 from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS
 from coverstar.sources.raw_folder import RawFolder
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import SCHEMAS
-from coverstar.streaming import state
+from coverstar.streaming import sink, state
 from coverstar.streaming.active_policies import ACTIVE_POLICIES, track_active_policies
 from coverstar.streaming.alerts import ALERTS, alert_on_high_costs
 from coverstar.streaming.claims import (
@@ -22,6 +23,7 @@ from coverstar.streaming.claims import (
     DAILY_CLAIMS,
     LATE_CLAIMS,
     REJECTED_CLAIMS,
+    stream_claim_intake,
     take_in_claims,
     total_daily_claims,
 )
@@ -35,7 +37,17 @@ from coverstar.streaming.extracts import (
 )
 from coverstar.streaming.payment_match import current_matches, match_claims_to_payments
 from coverstar.streaming.sink import run_available
-from tests.helpers import BATCH_TS, arrow_table, assert_same_rows, frame, query, raw_row, rows_of, values_of
+from tests.helpers import (
+    BATCH_TS,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    query,
+    raw_row,
+    rows_of,
+    values_of,
+    write_tables,
+)
 
 NEW_YEAR = datetime(2025, 1, 1)
 
@@ -53,7 +65,9 @@ class Runner:
         for table, rows in zip(self.tables, rows_per_table):
             (self.folder / table).mkdir(exist_ok=True)
             pq.write_table(arrow_table(rows, table), self.folder / table / f"{self.deliveries}.parquet")
-        streams = (self.spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder / table)) for table in self.tables)
+        streams = (
+            self.spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder / table)) for table in self.tables
+        )
         run_available(self.job(*streams, self.store))
         return self.store.snapshot()
 
@@ -61,7 +75,8 @@ class Runner:
 def claim(claim_no, day=0.0, amount=100, delay=0.0, **values):
     reported_at = NEW_YEAR + timedelta(day)
     times = {"reported_at": reported_at, "received_at": reported_at + timedelta(delay)}
-    return {"claim_no": claim_no, "policy_id": 1, "claim_date": "20250101", "claim_amount": Decimal(amount), **times} | values
+    bill = {"policy_id": 1, "claim_date": "20250101", "claim_amount": Decimal(amount)}
+    return {"claim_no": claim_no, **bill, **times} | values
 
 
 def payment(day):
@@ -132,6 +147,28 @@ def test_a_redelivered_claim_is_stored_once_with_all_its_columns(spark, tmp_path
     assert rows_of(tables.read(REJECTED_CLAIMS).select("claim_no", "outcome")) == [(2, "bad_amount")]
 
 
+def test_a_job_goes_live_on_the_tables_that_a_replay_filled(spark, tmp_path):
+    runner = Runner(spark, tmp_path, take_in_claims, "claim_reports")
+    history = write_tables(tmp_path / "history", claim_reports=[claim(n, day=n) for n in range(6)])
+    stream_claim_intake(spark, history, str(runner.store.path))
+    tables = runner.deliver([claim(5, day=5), claim(6, day=6)])
+    assert values_of(tables.read(ACCEPTED_CLAIMS), "claim_no") == list(range(7))
+    with pytest.raises(CoverstarError, match="not empty"):
+        stream_claim_intake(spark, history, str(runner.store.path))
+
+
+def test_the_folders_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MERGE_EVERY", 2)
+
+    def copy(rows, store):
+        schemas = {"copy": SCHEMAS["wh_regions"]}
+        return sink.store_writer(rows, store, "copy", schemas, lambda batch, release: release.append("copy", batch))
+
+    runner = Runner(spark, tmp_path, copy, "wh_regions")
+    assert [len(runner.deliver([(n, "name")]).folders("copy")) for n in range(7)] == [1, 2, 1, 2, 2, 3, 1]
+    assert values_of(runner.store.read("copy"), "region_id") == list(range(7))
+
+
 def test_late_claims_are_totalled_apart_and_copied_aside(spark, tmp_path):
     runner = Runner(spark, tmp_path, total_daily_claims, "claim_reports")
     assert rows_of(runner.deliver([claim(1, delay=2)]).read(DAILY_CLAIMS)) == [(date(2025, 1, 1), None, 1, 100, 0, 0)]
@@ -142,7 +179,8 @@ def test_late_claims_are_totalled_apart_and_copied_aside(spark, tmp_path):
 
 def test_a_late_payment_corrects_a_claim(spark, tmp_path):
     runner = Runner(spark, tmp_path, match_claims_to_payments, "claim_reports", "premium_payments")
-    assert rows_of(current_matches(runner.deliver([claim(1, day=36)], [payment(0), payment(37)]))) == [(1, 1, None, False)]
+    unpaid = current_matches(runner.deliver([claim(1, day=36)], [payment(0), payment(37)]))
+    assert rows_of(unpaid) == [(1, 1, None, False)]
     corrected = current_matches(runner.deliver([claim(1, day=36), claim(2, day=37)], [payment(1)]))
     assert rows_of(corrected) == [(1, 1, date(2025, 1, 2), True), (2, 1, date(2025, 2, 7), True)]
 
@@ -159,7 +197,8 @@ def test_an_alert_is_raised_by_the_claim_that_reaches_the_threshold_and_never_ag
     alert = (1, 2025, 3, NEW_YEAR + timedelta(1), 3, 30_000)
     assert rows_of(runner.deliver([claim(1, amount=29_000)] * 2).read(ALERTS)) == []
     assert rows_of(runner.deliver([claim(n, day=1, amount=500) for n in (4, 3, 2)]).read(ALERTS)) == [alert]
-    assert rows_of(runner.deliver([claim(3, day=1, amount=500), claim(5, day=2, amount=90_000)]).read(ALERTS)) == [alert]
+    later = runner.deliver([claim(3, day=1, amount=500), claim(5, day=2, amount=90_000)])
+    assert rows_of(later.read(ALERTS)) == [alert]
 
 
 def test_a_superseded_state_is_taken_back_without_a_trace(spark, tmp_path):
@@ -170,7 +209,9 @@ def test_a_superseded_state_is_taken_back_without_a_trace(spark, tmp_path):
     runner = Runner(spark, tmp_path, track_active_policies, "policy_records")
     first = runner.deliver([record(1, 1, 5, "a", 0.1), record(2, 2, 5, "a", 1e300), record(3, 3, 5, "b", 5e-324)])
     assert rows_of(first.read(ACTIVE_POLICIES)) == [("a", 2, 2, 1e300), ("b", 1, 1, 5e-324)]
-    second = runner.deliver([record(4, 1, 4, "late", 9.0), record(5, 2, 6, "a", 1.0, "lapsed"), record(6, 3, 6, None, -1.0)])
+    second = runner.deliver(
+        [record(4, 1, 4, "late", 9.0), record(5, 2, 6, "a", 1.0, "lapsed"), record(6, 3, 6, None, -1.0)]
+    )
     assert rows_of(second.read(ACTIVE_POLICIES)) == [(None, 1, 1, 0.0), ("a", 1, 1, 0.1)]
 
 

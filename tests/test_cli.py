@@ -13,6 +13,18 @@ def test_a_daily_run_from_a_plain_csv_file(spark, tmp_path, capsys):
     assert sorted(path.name for path in (tmp_path / "lake").iterdir()) == ["processed", "raw", "runs", "warehouse"]
 
 
+def test_a_scheduler_can_run_the_stages_one_by_one_through_their_folders(spark, tmp_path):
+    inbox, raw, processed, warehouse, report = (
+        str(tmp_path / name) for name in ("extract.csv", "raw", "processed", "warehouse", "report")
+    )
+    (tmp_path / "extract.csv").write_text("header\n30,male,24,0,no,Plains,1000\n50,male,24,0,no,plains,2000\n")
+    assert main(["ingest_raw_files", inbox, "--raw-dir", raw]) == 0
+    assert main(["transform_latest_file", raw, "--processed-dir", processed]) == 0
+    assert main(["load_warehouse", processed, "--warehouse-dir", warehouse]) == 0
+    assert main(["avg_charges_by_region", warehouse, "--save-to", report]) == 0
+    assert rows_of(spark.read.parquet(report)) == [("plains", 1500.0, 2, 1)]
+
+
 def test_a_result_can_be_saved_but_never_over_another(spark, sample_dir, tmp_path):
     arguments = ["check_text_lengths", sample_dir, "--save-to", str(tmp_path / "result")]
     assert main(arguments) == 0

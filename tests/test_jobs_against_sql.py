@@ -1,8 +1,11 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from coverstar.catalog import all_jobs
+from coverstar.catalog import Job, all_jobs
 from coverstar.sql import has_sql
 from tests.helpers import BATCH_TS, assert_matches_sql, setting, write_tables
 
@@ -13,26 +16,48 @@ EXACT_JOBS = [name for name, job in JOBS.items() if has_sql(job)]
 HARD_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
 
 
+def check_selected_jobs(request: pytest.FixtureRequest, check: Callable[[Job], None]) -> dict[str, Future]:
+    """Check the jobs of all selected tests that use the calling fixture, side by side since they mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, JOBS[name]) for name in reversed(names)}
+
+
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def on_sample_tables(request, spark, sample_dir):
+    return check_selected_jobs(request, lambda job: assert_matches_sql(job, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with setting(spark, HARD_SETTINGS):
+        return check_selected_jobs(request, lambda job: assert_matches_sql(job, spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
     listing = [(1, "raw/extract.csv", BATCH_TS), (2, "typed/data.parquet", BATCH_TS)]
-    return write_tables(tmp_path_factory.mktemp("empty"), landed_files=listing)
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), landed_files=listing)
+
+    def check(job: Job) -> None:
+        if has_sql(job):
+            assert_matches_sql(job, spark, empty_dir)
+        else:
+            assert job(spark, empty_dir).dropna().count() == 0
+
+    return check_selected_jobs(request, check)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name], spark, sample_dir)
+def test_on_the_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, name):
-    with setting(spark, HARD_SETTINGS):
-        assert_matches_sql(JOBS[name], spark, odd_dir)
+def test_on_odd_rows_without_broadcasts(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if has_sql(JOBS[name]):
-        assert_matches_sql(JOBS[name], spark, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).dropna().count() == 0
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
