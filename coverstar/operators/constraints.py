@@ -1,6 +1,6 @@
 """Table constraints as queries, since Parquet enforces none."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,19 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return values.where(F.col(key).isNull() | (F.col("row_count") > 1))
 
 
-def audit_ids(owners: Mapping[str, DataFrame], users: Mapping[str, DataFrame]) -> DataFrame:
-    """Check integer primary keys (`owners`) and foreign keys (`users`), both given by column name.
+def ids_in(rows: DataFrame, owned: Sequence[str], used: Sequence[str] = ()) -> DataFrame:
+    """A table's values of its integer primary keys (`owned`) and foreign keys (`used`), for `audit_ids`."""
+    entries = [f"'{key}', {key}, {owns}" for keys, owns in ((owned, True), (used, False)) for key in keys]
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (key, id, owns)")
+
+
+def audit_ids(*tables: DataFrame) -> DataFrame:
+    """Check the `ids_in` several tables at once. A foreign key refers to the primary key of the same name.
 
     Returns per `key` the owner's `row_count`, its `bad_ids` (null or repeated), and the `orphan_ids`
     (null, or used but not owned). Ids are packed 64 to a word, so dense ones shuffle next to nothing.
     """
-    ids = stacked(
-        rows.selectExpr(f"'{key}' AS key", f"{key} AS id", f"{owns} AS owns")
-        for owns, tables in ((True, owners), (False, users))
-        for key, rows in tables.items()
-    )
-    bits = ids.selectExpr("*", "shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+    bits = stacked(tables).selectExpr("*", "shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
     words = bits.groupBy("key", "word").agg(
         F.expr("count_if(owns) AS owner_rows"),
         F.expr("coalesce(bit_count(bit_or(bit) FILTER (WHERE owns)), 0) AS owned_ids"),

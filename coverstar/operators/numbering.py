@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverstar.operators.joins import measured
@@ -35,20 +35,28 @@ class Numbering:
     row_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, order: str) -> Numbering:
-        """Count the rows per block, in one scan that shuffles only the counts."""
-        sizes = rows.groupBy(F.shiftright(order, BLOCK_BITS)).count()
+    def of(cls, rows: DataFrame, order: str, weight: str | None = None) -> Numbering:
+        """Count the rows per block, in one scan that shuffles only the counts.
+
+        With `weight`, each row stands for that many rows of its block.
+        """
+        sizes = rows.groupBy(block_of(order)).agg(F.sum(weight) if weight else F.count("*"))
         return cls(order, *_block_starts(sizes))
 
     def apply(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
         """Add a column that counts from `after` + 1. `rows` are the counted rows, with any further columns."""
         place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(self.order))
-        placed = rows.withColumn(_BLOCK, F.shiftright(self.order, BLOCK_BITS)).withColumn(name, place)
+        placed = rows.withColumn(_BLOCK, block_of(self.order)).withColumn(name, place)
         # The window has already partitioned the rows by block, so this join does not move them again.
         numbered = placed.join(self.starts, _BLOCK, "left").withColumn(name, F.col(_START) + F.col(name) + after)
         return numbered.drop(_BLOCK, _START)
 
 
+def block_of(order: str) -> Column:
+    """The block that a value of the column belongs to."""
+    return F.shiftright(order, BLOCK_BITS)
+
+
 def _block_starts(sizes: DataFrame) -> tuple[DataFrame, int]:
     """From pairs of block and size: the rows before each block, and the rows in all blocks.
 

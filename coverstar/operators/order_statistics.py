@@ -1,17 +1,27 @@
 """Exact percentiles and equal-sized groups of any number of rows, without sorting them all.
 
 The order is cut into many thin slices. Counting the rows per slice shows which few slices hold a
-wanted rank, and only their rows are shuffled and sorted. The input is scanned three times, to cut,
-to count and to pick, so it must be repeatable.
+wanted rank, and only their rows are shuffled and sorted. The input is scanned more than once, so it
+must be repeatable.
 """
 
+import bisect
+import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from coverstar.operators.joins import lookup, measured
+from coverstar.operators.joins import lookup
 from coverstar.operators.ordered import SLICE, Slices, thin_slice_count
+from coverstar.scratch import materialize
+from coverstar.small import array_literal
+
+# A slice is crowded if it has more than this many rows, and this many times its even share of its group.
+CROWDED_ROWS = 50_000
+CROWDED_FACTOR = 16
 
 
 def values_at_ranks(
@@ -19,19 +29,20 @@ def values_at_ranks(
 ) -> DataFrame:
     """One row per group with `row_count` and, under each name in `ranks`, the value at that rank.
 
-    A rank is a SQL expression of `row_count`, and counts from 1 in ascending order of the non-null
-    `value` column. The scan that finds the cuts is saved if the caller knows how the values are
-    distributed and passes `even_share`, which rises with `value` and is spread evenly from 0 to 1.
+    A rank is a SQL expression of `row_count`, and counts from 1 in ascending order of the non-null,
+    numeric `value` column. Slices are equally wide in `even_share`, which rises with `value` and
+    spreads it over a range of about 1; by default it is a logarithm, which suits amounts of money.
+    That takes two scans. Only if a wanted slice turns out crowded are cuts drawn from the values.
     """
     rows = rows.select(*by, value)
     count = thin_slice_count(rows.sparkSession)
-    if even_share is None:
+    sliced = rows.withColumn(SLICE, F.floor((_log_scale(value) if even_share is None else even_share) * count))
+    wanted = materialize(_ranks_within_slices(sliced, by, ranks))
+    if not wanted.where(f"_size > greatest({CROWDED_ROWS}, {CROWDED_FACTOR} * row_count / {count})").isEmpty():
         sliced = Slices.of(rows, [value], count=count).assign(rows)
-    else:
-        sliced = rows.withColumn(SLICE, F.floor(even_share * count))
-    wanted = measured(_ranks_within_slices(sliced, by, ranks))
+        wanted = materialize(_ranks_within_slices(sliced, by, ranks))
 
-    candidates = lookup(sliced, wanted, [SLICE, *by], "inner", null_safe=True)
+    candidates = lookup(sliced, wanted.drop("_size"), [SLICE, *by], "inner", null_safe=True)
     counted = candidates.groupBy(*candidates.columns).count()
     ranked = counted.withColumn("_reached", F.sum("count").over(Window.partitionBy(SLICE, *by).orderBy(value)))
     picks = (F.expr(f"min(`{value}`) FILTER (WHERE _reached >= {name}) AS {name}") for name in ranks)
@@ -60,35 +71,31 @@ def summarize_tiles(rows: DataFrame, order: Sequence[str], tiles: int, *aggregat
     """
     slices = Slices.of(rows, order, count=thin_slice_count(rows.sparkSession))
     sliced = slices.assign(rows)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    *starts, size = itertools.accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=0)
+    # The slices that hold the first row of some tile.
+    split = [bisect.bisect_right(starts, -(-size * tile // tiles)) - 1 for tile in range(tiles)]
+
+    places = {f"_place_{name}": F.when(F.col(SLICE).isin(split), F.col(name)) for name in order}
+    stretches = sliced.withColumns(places).groupBy(SLICE, *places).agg(F.count("*").alias("row_count"), *aggregates)
+    within_slice = F.sum("row_count").over(Window.partitionBy(SLICE).orderBy(*places))
+    ranked = stretches.withColumn("_rank", F.get(array_literal(starts, LongType()), SLICE) + within_slice)
+    tile = F.expr(f"int({tiles} * (_rank - 1) DIV {max(size, 1)}) + 1")
+    return ranked.withColumn("tile", tile).drop(SLICE, "_rank", *places)
 
-    def tile_of(rank: str) -> Column:
-        return F.expr(f"int({tiles} * ({rank} - 1) DIV {max(slices.row_count, 1)}) + 1")
-
-    # There is one row per slice here, so both the single window and the broadcast are small.
-    sizes = sliced.groupBy(SLICE).count()
-    placed = sizes.withColumn("_before", F.sum("count").over(Window.orderBy(SLICE)) - F.col("count"))
-    borders = placed.select(SLICE, "_before", (tile_of("_before + 1") < tile_of("_before + count")).alias("_is_split"))
-
-    places = {f"_place_{name}": F.when(F.col("_is_split"), F.col(name)) for name in order}
-    stretches = (
-        sliced.join(F.broadcast(borders), SLICE)
-        .withColumns(places)
-        .groupBy(SLICE, "_before", *places)
-        .agg(F.count("*").alias("row_count"), *aggregates)
-        .withColumn("_reached", F.sum("row_count").over(Window.partitionBy(SLICE).orderBy(*places)))
-    )
-    return stretches.withColumn("tile", tile_of("_before + _reached")).drop(SLICE, "_before", "_reached", *places)
+
+def _log_scale(value: str) -> Column:
+    """Grows by 1 when a large value grows about fiftyfold, and keeps the order of all doubles, NaN included."""
+    return F.nanvl(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) / 4, F.lit(math.inf))
 
 
 def _ranks_within_slices(sliced: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """The slices of each group that hold a wanted rank, with those ranks counted from the slice's start."""
-    group, size = Window.partitionBy(*by), F.col("count")
-    sizes = sliced.groupBy(SLICE, *by).count()
+    group, size = Window.partitionBy(*by), F.col("_size")
+    sizes = sliced.groupBy(SLICE, *by).agg(F.count("*").alias("_size"))
     placed = sizes.withColumns(
         {"row_count": F.sum(size).over(group), "_before": F.sum(size).over(group.orderBy(SLICE)) - size}
     )
-    held = (
-        F.expr(f"if(({rank}) - _before BETWEEN 1 AND count, ({rank}) - _before, NULL) AS {name}")
-        for name, rank in ranks.items()
-    )
-    return placed.select(SLICE, *by, "row_count", *held).dropna(how="all", subset=list(ranks))
+    holds = {name: f"({rank}) > _before AND ({rank}) <= _before + _size" for name, rank in ranks.items()}
+    inside = (F.expr(f"if({holds[name]}, ({rank}) - _before, NULL) AS {name}") for name, rank in ranks.items())
+    return placed.where(" OR ".join(holds.values())).select(SLICE, *by, "row_count", "_size", *inside)

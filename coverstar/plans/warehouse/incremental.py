@@ -27,12 +27,18 @@ _LAST_IDS = "last_ids"
 def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> None:
     """Append the customers and regions that are new, and then one fact per enriched row."""
     release.create(star.STAR_SCHEMAS)
-    last = _last_ids(release)
+    people, census, last = in_parallel(
+        release.spark,
+        lambda: materialize(_members(release, CUSTOMER_DIMENSION, enriched)),
+        lambda: star.take_census(enriched),
+        lambda: _last_ids(release),
+    )
+    places = _members(release, REGION_DIMENSION, census)
     (customers, last_customer), (regions, last_region), arrival = in_parallel(
         release.spark,
-        lambda: _extend_dimension(release, CUSTOMER_DIMENSION, enriched, last["customer_id"]),
-        lambda: _extend_dimension(release, REGION_DIMENSION, enriched, last["region_id"]),
-        lambda: Numbering.of(enriched, "src_id"),
+        lambda: _extend_dimension(release, CUSTOMER_DIMENSION, people, last["customer_id"]),
+        lambda: _extend_dimension(release, REGION_DIMENSION, materialize(places), last["region_id"]),
+        lambda: Numbering.of(census, "src_id", weight="row_count"),
     )
     release.append(FACTS, star.claim_facts(enriched, arrival, customers, regions, run_time, last["claim_id"]))
     release.notes[_LAST_IDS] = {
@@ -119,19 +125,17 @@ def upsert_dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str
     return merged.select("customer_id", *CUSTOMER_KEY, "ingestion_ts", "change_kind")
 
 
-def _extend_dimension(release: Release, dimension: Dimension, rows: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """Append the unseen members of `rows`. Returns the ids of all their members, and the last id in use.
-
-    Stored and arriving keys meet in one aggregation, which no repeated key on either side can skew.
-    A small load first picks its own keys out of a large dimension, which is then not shuffled.
-    """
-    key, id_column = dimension.key, dimension.id_column
-    arriving, stored = dimension.appearances(rows), release.read(dimension.table).select(*key, id_column)
+def _members(release: Release, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The members of `rows` with their stored ids. A large dimension is not shuffled for a small load."""
+    stored, arriving = release.read(dimension.table), dimension.appearances(rows).select(*dimension.key)
     if not fits_broadcast(stored) and fits_broadcast(arriving):
-        stored = lookup(stored, arriving.select(*key).distinct(), key, "left_semi", null_safe=True)
-    firsts = (F.min(name).alias(name) for name in (id_column, "src_id", "ingestion_ts"))
-    members = materialize(stacked([arriving, stored]).groupBy(*key).agg(*firsts).dropna(subset="src_id"))
+        stored = lookup(stored, arriving.distinct(), dimension.key, "left_semi", null_safe=True)
+    return dimension.members(rows, stored)
+
 
+def _extend_dimension(release: Release, dimension: Dimension, members: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """Append those `members` that have no id yet. Returns all of them with their ids, and the last id in use."""
+    id_column = dimension.id_column
     ids = members.dropna(subset=id_column)
     unseen, last = dimension.numbered(members.where(F.isnull(id_column)).drop(id_column), after)
     if last > after:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.errors import ConstraintError
-from coverstar.operators.batches import batch_times
 from coverstar.operators.combine import stacked
 from coverstar.operators.enrichment import clean_valid, enrich
 from coverstar.operators.validation import is_loadable
 from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse import star
-from coverstar.session import in_parallel
+from coverstar.scratch import materialize, scratch_scope
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.sources.tables import read_table
 
 
+@scratch_scope()
 def refresh_dimension(dimension: star.Dimension, raw_rows: DataFrame, warehouse: TableStore) -> DataFrame:
     """Replace one dimension by the members of the valid rows, and return it.
 
@@ -26,18 +26,13 @@ def refresh_dimension(dimension: star.Dimension, raw_rows: DataFrame, warehouse:
         release.create(star.STAR_SCHEMAS)
         if release.folders(star.FACTS) and not release.read(star.FACTS).isEmpty():
             raise ConstraintError(f"facts refer to {dimension.table} in {warehouse.path}; refresh the whole star")
-        return dimension.rebuild(release, clean_valid(raw_rows))
+        return dimension.replace(release, materialize(dimension.members(clean_valid(raw_rows))))
 
 
 def refresh_star(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime) -> None:
     """Replace all three tables by a star of the valid rows. Later appends skip the batches that it holds."""
     with warehouse.release() as release:
-        _, batches = in_parallel(
-            warehouse.spark,
-            lambda: star.replace_star(release, enrich(raw_rows), run_time),
-            lambda: batch_times(raw_rows),
-        )
-        release.notes[star.LOADED_BATCHES] = batches
+        star.replace_star(release, enrich(raw_rows), run_time)
 
 
 def table_sizes(tables: Snapshot) -> DataFrame:

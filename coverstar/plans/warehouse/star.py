@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from coverstar.errors import ConstraintError
 from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, Bands
-from coverstar.operators.constraints import audit_ids
+from coverstar.operators.batches import batch_times
+from coverstar.operators.combine import stacked
+from coverstar.operators.constraints import audit_ids, ids_in
 from coverstar.operators.enrichment import CUSTOMER_KEY
 from coverstar.operators.joins import lookup
-from coverstar.operators.numbering import Numbering
+from coverstar.operators.numbering import Numbering, block_of
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
 from coverstar.sources.store import Release, Snapshot, TableStore
@@ -86,18 +88,28 @@ class Dimension:
         named = rows.withColumnsRenamed({"region": "region_name", "batch_ts": "ingestion_ts"})
         return named.select(*self.key, "src_id", "ingestion_ts")
 
+    def members(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """One row per natural key of the cleaned `rows`, with its first src_id and ingestion_ts.
+
+        Given the `stored` table, a member also has its smallest id there, or null. Both sides meet in
+        one aggregation, which no repeated key in either can skew.
+        """
+        both = self.appearances(rows)
+        if stored is not None:
+            both = stacked([both, stored.select(*self.key, self.id_column)])
+        firsts = (F.min(name).alias(name) for name in both.columns if name not in self.key)
+        return both.groupBy(*self.key).agg(*firsts).dropna(subset="src_id")
+
     def numbered(self, members: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
-        """Give materialized `members` their bands and ids above `after`; also returns the last id given."""
+        """Give `members`, which are read twice, their bands and ids above `after`; also returns the last id."""
         arrival = Numbering.of(members, "src_id")
         numbered = arrival.apply(members, self.id_column, after)
         return numbered.select("*", *(bands.label() for bands in self.bands)), after + arrival.row_count
 
-    @scratch_scope()
-    def rebuild(self, release: Release, rows: DataFrame) -> DataFrame:
-        """Replace the table by the members that occur in the cleaned `rows`, and return it."""
-        firsts = (F.min(name).alias(name) for name in ("src_id", "ingestion_ts"))
-        members, _ = self.numbered(materialize(self.appearances(rows).groupBy(*self.key).agg(*firsts)))
-        return release.replace(self.table, members)
+    def replace(self, release: Release, members: DataFrame) -> DataFrame:
+        """Make `members`, numbered from 1, the whole table, and return it."""
+        numbered, _ = self.numbered(members)
+        return release.replace(self.table, numbered)
 
     def ids(self, stored: DataFrame) -> DataFrame:
         """One id per natural key of a table that may hold anything. Of several ids the smallest counts."""
@@ -136,6 +148,15 @@ def start_from_standing(warehouse: TableStore, data_dir: str) -> None:
                 release.attach(name, table_path(data_dir, STANDING_TABLES[name]))
 
 
+def take_census(enriched: DataFrame) -> DataFrame:
+    """The first src_id and the `row_count` per batch, region and block of src_ids.
+
+    The regions, the batches and the facts' ids all follow from this small table, so they share one scan.
+    """
+    groups = enriched.groupBy("batch_ts", "region", block_of("src_id").alias("block"))
+    return materialize(groups.agg(F.min("src_id").alias("src_id"), F.count("*").alias("row_count")))
+
+
 def claim_facts(
     enriched: DataFrame,
     arrival: Numbering,
@@ -159,13 +180,17 @@ def claim_facts(
 def replace_star(release: Release, enriched: DataFrame, run_time: datetime) -> StarCounts:
     """Write both dimensions and then the facts into `release`, and raise unless the result is sound."""
     release.create(STAR_SCHEMAS)
-    release.notes.pop(LOADED_BATCHES, None)
-    customers, regions, arrival = in_parallel(
+    people, census = in_parallel(
+        release.spark, lambda: materialize(CUSTOMER_DIMENSION.members(enriched)), lambda: take_census(enriched)
+    )
+    customers, regions, arrival, batches = in_parallel(
         release.spark,
-        lambda: CUSTOMER_DIMENSION.rebuild(release, enriched),
-        lambda: REGION_DIMENSION.rebuild(release, enriched),
-        lambda: Numbering.of(enriched, "src_id"),
+        lambda: CUSTOMER_DIMENSION.replace(release, people),
+        lambda: REGION_DIMENSION.replace(release, REGION_DIMENSION.members(census)),
+        lambda: Numbering.of(census, "src_id", weight="row_count"),
+        lambda: batch_times(census),
     )
+    release.notes[LOADED_BATCHES] = batches
     release.replace(FACTS, claim_facts(enriched, arrival, customers, regions, run_time))
     counts = count_star(release)
     if counts.bad_ids or counts.orphans or counts.rows[FACTS] != arrival.row_count:
@@ -175,8 +200,10 @@ def replace_star(release: Release, enriched: DataFrame, run_time: datetime) -> S
 
 def count_star(tables: Snapshot) -> StarCounts:
     """Count the stored rows and check the three primary and the two foreign keys, in one query."""
-    owners = {key: tables.read(table) for table, key in PRIMARY_KEYS.items()}
-    audits = audit_ids(owners, dict.fromkeys(FOREIGN_KEYS, owners[PRIMARY_KEYS[FACTS]])).collect()
+    audits = audit_ids(
+        *(ids_in(tables.read(table), owned=[key]) for key, table in FOREIGN_KEYS.items()),
+        ids_in(tables.read(FACTS), owned=[PRIMARY_KEYS[FACTS]], used=list(FOREIGN_KEYS)),
+    ).collect()
     sizes = {audit.key: audit.row_count for audit in audits}
     return StarCounts(
         rows={table: sizes.get(key, 0) for table, key in PRIMARY_KEYS.items()},

@@ -77,7 +77,11 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def keep_region_report(raw_rows: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Publish `REGION_REPORT` anew after each micro-batch. Spark's state holds one row per region."""
+    """Publish `REGION_REPORT` anew after each micro-batch.
+
+    Spark's state holds one row per region, but opens a store per shuffle partition. So start this
+    query for the first time with few of those; the rows are summed before the shuffle anyway.
+    """
     report = raw_rows.groupBy(clean_text("region").alias("region_name")).agg(
         F.count_if(is_valid()).alias("policy_count"),
         F.count_if(~is_valid()).alias("dropped_count"),

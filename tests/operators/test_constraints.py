@@ -1,4 +1,4 @@
-from coverstar.operators.constraints import audit_ids
+from coverstar.operators.constraints import audit_ids, ids_in
 from tests.helpers import frame, rows_of
 
 
@@ -6,7 +6,9 @@ def test_ids_are_audited_across_word_boundaries_and_signs(spark):
     def ids(*values):
         return frame(spark, [(value, value) for value in values], "sound bigint, broken bigint")
 
-    sound = ids(-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1)
-    owners = {"sound": sound, "broken": ids(1, 1, 1, None, 63)}
-    audits = audit_ids(owners, users={"sound": sound, "broken": ids(1, 65, 65, -1, None)})
+    audits = audit_ids(
+        ids_in(ids(-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1), owned=["sound"], used=["sound"]),
+        ids_in(ids(1, 1, 1, None, 63), owned=["broken"]),
+        ids_in(ids(1, 65, 65, -1, None), owned=[], used=["broken"]),
+    )
     assert rows_of(audits) == [("broken", 5, 3, 3), ("sound", 8, 0, 0)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from coverstar.operators import order_statistics
 from coverstar.operators.order_statistics import summarize_tiles, values_at_ranks
 from coverstar.operators.ordered import SLICE, Slices, first_in_group, following, previous, row_number, running_sum
 from tests.helpers import BATCH_TS, assert_same_rows, frame, rows_of, values_of
@@ -64,7 +65,9 @@ def test_a_window_is_planned_and_right_with_as_many_slices_as_a_cluster_has_task
     assert_same_rows(slices.window(many, place=row_number()), many.withColumn("place", plain))
 
 
-def test_values_at_ranks_agree_with_sorting(spark):
+@pytest.mark.parametrize("crowded_rows", [10, 10_000], ids=["drawn cuts", "logarithmic slices"])
+def test_values_at_ranks_agree_with_sorting(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(order_statistics, "CROWDED_ROWS", crowded_rows)
     dice = random.Random(1)
     groups = {"hot": [5.0] * 900 + [dice.random() * 10 for _ in range(1200)], "one": [3.0], None: [2.0, -1e300, 1e300]}
     pairs = [(key, value) for key, group in groups.items() for value in group]
