@@ -59,8 +59,8 @@ def lookup(
 
     A dimension within the broadcast limit is broadcast. Otherwise both sides are shuffled, with
     the rows of each hot key salted over many tasks and its dimension row copied to all of them.
-    The salt is a hash of the row, so a retried task sends every row where it went before. Exact
-    copies of a row share their salt; adaptive execution splits what remains skewed.
+    The salt is a hash of the row and of the partition that it comes from. So a retried task sends
+    every row where it went before, and exact copies travel together only as far as they lay together.
 
     `keys_like` is a cheaper frame with about the same keys as `rows`, to find the hot keys in.
     `salt_by` names columns that tell rows apart, so that the others need not be read for the salt.
@@ -76,10 +76,11 @@ def lookup(
 
     is_hot = key_hash.isin(list(hot))
     salts = F.map_from_arrays(array_literal(hot, LongType()), array_literal(hot.values(), LongType()))[key_hash]
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*(salt_by or rows.columns)), salts)).otherwise(0)
+    row_hash = F.xxhash64(*salt_by) if salt_by else F.xxhash64(*rows.columns, F.spark_partition_id())
+    salt = or_zero(F.when(is_hot, F.pmod(row_hash, salts)))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     # The salted hash leads the join keys, which also lets the sort compare one number, not whole keys.
-    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(or_zero(salt)))
+    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(salt))
     copied = dimension.withColumn(_ROUTE, every_salt).withColumn(_ROUTE, key_hash.bitwiseXOR(F.col(_ROUTE)))
     return join_on(routed, copied, [_ROUTE, *keys], how, null_safe).drop(_ROUTE)
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from coverstar.operators.joins import measured
 from coverstar.small import small_frame
 
-# A block spans 2^16 values, and a group 2^12 blocks.
-BLOCK_BITS = 16
+# A block spans 2^12 values, and a group 2^12 blocks.
+BLOCK_BITS = 12
 GROUP_BITS = 12
 
 _BLOCK, _GROUP, _SIZE, _START = "_block", "_block_group", "_block_size", "_block_start"
@@ -61,7 +61,7 @@ def _block_starts(sizes: DataFrame) -> tuple[DataFrame, int]:
     """From pairs of block and size: the rows before each block, and the rows in all blocks.
 
     As many blocks as fit one group are added up on the spot. If there are more, the starts of their
-    groups are found in the same way, which for 64-bit values ends after three steps at most.
+    groups are found in the same way, which for 64-bit values ends after four steps at most.
     """
     sizes = measured(sizes.toDF(_BLOCK, _SIZE))
     fetched = sorted(sizes.take(2**GROUP_BITS + 1))

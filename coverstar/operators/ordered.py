@@ -31,6 +31,8 @@ MIN_ROWS_PER_SLICE = 2_000
 MIN_THIN_SLICES = 256
 KEYS_DRAWN_PER_SLICE = 32
 MAX_KEYS_DRAWN = 4 * MAX_SLICES
+# The slices of groups reach their tasks by hash, which evens out only if each task gets several.
+GROUPED_SLICES_PER_TASK = 4
 
 _GROUP, _KEY, _CUTS = "_group", "_key", "_cuts"
 
@@ -67,8 +69,9 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), count: int | None = None) -> Slices:
-        """Count `rows` and draw cuts from them in one pass: `count` slices, or one per shuffle task."""
-        wanted = min(count or shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        """Count `rows` and draw cuts from them in one pass: `count` slices, or enough for all shuffle tasks."""
+        per_task = GROUPED_SLICES_PER_TASK if by else 1
+        wanted = min(count or per_task * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         keys = rows.select(_group_hash(by).alias(_GROUP), *order) if by else rows.select(*order)
         row_count, drawn = _draw_sorted(keys, min(wanted * KEYS_DRAWN_PER_SLICE, MAX_KEYS_DRAWN))
         slices = max(1, min(wanted, len(drawn), count or row_count // MIN_ROWS_PER_SLICE))

@@ -32,6 +32,15 @@ def test_a_hot_key_does_not_end_up_in_one_task(spark, no_broadcast):
     assert max(sizes) < 16_000
 
 
+def test_exact_copies_of_a_row_do_not_end_up_in_one_task(spark, no_broadcast):
+    rows = spark.range(0, 80_000, 1, 40).select(F.expr("if(id % 2 = 0, 0, id) AS key"))
+    with setting(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, spark.range(80_000).selectExpr("id AS key", "id AS value"), ["key"])
+        sizes = values_of(joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows")), "rows")
+    assert sum(sizes) == 80_000
+    assert max(sizes) < 20_000
+
+
 def test_only_a_dimension_that_is_known_to_be_small_is_broadcast(spark):
     large = spark.range(5_000_000)
     few = large.select(F.shiftright("id", 20).alias("id")).distinct()

@@ -3,14 +3,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from coverstar.operators import numbering
 from coverstar.operators.numbering import Numbering
 from tests.helpers import frame, plan_of, setting, values_of
 
 _DICE = random.Random(0)
 IDS = {
     "none": [],
-    "around block edges": [-(2**16) - 1, -(2**16), -1, 0, 2**16 - 1, 2**16, 2**28 - 1, 2**28],
+    "around block edges": [edge + step for edge in (-(2**24), -(2**12), 0, 2**12, 2**24) for step in (-1, 0)],
     "dense runs": [start + step for start in (-70_000, 10**11, 3 * 10**11) for step in range(0, 140_000, 37)],
     "spread over 64 bits": [-(2**63), 2**63 - 1, *{_DICE.randrange(-(2**63) + 1, 2**63 - 1) for _ in range(6000)}],
     "more blocks than one group": [step * 40_000 for step in range(-4000, 9000)],
@@ -27,12 +26,11 @@ def test_ids_count_on_without_gaps_in_the_order_of_the_column(spark, case):
     assert arrival.row_count == len(ids)
 
 
-def test_rows_are_shuffled_once_and_spread_over_all_tasks(spark, monkeypatch):
-    monkeypatch.setattr(numbering, "BLOCK_BITS", 8)
-    rows = spark.range(100_000)
+def test_rows_are_shuffled_once_and_spread_over_all_tasks(spark):
+    rows = spark.range(1_000_000)
     with setting(spark, {"spark.sql.adaptive.enabled": "false"}):
         numbered = Numbering.of(rows, "id").apply(rows, "number")
         assert plan_of(numbered).count("Exchange hashpartitioning") == 1
         sizes = values_of(numbered.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows")), "rows")
     assert len(sizes) == 8
-    assert max(sizes) < 20_000
+    assert max(sizes) < 200_000
