@@ -115,11 +115,20 @@ class SharedPath:
 
 
 class OwnFolder(SharedPath):
-    """A folder under a fresh, unique name: the only kind of path that the library removes."""
+    """A folder under a fresh, unique name: the only kind of path that the library removes.
+
+    As a context manager it is removed, with whatever is still in it, when the block ends.
+    """
 
     def __init__(self, parent: SharedPath, label: str):
         super().__init__(parent.spark, parent / f"{label}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

@@ -29,11 +29,13 @@ def load(enriched: DataFrame, warehouse: TableStore, run_time: datetime) -> Star
     Rows without sex or children go to the table `QUARANTINE` instead. Nothing changes unless the
     new star passes its key checks, and then all tables change at once.
     """
+    # Few rows are incomplete; without the hint, every task of the scan would write a tiny file of them.
+    incomplete = enriched.where(~is_loadable()).hint("rebalance")
     with warehouse.release() as release:
         counts, _ = in_parallel(
             warehouse.spark,
             lambda: replace_star(release, enriched.where(is_loadable()), run_time),
-            lambda: release.replace(QUARANTINE, enriched.where(~is_loadable())),
+            lambda: release.replace(QUARANTINE, incomplete),
         )
     log.info("loaded %s: %s", warehouse.path, counts)
     return counts

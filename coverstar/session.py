@@ -21,6 +21,7 @@ SETTINGS = {
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_PARALLEL_STEPS = 8
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit the Spark jobs of independent steps at once, and return their results when all have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    """Run independent steps that wait for Spark or a file system side by side; returns when all have ended."""
+    with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

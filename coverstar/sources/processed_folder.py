@@ -1,5 +1,6 @@
 """The processed layer: one Parquet folder of enriched rows per batch."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,24 @@ from pyspark.sql import functions as F
 
 from coverstar.errors import SourceError
 from coverstar.functions.dates import STAMP_FORMAT
-from coverstar.paths import SharedPath
+from coverstar.paths import OwnFolder, SharedPath
 
 ENRICHED_SCHEMA = """src_id bigint, batch_ts timestamp_ntz,
     age int, sex string, bmi double, children int, smoker string, region string, charges double,
     bmi_category string, age_group string, risk_score double, charges_bucket string,
     ingestion_timestamp string, job_version string"""
 
+# Where the earlier content of a batch that was redone is kept. Spark does not read such a name.
+REPLACED = "_replaced"
+
 _PREFIX = "batch="
 
 
 class ProcessedFolder:
-    """Batches lie in folders named `batch=<stamp>`, so one can be redone without touching the others."""
+    """Batches lie in folders named `batch=<stamp>`, so one can be redone without touching the others.
+
+    A batch is written under a hidden name and then swapped in, so a job that fails keeps the old one.
+    """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath):
         self.spark = spark
@@ -30,13 +37,17 @@ class ProcessedFolder:
 
     def write_batch(self, rows: DataFrame, batch_ts: datetime) -> None:
         """Store `rows` as the one batch of that time, in place of what it held before."""
-        rows.write.mode("overwrite").parquet(str(self.folder_of(batch_ts)))
+        with OwnFolder(self.path, "_incoming") as incoming:
+            rows.write.parquet(str(incoming))
+            self._swap_in(incoming, self.folder_of(batch_ts))
 
     def write_batches(self, rows: DataFrame) -> None:
         """Store all batches that occur in `rows` in one job. Other batches stay as they are."""
         stamp = F.translate(F.col("batch_ts").cast("string"), " -:", "_")
-        writer = rows.withColumn("batch", stamp).write.partitionBy("batch")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(str(self.path))
+        with OwnFolder(self.path, "_incoming") as incoming:
+            rows.withColumn("batch", stamp).write.parquet(str(incoming), partitionBy="batch")
+            for folder in _batch_folders(incoming):
+                self._swap_in(folder, self.path / folder.name)
 
     def read_batch(self, batch_ts: datetime) -> DataFrame:
         folder = self.folder_of(batch_ts)
@@ -45,25 +56,31 @@ class ProcessedFolder:
         return self._read([folder])
 
     def read_newest(self) -> DataFrame:
-        """All data files of the batch that was written last."""
-        folders = self._finished_folders()
-        if not folders:
-            raise SourceError(f"there is no finished batch in {self.path}")
-        return self._read([max(folders, key=lambda folder: (folder.modified_at(), folder.name))])
+        """All data files of the batch with the latest time. Redoing an older batch does not make it the newest."""
+        for folder in reversed(_batch_folders(self.path)):
+            if _is_finished(folder):
+                return self._read([folder])
+        raise SourceError(f"there is no finished batch in {self.path}")
 
     def read_all(self) -> DataFrame:
-        return self._read(self._finished_folders())
-
-    def _finished_folders(self) -> list[SharedPath]:
-        folders = (self.path / name for name in self.path.names() if name.startswith(_PREFIX))
-        return list(filter(_is_finished, folders))
+        return self._read(list(filter(_is_finished, _batch_folders(self.path))))
 
     def _read(self, folders: list[SharedPath]) -> DataFrame:
         reader = self.spark.read.schema(ENRICHED_SCHEMA).option("pathGlobFilter", "*.parquet")
         return reader.parquet(*map(str, folders))
 
+    def _swap_in(self, written: SharedPath, target: SharedPath) -> None:
+        if target.exists():
+            target.move_to(self.path / REPLACED / f"{target.name}-{uuid.uuid4().hex}")
+        written.move_to(target)
+
+
+def _batch_folders(parent: SharedPath) -> list[SharedPath]:
+    """Oldest first, since stamps sort like times."""
+    return [parent / name for name in parent.names() if name.startswith(_PREFIX)]
+
 
 def _is_finished(folder: SharedPath) -> bool:
-    """Spark keeps a `_temporary` folder until a write is committed."""
+    """A batch that another Spark job is writing in place has a `_temporary` folder until it is committed."""
     names = folder.names()
     return "_temporary" not in names and any(name.endswith(".parquet") for name in names)

@@ -14,6 +14,7 @@ own, readers skip it by name and can read all other parts in parallel, as a batc
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from coverstar.operators.joins import lookup, measured
 from coverstar.operators.ordered import SLICE, Slices
 from coverstar.paths import OwnFolder, SharedPath
 from coverstar.scratch import scratch_scope
+from coverstar.session import in_parallel
 from coverstar.sources.csv_lines import header_ids, line_position
 from coverstar.sources.extracts import CSV_SUFFIX, ExtractFile, ExtractSource
 
@@ -55,15 +57,9 @@ class RawFolder(ExtractSource):
         pending = [file for file in files if not self.folder_of(file).exists()]
         if not pending:
             return []
-        incoming = OwnFolder(self.path, "_incoming")
-        try:
+        with OwnFolder(self.path, "_incoming") as incoming:
             _write_parts(source.lines(pending), incoming)
-            for file in pending:
-                written = incoming / f"file_id={file.file_id}"
-                (written / _ORIGIN).create_json(asdict(file))
-                written.move_to(self.folder_of(file))
-        finally:
-            incoming.remove()
+            in_parallel(self.spark, *(partial(self._put_in_place, file, incoming) for file in pending))
         return pending
 
     def files(self) -> list[ExtractFile]:
@@ -93,6 +89,11 @@ class RawFolder(ExtractSource):
         listed = self.listing(files).join(sizes, "file_id", "left")
         return listed.withColumns({name: or_zero(name) for name in ("line_count", "byte_count")})
 
+    def _put_in_place(self, file: ExtractFile, incoming: SharedPath) -> None:
+        written = incoming / f"file_id={file.file_id}"
+        (written / _ORIGIN).create_json(asdict(file))
+        written.move_to(self.folder_of(file))
+
     def _names(self) -> list[str]:
         return [name for name in self.path.names() if name.startswith(_PREFIX) and name.endswith(CSV_SUFFIX)]
 

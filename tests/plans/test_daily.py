@@ -2,6 +2,8 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from coverstar.errors import RetriesExhaustedError, SourceError
 from coverstar.paths import SharedPath
@@ -12,7 +14,7 @@ from coverstar.plans.daily.run import DailyRun
 from coverstar.plans.daily.transform import backfill, redo_batch, transform, transform_latest_file
 from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS
 from coverstar.sources.extracts import ExtractTables
-from coverstar.sources.processed_folder import ProcessedFolder
+from coverstar.sources.processed_folder import REPLACED, ProcessedFolder
 from tests.helpers import BATCH_TS, RUN_TIME, frame, raw_row, rows_of, values_of, write_tables
 
 HEADER = "age,sex,bmi,children,smoker,region,charges"
@@ -101,7 +103,7 @@ def test_the_transform_counts_its_rows_and_a_rerun_replaces_only_its_own_folder(
     for run_time in (BATCH_TS, RUN_TIME, RUN_TIME):
         counts = transform(source, processed, run_time)
     assert (counts.rows_in, counts.rows_valid, counts.rows_dropped) == (5, 4, 1)
-    assert processed.path.names() == ["batch=20260624_120000", "batch=20260625_060000"]
+    assert processed.path.names() == [REPLACED, "batch=20260624_120000", "batch=20260625_060000"]
     assert values_of(processed.read_all(), "batch_ts") == [BATCH_TS] * 4 + [RUN_TIME] * 4
 
 
@@ -115,6 +117,16 @@ def test_redoing_a_batch_replaces_it_even_by_nothing(spark, processed):
     assert values_of(processed.read_all(), "src_id") == [1]
 
 
+def test_a_failed_redo_keeps_the_batch_and_a_redone_one_does_not_become_the_newest(spark, processed):
+    rows = frame(spark, [raw_row(1), raw_row(2, batch_ts=RUN_TIME)], "raw_rows")
+    backfill(rows, processed)
+    with pytest.raises(PySparkException):
+        redo_batch(rows.withColumn("sex", F.raise_error("unreadable").cast("string")), processed, RUN_TIME)
+    redo_batch(rows, processed, BATCH_TS)
+    assert values_of(processed.read_newest(), "src_id") == [2]
+    assert values_of(spark.read.parquet(str(processed.path)), "src_id") == [1, 2]
+
+
 def test_a_half_written_batch_is_not_taken_for_a_finished_one(spark, tmp_path, processed):
     backfill(frame(spark, [raw_row(1), raw_row(2, batch_ts=RUN_TIME)], "raw_rows"), processed)
     (tmp_path / "processed/batch=20260625_060000/_temporary").mkdir()
