@@ -33,6 +33,14 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.when(denominator > 0, as_column(numerator).cast("double") / denominator.cast("double"))
 
 
+def round_to_hundredths(value: Column) -> Column:
+    """Exactly `F.round(value, 2)` for a double, but only near a tie by that function's slow way through text."""
+    scaled = value * 100
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.4999) & (F.abs(scaled) < 1e9)
+    return F.when(is_clear, nearest / 100).otherwise(F.round(value, 2))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import first_match
+from coverstar.functions.numbers import round_to_hundredths
 
 
 @dataclass(frozen=True)
@@ -50,4 +51,4 @@ def risk_terms() -> dict[str, Column]:
 def risk_score() -> Column:
     """The weighted sum of the risk terms, rounded half up to two decimals."""
     first, *others = (term * RISK_WEIGHTS[name] for name, term in risk_terms().items())
-    return F.round(sum(others, first), 2).alias("risk_score")
+    return round_to_hundredths(sum(others, first)).alias("risk_score")

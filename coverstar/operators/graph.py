@@ -28,7 +28,8 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     while not closed[-1].isEmpty() and not state.where(is_open).isEmpty():
         everyone = reduce(DataFrame.union, closed[:-1], state)
         ahead = everyone.toDF("root", "next_root", "further", "next_dangling")
-        jumped = lookup(state.where(is_open), ahead, ["root"])
+        # Every open node has a match. An inner join lets Spark broadcast them once they are few.
+        jumped = lookup(state.where(is_open), ahead, ["root"], "inner")
         state = materialize(
             jumped.select("node", "next_root", F.col("depth") + F.col("further"), "next_dangling").toDF(*state.columns)
         )

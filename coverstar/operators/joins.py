@@ -40,10 +40,8 @@ def measured(dimension: DataFrame) -> DataFrame:
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """An equi-join that keeps the left key columns; with `null_safe`, null matches null."""
-    theirs = {key: f"_their_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    condition = F.expr(" AND ".join(f"`{ours}` {equals} `{their}`" for ours, their in theirs.items()))
-    return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    renamed, same_keys = _pair_up(other, keys, null_safe)
+    return rows.join(renamed, same_keys, how).drop(*map(_theirs, keys))
 
 
 def lookup(
@@ -77,12 +75,31 @@ def lookup(
     is_hot = key_hash.isin(list(hot))
     salts = F.map_from_arrays(array_literal(hot, LongType()), array_literal(hot.values(), LongType()))[key_hash]
     row_hash = F.xxhash64(*salt_by) if salt_by else F.xxhash64(*rows.columns, F.spark_partition_id())
-    salt = or_zero(F.when(is_hot, F.pmod(row_hash, salts)))
+    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(or_zero(F.when(is_hot, F.pmod(row_hash, salts)))))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    # The salted hash leads the join keys, which also lets the sort compare one number, not whole keys.
-    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(salt))
     copied = dimension.withColumn(_ROUTE, every_salt).withColumn(_ROUTE, key_hash.bitwiseXOR(F.col(_ROUTE)))
-    return join_on(routed, copied, [_ROUTE, *keys], how, null_safe).drop(_ROUTE)
+    return _join_by_route(routed, copied, keys, how, null_safe)
+
+
+def _join_by_route(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    """Shuffle and sort by the salted hash alone, which is one number, and compare the keys only on a match."""
+    if not null_safe:
+        other = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    renamed, same_keys = _pair_up(other.withColumnRenamed(_ROUTE, _theirs(_ROUTE)), keys, null_safe)
+    # Inside `greatest`, the optimizer does not turn the comparison into further join keys.
+    matches = (F.col(_ROUTE) == F.col(_theirs(_ROUTE))) & F.greatest(same_keys, F.lit(False))
+    return rows.join(renamed, matches, how).drop(_ROUTE, *map(_theirs, (_ROUTE, *keys)))
+
+
+def _pair_up(other: DataFrame, keys: Sequence[str], null_safe: bool) -> tuple[DataFrame, Column]:
+    """The right side of a join with its keys renamed, and the condition that they equal those on the left."""
+    equals = "<=>" if null_safe else "="
+    same_keys = F.expr(" AND ".join(f"`{key}` {equals} `{_theirs(key)}`" for key in keys))
+    return other.withColumnsRenamed({key: _theirs(key) for key in keys}), same_keys
+
+
+def _theirs(key: str) -> str:
+    return f"_their_{key}"
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType
 from coverstar.operators.joins import lookup
 from coverstar.operators.ordered import SLICE, Slices, thin_slice_count
 from coverstar.scratch import materialize
-from coverstar.small import array_literal
+from coverstar.small import array_literal, collect_small
 
 # A slice is crowded if it has more than this many rows, and this many times its even share of its group.
 CROWDED_ROWS = 50_000
@@ -66,22 +66,25 @@ def summarize_tiles(rows: DataFrame, order: Sequence[str], tiles: int, *aggregat
     """Aggregate stretches of rows that each lie within one of `tiles` equally large groups.
 
     Returns `tile`, from 1, with the `row_count` and the `aggregates` of each stretch, for the caller
-    to add up per tile. The order must have no ties. A slice inside a tile is one stretch; only a
-    slice that a border runs through is kept row by row.
+    to add up per tile. The order must have no ties. A slice inside a tile is one stretch; only the
+    slices in which a tile begins are sorted and divided.
     """
     slices = Slices.of(rows, order, count=thin_slice_count(rows.sparkSession))
-    sliced = slices.assign(rows)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    sliced, measures = slices.assign(rows), (F.count("*").alias("row_count"), *aggregates)
+    summaries = materialize(sliced.groupBy(SLICE).agg(*measures))
+    sizes = dict(collect_small(summaries.select(SLICE, "row_count"), "slices"))
     *starts, size = itertools.accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=0)
-    # The slices that hold the first row of some tile.
-    split = [bisect.bisect_right(starts, -(-size * tile // tiles)) - 1 for tile in range(tiles)]
-
-    places = {f"_place_{name}": F.when(F.col(SLICE).isin(split), F.col(name)) for name in order}
-    stretches = sliced.withColumns(places).groupBy(SLICE, *places).agg(F.count("*").alias("row_count"), *aggregates)
-    within_slice = F.sum("row_count").over(Window.partitionBy(SLICE).orderBy(*places))
-    ranked = stretches.withColumn("_rank", F.get(array_literal(starts, LongType()), SLICE) + within_slice)
-    tile = F.expr(f"int({tiles} * (_rank - 1) DIV {max(size, 1)}) + 1")
-    return ranked.withColumn("tile", tile).drop(SLICE, "_rank", *places)
+
+    tile_starts = [(size * tile + tiles - 1) // tiles for tile in range(tiles)]
+    is_divided = F.col(SLICE).isin([bisect.bisect_right(starts, start) - 1 for start in tile_starts])
+    slice_start = F.get(array_literal(starts, LongType()), SLICE)
+    place_in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    tile = F.expr(f"int({tiles} * _before DIV {max(size, 1)}) + 1").alias("tile")
+
+    divided = sliced.where(is_divided).withColumn("_before", slice_start + place_in_slice - 1)
+    parts = divided.groupBy(tile).agg(*measures)
+    whole = summaries.where(~is_divided).withColumn("_before", slice_start).select("*", tile)
+    return parts.union(whole.select(parts.columns))
 
 
 def _log_scale(value: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.dates import month_number, month_of
 from coverstar.functions.numbers import money_total, ratio
+from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import (
     asks_for_money,
     distinct_claims,
@@ -14,6 +15,7 @@ from coverstar.operators.feeds import (
     latest_policies,
     policies_on_cover,
 )
+from coverstar.operators.joins import lookup, measured
 from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.sources.tables import read_table
 
@@ -21,24 +23,19 @@ TRAILING_MONTHS = 12
 
 
 def loss_ratios(payments: DataFrame, claims: DataFrame, records: DataFrame) -> DataFrame:
-    """Premiums, claims and their ratio per month and the policies' present region; null if that is unknown.
-
-    Money is summed per policy and month before regions are looked up, so a group policy is a few rows.
-    """
+    """Premiums, claims and their ratio per month and the policies' present region; null if that is unknown."""
     paid = distinct_payments(
         payments.dropna(subset="amount"), "policy_id", month_of("paid_at").alias("month_start"), "amount"
     )
     claimed = distinct_claims(
         claims.where(asks_for_money()), "policy_id", month_of("reported_at").alias("month_start"), "claim_amount"
     )
+    money = stacked([paid, claimed]).dropna(subset="month_start")
+    regions = measured(latest_policies(records, "region").select("policy_id", "region"))
     months = (
-        paid.unionByName(claimed, allowMissingColumns=True)
-        .dropna(subset="month_start")
-        .groupBy("policy_id", "month_start")
-        .agg(F.sum("amount").alias("premiums"), F.sum("claim_amount").alias("claims"))
-        .join(latest_policies(records, "region"), "policy_id", "left")
+        lookup(money, regions, ["policy_id"], keys_like=stacked([payments, claims]))
         .groupBy("region", "month_start")
-        .agg(money_total("premiums").alias("premium_total"), money_total("claims").alias("claim_total"))
+        .agg(money_total("amount").alias("premium_total"), money_total("claim_amount").alias("claim_total"))
     )
     trailing = Window.partitionBy("region").orderBy(month_number("month_start")).rangeBetween(1 - TRAILING_MONTHS, 0)
     return months.withColumns(

@@ -6,9 +6,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverstar.functions.columns import holds
 from coverstar.functions.numbers import ratio
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, risk_score, smokes
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid
+from coverstar.operators.joins import lookup, measured
 from coverstar.operators.order_statistics import summarize_tiles
 from coverstar.sources.tables import read_table
 
@@ -34,27 +36,40 @@ def smoker_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_risk_customers(spark: SparkSession, data_dir: str, per_region: int = 100) -> DataFrame:
-    """List the customers with the highest risk score in each region, for underwriters to look at first.
+def riskiest_customers(rows: DataFrame, per_region: int) -> DataFrame:
+    """The top customers of each region in the cleaned rows; among equal scores, those who came first.
 
-    Returns one row per region and place; among equal scores, those who came first rank higher. Spark
-    applies the limit in every task before the shuffle, so a large region is never sorted whole.
+    They are among the holders of the region's top distinct scores, which a first scan finds from next
+    to no shuffled data. Spark applies both limits in every task, so no region is sorted whole.
     """
+    scored = rows.select("*", risk_score())
+    by_score = Window.partitionBy("region").orderBy(F.desc("risk_score"))
+    scores = scored.select("region", "risk_score").distinct().withColumn("place", F.row_number().over(by_score))
+    bars = scores.where(F.col("place") <= per_region).groupBy("region").agg(F.min("risk_score").alias("bar"))
     customers = (
-        clean_valid(read_table(spark, data_dir, "raw_rows"))
-        .groupBy("region", *CUSTOMER_KEY)
+        lookup(scored, measured(bars), ["region"], salt_by=["src_id"])
+        .where(holds(F.col("risk_score") >= F.col("bar")))
+        .groupBy("region", "risk_score", *CUSTOMER_KEY)
         .agg(
             F.min("src_id").alias("first_src_id"),
             F.count("*").alias("row_count"),
             F.max("charges").alias("max_charges"),
         )
-        .select("*", risk_score())
     )
     place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("risk_score"), "first_src_id"))
     ranked = customers.select("region", place.alias("place"), "first_src_id", "risk_score", "row_count", "max_charges")
     return ranked.where(F.col("place") <= per_region)
 
 
+def top_risk_customers(spark: SparkSession, data_dir: str, per_region: int = 100) -> DataFrame:
+    """List the customers with the highest risk score in each region, for underwriters to look at first.
+
+    Returns one row per region and place. A customer is named by its first src_id in that region, and
+    comes with its number of rows and its highest charges there.
+    """
+    return riskiest_customers(clean_valid(read_table(spark, data_dir, "raw_rows")), per_region)
+
+
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the risk score: if it is any good, the charges rise from its lowest tenth of rows to its highest.
 
