@@ -5,23 +5,23 @@ wanted rank, and only their rows are shuffled and sorted. The input is scanned m
 must be repeatable.
 """
 
-import bisect
-import itertools
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from coverstar.operators.joins import lookup
-from coverstar.operators.ordered import SLICE, Slices, thin_slice_count
+from coverstar.operators.joins import join_on, lookup
+from coverstar.operators.ordered import SLICE, Slices, row_number, thin_slice_count
 from coverstar.scratch import materialize
-from coverstar.small import array_literal, collect_small
 
 # A slice is crowded if it has more than this many rows, and this many times its even share of its group.
 CROWDED_ROWS = 50_000
 CROWDED_FACTOR = 16
+# The bins from which tiles are put together are about a thousandth of their value wide.
+TILE_RESOLUTION = 4096
+
+_BIN = "_bin"
 
 
 def values_at_ranks(
@@ -66,24 +66,26 @@ def summarize_tiles(rows: DataFrame, order: Sequence[str], tiles: int, *aggregat
     """Aggregate stretches of rows that each lie within one of `tiles` equally large groups.
 
     Returns `tile`, from 1, with the `row_count` and the `aggregates` of each stretch, for the caller
-    to add up per tile. The order must have no ties. A slice inside a tile is one stretch; only the
-    slices in which a tile begins are sorted and divided.
+    to add up per tile. The order must begin with a non-null number and have no ties. A bin of that
+    number that lies inside a tile is one stretch; only the bins that a border runs through are sorted.
     """
-    slices = Slices.of(rows, order, count=thin_slice_count(rows.sparkSession))
-    sliced, measures = slices.assign(rows), (F.count("*").alias("row_count"), *aggregates)
-    summaries = materialize(sliced.groupBy(SLICE).agg(*measures))
-    sizes = dict(collect_small(summaries.select(SLICE, "row_count"), "slices"))
-    *starts, size = itertools.accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=0)
-
-    tile_starts = [(size * tile + tiles - 1) // tiles for tile in range(tiles)]
-    is_divided = F.col(SLICE).isin([bisect.bisect_right(starts, start) - 1 for start in tile_starts])
-    slice_start = F.get(array_literal(starts, LongType()), SLICE)
-    place_in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    tile = F.expr(f"int({tiles} * _before DIV {max(size, 1)}) + 1").alias("tile")
-
-    divided = sliced.where(is_divided).withColumn("_before", slice_start + place_in_slice - 1)
-    parts = divided.groupBy(tile).agg(*measures)
-    whole = summaries.where(~is_divided).withColumn("_before", slice_start).select("*", tile)
+
+    def tile_after(rows_before: str) -> Column:
+        return F.expr(f"int({tiles} * ({rows_before}) DIV _all) + 1")
+
+    binned = rows.withColumn(_BIN, F.floor(_log_scale(order[0]) * TILE_RESOLUTION))
+    measures, size = (F.count("*").alias("row_count"), *aggregates), F.col("row_count")
+    # The range of doubles bounds the number of bins, so these two windows are small.
+    places = {"_start": F.sum(size).over(Window.orderBy(_BIN)) - size, "_all": F.sum(size).over(Window.partitionBy())}
+    bins = materialize(binned.groupBy(_BIN).agg(*measures).withColumns(places))
+    is_divided = tile_after("_start") < tile_after("_start + row_count - 1")
+
+    # There are fewer divided bins than tiles, but one of them may hold any share of the rows.
+    borders = F.broadcast(bins.where(is_divided).select(_BIN, "_start", "_all"))
+    divided = materialize(join_on(binned, borders, [_BIN], "inner", null_safe=True))
+    ranked = Slices.of(divided, order, by=[_BIN]).window(divided, _place=row_number())
+    parts = ranked.groupBy(tile_after("_start + _place - 1").alias("tile")).agg(*measures)
+    whole = bins.where(~is_divided).withColumn("tile", tile_after("_start"))
     return parts.union(whole.select(parts.columns))
 
 
