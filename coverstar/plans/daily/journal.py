@@ -21,6 +21,7 @@ class RunJournal:
         self.retry_delay_seconds = retry_delay_seconds
 
     def attempts(self, stage: str) -> int:
+        """How often the stage has been started, by this process or any other."""
         return sum(name.startswith(f"{stage}.started.") for name in self.folder.names())
 
     def is_finished(self, stage: str) -> bool:

@@ -43,6 +43,7 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score(terms)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as a table in `COEFFICIENT_SCHEMA`, to be stored."""
         rows = (
             {"term": name, "coefficient": coefficient, "training_mean": self.means[name]}
             for name, coefficient in self.coefficients.items()
@@ -51,6 +52,7 @@ class LinearModel:
 
     @classmethod
     def from_frame(cls, coefficients: DataFrame) -> LinearModel:
+        """The model that `to_frame` described."""
         rows = collect_small(coefficients, "coefficients")
         return cls({row.term: row.coefficient for row in rows}, {row.term: row.training_mean for row in rows})
 

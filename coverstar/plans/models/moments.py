@@ -39,6 +39,7 @@ def moments_of(columns: Sequence[str]) -> Column:
 
 
 def read_moments(summary: Row) -> Moments:
+    """The result of `moments_of` as arrays."""
     size = len(summary.means)
     if not summary.rows:
         return Moments(0, np.zeros(size), np.zeros((size, size)))
@@ -73,6 +74,7 @@ def feature_moments(rows: DataFrame, features: Mapping[str, Column]) -> Moments:
 
 
 def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    """The symmetric matrix whose upper triangle is given row by row."""
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = upper_triangle
     return matrix + np.triu(matrix, 1).T

@@ -46,9 +46,11 @@ def riskiest_customers(rows: DataFrame, per_region: int) -> DataFrame:
     by_score = Window.partitionBy("region").orderBy(F.desc("risk_score"))
     scores = scored.select("region", "risk_score").distinct().withColumn("place", F.row_number().over(by_score))
     bars = scores.where(F.col("place") <= per_region).groupBy("region").agg(F.min("risk_score").alias("bar"))
+    # From a bare comparison Spark would infer a null check, and compute every score twice.
+    is_candidate = holds(F.col("risk_score") >= F.col("bar"))
     customers = (
         lookup(scored, measured(bars), ["region"], salt_by=["src_id"])
-        .where(holds(F.col("risk_score") >= F.col("bar")))
+        .where(is_candidate)
         .groupBy("region", "risk_score", *CUSTOMER_KEY)
         .agg(
             F.min("src_id").alias("first_src_id"),

@@ -117,6 +117,7 @@ class CsvFolder(ExtractSource):
 
 
 def newest(files: Sequence[ExtractFile]) -> ExtractFile:
+    """The file whose upload ended last; of several, the one with the greatest id."""
     if not files:
         raise SourceError("there is no raw CSV file")
     return max(files)

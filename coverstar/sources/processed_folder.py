@@ -50,6 +50,7 @@ class ProcessedFolder:
                 self._swap_in(folder, self.path / folder.name)
 
     def read_batch(self, batch_ts: datetime) -> DataFrame:
+        """The rows of one batch, which must be finished."""
         folder = self.folder_of(batch_ts)
         if not _is_finished(folder):
             raise SourceError(f"there is no finished batch in {folder}")
@@ -63,6 +64,7 @@ class ProcessedFolder:
         raise SourceError(f"there is no finished batch in {self.path}")
 
     def read_all(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self._read(list(filter(_is_finished, _batch_folders(self.path))))
 
     def _read(self, folders: list[SharedPath]) -> DataFrame:

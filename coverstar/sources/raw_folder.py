@@ -46,6 +46,7 @@ class RawFolder(ExtractSource):
         return any((self.path / name / _ORIGIN).exists() for name in self._names()[:1])
 
     def folder_of(self, file: ExtractFile) -> SharedPath:
+        """Where a file lands. The id keeps files with equal stamps apart."""
         return self.path / f"{_PREFIX}{file.stamp}_{file.file_id}{CSV_SUFFIX}"
 
     @scratch_scope()

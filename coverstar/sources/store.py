@@ -196,6 +196,7 @@ class TableStore:
         release.publish()
 
     def begin(self) -> Release:
+        """A release that the caller must publish or discard; `release` does that for you."""
         return Release(self.path, self.last_release())
 
     def register_views(self) -> None:

@@ -26,6 +26,7 @@ class Instalments:
         self.stream = reader.parquet(f"{self._folder}/arrived/*")
 
     def deliver(self, number: int) -> None:
+        """Move one instalment into the watched folder. One without rows has no files."""
         instalment = self._folder / f"waiting/{SLICE}={number}"
         if instalment.exists():
             instalment.move_to(self._folder / f"arrived/{number}")

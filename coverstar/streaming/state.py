@@ -50,6 +50,7 @@ class KeyedTable:
         return {self.name: f"{self.columns}, {_VERSION} bigint"}
 
     def current(self, tables: Snapshot) -> DataFrame:
+        """The current row of every key."""
         return self._latest(tables.read(self.name)).drop(_VERSION)
 
     def get(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
