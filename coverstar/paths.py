@@ -84,11 +84,14 @@ class SharedPath:
             stream.close()
 
     def create_json(self, content: Any) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
+        self.create(json.dumps(content, indent=1, default=str).encode())
+
+    def create(self, content: bytes) -> None:
+        """Create this small file so that it appears whole or not at all. It must not exist yet."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
