@@ -18,6 +18,8 @@ FEATURE_BITS = 20
 MAX_SCORE = 40.0
 
 LEARNING_RATE = 1.0
+# Slopes are clipped, or the steep first ones would slow a frequent feature down for good.
+MAX_SLOPE = 4.0
 MIN_EPOCHS = 3
 MIN_UPDATES = 60
 
@@ -135,5 +137,6 @@ def _normalised(matrices: np.ndarray) -> np.ndarray:
 
 def _ascend(values: np.ndarray, slopes: np.ndarray, squares: np.ndarray) -> None:
     moved = np.nonzero(slopes != 0)
-    squares[moved] += slopes[moved] ** 2
-    values[moved] += LEARNING_RATE * slopes[moved] / np.sqrt(squares[moved])
+    clipped = slopes[moved].clip(-MAX_SLOPE, MAX_SLOPE)
+    squares[moved] += clipped**2
+    values[moved] += LEARNING_RATE * clipped / np.sqrt(squares[moved])

@@ -109,18 +109,17 @@ def judge_quality(
 
 
 def _chains(lines: Lines, templates: np.ndarray) -> Chains:
-    """Describe each line by its shape, in coarse steps. Its words play no part, so any language will do."""
-
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.ceil(8 * np.sqrt(part / whole))
+    """Describe each line by its shape. Its words play no part, so any language will do.
 
+    Shares come in fine and in coarse steps, so that one just beyond a step is not quite unknown.
+    """
     characters = (lines.capitals, lines.digits, lines.stops, lines.symbols, lines.others)
+    shares = [count / lines.word_chars for count in characters]
+    shares += [count / lines.words for count in (lines.repeat_words, lines.echoes)]
     features = [
         2 * np.log2(lines.words),
         3 * np.log2(lines.word_chars / lines.words),
-        *(share(count, lines.word_chars) for count in characters),
-        share(lines.repeat_words, lines.words),
-        share(lines.echoes, lines.words),
+        *(np.ceil(steps * np.sqrt(share)) for share in shares for steps in (2, 5, 8)),
         lines.first_kind * len(Kind) + lines.last_kind,
         lines.is_repeat,
         np.isin(lines.hashes, templates),
