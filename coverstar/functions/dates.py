@@ -1,7 +1,7 @@
 """Dates and times. Timestamps are UTC without zone; nothing here depends on the session's zone."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
+def utc_today() -> date:
+    return utc_now().date()
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A constant time that, unlike `F.lit(moment)`, is not shifted by the machine's or the session's zone."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
@@ -31,6 +35,11 @@ def timestamp_text(value: ColumnOrName) -> Column:
     return F.substring_index(as_column(value).cast("string"), ".", 1)
 
 
+def stamp_of(value: ColumnOrName) -> Column:
+    """The time in `STAMP_FORMAT`."""
+    return F.translate(timestamp_text(value), " -:", "_")
+
+
 def day_of(value: ColumnOrName) -> Column:
     return as_column(value).cast("date")
 

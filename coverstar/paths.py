@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timedelta
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from coverstar.errors import SourceError
 
 
+class FileEntry(NamedTuple):
+    """A file as its folder lists it: its bytes, and the time of its last change in UTC without zone."""
+
+    path: SharedPath
+    size: int
+    modified_at: datetime
+
+
 class SharedPath:
     """A path on HDFS, an object store or a local disk. Only metadata goes through this class."""
 
@@ -49,13 +58,21 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
-
-    def modified_at(self) -> datetime:
-        """The time of the last change, in UTC without zone."""
-        millis = self._system.getFileStatus(self._path).getModificationTime()
-        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def files(self) -> list[FileEntry]:
+        """The files in this folder, or this file itself, from one call to the file system."""
+        return [
+            FileEntry(
+                self._at(status.getPath().toString()),
+                status.getLen(),
+                datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
+            )
+            for status in self._system.listStatus(self._path)
+            if status.isFile()
+        ]
 
     def names(self) -> list[str]:
         """The sorted names in this folder; a folder that does not exist has none."""
@@ -68,14 +85,6 @@ class SharedPath:
         matches = self._system.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def starts_with(self, prefix: bytes) -> bool:
-        """Whether the content of this file begins with the given bytes."""
-        stream = self._system.open(self._path)
-        try:
-            return stream.readNBytes(len(prefix)) == prefix
-        finally:
-            stream.close()
-
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:
@@ -84,7 +93,7 @@ class SharedPath:
             stream.close()
 
     def create_json(self, content: Any) -> None:
-        self.create(json.dumps(content, indent=1, default=str).encode())
+        self.create(json.dumps(content, default=str).encode())
 
     def create(self, content: bytes) -> None:
         """Create this small file so that it appears whole or not at all. It must not exist yet."""
@@ -136,5 +145,10 @@ class OwnFolder(SharedPath):
         self._system.delete(self._path, True)
 
 
+def without_globs(path: str | SharedPath) -> str:
+    """Spark's readers take a path for a pattern, and a sender may put any character into a file's name."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 def _hadoop_path(spark: SparkSession, text: str) -> Any:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)

@@ -4,20 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverstar.functions.dates import stamp_of
 from coverstar.scratch import output_folder
 from coverstar.sources.discovery import open_source
-from coverstar.sources.extracts import ExtractFile, ExtractSource
+from coverstar.sources.extracts import ExtractSource
 from coverstar.sources.raw_folder import RawFolder
 
 log = logging.getLogger(__name__)
 
 
-def ingest(source: ExtractSource, raw: RawFolder) -> list[ExtractFile]:
-    """Land the source's files that the raw folder lacks, and return all files of the source."""
+def ingest(source: ExtractSource, raw: RawFolder) -> None:
+    """Land the source's files that the raw folder lacks."""
     files = source.files()
     landed = raw.land(source, files)
     log.info("landed %d of %d source files in %s", len(landed), len(files), raw.path)
-    return files
 
 
 def ingest_raw_files(spark: SparkSession, source: str, raw_dir: str | None = None) -> DataFrame:
@@ -28,4 +28,7 @@ def ingest_raw_files(spark: SparkSession, source: str, raw_dir: str | None = Non
     """
     extracts = open_source(spark, source)
     raw = RawFolder(spark, output_folder(spark, raw_dir, "raw"))
-    return raw.measure(ingest(extracts, raw))
+    ingest(extracts, raw)
+    of_source = extracts.listing().select("file_id", stamp_of("last_modified").alias("stamp"))
+    receipts = raw.receipts().join(of_source, ["file_id", "stamp"], "left_semi")
+    return receipts.select("file_id", "stamp", "line_count", "byte_count")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.errors import CoverstarError
+from coverstar.functions.dates import utc_now
 from coverstar.functions.numbers import total
 from coverstar.operators.combine import stacked
-from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.daily.run import DailyRun
 from coverstar.plans.warehouse.star import FACTS
 from coverstar.scratch import output_folder
@@ -45,7 +45,7 @@ def stage_account(run: DailyRun) -> DataFrame:
     """Per stage of a finished run: how often it was started, and the rows and charges that it stored."""
     rows_and_charges = (F.count("*").alias("rows_out"), F.sum("charges").alias("total_charges"))
     stored = {
-        "ingest": run.raw.measure(run.raw.files()).agg(total("line_count").alias("rows_out")),
+        "ingest": run.raw.receipts().agg(total("line_count").alias("rows_out")),
         "transform": run.processed.read_batch(run.run_time).agg(*rows_and_charges),
         "load": run.warehouse.read(FACTS).agg(*rows_and_charges),
     }
@@ -62,8 +62,8 @@ def daily_run_restart(spark: SparkSession, source: str) -> DataFrame:
     and what it stored in the end: only the load should have been started twice.
     """
     lake = output_folder(spark, None, "drill")
-    extracts = open_source(spark, source)
-    stop_before_facts(DailyRun.in_folder(lake, extracts, DEFAULT_RUN_TIME))
-    resumed = DailyRun.in_folder(lake, extracts, DEFAULT_RUN_TIME)
+    extracts, run_time = open_source(spark, source), utc_now()
+    stop_before_facts(DailyRun.in_folder(lake, extracts, run_time))
+    resumed = DailyRun.in_folder(lake, extracts, run_time)
     resumed.execute()
     return stage_account(resumed)

@@ -7,15 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import timestamp_literal
+from coverstar.functions.dates import timestamp_literal, utc_now
 from coverstar.operators.batches import in_batch, newest_batch
 from coverstar.operators.enrichment import enrich
 from coverstar.operators.validation import is_valid
-from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.scratch import output_folder, scratch_scope
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, parse_lines
 from coverstar.sources.discovery import open_source
-from coverstar.sources.extracts import ExtractSource, newest
+from coverstar.sources.extracts import ExtractSource
 from coverstar.sources.processed_folder import ProcessedFolder
 from coverstar.sources.tables import read_table
 
@@ -43,7 +42,7 @@ def transform(source: ExtractSource, processed: ProcessedFolder, run_time: datet
 
     The rows are counted while they are written, so the file is parsed once.
     """
-    file = newest(source.files())
+    file = source.newest()
     rows = parse_lines(source.body([file])).select(
         F.col("line_id").alias("src_id"), timestamp_literal(run_time).alias("batch_ts"), *EXTRACT_COLUMNS
     )
@@ -57,7 +56,7 @@ def transform(source: ExtractSource, processed: ProcessedFolder, run_time: datet
 
 
 def transform_latest_file(
-    spark: SparkSession, source: str, processed_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, processed_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Validate and enrich the newest CSV file, and store it as the Parquet batch of the run time.
 
@@ -65,6 +64,7 @@ def transform_latest_file(
     this batch and no other. Returns the stored rows, with their bands, risk score and lineage.
     """
     processed = ProcessedFolder(spark, output_folder(spark, processed_dir, "processed"))
+    run_time = run_time or utc_now()
     transform(open_source(spark, source), processed, run_time)
     return processed.read_batch(run_time).drop("src_id", "batch_ts")
 
@@ -79,15 +79,18 @@ def redo_batch(raw_rows: DataFrame, processed: ProcessedFolder, batch_ts: dateti
     processed.write_batch(_enriched(raw_rows.where(in_batch(batch_ts))), batch_ts)
 
 
-def backfill_enriched_batches(spark: SparkSession, data_dir: str, processed_dir: str | None = None) -> DataFrame:
-    """Fill the processed layer from all typed batches, one folder each, and then redo the newest one.
+def backfill_enriched_batches(
+    spark: SparkSession, data_dir: str, processed_dir: str | None = None, rehearse_redo: bool = False
+) -> DataFrame:
+    """Fill the processed layer from all typed batches, one folder each.
 
-    Redoing a batch replaces its folder and touches no other. Returns every enriched row that is stored.
+    `rehearse_redo` then does the newest batch again, which replaces its folder and touches no other.
+    Returns every enriched row that is stored.
     """
     raw_rows = read_table(spark, data_dir, "raw_rows")
     processed = ProcessedFolder(spark, output_folder(spark, processed_dir, "processed"))
     backfill(raw_rows, processed)
-    if batch_ts := newest_batch(raw_rows):
+    if rehearse_redo and (batch_ts := newest_batch(raw_rows)):
         redo_batch(raw_rows, processed, batch_ts)
     return processed.read_all()
 

@@ -1,18 +1,14 @@
 """Looking into the raw CSV files: their rows, their headers and where each line ends up."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.columns import first_match
 from coverstar.functions.numbers import or_zero, total
-from coverstar.functions.text import BYTE_ORDER_MARK
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.validation import is_loadable, is_valid
-from coverstar.sources.csv_lines import EXTRACT_COLUMNS, header_ids, parse_lines
+from coverstar.sources.csv_lines import EXTRACT_COLUMNS, header_names, header_verdict, parse_lines
 from coverstar.sources.discovery import open_source
-from coverstar.sources.extracts import ExtractFile, ExtractSource
+from coverstar.sources.extracts import ExtractSource
 
 
 def read_raw_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -21,27 +17,13 @@ def read_raw_csv(spark: SparkSession, source: str) -> DataFrame:
     Returns one row per line after a file's header. A malformed line fails nothing: its readable fields
     are kept, and it is shown whole in `corrupt_line`.
     """
-    extracts = open_source(spark, source)
-    return parse_lines(extracts.body(extracts.files()).drop("line_id"))
+    return parse_lines(open_source(spark, source).body().drop("line_id"))
 
 
-def file_headers(extracts: ExtractSource, files: Sequence[ExtractFile]) -> DataFrame:
+def file_headers(extracts: ExtractSource) -> DataFrame:
     """Per file its `header_line`, null if it is empty, the cleaned `names` in that line, and a `verdict`."""
-    lines = extracts.lines(files)
-    first_ids = measured(header_ids(lines).withColumnRenamed("header_id", "line_id"))
-    first_lines = lookup(lines, first_ids, ["file_id", "line_id"], "left_semi")
-    headers = extracts.listing(files).join(first_lines, "file_id", "left")
-
-    fields = F.split(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), ",")
-    names = F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit(' \t"'))))
-    expected = F.lit(list(EXTRACT_COLUMNS))
-    verdicts = [
-        (F.isnull("line"), "empty"),
-        (names == expected, "ok"),
-        (F.sort_array(names) == F.sort_array(expected), "reordered"),
-    ]
-    verdict = first_match(verdicts, otherwise="mismatch")
-    return headers.select("file_id", F.col("line").alias("header_line"), names.alias("names"), verdict.alias("verdict"))
+    headers, line = extracts.listing().join(extracts.headers(), "file_id", "left"), F.col("header_line")
+    return headers.select("file_id", line, header_names(line).alias("names"), header_verdict(line).alias("verdict"))
 
 
 def check_csv_headers(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +35,7 @@ def check_csv_headers(spark: SparkSession, source: str) -> DataFrame:
     extracts = open_source(spark, source)
     expected = F.lit(list(EXTRACT_COLUMNS))
     missing = F.size(F.coalesce(F.array_except(expected, "names"), expected))
-    return file_headers(extracts, extracts.files()).withColumn("missing_count", missing).drop("names")
+    return file_headers(extracts).withColumn("missing_count", missing).drop("names")
 
 
 def read_csv_by_header(spark: SparkSession, source: str) -> DataFrame:
@@ -63,12 +45,11 @@ def read_csv_by_header(spark: SparkSession, source: str) -> DataFrame:
     one row per line after a file's header, with a flag for the files that had to be put right.
     """
     extracts = open_source(spark, source)
-    files = extracts.files()
     expected, was_reordered = F.lit(list(EXTRACT_COLUMNS)), F.col("verdict") == "reordered"
     names = F.when(was_reordered, F.col("names")).otherwise(expected)
     places = F.transform(expected, lambda name: F.array_position(names, name).cast("int")).alias("places")
-    layouts = file_headers(extracts, files).select("file_id", was_reordered.alias("was_reordered"), places)
-    body = lookup(extracts.body(files), measured(layouts), ["file_id"])
+    layouts = file_headers(extracts).select("file_id", was_reordered.alias("was_reordered"), places)
+    body = lookup(extracts.body(), measured(layouts), ["file_id"])
     return parse_lines(body, places="places").drop("line_id", "places")
 
 
@@ -79,9 +60,8 @@ def reconcile_layers(spark: SparkSession, source: str) -> DataFrame:
     lines, with the charges of the valid and the loadable ones.
     """
     extracts = open_source(spark, source)
-    files = extracts.files()
-    landed = extracts.lines(files).groupBy("file_id").agg(F.count("*").alias("lines"))
-    rows = parse_lines(extracts.body(files)).withColumn("valid", is_valid())
+    landed = extracts.lines().groupBy("file_id").agg(F.count("*").alias("lines"))
+    rows = parse_lines(extracts.body()).withColumn("valid", is_valid())
     valid, loadable = F.col("valid"), F.col("valid") & is_loadable()
     read = rows.groupBy("file_id").agg(
         F.count("*").alias("rows"),
@@ -90,7 +70,7 @@ def reconcile_layers(spark: SparkSession, source: str) -> DataFrame:
         total("charges", where=valid).alias("charges_valid"),
         total("charges", where=loadable).alias("charges_loadable"),
     )
-    counts = extracts.listing(files).join(landed, "file_id", "left").join(read, "file_id", "left")
+    counts = extracts.listing().join(landed, "file_id", "left").join(read, "file_id", "left")
     return counts.select(
         "file_id",
         or_zero("lines").alias("lines_landed"),

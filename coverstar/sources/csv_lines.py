@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from coverstar.functions.text import is_blank
+from coverstar.functions.columns import first_match
+from coverstar.functions.text import BYTE_ORDER_MARK, is_blank
 
 EXTRACT_SCHEMA = StructType(
     [
@@ -28,6 +29,7 @@ _NUMBER_PATTERNS = {
 _WITH_SURPLUS = r'(?s)\A((?:(?:\s*+"(?:[^"]++|"")*+")?+[^,]*+,){7}).*'
 # The CSV reader fails the whole job on a line with more fields than this.
 _MAX_FIELDS = 20_480
+_POSITIONS_PER_BYTE = 256
 
 _MISSHAPEN = "_misshapen"
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*EXTRACT_COLUMNS, _MISSHAPEN))
@@ -46,6 +48,23 @@ def header_ids(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("line")).groupBy("file_id").agg(F.min("line_id").alias("header_id"))
 
 
+def header_names(header_line: Column) -> Column:
+    """The names in a header, in lower case and without byte order mark, quotes and outer blanks."""
+    fields = F.split(F.regexp_replace(header_line, f"^{BYTE_ORDER_MARK}", ""), ",")
+    return F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit(' \t"'))))
+
+
+def header_verdict(header_line: Column) -> Column:
+    """How a header fits the schema: ok, reordered or mismatch, and empty if there is none."""
+    names, expected = header_names(header_line), F.lit(list(EXTRACT_COLUMNS))
+    verdicts = [
+        (F.isnull(header_line), "empty"),
+        (names == expected, "ok"),
+        (F.sort_array(names) == F.sort_array(expected), "reordered"),
+    ]
+    return first_match(verdicts, otherwise="mismatch")
+
+
 def parse_lines(body: DataFrame, places: str | None = None) -> DataFrame:
     """Replace the column `line` by the columns of `EXTRACT_SCHEMA` and `corrupt_line`; skip blank lines.
 
@@ -72,13 +91,17 @@ def parse_lines(body: DataFrame, places: str | None = None) -> DataFrame:
 
 
 def line_position() -> Column:
-    """A number below 2^48 that grows along each file of a text scan, even if tasks share the file.
+    """A number that grows along each file of a scan, into however many splits the file is cut.
 
-    The upper bits number the file's splits and the lower 33 count the rows of the reading task. The
-    numbers depend on how files are dealt to tasks, so store them before relying on them twice.
+    It orders lines by the byte at which their split starts, and then by the row count of the reading
+    task. Only a task that reads hundreds of whole splits could count into the next split, and that fails.
+    The numbers depend on how files are dealt to tasks, so store them before relying on them twice.
     """
-    split = F.ceil(F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length"))
-    return F.shiftleft(F.least(split, F.lit(2**15 - 1)), 33) + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    start, length, size = (F.col(f"_metadata.file_{name}") for name in ("block_start", "block_length", "size"))
+    row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    stays_in_split = (row < length * _POSITIONS_PER_BYTE) | (start + length == size)
+    failure = F.raise_error("a task reads too many splits; raise spark.sql.files.maxPartitionNum")
+    return row + F.when(stays_in_split, start * _POSITIONS_PER_BYTE).otherwise(failure)
 
 
 def _splittable() -> Column:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from coverstar.sources.extracts import CsvFolder, ExtractSource, ExtractTables
+from coverstar.sources.csv_folder import CsvFolder
+from coverstar.sources.extracts import ExtractSource, ExtractTables
 from coverstar.sources.raw_folder import RawFolder
 from coverstar.sources.tables import has_table
 

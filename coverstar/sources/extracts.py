@@ -1,7 +1,5 @@
-"""Sources of daily CSV extracts: a folder of files, or a listing and a table of their lines."""
+"""Sources of daily CSV extracts, and the one among them that is a listing and a table of lines."""
 
-import hashlib
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,13 +10,14 @@ from pyspark.sql import functions as F
 
 from coverstar.errors import SourceError
 from coverstar.functions.dates import STAMP_FORMAT
-from coverstar.functions.text import BYTE_ORDER_MARK
+from coverstar.functions.text import is_blank
 from coverstar.operators.joins import lookup, measured
+from coverstar.operators.ordered import SLICE, Slices
 from coverstar.paths import SharedPath
-from coverstar.scratch import materialize
-from coverstar.small import collect_small, small_frame
-from coverstar.sources.csv_lines import header_ids, line_position
-from coverstar.sources.tables import SCHEMAS, has_table, read_table
+from coverstar.session import in_parallel
+from coverstar.small import small_frame
+from coverstar.sources.csv_lines import header_ids
+from coverstar.sources.tables import has_table, read_table
 
 # Unfinished uploads end in ".csv.tmp" and marker files in neither.
 CSV_SUFFIX = ".csv"
@@ -37,30 +36,71 @@ class ExtractFile:
         return self.last_modified.strftime(STAMP_FORMAT)
 
 
+# Some files of a source, or None for all of them.
+Selection = Sequence[ExtractFile] | None
+
+
 class ExtractSource(ABC):
     """Something that lists CSV files and gives their lines."""
 
     spark: SparkSession
 
     @abstractmethod
-    def files(self) -> list[ExtractFile]:
-        """The finished CSV files, oldest first."""
+    def listing(self) -> DataFrame:
+        """file_id, object_key and last_modified of the finished CSV files."""
 
     @abstractmethod
-    def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """file_id, line_id and line for every line of the given files. line_id orders a file's lines."""
+    def lines(self, files: Selection = None) -> DataFrame:
+        """file_id, line_id and line for every line of the files. line_id orders a file's lines."""
 
-    def listing(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """file_id and stamp of the given files."""
-        entries = ({"file_id": file.file_id, "stamp": file.stamp} for file in files)
-        return small_frame(self.spark, entries, "file_id bigint, stamp string")
-
-    def body(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """Like `lines`, but only what follows each file's header."""
+    def files(self) -> list[ExtractFile]:
+        """The listing, oldest first, for work that takes a file system call per file anyway."""
+        return sorted(ExtractFile(**row.asDict()) for row in self.listing().collect())
+
+    def newest(self) -> ExtractFile:
+        """The file whose upload ended last; of several, the one with the greatest id."""
+        last = self.listing().orderBy(F.desc("last_modified"), F.desc("file_id")).first()
+        if last is None:
+            raise SourceError("there is no raw CSV file")
+        return ExtractFile(**last.asDict())
+
+    def headers(self) -> DataFrame:
+        """file_id and header_line, the first line that is not blank, of the files that have one."""
+        lines = self.lines()
+        first_ids = measured(header_ids(lines).withColumnRenamed("header_id", "line_id"))
+        first_lines = lookup(lines, first_ids, ["file_id", "line_id"], "left_semi")
+        return first_lines.select("file_id", F.col("line").alias("header_line"))
+
+    def body(self, files: Selection = None) -> DataFrame:
+        """Like `lines`, but only what follows each file's header. Blank lines may be left out."""
         lines = self.lines(files)
         with_header = lookup(lines, measured(header_ids(lines)), ["file_id"], "inner")
         return with_header.where(F.col("line_id") > F.col("header_id")).drop("header_id")
 
+    def copy_parts(self, files: Sequence[ExtractFile], folder: SharedPath) -> dict[int, int]:
+        """Write each file from many tasks as `file_id=ID/part=NNNNN/part-*.txt`, and return its lines by id.
+
+        Part 0 ends with the header, and the other parts follow in the order of their numbers.
+        """
+        lines = self.lines(files)
+        outline = lines.groupBy("file_id").agg(
+            F.count("*").alias("lines"), F.min(F.when(~is_blank("line"), F.col("line_id"))).alias("header_id")
+        )
+        slices, outlines = in_parallel(self.spark, lambda: Slices.of(lines, ["file_id", "line_id"]), outline.collect)
+        headers = small_frame(self.spark, (row.asDict() for row in outlines), "file_id bigint, header_id bigint")
+        part = F.when(F.col("line_id") > F.col("header_id"), F.col(SLICE) + 1).otherwise(0)
+        (
+            lookup(slices.assign(lines), headers, ["file_id"])
+            .withColumn("part", F.lpad(part.cast("string"), 5, "0"))
+            .repartitionById(slices.count, SLICE)
+            .sortWithinPartitions("file_id", "part", "line_id")
+            .select("file_id", "part", "line")
+            .write.option("maxRecordsPerFile", 0)
+            .partitionBy("file_id", "part")
+            .text(str(folder), compression="none", lineSep="\n")
+        )
+        return {row.file_id: row.lines for row in outlines}
+
 
 class ExtractTables(ExtractSource):
     """Extracts held in the tables landed_files and raw_lines of a data folder."""
@@ -73,61 +113,10 @@ class ExtractTables(ExtractSource):
         self._objects = read_table(spark, data_dir, "landed_files").where(F.col("object_key").endswith(CSV_SUFFIX))
         self._lines = read_table(spark, data_dir, "raw_lines")
 
-    def files(self) -> list[ExtractFile]:
-        return sorted(ExtractFile(**row.asDict()) for row in collect_small(self._objects, "source files"))
+    def listing(self) -> DataFrame:
+        return self._objects
 
-    def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
+    def lines(self, files: Selection = None) -> DataFrame:
+        if files is None:
+            return lookup(self._lines, self._objects.select("file_id"), ["file_id"], "left_semi")
         return self._lines.where(F.col("file_id").isin([file.file_id for file in files]))
-
-
-class CsvFolder(ExtractSource):
-    """Extracts that lie in a folder as plain CSV files, or one such file."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._path = SharedPath(spark, path)
-        if not self._path.exists():
-            raise SourceError(f"cannot read {path}")
-
-    def files(self) -> list[ExtractFile]:
-        paths = [self._path / name for name in self._path.names()] if self._path.is_folder() else [self._path]
-        finished = (path for path in paths if path.name.endswith(CSV_SUFFIX) and not path.name.startswith((".", "_")))
-        return sorted(ExtractFile(path.modified_at(), _id_of(path.name), str(path)) for path in finished)
-
-    def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """Lines end at line feeds only, and the byte order mark that the text reader drops is put back."""
-        if not files:
-            return small_frame(self.spark, [], SCHEMAS["raw_lines"])
-        text = self.spark.read.text([_without_globs(file.object_key) for file in files], lineSep="\n")
-        lines = text.select(F.col("_metadata.file_name").alias("name"), line_position().alias("line_id"), "value")
-        # The row count of a task runs on from one file into the next, so a file's first id need not be zero.
-        numbered = materialize(lookup(lines, self._described(files), ["name"], "inner").drop("name"))
-        marked = numbered.where("has_mark").groupBy("file_id").agg(F.min("line_id").alias("marked_id"))
-        mark = F.when(F.col("line_id") == F.col("marked_id"), BYTE_ORDER_MARK).otherwise("")
-        restored = lookup(numbered, measured(marked), ["file_id"]).withColumn("line", F.concat(mark, "value"))
-        return restored.select("file_id", "line_id", "line")
-
-    def _described(self, files: Sequence[ExtractFile]) -> DataFrame:
-        paths = {file.file_id: SharedPath(self.spark, file.object_key) for file in files}
-        entries = (
-            {"name": path.encoded_name, "file_id": file_id, "has_mark": path.starts_with(BYTE_ORDER_MARK.encode())}
-            for file_id, path in paths.items()
-        )
-        return small_frame(self.spark, entries, "name string, file_id bigint, has_mark boolean")
-
-
-def newest(files: Sequence[ExtractFile]) -> ExtractFile:
-    """The file whose upload ended last; of several, the one with the greatest id."""
-    if not files:
-        raise SourceError("there is no raw CSV file")
-    return max(files)
-
-
-def _id_of(name: str) -> int:
-    """A positive 63-bit id that stays the same from run to run."""
-    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) >> 1
-
-
-def _without_globs(path: str) -> str:
-    """Spark takes a path for a pattern, and a sender may put any character into a file's name."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

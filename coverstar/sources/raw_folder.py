@@ -3,35 +3,40 @@
 A file may be far larger than one task should write, so it lands as a folder of parts:
 
     extract_20260618_060036_101.csv/
-        _source.json        where and when the file came from
+        receipt.json        where and when the file came from, and its lines and bytes
         part=00000/         the header, with any blank lines before it
         part=00001/ ...     the remaining lines, in order
 
 Concatenated in name order the parts are the file, byte for byte. With the header in a part of its
 own, readers skip it by name and can read all other parts in parallel, as a batch or as a stream.
+LF, CRLF and CR each end a line.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.numbers import or_zero
-from coverstar.operators.joins import lookup, measured
-from coverstar.operators.ordered import SLICE, Slices
-from coverstar.paths import OwnFolder, SharedPath
+from coverstar.errors import SourceError
+from coverstar.functions.dates import stamp_of
+from coverstar.paths import OwnFolder, SharedPath, without_globs
 from coverstar.scratch import scratch_scope
 from coverstar.session import in_parallel
-from coverstar.sources.csv_lines import header_ids, line_position
-from coverstar.sources.extracts import CSV_SUFFIX, ExtractFile, ExtractSource
+from coverstar.sources.csv_folder import first_lines
+from coverstar.sources.csv_lines import line_position
+from coverstar.sources.extracts import CSV_SUFFIX, ExtractFile, ExtractSource, Selection
+from coverstar.sources.tables import SCHEMAS
+
+FILES_PER_JOB = 10_000
 
 _PREFIX = "extract_"
-_ORIGIN = "_source.json"
+_RECEIPT = "receipt.json"
 _PATH = "_metadata.file_path"
-_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "part-*.txt"}
+_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "part-*.txt"}
 
 
 class RawFolder(ExtractSource):
@@ -43,7 +48,7 @@ class RawFolder(ExtractSource):
 
     def has_files(self) -> bool:
         """Whether anything has landed here, which tells a raw folder from a folder of plain CSV files."""
-        return any((self.path / name / _ORIGIN).exists() for name in self._names()[:1])
+        return any((self.path / name / _RECEIPT).exists() for name in self._names()[:1])
 
     def folder_of(self, file: ExtractFile) -> SharedPath:
         """Where a file lands. The id keeps files with equal stamps apart."""
@@ -51,71 +56,73 @@ class RawFolder(ExtractSource):
 
     @scratch_scope()
     def land(self, source: ExtractSource, files: Sequence[ExtractFile]) -> list[ExtractFile]:
-        """Copy those of `files` that are not here yet, all in one job, and return them.
+        """Copy those of `files` that are not here yet, many in one job, and return them.
 
         They are written to a hidden folder and renamed into place, so a name appears only when whole.
         """
-        pending = [file for file in files if not self.folder_of(file).exists()]
-        if not pending:
-            return []
-        with OwnFolder(self.path, "_incoming") as incoming:
-            _write_parts(source.lines(pending), incoming)
-            in_parallel(self.spark, *(partial(self._put_in_place, file, incoming) for file in pending))
+        landed = set(self._names())
+        pending = [file for file in files if self.folder_of(file).name not in landed]
+        for some in batched(pending, FILES_PER_JOB):
+            with OwnFolder(self.path, "_incoming") as incoming:
+                lines = source.copy_parts(some, incoming)
+                moves = (partial(self._put_in_place, file, incoming, lines.get(file.file_id, 0)) for file in some)
+                in_parallel(self.spark, *moves)
         return pending
 
-    def files(self) -> list[ExtractFile]:
-        origins = [(self.path / name / _ORIGIN).read_json() for name in self._names()]
-        return sorted(
-            ExtractFile(datetime.fromisoformat(origin["last_modified"]), origin["file_id"], origin["object_key"])
-            for origin in origins
+    def listing(self) -> DataFrame:
+        return self.receipts().select("file_id", "object_key", "last_modified")
+
+    def receipts(self) -> DataFrame:
+        """The listing, with the stamp of each file and the line_count and byte_count of its copy."""
+        reader = self.spark.read.schema(f"{SCHEMAS['landed_files']}, line_count bigint, byte_count bigint")
+        receipts = reader.options(recursiveFileLookup="true", pathGlobFilter=_RECEIPT).json(self._patterns(None))
+        return receipts.withColumn("stamp", stamp_of("last_modified"))
+
+    def newest(self) -> ExtractFile:
+        """Names sort by time, so only the receipts of the last second are read."""
+        names = self._names()
+        if not names:
+            raise SourceError("there is no raw CSV file")
+        last_second = names[-1].rpartition("_")[0]
+        receipts = [(self.path / name / _RECEIPT).read_json() for name in names if name.startswith(last_second)]
+        return max(
+            ExtractFile(datetime.fromisoformat(receipt["last_modified"]), receipt["file_id"], receipt["object_key"])
+            for receipt in receipts
         )
 
-    def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
+    def lines(self, files: Selection = None) -> DataFrame:
         return _with_line_ids(self._read(files))
 
-    def body(self, files: Sequence[ExtractFile]) -> DataFrame:
+    def headers(self) -> DataFrame:
+        return first_lines(self._read(None).where(_part() == 0), _file_id())
+
+    def body(self, files: Selection = None) -> DataFrame:
         return _with_line_ids(self._read(files).where(_part() > 0))
 
+    def copy_parts(self, files: Sequence[ExtractFile], folder: SharedPath) -> dict[int, int]:
+        raise SourceError(f"{self.path} holds files that have landed already; copy the folder to move them")
+
     def stream_body(self) -> DataFrame:
         """file_id and line of what follows the header of each file, as the files land."""
-        text = self.spark.readStream.options(**_READ_OPTIONS).text(f"{self.path}/{_PREFIX}*{CSV_SUFFIX}")
+        text = self.spark.readStream.options(**_READ_OPTIONS).text(f"{without_globs(self.path)}/{_PREFIX}*{CSV_SUFFIX}")
         return text.where(_part() > 0).select(_file_id().alias("file_id"), F.col("value").alias("line"))
 
-    def measure(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """file_id, stamp, line_count and byte_count of the given files, as found in this folder."""
-        parts = self._read(files).groupBy(_PATH, "_metadata.file_size").count()
-        sizes = parts.groupBy(_file_id("file_path").alias("file_id")).agg(
-            F.sum("count").alias("line_count"), F.sum("file_size").alias("byte_count")
-        )
-        listed = self.listing(files).join(sizes, "file_id", "left")
-        return listed.withColumns({name: or_zero(name) for name in ("line_count", "byte_count")})
-
-    def _put_in_place(self, file: ExtractFile, incoming: SharedPath) -> None:
+    def _put_in_place(self, file: ExtractFile, incoming: SharedPath, line_count: int) -> None:
         written = incoming / f"file_id={file.file_id}"
-        (written / _ORIGIN).create_json(asdict(file))
+        counts = {"line_count": line_count, "byte_count": written.size() if line_count else 0}
+        (written / _RECEIPT).create_json(asdict(file) | {"last_modified": file.last_modified.isoformat()} | counts)
         written.move_to(self.folder_of(file))
 
     def _names(self) -> list[str]:
         return [name for name in self.path.names() if name.startswith(_PREFIX) and name.endswith(CSV_SUFFIX)]
 
-    def _read(self, files: Sequence[ExtractFile]) -> DataFrame:
-        return self.spark.read.options(**_READ_OPTIONS).text([str(self.folder_of(file)) for file in files])
-
+    def _patterns(self, files: Selection) -> list[str]:
+        if files is None:
+            return [without_globs(self.path)] if self.path.exists() else []
+        return [without_globs(self.folder_of(file)) for file in files]
 
-def _write_parts(lines: DataFrame, folder: SharedPath) -> None:
-    """Write consecutive stretches of each file from many tasks, one text file per part."""
-    slices = Slices.of(lines, ["file_id", "line_id"])
-    located = lookup(slices.assign(lines), measured(header_ids(lines)), ["file_id"])
-    part = F.when(F.col("line_id") > F.col("header_id"), F.col(SLICE) + 1).otherwise(0)
-    (
-        located.withColumn("part", F.lpad(part.cast("string"), 5, "0"))
-        .repartitionById(slices.count, SLICE)
-        .sortWithinPartitions("file_id", "part", "line_id")
-        .select("file_id", "part", "line")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_id", "part")
-        .text(str(folder), compression="none", lineSep="\n")
-    )
+    def _read(self, files: Selection) -> DataFrame:
+        return self.spark.read.options(**_READ_OPTIONS).text(self._patterns(files))
 
 
 def _with_line_ids(text: DataFrame) -> DataFrame:
@@ -127,6 +134,6 @@ def _part() -> Column:
     return F.substring(F.substring_index(_PATH, "=", -1), 1, 5).cast("bigint")
 
 
-def _file_id(path: str = _PATH) -> Column:
-    name = F.substring_index(F.substring_index(path, "/", -3), CSV_SUFFIX, 1)
+def _file_id() -> Column:
+    name = F.substring_index(F.substring_index(_PATH, "/", -3), CSV_SUFFIX, 1)
     return F.substring_index(name, "_", -1).cast("bigint")

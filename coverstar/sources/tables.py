@@ -10,6 +10,8 @@ SCHEMAS = {
     "raw_lines": "line_id bigint, file_id bigint, line string",
     "raw_rows": """src_id bigint, file_id bigint, batch_ts timestamp_ntz,
         age int, sex string, bmi double, children int, smoker string, region string, charges double""",
+    # The files that branch offices deliver, with their exact bytes.
+    "csv_uploads": "file_id bigint, object_key string, last_modified timestamp_ntz, content binary",
     # Hand-kept expectations on raw_rows.
     "quality_rules": """rule_id bigint, column_name string, kind string,
         min_value double, max_value double, allowed array<string>, min_share double""",
@@ -27,6 +29,7 @@ SCHEMAS = {
         currency string, paid_at timestamp_ntz, received_at timestamp_ntz""",
     "claim_reports": """claim_no bigint, policy_id bigint, claim_date string, claim_amount decimal(12,2),
         claim_type string, reported_at timestamp_ntz, received_at timestamp_ntz, note string""",
+    "claim_payouts": "payout_id bigint, claim_no bigint, amount decimal(12,2), paid_on date",
     "rate_responses": "response_id bigint, fetched_at timestamp_ntz, body string",
 }
 

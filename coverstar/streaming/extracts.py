@@ -12,6 +12,7 @@ from coverstar.paths import SharedPath
 from coverstar.plans.warehouse.incremental import extend_star
 from coverstar.plans.warehouse.star import STAR_SCHEMAS, facts_with_dimensions
 from coverstar.scratch import output_folder
+from coverstar.sources.csv_folder import stream_bodies
 from coverstar.sources.csv_lines import parse_lines
 from coverstar.sources.discovery import open_source
 from coverstar.sources.processed_folder import ENRICHED_SCHEMA
@@ -30,10 +31,11 @@ _REPORT_SCHEMA = """region_name string, policy_count bigint, dropped_count bigin
 def pick_up_files(raw: RawFolder, target: SharedPath) -> DataStreamWriter:
     """Append the valid, enriched rows of every file that lands in `raw` to a Parquet folder, once.
 
-    Rows are stamped with the time of their micro-batch, which Spark keeps in the checkpoint and
-    reuses after a failure.
+    The folder may get its files from the ingest job, or as plain `*.csv` files that are renamed into it
+    when they are whole. Rows are stamped with the time of their micro-batch, which Spark keeps in the
+    checkpoint and reuses after a failure.
     """
-    rows = parse_lines(raw.stream_body()).drop("corrupt_line")
+    rows = parse_lines(raw.stream_body().union(stream_bodies(raw.path))).drop("corrupt_line")
     enriched = enrich(rows.withColumn("batch_ts", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())))
     return enriched.writeStream.format("parquet").options(path=str(target), checkpointLocation=f"{target}/_checkpoint")
 

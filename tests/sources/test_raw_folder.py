@@ -6,7 +6,10 @@ import pytest
 
 from coverstar.errors import SourceError
 from coverstar.plans.daily.ingest import ingest_raw_files
-from coverstar.sources import raw_folder
+from coverstar.plans.daily.transform import transform_latest_file
+from coverstar.plans.quality.raw_files import check_csv_headers, read_csv_by_header, read_raw_csv, reconcile_layers
+from coverstar.sources import byte_ranges, raw_folder
+from coverstar.sources.csv_folder import CsvFolder
 from coverstar.sources.extracts import ExtractTables
 from coverstar.sources.raw_folder import RawFolder
 from tests.helpers import query, rows_of, setting, values_of, write_tables
@@ -45,7 +48,8 @@ def test_a_landed_file_is_never_written_again(spark, tmp_path):
     assert before.items() <= change_times(tmp_path / "raw").items()
 
 
-def test_a_plain_file_keeps_its_bytes_and_order_when_many_tasks_read_it(spark, tmp_path):
+def test_a_plain_file_keeps_its_bytes_and_order_when_many_tasks_read_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 20_000)
     lines = ["\ufeffage,sex\r", *(f"{number},río \r" for number in range(9000)), "", "last"]
     source, raw_dir = tmp_path / "in box", tmp_path / "raw = layer"
     source.mkdir()
@@ -56,7 +60,7 @@ def test_a_plain_file_keeps_its_bytes_and_order_when_many_tasks_read_it(spark, t
     with setting(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}):
         result = ingest_raw_files(spark, str(source), str(raw_dir))
         raw = RawFolder(spark, str(raw_dir))
-        assert values_of(raw.body(raw.files()), "line", "line_id") == lines[1:]
+        assert values_of(raw.body(raw.files()), "line", "line_id") == [line.removesuffix("\r") for line in lines[1:]]
 
     assert rows_of(result.drop("file_id")) == [("19700102_000000", len(lines), len(content))]
     assert list(landed_contents(raw_dir).values()) == [content]
@@ -77,15 +81,47 @@ def test_plain_files_with_any_names_land_apart_when_one_task_reads_them_all(spar
     assert sorted(landed_contents(tmp_path / "raw").values()) == sorted(text.encode() for text in contents.values())
 
 
+def test_a_file_of_more_than_32768_splits_lands_byte_for_byte_and_is_read_in_order(spark, tmp_path):
+    lines = [f"{number:07d}" for number in range(44_000)]
+    (tmp_path / "huge.csv").write_bytes(content := "\n".join(lines).encode())
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "10", "spark.sql.files.maxPartitionNum": "64"}):
+        ingest_raw_files(spark, str(tmp_path / "huge.csv"), str(tmp_path / "raw"))
+        assert values_of(CsvFolder(spark, str(tmp_path)).lines(), "line", "line_id") == lines
+    assert list(landed_contents(tmp_path / "raw").values()) == [content]
+
+
+def test_line_ends_change_neither_the_landed_bytes_nor_what_any_job_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 1)
+    header, inbox = "age,sex,bmi,children,region,smoker,charges", tmp_path / "inbox"
+    lines = [" ", header, '30,male,24,1,"north, \\ upper",no,9.5', "", "#31,male", "32,male,24,1,north,no,7"]
+    contents = [(end.join(lines) + last).encode() for end in ("\n", "\r\n", "\r") for last in (end, "")]
+    contents.append("\ufeff{}\r{}\r\n{}\n{}\r{}\r{}".format(*lines).encode())
+    inbox.mkdir()
+    for number, content in enumerate(contents):
+        (inbox / f"{number}.csv").write_bytes(content)
+
+    receipts = ingest_raw_files(spark, str(inbox), str(tmp_path / "raw"))
+    assert sorted(landed_contents(tmp_path / "raw").values()) == sorted(contents)
+    assert rows_of(receipts.select("line_count", "byte_count")) == sorted((6, len(content)) for content in contents)
+    for source in (str(inbox), str(tmp_path / "raw")):
+        assert rows_of(check_csv_headers(spark, source).drop("file_id")) == [(header, "reordered", 0)] * 7
+        assert rows_of(reconcile_layers(spark, source).drop("file_id")) == [(6, 3, 1, 0, 2, 16.5, 16.5)] * 7
+        assert values_of(read_raw_csv(spark, source), "corrupt_line") == [None] * 14 + ["#31,male"] * 7
+        regions = [None] * 7 + ["north"] * 7 + ["north, \\ upper"] * 7
+        assert values_of(read_csv_by_header(spark, source), "region") == regions
+        assert values_of(transform_latest_file(spark, source), "age") == [30, 32]
+
+
 def test_a_failed_landing_leaves_nothing_behind(spark, odd_dir, tmp_path, monkeypatch):
-    write_parts = raw_folder._write_parts
-    monkeypatch.setattr(raw_folder, "_write_parts", lambda *arguments: write_parts(*arguments) or 1 / 0)
+    copy_parts = ExtractTables.copy_parts
+    monkeypatch.setattr(ExtractTables, "copy_parts", lambda *arguments: copy_parts(*arguments) and 1 / 0)
     with pytest.raises(ZeroDivisionError):
         ingest_raw_files(spark, odd_dir, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
-def test_the_raw_folder_lists_the_files_as_their_source_did(spark, odd_dir, tmp_path):
+def test_the_raw_folder_lists_the_files_as_their_source_did(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_folder, "FILES_PER_JOB", 4)
     ingest_raw_files(spark, odd_dir, str(tmp_path))
     assert RawFolder(spark, str(tmp_path)).files() == ExtractTables(spark, odd_dir).files()
 
