@@ -13,7 +13,7 @@ were, and a frame that was read earlier keeps its rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -25,18 +25,30 @@ from pyspark.sql.types import StructType
 from coverstar.errors import SourceError
 from coverstar.paths import OwnFolder, SharedPath
 from coverstar.scratch import output_folder
-from coverstar.small import small_frame
+from coverstar.small import collect_small, small_frame
+from coverstar.sources.catalog_tables import point_table
 
 _RELEASES = "_releases"
-_SIDE = "side"
+_SIDE, _PARTITION = "side", "partition"
 
 
 @dataclass
 class _Table:
-    """The columns of a table as DDL, and its folders with the number of the release that added each."""
+    """The columns of a table as DDL, and its folders with the number of the release that added each.
+
+    `partition_by` is an integer SQL expression by whose value the rows are divided into folders, and
+    `database` is where Spark's catalog shows the table.
+    """
 
     schema: str
     folders: dict[str, int] = field(default_factory=dict)
+    partition_by: str | None = None
+    database: str | None = None
+
+    def folders_of(self, partitions: Collection[int] | None) -> list[str]:
+        if partitions is None:
+            return list(self.folders)
+        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in partitions]
 
 
 class Snapshot:
@@ -58,8 +70,14 @@ class Snapshot:
         """The Parquet folders that make up a table, for any tool to read."""
         return self._located(self._table(name).folders)
 
-    def read(self, name: str) -> DataFrame:
-        return self._read(name, self._table(name).folders)
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A whole table, or only some partitions of a partitioned one."""
+        return self._read(name, self._table(name).folders_of(partitions))
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The partitions of a table into which `rows` would fall."""
+        values = rows.selectExpr(self._table(name).partition_by).distinct()
+        return {value for (value,) in collect_small(values, "partitions")}
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -85,10 +103,15 @@ class Release(Snapshot):
         self.next_number = number + 1
         self._written: list[OwnFolder] = []
 
-    def create(self, schemas: Mapping[str, str]) -> None:
-        """Add those of the tables that are missing, without rows."""
+    def create(self, schemas: Mapping[str, str], partition_by: Mapping[str, str] | None = None) -> None:
+        """Add those of the tables that are missing, without rows. `partition_by` has an expression for some."""
         for name, schema in schemas.items():
-            self._tables.setdefault(name, _Table(schema))
+            self._tables.setdefault(name, _Table(schema, partition_by=(partition_by or {}).get(name)))
+
+    def show_in_catalog(self, name: str, database: str) -> None:
+        """Keep a table of that name in the database, which follows this release and all later ones."""
+        self._table(name).database = database
+        self._update_catalog([name])
 
     def attach(self, name: str, folder: str) -> None:
         """Let a table start from existing Parquet data, which is neither copied nor ever changed."""
@@ -104,6 +127,13 @@ class Release(Snapshot):
         self.clear(name)
         return self.append(name, rows, label)
 
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """Put `rows` in place of those partitions, which they must belong to, and return them as stored."""
+        table = self._table(name)
+        for folder in table.folders_of(partitions):
+            del table.folders[folder]
+        return self.append(name, rows)
+
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, matched to the table's columns by name, and return them as stored.
 
@@ -111,6 +141,11 @@ class Release(Snapshot):
         values that is no part of the table but is wanted in the returned frame.
         """
         conformed = self._conformed(name, rows, label)
+        if partition_by := self._tables[name].partition_by:
+            divided = conformed.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+            folder = self._write(name, divided, partition_by=_PARTITION)
+            parts = [folder / part for part in folder.names() if part.startswith(_PARTITION)]
+            return self._read(name, [self._add(name, part) for part in parts])
         folder = self._write(name, conformed, partition_by=label)
         self._add(name, folder)
         return self.spark.read.schema(conformed.schema).parquet(str(folder))
@@ -128,7 +163,7 @@ class Release(Snapshot):
         """Rewrite as one the folders that a table has gained after release `since`, so that it opens faster."""
         folders = self._table(name).folders
         recent = [folder for folder, number in folders.items() if number > since]
-        if len(recent) > 1:
+        if len(recent) > len({folder.partition(f"/{_PARTITION}=")[2] for folder in recent}):
             self.append(name, self._read(name, recent))
             for folder in recent:
                 del folders[folder]
@@ -137,6 +172,7 @@ class Release(Snapshot):
         """Make the changes visible. Fails if another writer has published since this release began."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         _release_file(self._root, self.next_number).create_json({"tables": tables, "notes": self.notes})
+        self._update_catalog(name for name, table in self._tables.items() if table.database)
 
     def discard(self) -> None:
         """Remove what this release has written."""
@@ -156,8 +192,15 @@ class Release(Snapshot):
         rows.write.parquet(str(folder), partitionBy=partition_by)
         return folder
 
-    def _add(self, name: str, folder: SharedPath) -> None:
-        self._tables[name].folders[str(folder).removeprefix(f"{self._root}/")] = self.next_number
+    def _add(self, name: str, folder: SharedPath) -> str:
+        entry = str(folder).removeprefix(f"{self._root}/")
+        self._tables[name].folders[entry] = self.next_number
+        return entry
+
+    def _update_catalog(self, names: Iterable[str]) -> None:
+        for name in names:
+            table = self._tables[name]
+            point_table(self._root, table.database, name, table.schema, self.folders(name))
 
 
 class TableStore:
@@ -213,7 +256,7 @@ class TableStore:
         last = self.last_release()
         kept = [self.snapshot(number) for number in range(max(last - max(keep_releases, 1), 0) + 1, last + 1)]
         used = {
-            folder.partition(f"/{_SIDE}=")[0]
+            re.sub(rf"/({_SIDE}|{_PARTITION})=[^/]*$", "", folder)
             for tables in kept
             for name in tables.table_names
             for folder in tables.folders(name)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero
+from coverstar.functions.numbers import MONEY_TOTAL, money_total, total
+from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import POLICY_CLAIM_SCHEMA, policy_claims
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.ordered import Slices, row_number, running_sum
@@ -16,22 +17,17 @@ from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
-from coverstar.streaming.state import KeyedTable, record_new_claims
+from coverstar.streaming.state import policy_bucket, record_new_claims
 
 ALERTS = "high_cost_alerts"
 HIGH_COST = Decimal(30_000)
 
 _KEY = ("policy_id", "claim_year")
-_SEEN_CLAIMS = "alert_claims"
-# Each version also keeps the figures from before its batch, which show whether that batch crossed the line.
-_TOTALS = KeyedTable(
-    "yearly_claim_totals",
-    _KEY,
-    f"""policy_id bigint, claim_year int, count bigint, total {MONEY_TOTAL},
-        count_before bigint, total_before {MONEY_TOTAL}""",
-)
+_SEEN_CLAIMS, _TOTALS = "alert_claims", "yearly_claim_totals"
 _SCHEMAS = {
-    **_TOTALS.schemas,
+    # The figures from before the batch that last wrote a row show whether that batch crossed the line.
+    _TOTALS: f"""policy_id bigint, claim_year int, count bigint, total {MONEY_TOTAL},
+        count_before bigint, total_before {MONEY_TOTAL}""",
     _SEEN_CLAIMS: POLICY_CLAIM_SCHEMA,
     ALERTS: f"""policy_id bigint, claim_year int, claim_no bigint, received_at timestamp_ntz,
         claim_count bigint, running_total {MONEY_TOTAL}""",
@@ -40,7 +36,8 @@ _SCHEMAS = {
 
 def alert_on_high_costs(claims: DataFrame, store: TableStore, threshold: Decimal = HIGH_COST) -> DataStreamWriter:
     """Append to `ALERTS` the claim, in order of receipt, with which a policy's year reaches the threshold."""
-    return store_writer(policy_claims(claims), store, ALERTS, _SCHEMAS, partial(_raise_alerts, threshold=threshold))
+    step = partial(_raise_alerts, threshold=threshold)
+    return store_writer(policy_claims(claims), store, ALERTS, _SCHEMAS, step, {_TOTALS: policy_bucket(store.spark)})
 
 
 def stream_high_cost_alerts(
@@ -73,14 +70,13 @@ def _raise_alerts(batch: DataFrame, release: Release, threshold: Decimal) -> Non
 
 
 def _add_to_totals(new: DataFrame, release: Release) -> DataFrame:
-    """Store and return the figures of the policies and years that the new claims belong to."""
-    added = new.groupBy(*_KEY).agg(F.count("*").alias("added_count"), money_total("claim_amount").alias("added_total"))
-    totals = added.join(_TOTALS.get(release, new), list(_KEY), "left").withColumns(
-        {
-            "count_before": or_zero("count"),
-            "total_before": or_zero("total"),
-            "count": or_zero("count") + F.col("added_count"),
-            "total": or_zero("total") + F.col("added_total"),
-        }
+    """Add the new claims to the figures of their buckets, and return those buckets as stored."""
+    touched = release.partitions_of(_TOTALS, new)
+    both = stacked([release.read(_TOTALS, touched), new.select(*_KEY, "claim_amount")])
+    totals = both.groupBy(*_KEY).agg(
+        (total("count") + F.count("claim_amount")).alias("count"),
+        (money_total("total") + money_total("claim_amount")).alias("total"),
+        total("count").alias("count_before"),
+        money_total("total").alias("total_before"),
     )
-    return _TOTALS.put(release, totals)
+    return release.replace_partitions(_TOTALS, totals, touched)

@@ -14,31 +14,28 @@ from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
-from coverstar.streaming.state import KeyedTable, record_new_claims
+from coverstar.streaming.state import policy_bucket, record_new_claims
 
 # A claim that comes more than this long after the one before it starts a new episode.
 MAX_PAUSE = timedelta(days=14)
 
-_SEEN_CLAIMS = "episode_claims"
-# A policy has at most one episode per MAX_PAUSE, so its list stays short however many claims it has.
-_EPISODES = KeyedTable(
-    "claim_episodes",
-    ("policy_id",),
-    f"""policy_id bigint, episodes array<struct<
-        first_reported: timestamp_ntz, last_reported: timestamp_ntz,
-        claim_count: bigint, claim_total: {MONEY_TOTAL}>>""",
-)
+_SEEN_CLAIMS, _EPISODES = "episode_claims", "claim_episodes"
+_SCHEMAS = {
+    _SEEN_CLAIMS: POLICY_CLAIM_SCHEMA,
+    _EPISODES: f"""policy_id bigint, first_reported timestamp_ntz, last_reported timestamp_ntz,
+        claim_count bigint, claim_total {MONEY_TOTAL}""",
+}
 
 
 def group_into_episodes(claims: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the result that `current_episodes` reads up to date. A late claim can join two episodes into one."""
-    schemas = {**_EPISODES.schemas, _SEEN_CLAIMS: POLICY_CLAIM_SCHEMA}
-    return store_writer(policy_claims(claims), store, _EPISODES.name, schemas, _extend_episodes)
+    buckets = {_EPISODES: policy_bucket(store.spark)}
+    return store_writer(policy_claims(claims), store, _EPISODES, _SCHEMAS, _extend_episodes, buckets)
 
 
 def current_episodes(tables: Snapshot) -> DataFrame:
     """One row per episode, as far as the claims have arrived."""
-    return _EPISODES.current(tables).select("policy_id", F.inline("episodes"))
+    return tables.read(_EPISODES)
 
 
 def stream_claim_episodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -60,9 +57,9 @@ def _extend_episodes(batch: DataFrame, release: Release) -> None:
         F.count("*").alias("claim_count"),
         money_total("claim_amount").alias("claim_total"),
     )
-    earlier = _EPISODES.get(release, new).select("policy_id", F.inline("episodes"))
-    episodes = _merge_spans(earlier.unionByName(days.drop("day")))
-    _EPISODES.put(release, episodes.groupBy("policy_id").agg(F.collect_list("episode").alias("episodes")))
+    touched = release.partitions_of(_EPISODES, new)
+    spans = release.read(_EPISODES, touched).unionByName(days.drop("day"))
+    release.replace_partitions(_EPISODES, _merge_spans(spans), touched)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -72,5 +69,5 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     follows_pause = holds(F.col("first_reported") > reached + F.lit(MAX_PAUSE))
     numbered = spans.withColumn("pause", follows_pause).withColumn("pauses", F.count_if("pause").over(in_time))
     span = (F.min("first_reported"), F.max("last_reported"))
-    episode = F.struct(*span, F.sum("claim_count"), money_total("claim_total"))
-    return numbered.groupBy("policy_id", "pauses").agg(episode.alias("episode"))
+    episodes = numbered.groupBy("policy_id", "pauses").agg(*span, F.sum("claim_count"), money_total("claim_total"))
+    return episodes.drop("pauses").toDF(*spans.columns)

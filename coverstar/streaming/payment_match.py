@@ -1,14 +1,14 @@
 """Whether each claim's policy had been paid shortly before, corrected as late payments come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverstar.functions.dates import day_of
+from coverstar.functions.dates import day_of, month_number, month_of
 from coverstar.operators.as_of import join_as_of
 from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import pay_days
-from coverstar.operators.joins import lookup, measured
+from coverstar.operators.joins import lookup
 from coverstar.scratch import materialize
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table
@@ -25,6 +25,11 @@ _SCHEMAS = {
     _MATCHES: "claim_no bigint, policy_id bigint, report_day date, last_paid date",
     _PAY_DAYS: "policy_id bigint, day date",
 }
+# Both logs are partitioned by month, and a batch opens only the months that its own days can reach.
+_MONTHS = {
+    _MATCHES: "year(report_day) * 100 + month(report_day)",
+    _PAY_DAYS: "year(day) * 100 + month(day)",
+}
 
 
 def match_claims_to_payments(claims: DataFrame, payments: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -34,7 +39,7 @@ def match_claims_to_payments(claims: DataFrame, payments: DataFrame, store: Tabl
     payments shrink to pay days, and each claim looks up only the last of them.
     """
     reported = claims.select("claim_no", "policy_id", day_of("reported_at").alias("report_day")).dropna()
-    return store_writer(stacked([reported, pay_days(payments)]), store, _MATCHES, _SCHEMAS, _match)
+    return store_writer(stacked([reported, pay_days(payments)]), store, _MATCHES, _SCHEMAS, _match, _MONTHS)
 
 
 def current_matches(tables: Snapshot) -> DataFrame:
@@ -61,8 +66,8 @@ def _match(batch: DataFrame, release: Release) -> None:
     both = stacked([batch.select(*_CLAIM).dropna(), earlier])
     claims = materialize(both.groupBy(*_CLAIM).agg(*(F.max(name).alias(name) for name in ("last_paid", "is_stored"))))
 
-    first_day = claims.agg(F.date_sub(F.min("report_day"), GRACE_DAYS)).scalar()
-    days = release.read(_PAY_DAYS).where(F.col("day") >= first_day)
+    grace = claims.select(_months(F.date_sub("report_day", GRACE_DAYS), F.col("report_day")).alias("day"))
+    days = release.read(_PAY_DAYS, release.partitions_of(_PAY_DAYS, grace))
     matched = join_as_of(claims, days, "policy_id", "report_day", "day")
     last_paid = F.when(F.datediff("report_day", "day") <= GRACE_DAYS, F.col("day"))
     changed = matched.where(F.isnull("is_stored") | ~last_paid.eqNullSafe(F.col("last_paid")))
@@ -70,9 +75,18 @@ def _match(batch: DataFrame, release: Release) -> None:
 
 
 def _earlier_claims(tables: Snapshot, new_days: DataFrame) -> DataFrame:
-    """The stored matches of the policies that have just paid, from the earliest of the new days on."""
-    stored = tables.read(_MATCHES)
+    """The stored matches that lie in the grace period after their own policy's new pay days."""
     if not tables.folders(_MATCHES):
-        return stored
-    recent = stored.where(F.col("report_day") >= new_days.agg(F.min("day")).scalar())
-    return lookup(recent, measured(new_days.select("policy_id").distinct()), ["policy_id"], "left_semi")
+        return tables.read(_MATCHES)
+    last_day = F.date_add("day", GRACE_DAYS)
+    reach = new_days.withColumn("month", _months(F.col("day"), last_day)).groupBy("policy_id", "month")
+    reach = materialize(reach.agg(F.min("day").alias("first_day"), F.max(last_day).alias("last_day")))
+    stored = tables.read(_MATCHES, tables.partitions_of(_MATCHES, reach.select(F.col("month").alias("report_day"))))
+    reached = lookup(stored.withColumn("month", month_of("report_day")), reach, ["policy_id", "month"], "inner")
+    return reached.where("report_day BETWEEN first_day AND last_day").select(stored.columns)
+
+
+def _months(first_day: Column, last_day: Column) -> Column:
+    """One row for the first day of each month that the period touches."""
+    steps = F.sequence(F.lit(0), month_number(last_day) - month_number(first_day))
+    return F.explode(F.transform(steps, lambda step: F.add_months(month_of(first_day), step)))

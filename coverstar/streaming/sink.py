@@ -15,7 +15,12 @@ BatchStep = Callable[[DataFrame, Release], object]
 
 
 def store_writer(
-    stream: DataFrame, store: TableStore, name: str, schemas: Mapping[str, str], step: BatchStep
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    schemas: Mapping[str, str],
+    step: BatchStep,
+    partition_by: Mapping[str, str] | None = None,
 ) -> DataStreamWriter:
     """A writer that creates the tables in `schemas` and then lets `step` change them with each micro-batch.
 
@@ -25,7 +30,7 @@ def store_writer(
     """
     if not set(schemas) <= set(store.snapshot().table_names):
         with store.release() as release:
-            release.create(schemas)
+            release.create(schemas, partition_by)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Each checkpoint counts its batches from zero, and has a query id of its own.

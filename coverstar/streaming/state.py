@@ -3,20 +3,21 @@
 Rows count however late they come, so no watermark may expire this state, and one policy or one
 redelivered claim may be a third of a batch. Spark's per-key state operators would send all those
 rows to one task. Here a batch is first reduced by ordinary aggregation and then meets state that
-is kept in tables, published together with the job's output.
+is kept in plain partitioned tables, published together with the job's output. A batch reads and
+overwrites only the partitions that its keys fall into.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.operators.joins import lookup, measured
-from coverstar.sources.store import Release, Snapshot
+from coverstar.sources.store import Release
+
+MIN_BUCKETS = 16
 
-COMPACT_AFTER = 30
 
-_VERSION = "version"
+def policy_bucket(spark: SparkSession) -> str:
+    """How to partition state by policy: one bucket per core of the cluster that creates the table."""
+    return f"pmod(xxhash64(policy_id), {max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)})"
 
 
 def unseen_claims(batch: DataFrame, seen: DataFrame) -> DataFrame:
@@ -32,40 +33,3 @@ def unseen_claims(batch: DataFrame, seen: DataFrame) -> DataFrame:
 def record_new_claims(batch: DataFrame, release: Release, ledger: str) -> DataFrame:
     """Append the claims that the table `ledger` has not seen to it, and return them."""
     return release.append(ledger, unseen_claims(batch, release.read(ledger)))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key, to which a batch writes only the rows that it changes.
-
-    Newer versions of a row hide older ones, which are dropped once the table has `COMPACT_AFTER` folders.
-    """
-
-    name: str
-    keys: tuple[str, ...]
-    columns: str
-
-    @property
-    def schemas(self) -> dict[str, str]:
-        return {self.name: f"{self.columns}, {_VERSION} bigint"}
-
-    def current(self, tables: Snapshot) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(tables.read(self.name)).drop(_VERSION)
-
-    def get(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        versions = tables.read(self.name)
-        if tables.folders(self.name):
-            versions = lookup(versions, measured(wanted.select(*self.keys).distinct()), self.keys, "left_semi")
-        return self._latest(versions).drop(_VERSION)
-
-    def put(self, release: Release, rows: DataFrame) -> DataFrame:
-        """Make `rows` the current rows of their keys, and return them as stored."""
-        if len(release.folders(self.name)) >= COMPACT_AFTER:
-            release.replace(self.name, self._latest(release.read(self.name)))
-        return release.append(self.name, rows.withColumn(_VERSION, F.lit(release.next_number))).drop(_VERSION)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = (F.max_by(name, _VERSION).alias(name) for name in versions.columns if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*values)

@@ -15,7 +15,7 @@ from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS
 from coverstar.sources.raw_folder import RawFolder
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import SCHEMAS
-from coverstar.streaming import sink, state
+from coverstar.streaming import sink
 from coverstar.streaming.active_policies import ACTIVE_POLICIES, track_active_policies
 from coverstar.streaming.alerts import ALERTS, alert_on_high_costs
 from coverstar.streaming.claims import (
@@ -41,7 +41,6 @@ from tests.helpers import (
     BATCH_TS,
     arrow_table,
     assert_same_rows,
-    frame,
     query,
     raw_row,
     rows_of,
@@ -139,6 +138,20 @@ def test_each_landed_file_is_picked_up_once(spark, tmp_path):
     assert land_and_pick_up("c.csv.tmp", "Third") == ["first", "second"]
 
 
+def test_a_plain_file_in_the_watched_folder_is_picked_up_once(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", SharedPath(spark, str(tmp_path / "enriched"))
+    inbox.mkdir()
+
+    def deliver(*names):
+        for name in names:
+            (inbox / name).write_bytes(f"\r30,male,24,0,no,taken for the header,1\r30,male,24,0,no,{name},1".encode())
+        run_available(pick_up_files(RawFolder(spark, str(inbox)), target))
+        return values_of(spark.read.parquet(str(target)), "region")
+
+    assert deliver("extract_1.csv", "b.csv.tmp", "_SUCCESS") == ["extract_1.csv"]
+    assert deliver("b.csv") == deliver() == ["b.csv", "extract_1.csv"]
+
+
 def test_a_redelivered_claim_is_stored_once_with_all_its_columns(spark, tmp_path):
     runner, note = Runner(spark, tmp_path, take_in_claims, "claim_reports"), 'a "made-up"\nnote ' * 3000
     runner.deliver([claim(1, day=9, note=note), claim(2, day=9, amount=0)] * 2)
@@ -215,12 +228,42 @@ def test_a_superseded_state_is_taken_back_without_a_trace(spark, tmp_path):
     assert rows_of(second.read(ACTIVE_POLICIES)) == [(None, 1, 1, 0.0), ("a", 1, 1, 0.1)]
 
 
-def test_a_keyed_table_drops_hidden_versions_when_it_compacts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "COMPACT_AFTER", 3)
-    table, store = state.KeyedTable("counts", ("key",), "key int, value int"), TableStore(spark, str(tmp_path))
-    for number in range(1, 5):
-        with store.release() as release:
-            release.create(table.schemas)
-            table.put(release, frame(spark, [(0, number), (number, number)], table.columns))
-    assert rows_of(table.current(store.snapshot())) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
-    assert (len(store.snapshot().folders(table.name)), store.read(table.name).count()) == (2, 6)
+def policy_record(number):
+    return {"record_id": number, "policy_id": number, "status": "active"}
+
+
+def monthly_claim(number):
+    return claim(number, day=number % 1000, policy_id=number, received_at=NEW_YEAR + timedelta(minutes=number))
+
+
+def monthly_payment(number):
+    return payment(number % 1000) | {"payment_id": number, "policy_id": number}
+
+
+STATEFUL_JOBS = [
+    (track_active_policies, {"policy_records": policy_record}),
+    (group_into_episodes, {"claim_reports": monthly_claim}),
+    (alert_on_high_costs, {"claim_reports": monthly_claim}),
+    (match_claims_to_payments, {"claim_reports": monthly_claim, "premium_payments": monthly_payment}),
+]
+
+
+@pytest.mark.parametrize(("job", "feeds"), STATEFUL_JOBS)
+def test_a_batch_of_one_row_opens_and_rewrites_a_small_part_of_a_large_state(spark, tmp_path, monkeypatch, job, feeds):
+    runner, opened, read = Runner(spark, tmp_path, job, *feeds), set(), Snapshot.read
+    before = runner.deliver(*([make(number) for number in range(20_000)] for make in feeds.values()))
+    partitioned = [name for name in before.table_names if "/partition=" in "".join(before.folders(name))]
+    files = {file for name in partitioned for file in before.read(name).inputFiles()}
+
+    def recording_read(*arguments):
+        rows = read(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "read", recording_read)
+        after = runner.deliver(*([make(20_500)] for make in feeds.values()))
+    kept = {file for name in partitioned for file in after.read(name).inputFiles()}
+    assert 0 < len(files & opened) <= len(files) / 10
+    assert len(files - kept) <= len(files) / 10
+    assert all(after.read(name).count() == 20_001 for name in partitioned)
