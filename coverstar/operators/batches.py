@@ -1,5 +1,6 @@
 """Finding the batches of extract rows. There is about one a day, named by its `batch_ts`."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -22,3 +23,8 @@ def newest_batch(rows: DataFrame) -> datetime | None:
 def in_batch(batch_ts: datetime | None) -> Column:
     """Whether a row belongs to that batch, in a form that lets a Parquet scan skip the others."""
     return F.lit(False) if batch_ts is None else F.col("batch_ts") == timestamp_literal(batch_ts)
+
+
+def in_batches(times: Iterable[datetime]) -> Column:
+    """Whether a row belongs to one of those batches."""
+    return F.col("batch_ts").isin(list(map(timestamp_literal, times)))

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.numbers import total
 from coverstar.operators.combine import stacked
+from coverstar.operators.copies import COPIES, fold_copies
+from coverstar.operators.joins import lookup, measured
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """The null and the repeated values of a key, with `row_count` and the number of `distinct_rows`."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    values = copies.groupBy(key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return values.where(F.col(key).isNull() | (F.col("row_count") > 1))
+    """The null and the repeated values of a key, with `row_count` and the number of `distinct_rows`.
+
+    Keys are counted first, so that only the rows of offending keys are compared whole.
+    """
+    counted = rows.groupBy(key).count()
+    offending = measured(counted.where(F.isnull(key) | (F.col("count") > 1)).select(key))
+    variants = fold_copies(lookup(rows, offending, [key], "left_semi", null_safe=True))
+    return variants.groupBy(key).agg(F.sum(COPIES).alias("row_count"), F.count("*").alias("distinct_rows"))
 
 
 def ids_in(rows: DataFrame, owned: Sequence[str], used: Sequence[str] = ()) -> DataFrame:

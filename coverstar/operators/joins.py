@@ -52,6 +52,7 @@ def lookup(
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
     salt_by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a dimension: left, inner, left_semi or left_anti.
 
@@ -60,7 +61,8 @@ def lookup(
     The salt is a hash of the row and of the partition that it comes from. So a retried task sends
     every row where it went before, and exact copies travel together only as far as they lay together.
 
-    `keys_like` is a cheaper frame with about the same keys as `rows`, to find the hot keys in.
+    `keys_like` is a cheaper frame with about the same keys as `rows`, to find the hot keys in. With
+    `weight`, each of its rows stands for as many rows as that column says, and no sample is needed.
     `salt_by` names columns that tell rows apart, so that the others need not be read for the salt.
     """
     if fits_broadcast(dimension):
@@ -68,7 +70,7 @@ def lookup(
 
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.expr(f"try_cast(`{key}` AS {types[key]})") for key in keys))
-    hot = _hot_keys(rows if keys_like is None else keys_like, key_hash)
+    hot = _hot_keys(rows if keys_like is None else keys_like, key_hash, weight)
     if not hot:
         return join_on(rows, dimension, keys, how, null_safe)
 
@@ -102,9 +104,10 @@ def _theirs(key: str) -> str:
     return f"_their_{key}"
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: Column, weight: str | None) -> dict[int, int]:
     """The hashes of the hot keys, hottest first, and into how many pieces each is to be cut."""
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("hash")).rollup("hash").count()
+    seen, size = (rows, F.col(weight)) if weight else (rows.sample(HOT_KEY_SAMPLE, seed=0), F.lit(1))
+    counts = seen.select(key_hash.alias("hash"), size.alias("size")).rollup("hash").agg(F.sum("size").alias("count"))
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     per_task = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return {

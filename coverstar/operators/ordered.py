@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -126,6 +127,17 @@ class Slices:
         return summaries.select(SLICE, *self.by, *across)
 
 
+def stretches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut `rows` into `count` ranges of a column, nulls first, by conditions that reach a Parquet scan."""
+    _, drawn = _draw_sorted(rows.select(column).dropna(), min(count * KEYS_DRAWN_PER_SLICE, MAX_KEYS_DRAWN))
+    values = [drawn[number * len(drawn) // count][column] for number in range(1, count) if drawn]
+    value, cuts = F.col(column), [F.lit(each).cast(rows.schema[column].dataType) for each in values]
+    if not cuts:
+        return [rows]
+    between = ((value >= low) & (value < high) for low, high in pairwise(cuts))
+    return [rows.where(inside) for inside in (value.isNull() | (value < cuts[0]), *between, value >= cuts[-1])]
+
+
 def thin_slice_count(spark: SparkSession) -> int:
     """So many slices that each fits a task, and that sorting a few is a small part of sorting all."""
     return min(max(MIN_THIN_SLICES, shuffle_partitions(spark)), MAX_SLICES)

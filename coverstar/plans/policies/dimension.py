@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coverstar.operators.feeds import RECORD_ORDER, clean_policy_text, is_deleted, latest_policies
 from coverstar.operators.joins import fits_broadcast, lookup
 from coverstar.operators.latest import latest_per_key
-from coverstar.operators.ordered import SLICE, Slices, following, previous, row_number
+from coverstar.operators.ordered import Slices, following, previous, row_number, stretches
 from coverstar.session import in_parallel
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import SCHEMAS, read_table
@@ -47,9 +47,8 @@ def merge_dim_policies(
     """
     records = read_table(spark, data_dir, "policy_records")
     warehouse = TableStore.for_output(spark, warehouse_dir)
-    numbered = Slices.of(records, ["record_id"], count=loads).assign(records)
-    for load in range(loads):
-        merge_policy_load(numbered.where(F.col(SLICE) == load).drop(SLICE), warehouse)
+    for load in stretches(records, "record_id", loads):
+        merge_policy_load(load, warehouse)
     policies = warehouse.read(POLICIES)
     return policies.select("policy_id", *policies.drop("policy_id").columns)
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from coverstar.functions.numbers import is_finite
+from coverstar.functions.numbers import is_finite, ratio, total
 from coverstar.operators.combine import stacked
+from coverstar.operators.copies import COPIES, fold_copies
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, NUMBER_COLUMNS
 from coverstar.sources.tables import read_table
 
@@ -18,23 +19,46 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def _profile_column(rows: DataFrame, name: str) -> DataFrame:
-    value = F.col(name)
+    """All measures follow from the count of each value.
+
+    Values that are equally frequent weigh the same, so Spark's stable variance applies within such a
+    level. The levels, of which n rows have at most the square root of 2n, are then pooled.
+    """
+    value, copies = F.col(name), F.col(COPIES)
     if isinstance(rows.schema[name].dataType, NumericType):
         usable = number = F.when(is_finite(value), value.cast("double"))
         length = F.lit(None).cast("int")
     else:
         usable, number, length = value, F.lit(None).cast("double"), F.length(value)
-    return rows.agg(
+    levels = (
+        fold_copies(rows.select(name))
+        .groupBy(COPIES)
+        .agg(
+            F.count_if(value.isNull()).alias("nulls"),
+            (F.count(value) - F.count(usable)).alias("non_finite"),
+            F.count(usable).alias("values"),
+            (F.count(number) * copies).alias("numbers"),
+            *(measure(number).alias(measure.__name__) for measure in (F.min, F.max, F.avg, F.var_pop)),
+            F.max(length).alias("length"),
+        )
+    )
+    numbers = F.col("numbers")
+    mean = ratio(F.sum(numbers * F.col("avg")), F.sum(numbers))
+    between = F.aggregate(
+        F.collect_list(F.when(numbers > 0, F.struct(numbers, "avg"))),
+        F.lit(0.0),
+        lambda squares, level: squares + level["numbers"] * (level["avg"] - mean) ** 2,
+    )
+    return levels.agg(
         F.lit(name).alias("column_name"),
-        F.count_if(value.isNull()).alias("null_count"),
-        (F.count(value) - F.count(usable)).alias("non_finite_count"),
-        # As a subquery, so that only the values, not the other measures' buffers, are shuffled.
-        rows.agg(F.count_distinct(usable)).scalar().alias("distinct_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.avg(number).alias("mean_value"),
-        F.stddev_samp(number).alias("stddev_value"),
-        F.max(length).alias("max_length"),
+        total(copies * F.col("nulls")).alias("null_count"),
+        total(copies * F.col("non_finite")).alias("non_finite_count"),
+        total("values").alias("distinct_count"),
+        F.min("min").alias("min_value"),
+        F.max("max").alias("max_value"),
+        mean.alias("mean_value"),
+        F.sqrt(ratio(F.sum(numbers * F.col("var_pop")) + between, F.sum(numbers) - 1)).alias("stddev_value"),
+        F.max("length").alias("max_length"),
     )
 
 

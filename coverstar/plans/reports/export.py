@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverstar.operators.copies import COPIES, expand_copies, fold_copies
 from coverstar.operators.joins import lookup, measured
 from coverstar.plans.warehouse.star import Star
 from coverstar.scratch import output_folder, scratch_scope
@@ -40,12 +41,15 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 def segment_facts(
     facts: DataFrame, customers: DataFrame, regions: DataFrame, smoker: str, region_names: Sequence[str]
 ) -> DataFrame:
-    """The facts of the customers with that smoker answer in those regions, as stored and uncleaned."""
+    """The facts of the customers with that smoker answer in those regions, as stored and uncleaned.
+
+    Every match counts. Copies of a customer row join as one row, and multiply their facts afterwards.
+    """
     chosen = regions.where(F.col("region_name").isin(*region_names))
     in_regions = lookup(facts, measured(chosen), ["region_id"], "inner")
     segment = customers.where(F.col("smoker") == smoker).select("customer_id", "age", "sex", "bmi")
-    matches = lookup(in_regions, measured(segment), ["customer_id"], "inner")
-    return matches.select("claim_id", "region_name", "age", "sex", "bmi", "charges", "loaded_at")
+    matches = lookup(in_regions, measured(fold_copies(segment)), ["customer_id"], "inner")
+    return expand_copies(matches.select("claim_id", "region_name", "age", "sex", "bmi", "charges", "loaded_at", COPIES))
 
 
 def export_segment(

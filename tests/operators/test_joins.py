@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from coverstar.operators import copies
 from coverstar.operators.as_of import join_as_of
 from coverstar.operators.joins import fits_broadcast, lookup, measured
 from coverstar.operators.latest import latest_per_key, unambiguous
@@ -41,6 +42,14 @@ def test_exact_copies_of_a_row_do_not_end_up_in_one_task(spark, no_broadcast):
     assert max(sizes) < 20_000
 
 
+def test_folded_copies_come_back_and_a_huge_count_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(copies, "MAX_COPIES_PER_TASK", 100)
+    rows = frame(spark, [(None,)] * 5003 + [(1,)] * 100 + [(2,)], "key int")
+    expanded = copies.expand_copies(copies.fold_copies(rows))
+    assert rows_of(expanded) == rows_of(rows)
+    assert max(values_of(expanded.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+
+
 def test_only_a_dimension_that_is_known_to_be_small_is_broadcast(spark):
     large = spark.range(5_000_000)
     few = large.select(F.shiftright("id", 20).alias("id")).distinct()
