@@ -53,21 +53,25 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _, location, *keywords = inspect.signature(job).parameters.values()
     command.add_argument(location.name, help="where the input lies")
     for keyword in keywords:
-        command.add_argument(f"--{keyword.name.replace('_', '-')}", **_option_like(keyword.default))
+        command.add_argument(f"--{keyword.name.replace('_', '-')}", **_option_like(keyword))
     command.add_argument("--save-to", metavar="FOLDER", help="write the result to this new Parquet folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print if it is not saved")
     command.set_defaults(job=job)
 
 
-def _option_like(default: Any) -> dict[str, Any]:
-    """How to read an option, going by its default. On the command line, times default to the present."""
-    match default:
-        case None:
+def _option_like(parameter: inspect.Parameter) -> dict[str, Any]:
+    """How to read an option, going by its name and its default."""
+    match default := parameter.default:
+        case None if parameter.name.endswith("_dir"):
             return {"metavar": "FOLDER", "help": "default: a new folder under spark.checkpoint.dir"}
-        case datetime():
+        case None if parameter.name.endswith("_time"):
             return {"type": _utc_time, "default": utc_now(), "help": "default: now; UTC unless a zone is given"}
-        case date():
-            return {"type": date.fromisoformat, "default": utc_now().date(), "help": "default: today"}
+        case None if parameter.name.endswith("_day"):
+            return {"type": date.fromisoformat, "help": "default: today"}
+        case None:
+            return {}
+        case False:
+            return {"action": "store_true"}
         case (first, *_):
             listed = " ".join(map(str, default))
             return {"type": type(first), "nargs": "+", "default": default, "help": f"default: {listed}"}

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.errors import SourceError
-from coverstar.functions.dates import timestamp_literal
+from coverstar.functions.dates import timestamp_literal, timestamp_text, utc_now
 from coverstar.operators.enrichment import enrich
+from coverstar.operators.joins import lookup, measured
 from coverstar.operators.validation import is_loadable
-from coverstar.plans import DEFAULT_RUN_TIME
-from coverstar.plans.warehouse.star import StarCounts, facts_with_dimensions, replace_star
+from coverstar.plans.warehouse.star import StarCounts, facts_with_dimensions, register_star, replace_star
+from coverstar.scratch import scratch_scope
 from coverstar.session import in_parallel
-from coverstar.small import collect_small
-from coverstar.sources.processed_folder import ProcessedFolder
+from coverstar.sources.processed_folder import ENRICHED_SCHEMA, ProcessedFolder
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import has_table, read_table
 
@@ -32,9 +32,10 @@ def load(enriched: DataFrame, warehouse: TableStore, run_time: datetime) -> Star
     # Few rows are incomplete; without the hint, every task of the scan would write a tiny file of them.
     incomplete = enriched.where(~is_loadable()).hint("rebalance")
     with warehouse.release() as release:
+        release.create({QUARANTINE: ENRICHED_SCHEMA})
         counts, _ = in_parallel(
             warehouse.spark,
-            lambda: replace_star(release, enriched.where(is_loadable()), run_time),
+            lambda: replace_star(release, enriched.where(is_loadable()), run_time, optional=()),
             lambda: release.replace(QUARANTINE, incomplete),
         )
     log.info("loaded %s: %s", warehouse.path, counts)
@@ -43,13 +44,20 @@ def load(enriched: DataFrame, warehouse: TableStore, run_time: datetime) -> Star
 
 def newest_typed_batch(listing: DataFrame, raw_rows: DataFrame) -> DataFrame:
     """The rows of all data files in the folder that holds the newest Parquet object of the listing."""
-    objects = collect_small(listing.where(F.col("object_key").endswith(".parquet")), "Parquet objects")
-    if not objects:
+    folder = F.regexp_extract("object_key", r"(?s)\A(.*/)", 1)
+    objects = listing.where(F.col("object_key").endswith(".parquet")).withColumn("folder", folder)
+    folders = objects.groupBy("folder").agg(
+        F.max(F.struct("last_modified", "file_id")).alias("newest"),
+        F.min("file_id").alias("first_id"),
+        F.max("file_id").alias("last_id"),
+    )
+    batch = folders.orderBy(F.desc("newest")).first()
+    if batch is None:
         raise SourceError("there is no Parquet batch")
-    folders = {row.file_id: row.object_key[: row.object_key.rfind("/") + 1] for row in objects}
-    _, newest_id = max((row.last_modified, row.file_id) for row in objects)
-    file_ids = [file_id for file_id, folder in folders.items() if folder == folders[newest_id]]
-    return raw_rows.where(F.col("file_id").isin(file_ids))
+    # The range reaches the scan, which the join alone would not.
+    in_range = raw_rows.where(F.col("file_id").between(batch.first_id, batch.last_id))
+    file_ids = measured(objects.where(F.col("folder") == batch.folder).select("file_id"))
+    return lookup(in_range, file_ids, ["file_id"], "left_semi")
 
 
 def newest_enriched_batch(spark: SparkSession, source: str, run_time: datetime) -> DataFrame:
@@ -57,17 +65,31 @@ def newest_enriched_batch(spark: SparkSession, source: str, run_time: datetime)
     if not has_table(spark, source, "landed_files"):
         return ProcessedFolder(spark, source).read_newest()
     batch = newest_typed_batch(read_table(spark, source, "landed_files"), read_table(spark, source, "raw_rows"))
-    return enrich(batch.withColumn("batch_ts", timestamp_literal(run_time)))
+    return enriched_as_of(batch, run_time)
+
+
+def enriched_as_of(raw_rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Enrich typed rows as taken in at `run_time`. They keep their batch_ts, by which later loads know them."""
+    taken_in = timestamp_literal(run_time)
+    return enrich(raw_rows).withColumns({"ingestion_ts": taken_in, "ingestion_timestamp": timestamp_text(taken_in)})
 
 
 def load_warehouse(
-    spark: SparkSession, source: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace the warehouse's two dimensions and its facts by a checked star of the newest Parquet batch.
 
-    `source` is the processed folder of the transform job, or a data folder with typed batches.
+    `source` is the processed folder of the transform job, or a data folder with typed batches. Once a
+    `database` has been named, Spark's catalog shows the three tables there after this and every later load.
     Returns every stored fact with the columns of its customer and its region.
     """
-    warehouse = TableStore.for_output(spark, warehouse_dir)
-    load(newest_enriched_batch(spark, source, run_time), warehouse, run_time)
+    warehouse, run_time = TableStore.for_output(spark, warehouse_dir), run_time or utc_now()
+    if database:
+        register_star(warehouse, database)
+    with scratch_scope():
+        load(newest_enriched_batch(spark, source, run_time), warehouse, run_time)
     return facts_with_dimensions(warehouse.snapshot()).drop("src_id")

@@ -7,15 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverstar.functions.dates import STAMP_FORMAT
+from coverstar.functions.dates import STAMP_FORMAT, utc_now
 from coverstar.paths import SharedPath
-from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.daily.ingest import ingest
 from coverstar.plans.daily.journal import RunJournal
 from coverstar.plans.daily.load import load
 from coverstar.plans.daily.transform import transform
 from coverstar.plans.reports.regions import region_report
-from coverstar.plans.warehouse.star import FACTS, REGIONS
+from coverstar.plans.warehouse.star import FACTS, REGIONS, register_star
 from coverstar.scratch import output_folder
 from coverstar.sources.discovery import open_source
 from coverstar.sources.extracts import ExtractSource
@@ -65,16 +64,20 @@ def daily_run(
     spark: SparkSession,
     source: str,
     lake_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     retry_delay_seconds: float = 0.0,
+    database: str | None = None,
 ) -> DataFrame:
     """Ingest, transform and load in turn, to bring the warehouse up to the newest extract.
 
     The layers lie in the folders raw, processed and warehouse under `lake_dir`. A stage that fails is
-    retried twice, and starting the job again with the same run time resumes it. Returns the report of
+    retried twice, and starting the job again with the same run time resumes it; without one, each start
+    is a new run. Spark's catalog shows the warehouse in `database`, if one is named. Returns the report of
     average charges and policies per region, the most expensive region first.
     """
-    extracts = open_source(spark, source)
+    extracts, run_time = open_source(spark, source), run_time or utc_now()
     run = DailyRun.in_folder(output_folder(spark, lake_dir, "lake"), extracts, run_time, retry_delay_seconds)
+    if database:
+        register_star(run.warehouse, database)
     run.execute()
     return run.report()

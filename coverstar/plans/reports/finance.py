@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import month_number, month_of
+from coverstar.functions.dates import month_number, month_of, utc_today
 from coverstar.functions.numbers import money_total, ratio
 from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import (
@@ -16,7 +16,6 @@ from coverstar.operators.feeds import (
     policies_on_cover,
 )
 from coverstar.operators.joins import lookup, measured
-from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.sources.tables import read_table
 
 TRAILING_MONTHS = 12
@@ -77,11 +76,11 @@ def earned_premiums(records: DataFrame, valuation_day: date) -> DataFrame:
 
 
 def earned_premium_by_month(
-    spark: SparkSession, data_dir: str, valuation_day: date = DEFAULT_VALUATION_DAY
+    spark: SparkSession, data_dir: str, valuation_day: date | None = None
 ) -> DataFrame:
     """Spread each yearly premium over its days of cover, since that and not the payment is when it is earned.
 
     Returns one row per region and month up to the valuation day, with the policies on cover, their
     days and the earned premium.
     """
-    return earned_premiums(read_table(spark, data_dir, "policy_records"), valuation_day)
+    return earned_premiums(read_table(spark, data_dir, "policy_records"), valuation_day or utc_today())

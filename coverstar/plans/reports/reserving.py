@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import day_of, month_number, month_of
+from coverstar.functions.dates import day_of, month_number, month_of, utc_today
 from coverstar.functions.numbers import money_total, or_zero, ratio
 from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import asks_for_money, distinct_claims, service_date
-from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.scratch import materialize
 from coverstar.sources.tables import read_table
 
@@ -78,7 +77,7 @@ def chain_ladder(cells: DataFrame, valuation_day: date, development_months: int
 def claim_reserves(
     spark: SparkSession,
     data_dir: str,
-    valuation_day: date = DEFAULT_VALUATION_DAY,
+    valuation_day: date | None = None,
     development_months: int = DEVELOPMENT_MONTHS,
 ) -> DataFrame:
     """Estimate by the chain ladder what must be set aside for claims that are incurred but not yet reported.
@@ -86,5 +85,6 @@ def claim_reserves(
     Returns one row per month of treatment, with what has been reported, its expected final cost and
     the difference as the reserve. Value at the end of a month: one that has just begun counts as whole.
     """
+    valuation_day = valuation_day or utc_today()
     claims = read_table(spark, data_dir, "claim_reports").where(day_of("reported_at") <= F.lit(valuation_day))
     return chain_ladder(materialize(lag_cells(claims)), valuation_day, development_months)

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import month_of
+from coverstar.functions.dates import month_of, utc_today
 from coverstar.functions.numbers import is_positive, ratio, total
 from coverstar.operators.feeds import is_deleted, latest_policies
-from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.scratch import materialize
 from coverstar.sources.tables import read_table
 
@@ -33,10 +32,10 @@ def retention(records: DataFrame, valuation_day: date) -> DataFrame:
     )
 
 
-def renewal_retention(spark: SparkSession, data_dir: str, valuation_day: date = DEFAULT_VALUATION_DAY) -> DataFrame:
+def renewal_retention(spark: SparkSession, data_dir: str, valuation_day: date | None = None) -> DataFrame:
     """Measure what share of ending policies is renewed, and at what price, to see whether rises drive holders away.
 
     Returns one row per region and month in which terms ended before the valuation day. `premium_ratio`
     is the renewals' premium as a multiple of that of the terms they continue.
     """
-    return retention(read_table(spark, data_dir, "policy_records"), valuation_day)
+    return retention(read_table(spark, data_dir, "policy_records"), valuation_day or utc_today())

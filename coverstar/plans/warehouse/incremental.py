@@ -1,20 +1,21 @@
 """Loads that add to a warehouse and leave the ids that it has given out as they are."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.dates import timestamp_literal
+from coverstar.functions.dates import utc_now
 from coverstar.functions.numbers import or_zero
-from coverstar.operators.batches import batch_times
+from coverstar.operators.batches import batch_times, in_batches
 from coverstar.operators.combine import stacked
 from coverstar.operators.enrichment import CUSTOMER_KEY, clean_valid, enrich
 from coverstar.operators.joins import fits_broadcast, lookup, measured
 from coverstar.operators.numbering import Numbering
-from coverstar.plans import DEFAULT_RUN_TIME
+from coverstar.operators.validation import is_valid
 from coverstar.plans.warehouse import star
-from coverstar.plans.warehouse.star import CUSTOMER_DIMENSION, CUSTOMERS, FACTS, REGION_DIMENSION, Dimension
+from coverstar.plans.warehouse.star import CUSTOMER_DIMENSION, CUSTOMERS, FACTS, REGION_DIMENSION, REGIONS, Dimension
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
 from coverstar.sources.store import Release, TableStore
@@ -24,23 +25,36 @@ _LAST_IDS = "last_ids"
 
 
 @scratch_scope()
-def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> None:
-    """Append the customers and regions that are new, and then one fact per enriched row."""
+def extend_star(
+    release: Release, enriched: DataFrame, run_time: datetime, optional: Collection[str] = star.OPTIONAL_COLUMNS
+) -> None:
+    """Append the customers and regions that are new, and then a fact for each enriched row that has none yet.
+
+    Raises if a row lacks a value that is not `optional`, or a new fact's id is null, repeated or orphaned.
+    """
     release.create(star.STAR_SCHEMAS)
+    seen = release.notes.get(star.SEEN_BATCHES, [])
+    enriched = _without_facts(enriched, release, seen)
     people, census, last = in_parallel(
         release.spark,
         lambda: materialize(_members(release, CUSTOMER_DIMENSION, enriched)),
-        lambda: star.take_census(enriched),
+        lambda: star.take_census(enriched, optional),
         lambda: _last_ids(release),
     )
     places = _members(release, REGION_DIMENSION, census)
-    (customers, last_customer), (regions, last_region), arrival = in_parallel(
+    (customers, last_customer), (regions, last_region), arrival, batches = in_parallel(
         release.spark,
         lambda: _extend_dimension(release, CUSTOMER_DIMENSION, people, last["customer_id"]),
         lambda: _extend_dimension(release, REGION_DIMENSION, materialize(places), last["region_id"]),
         lambda: Numbering.of(census, "src_id", weight="row_count"),
+        lambda: star.checked_batches(census),
     )
-    release.append(FACTS, star.claim_facts(enriched, arrival, customers, regions, run_time, last["claim_id"]))
+    tallies = {CUSTOMERS: people, REGIONS: census}
+    facts = star.claim_facts(enriched, arrival, customers, regions, tallies, run_time, last["claim_id"])
+    # A fact whose id is not above all stored ones could repeat one of them, and is missed in the count.
+    added = release.append(FACTS, facts).where(F.col("claim_id") > last["claim_id"])
+    star.require_sound({CUSTOMERS: customers, REGIONS: regions, FACTS: added}, arrival.row_count)
+    release.notes[star.SEEN_BATCHES] = sorted({*seen, *batches})
     release.notes[_LAST_IDS] = {
         "release": release.next_number,
         "customer_id": last_customer,
@@ -50,33 +64,36 @@ def extend_star(release: Release, enriched: DataFrame, run_time: datetime) -> No
 
 
 def append_new_batches(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime) -> list[datetime]:
-    """Load the batches that the warehouse has not seen, and return their times.
+    """Load the batches that the warehouse does not hold whole, and return their times.
 
     The list of loaded batches is published together with their facts, so a retry never doubles them.
     """
     loaded = warehouse.snapshot().notes.get(star.LOADED_BATCHES, [])
     new = sorted(set(batch_times(raw_rows)) - set(map(datetime.fromisoformat, loaded)))
     if new:
-        rows = raw_rows.where(F.col("batch_ts").isin([timestamp_literal(batch_ts) for batch_ts in new]))
         with warehouse.release() as release:
-            extend_star(release, enrich(rows), run_time)
+            extend_star(release, enrich(raw_rows.where(in_batches(new))), run_time)
             release.notes[star.LOADED_BATCHES] = loaded + new
     return new
 
 
 def append_fact_claims(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime | None = None,
+    rehearse_retry: bool = False,
 ) -> DataFrame:
     """Append the batches that a warehouse lacks, with ids that continue after the stored ones.
 
-    An empty warehouse starts as a copy of the standing one. The load is done twice, as a scheduler's
-    retry would do it, and the second adds nothing. Returns the facts that are not standing ones.
+    An empty warehouse starts as a copy of the standing one. `rehearse_retry` does the load twice, as a
+    scheduler's retry would, and the second adds nothing. Returns the facts that are not standing ones.
     """
     raw_rows = read_table(spark, data_dir, "raw_rows")
     warehouse = TableStore.for_output(spark, warehouse_dir)
     star.start_from_standing(warehouse, data_dir)
-    for _ in range(2):
-        append_new_batches(raw_rows, warehouse, run_time)
+    for _ in range(1 + rehearse_retry):
+        append_new_batches(raw_rows, warehouse, run_time or utc_now())
     # Standing facts do not know the row that they came from.
     added = warehouse.read(FACTS).where(F.col("src_id").isNotNull())
     return added.select("claim_id", "src_id", "customer_id", "region_id", "charges")
@@ -86,6 +103,7 @@ def merged_customers(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The `stored` dimension after merging cleaned `rows` into it, with a `change_kind` for each row.
 
     A customer who comes again keeps every stored row and id and only gets a newer `ingestion_ts`.
+    Standing rows gain the bands that their values allow.
     """
     both = stacked([CUSTOMER_DIMENSION.appearances(rows), stored.select(*CUSTOMER_KEY)])
     customers = both.groupBy(*CUSTOMER_KEY).agg(
@@ -103,6 +121,7 @@ def merged_customers(stored: DataFrame, rows: DataFrame) -> DataFrame:
         {
             "ingestion_ts": F.coalesce("seen_at", "ingestion_ts"),
             "change_kind": F.when(F.isnull("seen_at"), "kept").otherwise("updated"),
+            **{bands.name: F.when(is_valid(bands.source), bands.label()) for bands in CUSTOMER_DIMENSION.bands},
         }
     )
     unseen = incoming.where(~F.col("is_stored")).withColumnRenamed("seen_at", "ingestion_ts")
@@ -125,6 +144,19 @@ def upsert_dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str
     return merged.select("customer_id", *CUSTOMER_KEY, "ingestion_ts", "change_kind")
 
 
+def _without_facts(enriched: DataFrame, release: Release, seen: list[str]) -> DataFrame:
+    """The rows that are no facts yet. Only those of `seen` batches are looked up, within their range of src_ids."""
+    if not seen:
+        return enriched
+    is_seen = in_batches(map(datetime.fromisoformat, seen))
+    low, high = enriched.where(is_seen).agg(F.min("src_id"), F.max("src_id")).first()
+    stored = release.read(FACTS).select("src_id").where(F.col("src_id").between(low, high))
+    if stored.isEmpty():
+        return enriched
+    missing = materialize(enriched.where(is_seen).join(stored, "src_id", "left_anti"))
+    return enriched.where(~is_seen).unionByName(missing)
+
+
 def _members(release: Release, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """The members of `rows` with their stored ids. A large dimension is not shuffled for a small load."""
     stored, arriving = release.read(dimension.table), dimension.appearances(rows).select(*dimension.key)

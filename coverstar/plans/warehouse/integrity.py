@@ -73,10 +73,14 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every warehouse column, none of which should have any.
 
-    Returns one row per column with a verdict. NaN and empty text are values, not nulls.
+    Returns one row per column with a verdict. NaN and empty text are values, not nulls. In a warehouse
+    that began as a copy of the standing one, only the columns that its standing rows came with are checked.
     """
     star = Star.open(spark, data_dir)
-    counts = stacked(_of_table(star.names[table], constraints.null_counts(rows)) for table, rows in star.tables.items())
+    counts = stacked(
+        _of_table(star.names[table], constraints.null_counts(rows.drop(*star.gaps(table))))
+        for table, rows in star.tables.items()
+    )
     return counts.withColumn("passed", F.col("violations") == 0)
 
 

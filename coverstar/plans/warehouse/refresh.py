@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.errors import ConstraintError
+from coverstar.functions.dates import utc_now
 from coverstar.operators.combine import stacked
 from coverstar.operators.enrichment import clean_valid, enrich
 from coverstar.operators.validation import is_loadable
-from coverstar.plans import DEFAULT_RUN_TIME
 from coverstar.plans.warehouse import star
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.sources.store import Snapshot, TableStore
@@ -33,6 +33,7 @@ def refresh_star(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime)
     """Replace all three tables by a star of the valid rows. Later appends skip the batches that it holds."""
     with warehouse.release() as release:
         star.replace_star(release, enrich(raw_rows), run_time)
+        release.notes[star.LOADED_BATCHES] = release.notes[star.SEEN_BATCHES]
 
 
 def table_sizes(tables: Snapshot) -> DataFrame:
@@ -62,7 +63,7 @@ def build_dim_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def build_fact_claims(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace fact_claims, and the dimensions that it points to, with one fact per valid row of any batch.
 
@@ -70,12 +71,13 @@ def build_fact_claims(
     is lost or doubled. Returns the stored facts.
     """
     warehouse = TableStore.for_output(spark, warehouse_dir)
-    refresh_star(read_table(spark, data_dir, "raw_rows"), warehouse, run_time)
-    return warehouse.read(star.FACTS)
+    refresh_star(read_table(spark, data_dir, "raw_rows"), warehouse, run_time or utc_now())
+    facts = warehouse.read(star.FACTS)
+    return facts.select("claim_id", "src_id", *facts.drop("claim_id", "src_id").columns)
 
 
 def full_refresh_rerun(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Refresh a filled warehouse twice, to show that a refresh leaves no old rows and is safe to repeat.
 
@@ -87,7 +89,7 @@ def full_refresh_rerun(
     star.start_from_standing(warehouse, data_dir)
     snapshots = [warehouse.snapshot()]
     for _ in range(2):
-        refresh_star(raw_rows, warehouse, run_time)
+        refresh_star(raw_rows, warehouse, run_time or utc_now())
         snapshots.append(warehouse.snapshot())
     return stacked(
         table_sizes(tables).select(F.lit(number).alias("refresh_no"), "*") for number, tables in enumerate(snapshots)

@@ -1,5 +1,7 @@
 """Repairs of a warehouse. They publish corrected copies and leave the files of the original alone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,19 @@ from coverstar.operators.enrichment import CUSTOMER_KEY
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.latest import unambiguous
 from coverstar.operators.validation import is_valid
-from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, Star
+from coverstar.plans.warehouse.star import (
+    CUSTOMERS,
+    FACTS,
+    LOADED_BATCHES,
+    REGIONS,
+    SEEN_BATCHES,
+    STANDING_GAPS,
+    STAR_SCHEMAS,
+    Star,
+)
 from coverstar.scratch import scratch_scope
 from coverstar.session import in_parallel
-from coverstar.sources.store import TableStore
+from coverstar.sources.store import Release, TableStore
 
 RETIRED_CUSTOMERS, RESCORED_FACTS = "retired_customers", "rescored_fact_claims"
 
@@ -32,16 +43,21 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def fold_duplicates(customers: DataFrame, facts: DataFrame, warehouse: TableStore) -> DataFrame:
-    """Store both tables without the duplicate ids, and a log of the retired ids, which is returned."""
+def fold_duplicates(star: Star, warehouse: TableStore) -> DataFrame:
+    """Store the whole star without the duplicate ids, and a log of the retired ids, which is returned."""
+    customers, facts = star.customers, star.facts
     usage = facts.groupBy("customer_id").agg(F.count("*").alias("facts_moved"))
     moves = duplicate_customers(customers).join(usage, "customer_id", "left")
     with warehouse.release() as release:
+        copy = partial(_store_in_full, release, star)
+        release.create(STAR_SCHEMAS)
+        release.notes |= {name: star.notes.get(name, []) for name in (SEEN_BATCHES, LOADED_BATCHES)}
         retired = release.append(RETIRED_CUSTOMERS, moves.withColumn("facts_moved", or_zero("facts_moved")))
         in_parallel(
             warehouse.spark,
-            lambda: release.replace(CUSTOMERS, lookup(customers, retired, ["customer_id"], "left_anti")),
-            lambda: release.replace(FACTS, _repointed(facts, retired)),
+            lambda: copy(CUSTOMERS, lookup(customers, retired, ["customer_id"], "left_anti")),
+            lambda: copy(REGIONS, star.regions),
+            lambda: copy(FACTS, _repointed(facts, retired)),
         )
     return retired
 
@@ -49,10 +65,10 @@ def fold_duplicates(customers: DataFrame, facts: DataFrame, warehouse: TableStor
 def merge_duplicate_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fold customers who are stored under several ids into the smallest, and point their facts to it.
 
-    Returns one row per retired id, with the id that survives it and the number of facts that moved.
+    The result is a warehouse like any other, which checks, reports and loads can open. Returns one row
+    per retired id, with the id that survives it and the number of facts that moved.
     """
-    star = Star.open(spark, data_dir)
-    return fold_duplicates(star.customers, star.facts, TableStore.for_output(spark, warehouse_dir))
+    return fold_duplicates(Star.open(spark, data_dir), TableStore.for_output(spark, warehouse_dir))
 
 
 def rescored(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -83,6 +99,13 @@ def rescore_stored_facts(spark: SparkSession, data_dir: str, warehouse_dir: str
     return stored.select("claim_id", "customer_id", "charges_bucket", "risk_score", "previous_version", "job_version")
 
 
+def _store_in_full(release: Release, star: Star, table: str, rows: DataFrame) -> None:
+    """Store rows of `star` under all of the table's columns, and note those that standing rows lack."""
+    absent = release.read(table).drop(*rows.columns).columns
+    release.notes.setdefault(STANDING_GAPS, {})[table] = [*star.gaps(table), *absent]
+    release.replace(table, rows.withColumns(dict.fromkeys(absent, F.lit(None))))
+
+
 def _repointed(facts: DataFrame, retired: DataFrame) -> DataFrame:
     moved = lookup(facts, retired, ["customer_id"]).withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
     return moved.select(facts.columns)

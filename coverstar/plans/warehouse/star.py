@@ -5,9 +5,10 @@ Surrogate keys count from 1 without gaps, in the order of `src_id`, the arrival
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from coverstar.errors import ConstraintError
 from coverstar.functions.dates import timestamp_literal
 from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, Bands
-from coverstar.operators.batches import batch_times
 from coverstar.operators.combine import stacked
 from coverstar.operators.constraints import audit_ids, ids_in
 from coverstar.operators.enrichment import CUSTOMER_KEY
@@ -23,6 +23,7 @@ from coverstar.operators.joins import lookup
 from coverstar.operators.numbering import Numbering, block_of
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
+from coverstar.small import collect_small
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table, table_path
 
@@ -32,8 +33,8 @@ STAR_SCHEMAS = {
     CUSTOMERS: """customer_id bigint, age int, age_group string, sex string, bmi double, bmi_category string,
         smoker string, children int, ingestion_ts timestamp_ntz""",
     REGIONS: "region_id bigint, region_name string",
-    FACTS: """claim_id bigint, src_id bigint, customer_id bigint, region_id bigint, charges double,
-        charges_bucket string, risk_score double, job_version string, loaded_at timestamp_ntz""",
+    FACTS: """claim_id bigint, customer_id bigint, region_id bigint, charges double, charges_bucket string,
+        risk_score double, job_version string, loaded_at timestamp_ntz, src_id bigint""",
 }
 PRIMARY_KEYS = {CUSTOMERS: "customer_id", REGIONS: "region_id", FACTS: "claim_id"}
 # The columns of the fact table that refer to a dimension.
@@ -42,25 +43,35 @@ FOREIGN_KEYS = {"customer_id": CUSTOMERS, "region_id": REGIONS}
 # The input tables that hold the warehouse as earlier loads left it.
 STANDING_TABLES = {CUSTOMERS: "wh_customers", REGIONS: "wh_regions", FACTS: "wh_claims"}
 
-# The note in which a warehouse lists the batches that its facts came from.
-LOADED_BATCHES = "loaded_batches"
+# Most loads take rows without these. No load takes a row that lacks any other value.
+OPTIONAL_COLUMNS = ("sex", "children")
+
+# Notes of a warehouse: the batches that it has any facts from, those that it has been given whole, and
+# for each table the columns that its standing rows came without.
+SEEN_BATCHES, LOADED_BATCHES, STANDING_GAPS = "seen_batches", "loaded_batches", "standing_gaps"
 
 
 @dataclass(frozen=True)
 class Star:
-    """A warehouse to check or report on: its three `tables`, and the `names` that they are stored under."""
+    """A warehouse to check or report on: its three `tables`, the `names` that they are stored under, its `notes`."""
 
     tables: Mapping[str, DataFrame]
     names: Mapping[str, str]
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Star:
         """The warehouse that a load job has published in `folder`, or else the standing one of a data folder."""
         loaded = TableStore(spark, folder).snapshot()
         if loaded.number:
-            return cls({name: loaded.read(name) for name in STAR_SCHEMAS}, {name: name for name in STAR_SCHEMAS})
+            tables = {name: loaded.read(name) for name in STAR_SCHEMAS}
+            return cls(tables, {name: name for name in tables}, loaded.notes)
         return cls({name: read_table(spark, folder, table) for name, table in STANDING_TABLES.items()}, STANDING_TABLES)
 
+    def gaps(self, table: str) -> list[str]:
+        """The columns that some rows of a table never had, since they came from the standing warehouse."""
+        return self.notes.get(STANDING_GAPS, {}).get(table, [])
+
     @property
     def customers(self) -> DataFrame:
         return self.tables[CUSTOMERS]
@@ -84,12 +95,12 @@ class Dimension:
     bands: tuple[Bands, ...] = ()
 
     def appearances(self, rows: DataFrame) -> DataFrame:
-        """The natural key, src_id and ingestion_ts of each cleaned row."""
-        named = rows.withColumnsRenamed({"region": "region_name", "batch_ts": "ingestion_ts"})
-        return named.select(*self.key, "src_id", "ingestion_ts")
+        """The natural key, src_id and ingestion_ts of each cleaned row; its batch_ts, unless it has one."""
+        time = F.col("ingestion_ts" if "ingestion_ts" in rows.columns else "batch_ts")
+        return rows.withColumnRenamed("region", "region_name").select(*self.key, "src_id", time.alias("ingestion_ts"))
 
     def members(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """One row per natural key of the cleaned `rows`, with its first src_id and ingestion_ts.
+        """One row per natural key of the cleaned `rows`, with its first src_id and ingestion_ts and its row_count.
 
         Given the `stored` table, a member also has its smallest id there, or null. Both sides meet in
         one aggregation, which no repeated key in either can skew.
@@ -98,7 +109,7 @@ class Dimension:
         if stored is not None:
             both = stacked([both, stored.select(*self.key, self.id_column)])
         firsts = (F.min(name).alias(name) for name in both.columns if name not in self.key)
-        return both.groupBy(*self.key).agg(*firsts).dropna(subset="src_id")
+        return both.groupBy(*self.key).agg(*firsts, F.count("src_id").alias("row_count")).dropna(subset="src_id")
 
     def numbered(self, members: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
         """Give `members`, which are read twice, their bands and ids above `after`; also returns the last id."""
@@ -135,6 +146,14 @@ def create_star(warehouse: TableStore) -> None:
         release.create(STAR_SCHEMAS)
 
 
+def register_star(warehouse: TableStore, database: str) -> None:
+    """Show the three tables, created if need be, in a database of Spark's catalog, now and after every load."""
+    with warehouse.release() as release:
+        release.create(STAR_SCHEMAS)
+        for name in STAR_SCHEMAS:
+            release.show_in_catalog(name, database)
+
+
 def start_from_standing(warehouse: TableStore, data_dir: str) -> None:
     """Let the tables that the warehouse lacks start as copies of the standing ones.
 
@@ -146,15 +165,29 @@ def start_from_standing(warehouse: TableStore, data_dir: str) -> None:
             release.create(STAR_SCHEMAS)
             for name in missing:
                 release.attach(name, table_path(data_dir, STANDING_TABLES[name]))
+                standing = read_table(warehouse.spark, data_dir, STANDING_TABLES[name])
+                release.notes.setdefault(STANDING_GAPS, {})[name] = release.read(name).drop(*standing.columns).columns
 
 
-def take_census(enriched: DataFrame) -> DataFrame:
-    """The first src_id and the `row_count` per batch, region and block of src_ids.
+def take_census(enriched: DataFrame, optional: Collection[str]) -> DataFrame:
+    """The first src_id, the `row_count` and the `incomplete` rows per batch, region and block of src_ids.
 
     The regions, the batches and the facts' ids all follow from this small table, so they share one scan.
     """
     groups = enriched.groupBy("batch_ts", "region", block_of("src_id").alias("block"))
-    return materialize(groups.agg(F.min("src_id").alias("src_id"), F.count("*").alias("row_count")))
+    stored = {"src_id", "batch_ts", *CUSTOMER_KEY, "region", "charges", "charges_bucket", "risk_score", "job_version"}
+    incomplete = F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in sorted(stored - set(optional)))))
+    return materialize(
+        groups.agg(F.min("src_id").alias("src_id"), F.count("*").alias("row_count"), incomplete.alias("incomplete"))
+    )
+
+
+def checked_batches(census: DataFrame) -> list[str]:
+    """The batches of a load, as its notes hold them. Raises if any row lacks a required value."""
+    incomplete = dict(collect_small(census.groupBy("batch_ts").sum("incomplete"), "batches"))
+    if any(incomplete.values()):
+        raise ConstraintError(f"{sum(incomplete.values())} rows lack a required value, so nothing was published")
+    return sorted(map(str, incomplete))
 
 
 def claim_facts(
@@ -162,47 +195,64 @@ def claim_facts(
     arrival: Numbering,
     customers: DataFrame,
     regions: DataFrame,
+    tallies: Mapping[str, DataFrame],
     run_time: datetime,
     after: int = 0,
 ) -> DataFrame:
     """One fact per enriched row, with claim ids above `after`. A dimension id that cannot be found is null.
 
     Each step trades wide natural keys for an id, so the shuffle that numbers the facts is the narrowest.
+    `tallies` has for each dimension the `row_count` of its keys, which shows the hot ones without a scan.
     """
-    facts = rows = enriched.withColumnRenamed("region", "region_name")
+    facts = enriched.withColumnRenamed("region", "region_name")
     for dimension, table in ((REGION_DIMENSION, regions), (CUSTOMER_DIMENSION, customers)):
         ids = table.select(*dimension.key, dimension.id_column)
-        facts = lookup(facts, ids, dimension.key, null_safe=True, keys_like=rows, salt_by=["src_id"])
+        tally = tallies[dimension.table].withColumnRenamed("region", "region_name")
+        facts = lookup(facts, ids, dimension.key, "left", True, keys_like=tally, salt_by=["src_id"], weight="row_count")
     return arrival.apply(facts, "claim_id", after).withColumn("loaded_at", timestamp_literal(run_time))
 
 
 @scratch_scope()
-def replace_star(release: Release, enriched: DataFrame, run_time: datetime) -> StarCounts:
+def replace_star(
+    release: Release, enriched: DataFrame, run_time: datetime, optional: Collection[str] = OPTIONAL_COLUMNS
+) -> StarCounts:
     """Write both dimensions and then the facts into `release`, and raise unless the result is sound."""
     release.create(STAR_SCHEMAS)
     people, census = in_parallel(
-        release.spark, lambda: materialize(CUSTOMER_DIMENSION.members(enriched)), lambda: take_census(enriched)
+        release.spark,
+        lambda: materialize(CUSTOMER_DIMENSION.members(enriched)),
+        lambda: take_census(enriched, optional),
     )
     customers, regions, arrival, batches = in_parallel(
         release.spark,
         lambda: CUSTOMER_DIMENSION.replace(release, people),
         lambda: REGION_DIMENSION.replace(release, REGION_DIMENSION.members(census)),
         lambda: Numbering.of(census, "src_id", weight="row_count"),
-        lambda: batch_times(census),
+        lambda: checked_batches(census),
     )
-    release.notes[LOADED_BATCHES] = batches
-    release.replace(FACTS, claim_facts(enriched, arrival, customers, regions, run_time))
-    counts = count_star(release)
-    if counts.bad_ids or counts.orphans or counts.rows[FACTS] != arrival.row_count:
-        raise ConstraintError(f"the star built from {arrival.row_count} rows was not published: {counts}")
+    release.notes |= {SEEN_BATCHES: batches, LOADED_BATCHES: [], STANDING_GAPS: {}}
+    facts = claim_facts(enriched, arrival, customers, regions, {CUSTOMERS: people, REGIONS: census}, run_time)
+    stored = {CUSTOMERS: customers, REGIONS: regions, FACTS: release.replace(FACTS, facts)}
+    return require_sound(stored, arrival.row_count)
+
+
+def require_sound(tables: Mapping[str, DataFrame], fact_count: int) -> StarCounts:
+    """Raise unless there are so many facts, no id is null or repeated, and no fact is an orphan."""
+    counts = _count(tables)
+    if counts.bad_ids or counts.orphans or counts.rows[FACTS] != fact_count:
+        raise ConstraintError(f"the load of {fact_count} rows was not published: {counts}")
     return counts
 
 
 def count_star(tables: Snapshot) -> StarCounts:
     """Count the stored rows and check the three primary and the two foreign keys, in one query."""
+    return _count({name: tables.read(name) for name in STAR_SCHEMAS})
+
+
+def _count(tables: Mapping[str, DataFrame]) -> StarCounts:
     audits = audit_ids(
-        *(ids_in(tables.read(table), owned=[key]) for key, table in FOREIGN_KEYS.items()),
-        ids_in(tables.read(FACTS), owned=[PRIMARY_KEYS[FACTS]], used=list(FOREIGN_KEYS)),
+        *(ids_in(tables[table], owned=[key]) for key, table in FOREIGN_KEYS.items()),
+        ids_in(tables[FACTS], owned=[PRIMARY_KEYS[FACTS]], used=list(FOREIGN_KEYS)),
     ).collect()
     sizes = {audit.key: audit.row_count for audit in audits}
     return StarCounts(

@@ -15,7 +15,10 @@ def has_sql(job: Callable) -> bool:
 
 
 def equivalent_sql(job: Callable) -> str:
-    """One SELECT statement that returns the same rows as `job` does with its default parameters."""
+    """One SELECT statement that returns the same rows as `job` does with its default parameters.
+
+    Where the job takes them, it assumes the run time 2026-07-01 06:00 and the valuation day 2026-06-30.
+    """
     return with_shared_views(_sql_file(job).read_text(encoding="utf-8"))
 
 

@@ -1,9 +1,10 @@
 """Building small input tables and comparing results."""
 
+import inspect
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,8 @@ from coverstar.sql import equivalent_sql, with_shared_views
 
 BATCH_TS = datetime(2026, 6, 24, 12)
 RUN_TIME = datetime(2026, 6, 25, 6)
+# What the SQL statements assume for the jobs that default to the present.
+SQL_TIMES = {"run_time": datetime(2026, 7, 1, 6), "valuation_day": date(2026, 6, 30)}
 
 
 def raw_row(src_id: int, **changes) -> dict:
@@ -103,7 +106,8 @@ def query(select: str, data_dir: str) -> pd.DataFrame:
 
 
 def assert_matches_sql(job: Callable, spark: SparkSession, data_dir: str) -> None:
-    actual, expected = job(spark, data_dir).toArrow(), run_sql(equivalent_sql(job), data_dir)
+    times = {name: value for name, value in SQL_TIMES.items() if name in inspect.signature(job).parameters}
+    actual, expected = job(spark, data_dir, **times).toArrow(), run_sql(equivalent_sql(job), data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 

@@ -10,8 +10,9 @@ from coverstar.paths import SharedPath
 from coverstar.plans.daily.journal import RunJournal
 from coverstar.plans.daily.load import QUARANTINE, load_warehouse
 from coverstar.plans.daily.restart_drill import stop_before_facts
-from coverstar.plans.daily.run import DailyRun
+from coverstar.plans.daily.run import DailyRun, daily_run
 from coverstar.plans.daily.transform import backfill, redo_batch, transform, transform_latest_file
+from coverstar.plans.quality.raw_files import read_raw_csv
 from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS
 from coverstar.sources.extracts import ExtractTables
 from coverstar.sources.processed_folder import REPLACED, ProcessedFolder
@@ -76,6 +77,15 @@ def test_a_stopped_run_resumes_to_the_same_tables_as_an_unbroken_one(spark, tmp_
     assert values_of(run.warehouse.read(QUARANTINE), "region") == ["mountain"]
 
 
+def test_a_second_run_on_the_same_lake_picks_up_a_new_file(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for region in ("first", "second"):
+        (tmp_path / "inbox" / f"{region}.csv").write_text(f"{HEADER}\n30,male,24,0,no,{region},1\n")
+        report = daily_run(spark, str(tmp_path / "inbox"), str(tmp_path / "lake"), database="daily")
+        assert values_of(report, "region_name") == [region]
+        assert rows_of(spark.table("daily.dim_regions")) == [(1, region)]
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, run):
     without_files = replace(run, source=ExtractTables(spark, write_tables(tmp_path / "nothing")))
     with pytest.raises(SourceError, match="no raw CSV"):
@@ -141,3 +151,13 @@ def test_markers_and_unfinished_uploads_are_no_input(spark, tmp_path, job):
     listing = [(1, "typed/_SUCCESS", BATCH_TS), (2, "raw/a.csv.tmp", BATCH_TS), (3, "typed/0.parquet.tmp", BATCH_TS)]
     with pytest.raises(SourceError):
         job(spark, write_tables(tmp_path, landed_files=listing))
+
+
+def test_the_newest_batch_and_file_are_found_in_a_listing_of_200_000_objects_each(spark, tmp_path):
+    listing = [(n, f"{n}/data.{['parquet', 'csv'][n % 2]}", BATCH_TS - timedelta(seconds=n)) for n in range(400_000)]
+    rows = [raw_row(1, file_id=0, region="newest"), raw_row(2, file_id=2)]
+    lines = [(number, 1, line) for number, line in enumerate(NEWEST_FILE)]
+    data_dir = write_tables(tmp_path, landed_files=listing, raw_rows=rows, raw_lines=lines)
+    assert values_of(load_warehouse(spark, data_dir), "region_name") == ["newest"]
+    assert transform_latest_file(spark, data_dir).count() == 4
+    assert read_raw_csv(spark, data_dir).count() == 5

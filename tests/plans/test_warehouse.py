@@ -6,31 +6,39 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coverstar.errors import ConstraintError
+from coverstar.errors import ConstraintError, CoverstarError
 from coverstar.operators.enrichment import enrich
-from coverstar.plans.daily.load import load
+from coverstar.plans.daily.load import load, load_warehouse
+from coverstar.plans.reports.export import export_segment
+from coverstar.plans.reports.regions import avg_charges_by_region
 from coverstar.plans.warehouse import star
+from coverstar.plans.warehouse.enforcement import REFUSED, enforce_warehouse_constraints
 from coverstar.plans.warehouse.guarded import BATCH_OUTCOMES, GUARDED_FACTS, load_guarded
-from coverstar.plans.warehouse.incremental import append_fact_claims, append_new_batches, upsert_dim_customers
+from coverstar.plans.warehouse.incremental import (
+    append_fact_claims,
+    append_new_batches,
+    extend_star,
+    upsert_dim_customers,
+)
 from coverstar.plans.warehouse.integrity import (
     check_foreign_keys,
     check_not_null,
     check_text_lengths,
     check_unique_keys,
-    reconcile,
     reconcile_warehouse,
 )
 from coverstar.plans.warehouse.refresh import refresh_dimension, refresh_star
 from coverstar.plans.warehouse.region_names import suggest_region_fixes
-from coverstar.plans.warehouse.repair import duplicate_customers, fold_duplicates
+from coverstar.plans.warehouse.repair import merge_duplicate_customers
 from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS, StarCounts
-from coverstar.sources.store import TableStore
-from coverstar.sources.tables import read_table
+from coverstar.sources.store import Release, TableStore
+from coverstar.streaming.extracts import stream_warehouse_load
 from tests.helpers import (
     BATCH_TS,
     RUN_TIME,
     assert_same_rows,
     frame,
+    query,
     raw_row,
     rows_of,
     setting,
@@ -73,9 +81,9 @@ def test_a_load_stores_each_value_under_its_own_name_with_ids_in_arrival_order(f
     ]
     assert rows_of(filled.read(REGIONS)) == [(1, "plains"), (2, "islands")]
     assert rows_of(filled.read(FACTS)) == [
-        (1, 10, 1, 1, 4000.0, "low", 19.4, "1.0.0", RUN_TIME),
-        (2, 20, 2, 1, 20_000.0, "high", 13.2, "1.0.0", RUN_TIME),
-        (3, 30, 2, 2, 4000.0, "low", 13.2, "1.0.0", RUN_TIME),
+        (1, 1, 1, 4000.0, "low", 19.4, "1.0.0", RUN_TIME, 10),
+        (2, 2, 1, 20_000.0, "high", 13.2, "1.0.0", RUN_TIME, 20),
+        (3, 2, 2, 4000.0, "low", 13.2, "1.0.0", RUN_TIME, 30),
     ]
 
 
@@ -112,6 +120,74 @@ def test_an_unsound_star_replaces_nothing(spark, filled, monkeypatch, damage):
     assert star.count_star(filled.snapshot()) == StarCounts({CUSTOMERS: 2, REGIONS: 2, FACTS: 3}, 0, 0)
 
 
+@pytest.mark.parametrize("damage", DAMAGES)
+def test_unsound_facts_are_not_appended(spark, warehouse, monkeypatch, damage):
+    claim_facts = star.claim_facts
+    monkeypatch.setattr(star, "claim_facts", lambda *arguments: DAMAGES[damage](claim_facts(*arguments)))
+    with pytest.raises(ConstraintError):
+        append_new_batches(frame(spark, [raw_row(1), raw_row(2)], "raw_rows"), warehouse, RUN_TIME)
+    assert warehouse.last_release() == 0
+
+
+@pytest.mark.parametrize("loader", [star.replace_star, extend_star])
+def test_a_load_with_a_null_value_is_refused(spark, warehouse, loader):
+    unscored = enrich(frame(spark, ROWS, "raw_rows")).withColumn("risk_score", F.lit(None))
+    with pytest.raises(ConstraintError, match="3 rows lack"), warehouse.release() as release:
+        loader(release, unscored, RUN_TIME)
+
+
+@pytest.mark.parametrize("first_job", [load_warehouse, stream_warehouse_load])
+def test_appending_after_another_loader_gives_each_row_exactly_one_fact(spark, odd_dir, warehouse, first_job):
+    first_job(spark, odd_dir, str(warehouse.path))
+    facts = append_fact_claims(spark, odd_dir, str(warehouse.path), rehearse_retry=True)
+    assert values_of(facts, "src_id") == sorted(query("FROM valid_rows", odd_dir).src_id)
+
+
+def test_catalog_tables_follow_every_release_and_belong_to_one_store(spark, warehouse, tmp_path):
+    def visible():
+        return values_of(spark.table("reporting.fact_claims"), "src_id")
+
+    for _ in range(2):
+        star.register_star(warehouse, "reporting")
+    listed = {table.name for table in spark.catalog.listTables("reporting") if not table.isTemporary}
+    assert listed == set(star.STAR_SCHEMAS)
+    assert visible() == []
+    refresh_star(frame(spark, ROWS, "raw_rows"), warehouse, RUN_TIME)
+    assert visible() == [10, 20, 30]
+    append_new_batches(frame(spark, [raw_row(40, batch_ts=NEXT_DAY)], "raw_rows"), warehouse, RUN_TIME)
+    assert visible() == [10, 20, 30, 40]
+    refresh_star(frame(spark, [raw_row(50)], "raw_rows"), warehouse, RUN_TIME)
+    with pytest.raises(CoverstarError, match="does not belong"):
+        star.register_star(TableStore(spark, str(tmp_path / "other")), "reporting")
+    assert visible() == [50]
+
+
+def test_enforcing_constraints_survives_a_failed_load_and_a_rerun(spark, tmp_path, warehouse, monkeypatch):
+    facts = [(claim_id, 1, 1, 5.0, "0.9", BATCH_TS) for claim_id in (1, 1, None)]
+    person = (1, 30, "male", 20.0, "no", 0, BATCH_TS)
+    data_dir = write_tables(tmp_path / "in", wh_customers=[person], wh_regions=[(1, "a")], wh_claims=facts)
+
+    def enforce():
+        return rows_of(enforce_warehouse_constraints(spark, data_dir, str(warehouse.path), fact_loads=1))
+
+    append = Release.append
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Release, "append", lambda *given: 1 / 0 if given[1] == REFUSED[FACTS] else append(*given))
+        enforce()
+    assert (warehouse.read(CUSTOMERS).count(), warehouse.read(FACTS).count()) == (1, 0)
+    assert enforce() == enforce()
+    assert rows_of(warehouse.read(REFUSED[FACTS])) == [(*facts[2], "null_value"), (*facts[1], "repeated_key")]
+    assert check_unique_keys(spark, str(warehouse.path)).isEmpty()
+
+
+def test_standing_rows_gain_bands_and_are_not_blamed_for_columns_that_they_never_had(spark, tmp_path, warehouse):
+    standing = {"wh_customers": [(1, 60, "male", 30.0, "no", 0, BATCH_TS)], "wh_regions": [(1, "a")]}
+    data_dir = write_tables(tmp_path / "in", raw_rows=ROWS, wh_claims=[(1, 1, 1, 5.0, "0.9", BATCH_TS)], **standing)
+    upsert_dim_customers(spark, data_dir, str(warehouse.path))
+    assert rows_of(warehouse.read(CUSTOMERS))[0][:6] == (1, 60, "senior", "male", 30.0, "obese")
+    assert all(values_of(check_not_null(spark, str(warehouse.path)), "passed"))
+
+
 def test_appending_loads_each_batch_once_and_continues_the_ids(spark, warehouse):
     later = [raw_row(40, batch_ts=NEXT_DAY), raw_row(50, batch_ts=NEXT_DAY, sex=None, region="mountain")]
     assert append_new_batches(frame(spark, ROWS, "raw_rows"), warehouse, RUN_TIME) == [BATCH_TS]
@@ -164,13 +240,16 @@ def test_an_aborted_batch_stores_nothing_until_its_region_is_known(spark, wareho
 
 
 def test_folding_duplicates_keeps_all_facts_adds_no_orphan_and_leaves_nothing_to_fold(spark, data_dir, warehouse):
-    customers, regions, facts = (read_table(spark, data_dir, name) for name in star.STANDING_TABLES.values())
-    retired = fold_duplicates(customers, facts, warehouse)
-    before = reconcile(customers, regions, facts).first()
-    after = reconcile(warehouse.read(CUSTOMERS), regions, warehouse.read(FACTS)).first()
+    folder = str(warehouse.path)
+    retired = merge_duplicate_customers(spark, data_dir, folder)
+    before, after = reconcile_warehouse(spark, data_dir).first(), reconcile_warehouse(spark, folder).first()
     assert (after.fact_rows, after.customer_orphans) == (before.fact_rows, before.customer_orphans)
     assert after.customer_rows <= before.customer_rows - retired.count() < before.customer_rows
-    assert duplicate_customers(warehouse.read(CUSTOMERS)).isEmpty()
+    assert merge_duplicate_customers(spark, folder).isEmpty()
+    for job in (avg_charges_by_region, check_foreign_keys):
+        assert_same_rows(job(spark, folder), job(spark, data_dir))
+    for job in (check_not_null, check_text_lengths, check_unique_keys, export_segment):
+        assert not job(spark, folder).isEmpty()
 
 
 @cache

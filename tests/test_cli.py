@@ -44,6 +44,8 @@ def test_options_take_the_types_of_their_defaults():
     assert parse(["check_premium_claim_ratio", "in", "--bounds", "0.3", "3"]).bounds == [Decimal("0.3"), Decimal(3)]
     assert parse(["export_segment", "in", "--region-names", "plains"]).region_names == ["plains"]
     assert parse(["audit_sample", "in", "--seed", "7"]).seed == 7
+    assert parse(["append_fact_claims", "in", "--rehearse-retry"]).rehearse_retry is True
+    assert parse(["load_warehouse", "in", "--database", "star"]).database == "star"
 
 
 def test_the_run_time_defaults_to_now():
