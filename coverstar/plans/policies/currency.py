@@ -1,9 +1,9 @@
 """Exchange rates from the currency service, and premiums in the currency that they are billed in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstar.functions.columns import first_match
+from coverstar.functions.columns import first_match, holds
 from coverstar.functions.dates import ISO_DATE, day_of, read_date
 from coverstar.functions.numbers import is_positive
 from coverstar.functions.text import clean_code
@@ -15,24 +15,32 @@ from coverstar.sources.tables import read_table
 HOME_CURRENCY = "USD"
 RATES, REJECTED_RESPONSES = "currency_rates", "rejected_rate_responses"
 
-# Rates are variants so that each keeps its JSON type: one that is text must not spoil the others.
-_BODY_SCHEMA = "struct<base: string, date: string, rates: map<string, variant>>"
+# Every JSON string, names included, is first marked with a leading "_". Rates can then all be read as
+# text, which no value can make fail, and still only those that were numbers look like numbers.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_BODY_SCHEMA = "struct<_base: string, _date: string, _rates: map<string, string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
     """The responses with their `rate_date`, their `rates` and the `problem` that makes them unusable, if any."""
-    # The JSON reader stops after the first value. Only if it also finds `end` was that the whole body.
-    wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"end":true}'))
+    # The JSON reader stops after the first value. A body is one value and nothing else only if it reads
+    # well both as a member of an object and as the only element of an array.
+    marked = F.regexp_replace("body", _JSON_STRING, '"_$1"')
+    wrapped = F.concat(F.lit('{"answer":'), marked, F.lit(',"end":true}'))
+    is_one_value = holds(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
     parsed = F.from_json(wrapped, f"answer {_BODY_SCHEMA}, end boolean", _STRICT_JSON)
+    entries = F.transform(
+        F.map_entries("answer._rates"),
+        lambda entry: F.struct(_unmarked(entry["key"]).alias("name"), entry["value"].try_cast("double").alias("rate")),
+    )
     read = responses.select("*", F.inline(F.array(parsed))).withColumns(
-        {"rate_date": read_date(F.col("answer.date"), [ISO_DATE]), "rates": F.col("answer.rates")}
+        {"rate_date": read_date(_unmarked(F.col("answer._date")), [ISO_DATE]), "rates": entries}
     )
     problems = [
-        (F.isnull("end") | F.isnull("answer"), "not_a_json_object"),
+        (~is_one_value | F.isnull("end") | F.isnull("answer"), "not_a_json_object"),
         (F.isnull("rates"), "no_rates"),
-        (~F.col("answer.base").eqNullSafe(HOME_CURRENCY), "other_base"),
+        (~_unmarked(F.col("answer._base")).eqNullSafe(HOME_CURRENCY), "other_base"),
         (F.isnull("rate_date"), "bad_date"),
     ]
     return read.select(*responses.columns, "rate_date", "rates", first_match(problems).alias("problem"))
@@ -40,11 +48,9 @@ def read_responses(responses: DataFrame) -> DataFrame:
 
 def daily_rates(answers: DataFrame) -> DataFrame:
     """One rate per day and currency from `read_responses`. The answer fetched last corrects earlier ones."""
-    entries = answers.where(F.isnull("problem")).select("rate_date", "fetched_at", "response_id", F.explode("rates"))
-    number = F.when(F.schema_of_variant("value").rlike(_NUMBER_TYPES), F.col("value").try_cast("double"))
-    quotes = entries.select(
-        "rate_date", clean_code("key").alias("currency"), number.alias("rate"), "response_id", "fetched_at"
-    ).where(is_positive("rate"))
+    entries = answers.where(F.isnull("problem")).select("rate_date", "fetched_at", "response_id", F.inline("rates"))
+    currency = clean_code("name").alias("currency")
+    quotes = entries.where(is_positive("rate")).select("rate_date", currency, "rate", "response_id", "fetched_at")
     return latest_per_key(quotes, ["rate_date", "currency"], ["fetched_at", "response_id", "rate"]).drop("fetched_at")
 
 
@@ -80,3 +86,7 @@ def convert_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rates = daily_rates(read_responses(read_table(spark, data_dir, "rate_responses"))).drop("response_id")
     return billed_payments(read_table(spark, data_dir, "premium_payments"), rates)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith("_"), F.substr(text, F.lit(2)))

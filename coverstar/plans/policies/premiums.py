@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import first_match
-from coverstar.functions.dates import day_of, month_of
-from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio
+from coverstar.functions.dates import day_of, month_of, utc_today
+from coverstar.functions.numbers import MONEY_TOTAL, is_positive, money_total, or_zero, ratio
 from coverstar.operators.feeds import (
+    DAYS_PER_YEAR,
+    RECORD_ORDER,
     asks_for_money,
     clean_policy_text,
     distinct_claims,
@@ -18,7 +20,7 @@ from coverstar.operators.feeds import (
     policies_on_cover,
 )
 from coverstar.operators.joins import lookup, measured
-from coverstar.plans import DEFAULT_VALUATION_DAY
+from coverstar.operators.latest import latest_per_key
 from coverstar.plans.warehouse.star import REGION_DIMENSION
 from coverstar.scratch import scratch_scope
 from coverstar.sources.store import TableStore
@@ -98,31 +100,55 @@ def payment_gaps(spark: SparkSession, data_dir: str, max_days: int = MAX_DAYS_BE
     return gaps_between_payments(payments, claims, max_days)
 
 
+def premium_periods(records: DataFrame) -> DataFrame:
+    """Each policy's `daily_price` from `first_day` to `last_day`, which are null where the period is open.
+
+    A day has the premium that is in force at its end, and the first premium also holds for all days before.
+    Records without a usable premium change nothing. There is one row per policy and day at most, so the
+    calendar bounds each policy's window.
+    """
+    priced = records.where(F.isnotnull("policy_id") & is_positive("charges"))
+    day = F.coalesce(day_of("updated_at"), F.expr("DATE '0001-01-01'")).alias("day")
+    days = latest_per_key(priced.select("policy_id", day, *RECORD_ORDER, "charges"), ["policy_id", "day"], RECORD_ORDER)
+    in_time = Window.partitionBy("policy_id").orderBy("day")
+    return days.select(
+        "policy_id",
+        F.when(F.row_number().over(in_time) > 1, F.col("day")).alias("first_day"),
+        F.date_sub(F.lead("day").over(in_time), 1).alias("last_day"),
+        (F.col("charges") / DAYS_PER_YEAR).alias("daily_price"),
+    )
+
+
 def premium_balances(payments: DataFrame, records: DataFrame, valuation_day: date) -> DataFrame:
-    """What each policy has earned and paid by the valuation day, and how many days of cover it still owes."""
+    """What each policy has earned and paid by the valuation day, and how many days of cover it still owes.
+
+    Each day of cover earns the premium then in force, and days are owed at the price of the last one.
+    """
     due = distinct_payments(payments.where(day_of("paid_at") <= F.lit(valuation_day)), "policy_id", "amount")
     paid = due.groupBy("policy_id").agg(F.sum("amount").alias("paid"))
-    cover_days = F.datediff("end_date", "start_date") + 1
-    earned, paid_total = cover_days * F.col("daily_premium"), or_zero("paid").cast(MONEY_TOTAL)
-    return (
-        policies_on_cover(records, valuation_day)
-        .join(paid, "policy_id", "left")
-        .select(
-            "policy_id",
-            "status",
-            "region",
-            earned.alias("earned_premium"),
-            paid_total.alias("paid_total"),
-            (earned - paid_total).alias("arrears"),
-            (cover_days - ratio(paid_total, "daily_premium")).alias("days_behind"),
-        )
+    until = F.least("last_day", "end_date")
+    days = F.datediff(until, F.greatest("first_day", "start_date")) + 1
+    periods = policies_on_cover(records, valuation_day).join(premium_periods(records), "policy_id").where(days > 0)
+    earned = periods.groupBy("policy_id", "status", "region").agg(
+        F.sum(days * F.col("daily_price")).alias("earned_premium"), F.max_by("daily_price", until).alias("last_price")
+    )
+    paid_total = or_zero("paid").cast(MONEY_TOTAL)
+    arrears = F.col("earned_premium") - paid_total
+    return earned.join(paid, "policy_id", "left").select(
+        "policy_id",
+        "status",
+        "region",
+        "earned_premium",
+        paid_total.alias("paid_total"),
+        arrears.alias("arrears"),
+        ratio(arrears, "last_price").alias("days_behind"),
     )
 
 
 def premium_arrears(
     spark: SparkSession,
     data_dir: str,
-    valuation_day: date = DEFAULT_VALUATION_DAY,
+    valuation_day: date | None = None,
     max_days: int = MAX_DAYS_BETWEEN_PAYMENTS,
 ) -> DataFrame:
     """List the policies that have had more cover than they have paid for, as a work list for collections.
@@ -131,7 +157,9 @@ def premium_arrears(
     row per policy that is more than `max_days` of premium behind, with the sum that it owes.
     """
     payments, records = read_table(spark, data_dir, "premium_payments"), read_table(spark, data_dir, "policy_records")
-    return premium_balances(payments, records, valuation_day).where(F.col("days_behind") > max_days)
+    balances = premium_balances(payments, records, valuation_day or utc_today())
+    # Rounded, so that the last digit of a sum does not list a policy that is exactly at the limit.
+    return balances.where(F.round("days_behind", 6) > max_days)
 
 
 def _policy_days(payments: DataFrame, claims: DataFrame) -> DataFrame:

@@ -99,6 +99,9 @@ def test_unusable_rate_answers_are_kept_with_their_problem(spark, tmp_path):
     problems = {
         '{"base": "USD", "date": "2025-01-02", "rates": {"a": 1, "a": 3, "A ": 2, "b": "4", "c": 1e999}}': None,
         '{"base": "USD", "date": "2025-01-02", "rates": {"a": 9': "not_a_json_object",
+        '{"base": "USD", "date": "2025-01-02", "rates": {"a": 9}},"x":1': "not_a_json_object",
+        '{"base": "USD", "date": "2025-01-02", "rates": {"a": 9}},"end":true} junk': "not_a_json_object",
+        '{"base": "USD", "date": "2025-01-02", "rates": {"a": 9}}] junk': "not_a_json_object",
         "<h1>Bad gateway</h1>": "not_a_json_object",
         '{"error": "too many requests"}': "no_rates",
         '{"base": "EUR", "date": "2025-01-02", "rates": {"a": 9}}': "other_base",
