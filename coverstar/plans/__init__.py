@@ -2,11 +2,6 @@
 
 A function that takes `(spark, data_dir)` runs a job on the input tables in that folder and returns
 its result. Jobs that store something also take the folder to store it in; without one they use a
-new folder under `spark.checkpoint.dir`. The steps behind them work on any DataFrames.
+new folder under `spark.checkpoint.dir`. The run time and the valuation day default to the present.
+The steps behind the jobs work on any DataFrames.
 """
-
-from datetime import date, datetime
-
-# The run time and the valuation day that jobs assume when the caller names none.
-DEFAULT_RUN_TIME = datetime(2026, 7, 1, 6, 0, 0)
-DEFAULT_VALUATION_DAY = date(2026, 6, 30)

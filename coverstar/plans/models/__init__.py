@@ -1,5 +1,6 @@
 """Models learnt from the book, to check or replace the hand-set bands and weights.
 
 All are fitted on every row, by distributed aggregation; only sums of a fixed size leave the cluster.
-They are stored as small tables of coefficients and applied as plain column expressions.
+They are stored as small tables of coefficients and applied as plain column expressions. The effects of
+regions, of which there may be any number, are a table that is joined in.
 """

@@ -1,7 +1,5 @@
 """The numbers that models see in a cleaned extract row."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +7,10 @@ from coverstar.functions.columns import holds
 from coverstar.functions.numbers import or_zero
 from coverstar.functions.rating import BMI_CATEGORIES
 from coverstar.operators.batches import in_batch, newest_batch
-from coverstar.scratch import materialize, scratch_scope
 
 # Validation lets absurd values through; models see them as the nearest plausible one.
 PLAUSIBLE_BMI = (12, 70)
 PLAUSIBLE_CHILDREN = (0, 10)
-# The largest regions get an effect of their own. Small and unseen ones share the base level.
-REGIONS_WITH_EFFECT = 30
-MIN_ROWS_FOR_EFFECT = 20
-
-REGION_PREFIX = "region="
 
 
 def clamp(value: Column, bounds: tuple[float, float]) -> Column:
@@ -26,7 +18,7 @@ def clamp(value: Column, bounds: tuple[float, float]) -> Column:
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1])).cast("double")
 
 
-def person_features(regions: Iterable[str]) -> dict[str, Column]:
+def person_features() -> dict[str, Column]:
     """Features by name, none ever null. A name starts with the column that the feature is made from."""
     age = F.col("age").cast("double")
     return {
@@ -36,15 +28,9 @@ def person_features(regions: Iterable[str]) -> dict[str, Column]:
         "bmi": clamp(F.col("bmi"), PLAUSIBLE_BMI),
         "bmi=obese": holds(F.col("bmi") >= BMI_CATEGORIES.cuts[-1]),
         "children": clamp(or_zero("children"), PLAUSIBLE_CHILDREN),
-        **{REGION_PREFIX + name: holds(F.col("region") == name) for name in regions},
     }
 
 
-def hold_out_newest(rows: DataFrame) -> tuple[Column, list[str]]:
-    """A condition for the newest batch, on which a model is tested, and the large regions of the other batches."""
-    with scratch_scope():
-        sizes = materialize(rows.groupBy("batch_ts", "region").count())
-        is_test = in_batch(newest_batch(sizes))
-        totals = sizes.where(~is_test).groupBy("region").agg(F.sum("count").alias("rows"))
-        largest = totals.where(F.col("rows") >= MIN_ROWS_FOR_EFFECT).orderBy(F.desc("rows"), "region")
-        return is_test, [row.region for row in largest.take(REGIONS_WITH_EFFECT)]
+def hold_out_newest(rows: DataFrame) -> Column:
+    """A condition for the newest batch, on which a model is tested."""
+    return in_batch(newest_batch(rows))

@@ -18,8 +18,6 @@ from coverstar.small import collect_small, small_frame
 
 INTERCEPT = "intercept"
 COEFFICIENT_SCHEMA = "term string, coefficient double, training_mean double"
-# Each variance is raised by this share, so that terms which add up to a constant can be fitted.
-RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -57,30 +55,6 @@ class LinearModel:
         return cls({row.term: row.coefficient for row in rows}, {row.term: row.training_mean for row in rows})
 
 
-def fit_least_squares(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
-    """Regress the label on the terms, in one scan."""
-    moments = feature_moments(rows, {**terms, "_label": label})
-    if not moments.count:
-        return LinearModel({}, {})
-    covariance, means = moments.covariance[:-1, :-1], moments.means[:-1]
-    slopes = _solve(covariance, moments.covariance[:-1, -1], np.diag(covariance))
-    return _model(terms, moments.means[-1] - slopes @ means, slopes, means)
-
-
-def fit_discriminant(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
-    """The log-odds of a boolean label by Fisher's discriminant: one scan, where logistic regression takes ten."""
-    moments = feature_moments(rows, {**terms, "_label": label})
-    share, label_variance = moments.means[-1], moments.covariance[-1, -1]
-    if not label_variance:
-        return LinearModel({}, {})
-    covariance, means = moments.covariance[:-1, :-1], moments.means[:-1]
-    gap = moments.covariance[:-1, -1] / label_variance
-    within_classes = covariance - label_variance * np.outer(gap, gap)
-    slopes = _solve(within_classes, gap, np.diag(covariance))
-    midpoint = means + (0.5 - share) * gap
-    return _model(terms, math.log(share / (1 - share)) - slopes @ midpoint, slopes, means)
-
-
 def fit_logistic(rows: DataFrame, terms: Mapping[str, Column], label: Column) -> LinearModel:
     """Maximum-likelihood logistic regression by MLlib. If only one class occurs, the intercept is infinite."""
     moments = feature_moments(rows, {**terms, "_label": label})
@@ -88,21 +62,17 @@ def fit_logistic(rows: DataFrame, terms: Mapping[str, Column], label: Column) ->
         return LinearModel({}, {})
     means, varies, slopes = moments.means[:-1], moments.deviations[:-1] > 0, np.zeros(len(terms))
     if not moments.deviations[-1]:
-        return _model(terms, math.inf if moments.means[-1] else -math.inf, slopes, means)
+        return linear_model(terms, math.inf if moments.means[-1] else -math.inf, slopes, means)
 
     values = F.array(*(column.cast("double") for column in itertools.compress(terms.values(), varies)))
     features = array_to_vector(values.cast("array<double>"))
     examples = rows.select(features.alias("features"), label.cast("double").alias("label"))
     fitted = GeneralizedLinearRegression(family="binomial", tol=1e-8, maxIter=30).fit(examples)
     slopes[varies] = fitted.coefficients
-    return _model(terms, fitted.intercept, slopes, means)
-
-
-def _solve(covariance: np.ndarray, target: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """A constant term has no variance and no covariances, and gets a slope of zero."""
-    return np.linalg.solve(covariance + np.diag(np.where(variances > 0, RIDGE * variances, 1)), target)
+    return linear_model(terms, fitted.intercept, slopes, means)
 
 
-def _model(terms: Iterable[str], intercept: float, slopes: np.ndarray, means: np.ndarray) -> LinearModel:
+def linear_model(terms: Iterable[str], intercept: float, slopes: np.ndarray, means: np.ndarray) -> LinearModel:
+    """The model with one slope and one training mean for each of the named terms."""
     names = [INTERCEPT, *terms]
     return LinearModel(dict(zip(names, [float(intercept), *slopes.tolist()])), dict(zip(names, [1.0, *means.tolist()])))

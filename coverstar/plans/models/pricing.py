@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from coverstar.functions.rating import smokes
 from coverstar.operators.enrichment import clean_valid
-from coverstar.plans.models.features import REGION_PREFIX, hold_out_newest, person_features
-from coverstar.plans.models.linear import INTERCEPT, LinearModel, fit_least_squares
+from coverstar.plans.models.features import hold_out_newest, person_features
+from coverstar.plans.models.linear import INTERCEPT, LinearModel
+from coverstar.plans.models.region_effects import REGION, fit_least_squares, with_region_levels
+from coverstar.scratch import scratch_scope
 from coverstar.small import collect_small
 from coverstar.sources.store import Snapshot, TableStore
 from coverstar.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-PRICING_MODEL, PRICING_EVALUATION = "pricing_model", "pricing_evaluation"
+PRICING_MODEL, REGION_PRICES, PRICING_EVALUATION = "pricing_model", "region_prices", "pricing_evaluation"
 
 INPUTS = ("age", "sex", "bmi", "children", "smoker", "region")
 # Smoking costs more the heavier the smoker is.
@@ -33,11 +35,15 @@ class PricingModel:
         self._linear = LinearModel.from_frame(tables.read(PRICING_MODEL))
         self._minimum = F.lit(tables.notes[PRICING_MODEL]["minimum_price"]).cast("double")
         self.baseline = F.lit(tables.notes[PRICING_MODEL]["median_charges"]).cast("double")
-        regions = [term.removeprefix(REGION_PREFIX) for term in self._linear.means if term.startswith(REGION_PREFIX)]
-        self._terms = {name: column.cast("double") for name, column in _terms(regions).items()}
+        self._levels = tables.read(REGION_PRICES)
+        self._terms = {name: column.cast("double") for name, column in _terms().items()} | {REGION: F.col(REGION)}
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add to cleaned rows the effect of their region, which `price` and `breakdown` need."""
+        return with_region_levels(rows, self._levels)
 
     def price(self) -> Column:
-        """The predicted charges of a cleaned row; null if the model had nothing to learn from."""
+        """The predicted charges of a prepared row; null if the model had nothing to learn from."""
         return F.greatest(self._linear.score(self._terms), self._minimum).alias("predicted_charges")
 
     def breakdown(self) -> list[Column]:
@@ -66,15 +72,17 @@ class PricingModel:
         ]
 
 
-def train_pricing_model(training: DataFrame, regions: list[str], store: TableStore) -> None:
-    """Fit the model, with an effect for each of `regions`, to cleaned rows and store it.
+@scratch_scope()
+def train_pricing_model(training: DataFrame, store: TableStore) -> None:
+    """Fit the model, with an effect for every region, to cleaned rows and store it.
 
     The very highest charges are lowered to the last of `CHARGE_QUANTILES`, so typing errors do not steer it.
     """
     minimum, median, cap = _charge_quantiles(training)
-    model = fit_least_squares(training, _terms(regions), F.least("charges", F.lit(cap)))
+    fit = fit_least_squares(training, _terms(), F.least("charges", F.lit(cap)))
     with store.release() as release:
-        release.replace(PRICING_MODEL, model.to_frame(store.spark))
+        release.replace(PRICING_MODEL, fit.model.to_frame(store.spark))
+        release.replace(REGION_PRICES, fit.levels)
         release.notes[PRICING_MODEL] = {"minimum_price": minimum, "median_charges": median}
 
 
@@ -114,9 +122,10 @@ def explain_charge_predictions(spark: SparkSession, data_dir: str, store_dir: st
 
 def _train_on_earlier_batches(raw_rows: DataFrame, store: TableStore) -> tuple[PricingModel, DataFrame]:
     rows = clean_valid(raw_rows)
-    is_test, regions = hold_out_newest(rows)
-    train_pricing_model(rows.where(~is_test), regions, store)
-    return PricingModel(store.snapshot()), rows.where(is_test)
+    is_test = hold_out_newest(rows)
+    train_pricing_model(rows.where(~is_test), store)
+    model = PricingModel(store.snapshot())
+    return model, model.prepare(rows.where(is_test))
 
 
 def _charge_quantiles(training: DataFrame) -> list[float | None]:
@@ -128,8 +137,8 @@ def _charge_quantiles(training: DataFrame) -> list[float | None]:
     return np.exp(logarithms[np.searchsorted(counts.cumsum() / counts.sum(), CHARGE_QUANTILES)]).tolist()
 
 
-def _terms(regions: list[str]) -> dict[str, Column]:
-    terms = person_features(regions) | {"smoker": smokes()}
+def _terms() -> dict[str, Column]:
+    terms = person_features() | {"smoker": smokes()}
     for name, (first, second) in INTERACTIONS.items():
         terms[name] = terms[first].cast("double") * terms[second].cast("double")
     return terms

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import holds
+from coverstar.functions.dates import utc_today
 from coverstar.functions.rating import RISK_WEIGHTS, risk_terms
 from coverstar.operators.feeds import asks_for_money, latest_policies
 from coverstar.operators.validation import is_valid
-from coverstar.plans import DEFAULT_VALUATION_DAY
 from coverstar.plans.models.linear import fit_logistic
 from coverstar.scratch import materialize
 from coverstar.sources.store import TableStore
@@ -32,7 +32,7 @@ def policy_exposures(records: DataFrame, claims: DataFrame, valuation_day: date)
 
 
 def claim_propensity_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, valuation_day: date = DEFAULT_VALUATION_DAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, valuation_day: date | None = None
 ) -> DataFrame:
     """Learn how likely a policy is to have a claim, to see whether the risk score's factors predict claims at all.
 
@@ -40,7 +40,7 @@ def claim_propensity_model(
     per policy with valid factors, with its fitted probability.
     """
     records, claims = read_table(spark, data_dir, "policy_records"), read_table(spark, data_dir, "claim_reports")
-    policies = materialize(policy_exposures(records, claims, valuation_day))
+    policies = materialize(policy_exposures(records, claims, valuation_day or utc_today()))
     terms = risk_terms() | {"ln(cover_days)": F.ln("cover_days")}
     model = fit_logistic(policies, terms, F.col("has_claim"))
     with TableStore.for_output(spark, store_dir).release() as release:

@@ -11,13 +11,14 @@ from coverstar.functions.text import cleaned
 from coverstar.operators.enrichment import TEXT_COLUMNS
 from coverstar.operators.validation import is_valid
 from coverstar.plans.models.features import clamp, hold_out_newest, person_features
-from coverstar.plans.models.linear import fit_discriminant
+from coverstar.plans.models.region_effects import REGION, fit_discriminant, with_region_levels
+from coverstar.scratch import scratch_scope
 from coverstar.sources.store import TableStore
 from coverstar.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SMOKER_MODEL = "smoker_model"
+SMOKER_MODEL, SMOKER_REGIONS = "smoker_model", "smoker_regions"
 PLAUSIBLE_CHARGES = (500, 100_000)
 ROC_BINS = 10_000
 
@@ -34,16 +35,15 @@ def estimate_smoking(raw_rows: DataFrame, store: TableStore) -> DataFrame:
         .withColumns(cleaned(*TEXT_COLUMNS))
         .withColumn("known_smoker", F.when(F.col("smoker").isin("yes", "no"), smokes()))
     )
-    is_test, regions = hold_out_newest(usable)
-    is_example = ~is_test & F.isnotnull("known_smoker")
-    terms = person_features(regions) | {"ln(charges)": F.ln(clamp(F.col("charges"), PLAUSIBLE_CHARGES))}
-    model = fit_discriminant(usable.where(is_example), terms, F.col("known_smoker"))
-
-    probability = model.probability(terms).alias("smoker_probability")
-    scored = usable.where(~is_example).select("src_id", "known_smoker", probability)
-    quality = {"area_under_roc": area_under_roc(scored, "smoker_probability", "known_smoker")}
-    with store.release() as release:
-        release.replace(SMOKER_MODEL, model.to_frame(store.spark))
+    is_example = ~hold_out_newest(usable) & F.isnotnull("known_smoker")
+    terms = person_features() | {"ln(charges)": F.ln(clamp(F.col("charges"), PLAUSIBLE_CHARGES))}
+    with scratch_scope(), store.release() as release:
+        fit = fit_discriminant(usable.where(is_example), terms, F.col("known_smoker"))
+        release.replace(SMOKER_MODEL, fit.model.to_frame(store.spark))
+        asked = with_region_levels(usable.where(~is_example), release.replace(SMOKER_REGIONS, fit.levels))
+        probability = fit.model.probability(terms | {REGION: F.col(REGION)})
+        scored = asked.select("src_id", "known_smoker", probability.alias("smoker_probability"))
+        quality = {"area_under_roc": area_under_roc(scored, "smoker_probability", "known_smoker")}
         release.notes[SMOKER_MODEL] = quality
     log.info("smoker model on the newest batch: %s", quality)
     return scored

@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from coverstar.plans.models import tariff
+from coverstar.plans.models import region_effects, tariff
 from coverstar.plans.models.anomalies import flag_unusual_records
 from coverstar.plans.models.pricing import PRICING_EVALUATION, explain_charge_predictions, predict_charges
 from coverstar.plans.models.propensity import PROPENSITY_MODEL, claim_propensity_model
@@ -16,7 +17,7 @@ from coverstar.plans.models.segments import SEGMENT_CENTRES, customer_segments
 from coverstar.plans.models.smoking import SMOKER_MODEL, impute_smoker
 from coverstar.plans.models.tariff import RATING_FACTORS, balance_rating_factors
 from coverstar.sources.store import TableStore
-from tests.helpers import BATCH_TS, RUN_TIME, assert_same_rows, query, raw_row, rows_of, values_of, write_tables
+from tests.helpers import BATCH_TS, RUN_TIME, assert_same_rows, frame, query, raw_row, rows_of, values_of, write_tables
 
 
 def population(size: int) -> list[dict]:
@@ -112,6 +113,33 @@ def test_prices_ignore_the_charges_of_the_priced_rows_and_stay_positive(spark, t
     assert all(0 < price < 1e6 for price in prices)
 
 
+def test_every_one_of_many_regions_has_its_own_effect(spark, tmp_path):
+    def in_region(row):
+        region = row["src_id"] % 120
+        return row | {"region": f"r{region}", "charges": 1000 * 1.03**region * (1.2 if row["smoker"] == "yes" else 1)}
+
+    data_dir = write_tables(tmp_path, raw_rows=list(map(in_region, population(4800))))
+    priced = explain_charge_predictions(spark, data_dir).toPandas()
+    error = (priced.charges - priced.predicted_charges).abs().mean()
+    assert error < 0.2 * (priced.charges - priced.charges.median()).abs().mean()
+    assert priced.region_effect.nunique() == 120
+    scored = impute_smoker(spark, data_dir).toPandas()
+    assert ((scored.smoker_probability > 0.5) == scored.known_smoker).mean() > 0.95
+
+
+def test_absorbed_region_effects_equal_a_ridge_fit_with_one_column_per_region(spark, monkeypatch):
+    monkeypatch.setattr(region_effects, "PRIOR_ROWS", (3.0,))
+    rows = [row | {"region": f"r{row['src_id'] ** 2 % 37}"} for row in population(200)]
+    terms = {"age": F.col("age"), "bmi": F.col("bmi")}
+    fit = region_effects.fit_least_squares(frame(spark, rows, "raw_rows"), terms, F.col("charges"))
+    regions, levels = zip(*rows_of(fit.levels))
+    design = np.array([[1, row["age"], row["bmi"], *(row["region"] == name for name in regions)] for row in rows])
+    penalty = np.diag([0, 0, 0, *[3] * len(regions)])
+    expected = np.linalg.solve(design.T @ design + penalty, design.T @ [row["charges"] for row in rows])
+    found = [*(fit.model.coefficients[name] for name in ("intercept", *terms)), *levels]
+    np.testing.assert_allclose(found, expected, rtol=1e-3)
+
+
 def test_without_earlier_batches_there_is_no_price(spark, tmp_path):
     assert rows_of(predict_charges(spark, write_tables(tmp_path, raw_rows=[raw_row(1)]))) == [(1, 4000.0, None)]
 
@@ -178,7 +206,8 @@ def test_claim_propensity_is_the_maximum_likelihood_fit(spark, sample_dir, tmp_p
         fitted = 1 / (1 + np.exp(-terms @ weights))
         weights += np.linalg.solve(terms.T * (fitted * (1 - fitted)) @ terms, terms.T @ (policies.has_claim - fitted))
     expected = zip(policies.policy_id, policies.cover_days, policies.has_claim, fitted)
-    assert_same_rows(claim_propensity_model(spark, sample_dir, str(tmp_path)), expected, tolerance=1e-8)
+    scored = claim_propensity_model(spark, sample_dir, str(tmp_path), valuation_day=date(2026, 6, 30))
+    assert_same_rows(scored, expected, tolerance=1e-8)
     stored = TableStore(spark, str(tmp_path)).read(PROPENSITY_MODEL)
     assert sorted(values_of(stored, "coefficient")) == pytest.approx(sorted(weights))
 
