@@ -45,6 +45,8 @@ ODD_BODIES = [
     *(None, "", "null", "7", "<h1>Bad gateway</h1>", '{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9'),
     '[{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9}}]',
     '{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9}} and more',
+    '{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9}},"x":1',
+    '{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9}},"end":true} junk',
     '{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9}}}',
     '{"base": "USD", "date": "2025-01-02", "rates": {"CAD": 9}',
     "{'base': 'USD', 'date': '2025-01-02', 'rates': {'CAD': 9}}",
@@ -59,7 +61,9 @@ START = datetime(2025, 1, 1)
 def odd_tables(seed: int, size: int = 400) -> dict[str, list]:
     """Rows for every input table. They keep the few guarantees of the real ones, and no others."""
     dice = random.Random(seed)
-    return {**_extracts(dice, size), **_warehouse(dice, size), **_feeds(dice, size)}
+    tables = {**_extracts(dice, size), **_warehouse(dice, size), **_feeds(dice, size)}
+    paid_claims = [claim_no for claim_no, *_ in tables["claim_reports"][: size // 4]]
+    return tables | {"claim_payouts": _payouts(dice, paid_claims, size)}
 
 
 def _ids(dice: random.Random, count: int) -> list[int]:
@@ -204,3 +208,13 @@ def _feeds(dice: random.Random, size: int) -> dict[str, list]:
         "claim_reports": claims + claims[:40] + claims[:1] * size,
         "rate_responses": [(number, _moment(dice), body) for number, body in zip(_ids(dice, len(bodies)), bodies)],
     }
+
+
+def _payouts(dice: random.Random, claim_numbers: list[int], size: int) -> list[tuple]:
+    amounts = [None, *map(Decimal, ["0", "-100", "-100", "100", "100", "900", "1000", "10000"])]
+    days = [None, date.min, date.max, *(START.date() + timedelta(day) for day in range(5))]
+    payouts = [
+        (payout_id, dice.choice([None, 0, *dice.sample(claim_numbers, 8)]), dice.choice(amounts), dice.choice(days))
+        for payout_id in _ids(dice, size)
+    ]
+    return payouts + payouts[:40]
