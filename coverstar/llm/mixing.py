@@ -33,19 +33,24 @@ class MixingPolicy:
     """What the mixture must meet.
 
     `target_entropy` is a share of the entropy of equal weights; a corpus that has it already keeps its
-    shares. No source is read more than `max_epochs` times. With a `token_budget`, that limit holds the
-    exponent up where need be. Without one, it shrinks the mixture, which otherwise is as large as the corpus.
+    shares. No source is read more than `max_epochs` times, and that limit holds the exponent up where need be.
+
+    The mixture has `token_budget` tokens. Without one it is as large as the corpus, but may shrink to
+    the share `min_size` of it before the limit holds the exponent up. Blocks span 2^`block_bits` ids.
     """
 
     target_entropy: float = 0.99
     max_epochs: float = 4.0
     token_budget: int | None = None
+    min_size: float = 1.0
     block_bits: int = 8
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.target_entropy <= 1 or self.max_epochs <= 0 or (self.token_budget or 0) < 0:
             raise ValueError("target_entropy lies from 0 to 1, max_epochs is positive and token_budget not negative")
+        if self.token_budget is None and not 0 <= self.min_size <= min(1, self.max_epochs):
+            raise ValueError("min_size lies from 0 to 1, and cannot exceed max_epochs")
 
     def block_rank(self, epoch: Column) -> Column:
         """Where the block of a row (source, doc_id) stands in the permutation of an epoch."""
@@ -111,7 +116,8 @@ def _bisect(sources: DataFrame, policy: MixingPolicy) -> Row:
 
     def overshoots(trial: Row) -> bool:
         too_flat = trial.entropy > policy.target_entropy * math.log(trial.sources) + 1e-12
-        return too_flat or (policy.token_budget or 0) * trial.epochs_per_token > policy.max_epochs
+        least_tokens = policy.min_size * trial.tokens if policy.token_budget is None else policy.token_budget
+        return too_flat or least_tokens * trial.epochs_per_token > policy.max_epochs
 
     low, high, parts = 0.0, 1.0, 1 << HALVINGS_PER_PASS
     for _ in range(PASSES):

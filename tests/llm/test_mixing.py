@@ -39,8 +39,12 @@ def test_with_a_token_budget_the_repetition_limit_holds_the_exponent_up(spark):
     assert entropy(plan.weight) < 0.8
 
 
-def test_without_one_the_limit_shrinks_the_mixture(spark):
-    assert budgets(spark, target_entropy=1, max_epochs=2).budget.tolist() == [2000] * 4
+def test_a_tiny_source_shrinks_the_mixture_only_as_far_as_is_allowed(spark):
+    assert budgets(spark, target_entropy=1, max_epochs=2, min_size=0).budget.tolist() == [2000] * 4
+    for min_size in (0.5, 1):
+        plan = budgets(spark, target_entropy=1, max_epochs=2, min_size=min_size)
+        assert plan.budget.sum() == pytest.approx(min_size * TOKENS.sum(), rel=1e-4)
+        assert plan.budget[0] == 2000
 
 
 def test_a_corpus_that_is_even_enough_keeps_its_shares(spark):
