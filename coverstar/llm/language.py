@@ -53,7 +53,8 @@ class LanguageModel:
         for rows, row_starts, buckets in grams.blocks():
             for totals, log_probabilities in zip(scores, self.log_probabilities):
                 totals[rows] += np.add.reduceat(log_probabilities.take(buckets).sum(axis=0), row_starts, dtype=float)
-        posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        unknown_language = -grams.sizes * np.log(1 << BUCKET_BITS)
+        posterior = np.exp(scores.max(axis=0) - np.logaddexp.reduce([*scores, unknown_language]))
         return {
             "lang_pred": np.where(grams.has_letter, np.array(self.languages)[scores.argmax(axis=0)], UNDETERMINED),
             "lang_score": np.where(grams.has_letter, posterior.round(9), 0.0),
@@ -75,6 +76,11 @@ class NGrams:
         self._codes = np.insert((characters.lower_case() * in_word)[kept], padding, 0)
         self._bounds = np.append(0, ends) + (MAX_ORDER - 1) * np.arange(len(texts) + 1)
 
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of n-grams of each text."""
+        return MAX_ORDER * np.diff(self._bounds)
+
     def blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Compressed rows, a bounded number of entries at a time: which texts, where each begins, and buckets.
 
@@ -114,6 +120,9 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its posterior probability `lang_score`, from each row's whole text, without a shuffle.
 
+    The learned languages also compete with an unknown one, in which all buckets are equally likely. It
+    is never predicted, but takes the score of text that resembles none of them, such as a foreign script.
+
     A text without a letter, such as a null or empty one, gets `und` and 0, and so does every text if the
     model has seen no language. A tie goes to the language that sorts first. Repeated rows get equal results.
     """

@@ -29,11 +29,13 @@ def model(spark):
 def test_batches_get_the_posterior_of_dense_naive_bayes_on_single_texts(model):
     counts = np.array([sum(dense_counts(text) for own, text in EXAMPLES if own == lang) for lang in ("aa", "bb")]) + 0.1
     texts = [text for text in [*ODD_TEXTS, "s", "ka szy", "szybrz"] if any(map(str.isalpha, text or ""))]
-    scores = np.array([dense_counts(text) for text in texts]) @ np.log(counts.T / counts.sum(axis=1)) + np.log([2, 1])
+    grams = np.array([dense_counts(text) for text in texts])
+    scores = grams @ np.log(counts.T / counts.sum(axis=1)) + np.log([2 / 3, 1 / 3])
+    evidence = np.logaddexp.reduce([*scores.T, grams.sum(axis=1) * np.log(1 / len(grams.T))])
     predicted = model.predict(as_batch(texts))
     assert model.languages == ("aa", "bb")
     assert predicted["lang_pred"].tolist() == [model.languages[best] for best in scores.argmax(axis=1)]
-    assert predicted["lang_score"] == pytest.approx(1 / (1 + np.exp(-np.ptp(scores, axis=1))), abs=1e-4)
+    assert predicted["lang_score"] == pytest.approx(np.exp(scores.max(axis=1) - evidence), abs=1e-4)
 
 
 def test_only_letters_and_their_gaps_count():
@@ -53,6 +55,11 @@ def test_odd_rows_without_a_letter_are_undetermined(spark, model):
     assert rows_of(found) == rows_of((doc_id, "mine", without, without, True) for doc_id, without in letterless)
 
 
+def test_a_text_that_resembles_no_learned_language_scores_low(model):
+    scores = model.predict(as_batch(["совершенно выдуманный текст", "kalo mitu"]))["lang_score"]
+    assert scores == pytest.approx([0, 1], abs=0.01)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_language_model(frame(spark, [("zz", "same"), ("yy", "same")], SCHEMA))
     assert [values[0] for values in twins.predict(as_batch(["same"])).values()] == ["yy", 0.5]
