@@ -20,11 +20,12 @@ from coverstar.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.8
 # Copies have just been removed, so large sources are thinned out and small ones are not repeated.
-MIXING = MixingPolicy(target_entropy=0.99, max_epochs=1)
+# That may cost a third of the tokens at most.
+MIXING = MixingPolicy(target_entropy=0.99, max_epochs=1, min_size=2 / 3)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is in doubt, and those without a letter, such as null and empty ones."""
+    """Drop the documents of a doubtful or unknown language, and those without a letter, such as null ones."""
     model = fit_language_model(read_corpus_table(spark, sf_dir, "documents"))
     identified = identify_language(_enclosed(docs, "text"), model)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
