@@ -94,6 +94,11 @@ def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()
 
 
+def seen_before(ids: np.ndarray) -> np.ndarray:
+    """For numbers that were given by first appearance, whether each is a later one."""
+    return np.diff(np.maximum.accumulate(ids), prepend=-1) == 0
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from coverstar.llm.characters import Characters, Kind, SpanHasher, owners, pair_ids, runs, span_ids
+from coverstar.llm.characters import Characters, Kind, SpanHasher, owners, pair_ids, runs, seen_before, span_ids
 
 
 class Lines:
@@ -30,7 +30,7 @@ class Lines:
         self.text = characters.text_of(starts)
         self.starts, self.ends = np.array([starts, ends]) - characters.starts[self.text]
         self.hashes = SpanHasher(codes)(starts, ends)
-        self.is_repeat = _seen_before(pair_ids(self.text, span_ids(codes, starts, ends)))
+        self.is_repeat = seen_before(pair_ids(self.text, span_ids(codes, starts, ends)))
         self.first_kind, self.last_kind = kinds[word_starts[first_word]], kinds[word_ends[end_word - 1] - 1]
         self.capitals, self.digits, self.stops, self.symbols, self.others = map(
             count, (Kind.UPPER, Kind.DIGIT, Kind.STOP, Kind.SYMBOL, Kind.OTHER)
@@ -47,11 +47,6 @@ class Lines:
         return np.bincount(self.text, of_lines, self.text_count).astype(np.int64)
 
 
-def _seen_before(ids: np.ndarray) -> np.ndarray:
-    """For numbers that were given by first appearance, whether each is a later one."""
-    return np.diff(np.maximum.accumulate(ids), prepend=-1) == 0
-
-
 def _in_repeated_window(words: np.ndarray) -> np.ndarray:
     """Whether each word lies in three words that occur twice or more.
 

@@ -27,7 +27,7 @@ THRESHOLD = 0.7
 # A token is known by its whole word and by stems of these lengths, which carry over to unseen inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
 # A toxic token needs this log-likelihood ratio against chance, and this share of the best in its document.
-MIN_EVIDENCE = 5.0
+MIN_EVIDENCE = 7.0
 MIN_SHARE_OF_BEST = 0.4
 RIDGE = 0.1
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverstar.llm.batches import small_batches, text_bytes
+from coverstar.llm.characters import pair_ids, seen_before
 from coverstar.llm.crf import FEATURE_BITS, Chains
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.small import small_frame
 
-# A feature is suspect if the share of flagged documents that hold it is so many times that of the others.
+# A feature is suspect if flagged documents, two at least, vote for it so many times as often as the others.
 MIN_LIFT = 10
+MAX_VOTES = 3
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,19 @@ class LabelledTexts:
 def feature_evidence(batches: Iterable[tuple[Chains, np.ndarray]]) -> np.ndarray:
     """For each suspect feature, the log-likelihood ratio of its lean towards flagged documents; 0 for the others.
 
-    A batch is the chains of some documents, and whether each document is flagged.
+    A batch is the chains of some documents, and whether each document is flagged. Each different item of
+    a document votes for its features, so a stem counts more if it comes in several inflections.
     """
-    holders, totals = np.zeros((2, 1 << FEATURE_BITS)), np.zeros(2)
+    votes, holders, totals = np.zeros((2, 1 << FEATURE_BITS)), np.zeros((2, 1 << FEATURE_BITS)), np.zeros(2)
     for chains, flagged in batches:
-        held = pa.array((chains.chain << FEATURE_BITS | chains.features).ravel()).unique().to_numpy()
-        np.add.at(holders, (flagged[held >> FEATURE_BITS].astype(int), held % (1 << FEATURE_BITS)), 1.0)
+        items = chains.subset(~seen_before(pair_ids(chains.chain, chains.features.sum(axis=0))))
+        held, times = np.unique(items.chain << FEATURE_BITS | items.features, return_counts=True)
+        cells = (flagged[held >> FEATURE_BITS].astype(int), held % (1 << FEATURE_BITS))
+        np.add.at(votes, cells, np.minimum(times, MAX_VOTES, dtype=float))
+        np.add.at(holders, cells, 1.0)
         totals += np.bincount(flagged, minlength=2)
-    suspect = holders[1] * totals[0] > MIN_LIFT * holders[0] * totals[1]
-    counts = holders[:, suspect]
+    suspect = (holders[1] > 1) & (votes[1] * totals[0] > MIN_LIFT * votes[0] * totals[1])
+    counts = votes[:, suspect]
     by_chance = totals[:, None] * counts.sum(axis=0) / max(totals.sum(), 1)
     evidence = np.zeros(len(suspect))
     evidence[suspect] = (counts * np.log(np.maximum(counts, 1) / by_chance)).sum(axis=0)
