@@ -144,6 +144,10 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Remove this folder, which must exist by now, when the application ends."""
+        self._system.deleteOnExit(self._path)
+
 
 def without_globs(path: str | SharedPath) -> str:
     """Spark's readers take a path for a pattern, and a sender may put any character into a file's name."""

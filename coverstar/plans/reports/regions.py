@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from coverstar.functions.numbers import is_finite, ratio
 from coverstar.functions.rating import CHARGE_TIERS
 from coverstar.operators.enrichment import clean_valid
+from coverstar.operators.joins import fits_broadcast
+from coverstar.operators.ordered import Slices, row_number
 from coverstar.plans.warehouse.star import Star
+from coverstar.scratch import materialize
 from coverstar.sources.tables import read_table
 
 
@@ -23,8 +26,20 @@ def region_report(facts: DataFrame, regions: DataFrame) -> DataFrame:
     average = F.round(ratio(F.sum("charges"), F.sum("charged")), 2)
     names = sums.join(regions, "region_id").groupBy("region_name")
     report = names.agg(average.alias("avg_charges"), F.sum("facts").alias("policy_count"))
-    ranking = Window.orderBy(F.desc_nulls_last("avg_charges"), F.asc_nulls_last("region_name"))
-    return report.withColumn("report_order", F.row_number().over(ranking).cast("bigint")).orderBy("report_order")
+    order = {
+        "lacks_average": F.isnull("avg_charges"),
+        "falling_average": -F.col("avg_charges"),
+        "lacks_name": F.isnull("region_name"),
+        "name": F.col("region_name"),
+    }
+    keyed = report.withColumns(order)
+    if fits_broadcast(regions):
+        ranked = keyed.withColumn("report_order", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    else:
+        # Names are free text, so there may be more of them than one task should rank.
+        keyed = materialize(keyed)
+        ranked = Slices.of(keyed, list(order)).window(keyed, report_order=row_number())
+    return ranked.drop(*order).orderBy("report_order")
 
 
 def avg_charges_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,15 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there."""
-    folder = str(scratch_folder(rows.sparkSession))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute `rows` once into a scratch table and read them from there.
+
+    Outside a `scratch_scope`, the table lives until the application ends.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(str(folder))
+    if _scope.get() is None:
+        folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager
