@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, policy: MixingPolicy = MixingPolicy(), tokens:
     budgets = source_budgets(materialize(ledger.groupBy("source").agg(F.sum("tokens").alias("tokens"))), policy)
     cuts = materialize(_cuts(ledger, budgets, policy))
 
-    rows = lookup(docs.select(*keys, F.struct("*").alias("row")), cuts, ["source"], "inner", True, ledger, ["doc_id"])
+    rows = docs.select(*keys, F.struct("*").alias("row"))
+    rows = lookup(rows, cuts, ["source"], "inner", null_safe=True, keys_like=ledger, salt_by=["doc_id"])
     epoch, last = F.col("epoch"), F.col("last_epoch")
     offered = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), last)))
     offered = offered.withColumn("rank", policy.block_rank(epoch))

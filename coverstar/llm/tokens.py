@@ -33,7 +33,10 @@ _SPACE_LEAD_OF_TWO, _SPACE_LEADS_OF_THREE = 0xC2, (0xE1, 0xE2, 0xE3)
 
 
 class Encoder:
-    """Encodes UTF-8 texts without adding special tokens, truncating or padding."""
+    """Encodes UTF-8 texts without adding special tokens, truncating or padding.
+
+    As in the library, a special token that is spelt out in a text gets its special id.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
