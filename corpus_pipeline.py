@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, with the operators of `coverstar.llm`.
 
 Each stage takes the documents that its predecessor kept, and the data folder, whose labelled documents
-train the classifiers. All but the last return rows of their input unchanged.
+train the classifiers. All but the last return rows of their input unchanged, with any extra columns,
+whatever their names. Repeated rows share one fate until the near-duplicate stage leaves one of them.
+No null but a null text makes a row go, texts are read whole however long they are, and no rows give no rows.
 """
 
 from collections.abc import Callable
@@ -25,7 +27,10 @@ MIXING = MixingPolicy(target_entropy=0.99, max_epochs=1, min_size=2 / 3)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of a doubtful or unknown language, and those without a letter, such as null ones."""
+    """Drop the documents of a doubtful or unknown language, and those without a letter, such as null ones.
+
+    The known languages are the values of `lang` in the folder's documents; if there are none, nothing stays.
+    """
     model = fit_language_model(read_corpus_table(spark, sf_dir, "documents"))
     identified = identify_language(_enclosed(docs, "text"), model)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
