@@ -5,7 +5,7 @@
 
 Annotators judge documents, so the lines to learn from are labelled by rule. Boilerplate are repeated
 lines, lines of a shape that marks poor documents, and templates: short lines that recur across documents
-which otherwise differ, such as menus and licence notes. The other lines of good documents are content.
+which otherwise differ, such as menus and licence notes. Lines under no suspicion are content.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ class LineLabeller:
         evidence = feature_evidence(zip(chains, (~good for _, good in batches)))
         examples = []
         for of_batch, (lines, good) in zip(chains, batches):
-            marks_poor = ~good[lines.text] & (evidence[of_batch.features].sum(axis=0) >= MIN_EVIDENCE)
-            boilerplate = marks_poor | lines.is_repeat | np.isin(lines.hashes, templates)
-            known = boilerplate | good[lines.text]
+            strength = evidence[of_batch.features].sum(axis=0) * ~good[lines.text]
+            boilerplate = (strength >= MIN_EVIDENCE) | lines.is_repeat | np.isin(lines.hashes, templates)
+            known = boilerplate | (strength == 0)
             examples.append((of_batch.subset(known), boilerplate[known]))
         return cls(ChainModel.fit(examples), templates)
 

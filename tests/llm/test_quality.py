@@ -37,7 +37,7 @@ def menu(dice, words):
 def model(spark):
     dice = random.Random(0)
     good = [prose(dice, 100) + f"\n{FOOTER}" * (n % 3 == 0) for n in range(150)]
-    poor = [f"{prose(dice, 20)}\n{menu(dice, 40)}\n{menu(dice, words)}" for words in range(5, 35)]
+    poor = [f"{menu(dice, words)}\n{prose(dice, 20)}\n{menu(dice, 40)}" for words in range(5, 35)]
     labels = frame(spark, [(n, int(n < 150)) for n in range(180)], "doc_id bigint, quality int")
     return fit_line_labeller(texts_frame(spark, list(enumerate(good + poor))), labels)
 
