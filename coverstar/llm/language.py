@@ -29,8 +29,8 @@ UNDETERMINED = "und"
 # N-grams have 1 to this many characters.
 MAX_ORDER = 4
 BUCKET_BITS = 18
-# A language takes 1 MiB of the model, so this bounds what is fetched and broadcast.
-MAX_LANGUAGES = 512
+# A language has one count per bucket and 1 MiB of the model, so this bounds what is fetched and broadcast.
+MAX_LANGUAGES = 256
 
 _WINDOW = 1 << 16
 # The offset of the FNV hash, and the golden ratio in 32 bits.
@@ -122,6 +122,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The learned languages also compete with an unknown one, in which all buckets are equally likely. It
     is never predicted, but takes the score of text that resembles none of them, such as a foreign script.
+    That takes some ten thousand words of each language to learn from.
 
     A text without a letter, such as a null or empty one, gets `und` and 0, and so does every text if the
     model has seen no language. A tie goes to the language that sorts first. Repeated rows get equal results.

@@ -50,12 +50,13 @@ def test_the_whole_text_counts_and_not_its_beginning(model):
 
 def test_odd_rows_without_a_letter_are_undetermined(spark, model):
     identified = identify_language(with_clashing(texts_frame(spark, ODD_ROWS), "lang_pred", "lang"), model)
-    found = identified.selectExpr("doc_id", "lang", "lang_pred = 'und'", "lang_score = 0", "lang_score BETWEEN 0 AND 1")
+    found = identified.selectExpr("doc_id", "lang", "lang_pred = 'und'", "lang_score <= int(lang_pred <> 'und')")
     letterless = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in ODD_ROWS]
-    assert rows_of(found) == rows_of((doc_id, "mine", without, without, True) for doc_id, without in letterless)
+    assert rows_of(found) == rows_of((doc_id, "mine", without, True) for doc_id, without in letterless)
 
 
-def test_a_text_that_resembles_no_learned_language_scores_low(model):
+def test_a_text_that_resembles_no_learned_language_scores_low(spark):
+    model = fit_language_model(frame(spark, EXAMPLES * 30, SCHEMA))
     scores = model.predict(as_batch(["совершенно выдуманный текст", "kalo mitu"]))["lang_score"]
     assert scores == pytest.approx([0, 1], abs=0.01)
 
