@@ -1,6 +1,6 @@
 """Landing the CSV files that branch offices deliver, and a receipt for each.
 
-Tasks write the files, so none passes through the driver. A compressed file that cannot be unpacked
+The tasks that read the uploads also write them. A compressed file that cannot be unpacked
 lands in a folder of its own, which lets Spark's readers take the other folder as a whole.
 """
 

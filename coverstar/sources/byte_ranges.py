@@ -6,7 +6,7 @@ task reads one range of bytes and writes it out again. Only the list of ranges i
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -28,19 +28,30 @@ _LINE_END, _CONTENT = re.compile(rb"[\r\n]"), re.compile(rb"[^ \t\r\n]")
 
 def copy_in_ranges(files: DataFrame, folder: SharedPath) -> dict[int, int]:
     """Copy `files` (file_id, uri, size) as `ExtractSource.copy_parts` describes, and return their lines by id."""
-    spark = files.sparkSession
-    ship_library(spark)
     stepped = files.where("size > 0").withColumn("step", F.expr(f"greatest({RANGE_BYTES}, size div {MAX_SLICES} + 1)"))
     ranges = stepped.withColumn("part", F.explode(F.expr("sequence(0, (size - 1) div step + 1)")))
-    dealt = ranges.repartition(shuffle_partitions(spark), "file_id", "part")
-    copied = dealt.mapInArrow(partial(_copy_ranges, folder=str(folder)), "file_id bigint, lines bigint")
-    return dict(copied.groupBy("file_id").sum("lines").collect())
+    return _copy_all(ranges, partial(_copy_range, str(folder)))
 
 
-def _copy_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = [_copy_range(folder, **row) for row in batch.to_pylist()]
-        yield pa.record_batch({"file_id": batch["file_id"], "lines": lines})
+def copy_as_they_are(parts: DataFrame, folder: SharedPath) -> dict[int, int]:
+    """Like `copy_in_ranges`, for files that are cut into `parts` (file_id, part, uri, size) already."""
+    return _copy_all(parts, partial(_copy_part, str(folder)))
+
+
+def _copy_all(parts: DataFrame, copy: Callable[..., int]) -> dict[int, int]:
+    def copy_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"file_id": batch["file_id"], "lines": [copy(**row) for row in batch.to_pylist()]})
+
+    ship_library(parts.sparkSession)
+    dealt = parts.repartition(shuffle_partitions(parts.sparkSession), "file_id", "part")
+    return dict(dealt.mapInArrow(copy_each, "file_id bigint, lines bigint").groupBy("file_id").sum("lines").collect())
+
+
+def _copy_part(folder: str, file_id: int, part: int, uri: str, size: int) -> int:
+    filesystem, path = task_filesystem(uri)
+    with filesystem.open_input_file(path) as file:
+        return _write(_chunks(file, 0, size), folder, file_id, part)
 
 
 def _copy_range(folder: str, file_id: int, uri: str, size: int, step: int, part: int) -> int:
@@ -52,12 +63,12 @@ def _copy_range(folder: str, file_id: int, uri: str, size: int, step: int, part:
         header_end = _end_of_line(file, _find(file, _CONTENT, text_start, size), size)
         cuts = (max(_end_of_line(file, number * step, size), header_end) for number in (part - 1, part))
         start, end = cuts if part else (0, header_end)
-        return _write(_chunks(file, start, end), f"{folder}/file_id={file_id}/part={part:05d}") if start < end else 0
+        return _write(_chunks(file, start, end), folder, file_id, part) if start < end else 0
 
 
-def _write(chunks: Iterator[bytes], folder: str) -> int:
+def _write(chunks: Iterator[bytes], folder: str, file_id: int, part: int) -> int:
     """Write one part under a hidden name and rename it, so that a task may run twice. Returns its lines."""
-    filesystem, path = task_filesystem(folder)
+    filesystem, path = task_filesystem(f"{folder}/file_id={file_id}/part={part:05d}")
     filesystem.create_dir(path)
     draft, lines, last = f"{path}/.{uuid.uuid4().hex}", 0, b""
     with filesystem.open_output_stream(draft) as stream:

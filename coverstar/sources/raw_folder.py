@@ -26,6 +26,7 @@ from coverstar.functions.dates import stamp_of
 from coverstar.paths import OwnFolder, SharedPath, without_globs
 from coverstar.scratch import scratch_scope
 from coverstar.session import in_parallel
+from coverstar.sources.byte_ranges import copy_as_they_are
 from coverstar.sources.csv_folder import first_lines
 from coverstar.sources.csv_lines import line_position
 from coverstar.sources.extracts import CSV_SUFFIX, ExtractFile, ExtractSource, Selection
@@ -100,7 +101,9 @@ class RawFolder(ExtractSource):
         return _with_line_ids(self._read(files).where(_part() > 0))
 
     def copy_parts(self, files: Sequence[ExtractFile], folder: SharedPath) -> dict[int, int]:
-        raise SourceError(f"{self.path} holds files that have landed already; copy the folder to move them")
+        listed = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(self._patterns(files))
+        parts = listed.select(_file_id(), _part(), "path", "length").toDF("file_id", "part", "uri", "size")
+        return copy_as_they_are(parts, folder)
 
     def stream_body(self) -> DataFrame:
         """file_id and line of what follows the header of each file, as the files land."""

@@ -65,6 +65,8 @@ def test_a_plain_file_keeps_its_bytes_and_order_when_many_tasks_read_it(spark, t
     assert rows_of(result.drop("file_id")) == [("19700102_000000", len(lines), len(content))]
     assert list(landed_contents(raw_dir).values()) == [content]
     assert len(list(raw_dir.glob("*/part=*"))) > 3
+    assert rows_of(ingest_raw_files(spark, str(raw_dir), str(tmp_path / "copy"))) == rows_of(result)
+    assert landed_contents(tmp_path / "copy") == landed_contents(raw_dir)
 
 
 def test_plain_files_with_any_names_land_apart_when_one_task_reads_them_all(spark, tmp_path):
