@@ -12,7 +12,16 @@ from coverstar.operators.copies import COPIES, expand_copies, fold_copies
 from coverstar.operators.joins import lookup, measured
 from coverstar.operators.ordered import stretches
 from coverstar.plans.warehouse.integrity import UNIQUE_NAMES
-from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, FOREIGN_KEYS, PRIMARY_KEYS, REGIONS, STANDING_TABLES
+from coverstar.plans.warehouse.star import (
+    CUSTOMERS,
+    FACTS,
+    FOREIGN_KEYS,
+    PRIMARY_KEYS,
+    REGIONS,
+    STANDING_TABLES,
+    STAR_SCHEMAS,
+    append_standing,
+)
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
 from coverstar.sources.store import Release, Snapshot, TableStore
@@ -30,7 +39,7 @@ def load_with_constraints(release: Release, table: str, rows: DataFrame) -> None
     The others go to its quarantine. Of rows that share a key the first counts: by timestamp, and then
     by columns from left to right. A load is known by its content, so offering it again adds nothing.
     """
-    release.create({name: SCHEMAS[source] for name, source in STANDING_TABLES.items()})
+    release.create(STAR_SCHEMAS)
     release.create({REFUSED[name]: f"{SCHEMAS[source]}, outcome string" for name, source in STANDING_TABLES.items()})
     finished, content = release.notes.setdefault(f"{_FINISHED_LOADS}.{table}", []), _digest(rows)
     if content in finished:
@@ -42,7 +51,9 @@ def load_with_constraints(release: Release, table: str, rows: DataFrame) -> None
             passed, repeats = _split_off_repeats(passed, release.read(table), keys[table])
             refused.append(repeats.withColumn("outcome", F.lit(outcome)))
     in_parallel(
-        release.spark, lambda: release.append(table, passed), lambda: release.append(REFUSED[table], stacked(refused))
+        release.spark,
+        lambda: append_standing(release, table, passed),
+        lambda: release.append(REFUSED[table], stacked(refused)),
     )
     finished.append(content)
 

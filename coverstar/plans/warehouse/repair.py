@@ -19,13 +19,13 @@ from coverstar.plans.warehouse.star import (
     LOADED_BATCHES,
     REGIONS,
     SEEN_BATCHES,
-    STANDING_GAPS,
     STAR_SCHEMAS,
     Star,
+    append_standing,
 )
 from coverstar.scratch import scratch_scope
 from coverstar.session import in_parallel
-from coverstar.sources.store import Release, TableStore
+from coverstar.sources.store import TableStore
 
 RETIRED_CUSTOMERS, RESCORED_FACTS = "retired_customers", "rescored_fact_claims"
 
@@ -49,16 +49,14 @@ def fold_duplicates(star: Star, warehouse: TableStore) -> DataFrame:
     usage = facts.groupBy("customer_id").agg(F.count("*").alias("facts_moved"))
     moves = duplicate_customers(customers).join(usage, "customer_id", "left")
     with warehouse.release() as release:
-        copy = partial(_store_in_full, release, star)
         release.create(STAR_SCHEMAS)
         release.notes |= {name: star.notes.get(name, []) for name in (SEEN_BATCHES, LOADED_BATCHES)}
         retired = release.append(RETIRED_CUSTOMERS, moves.withColumn("facts_moved", or_zero("facts_moved")))
-        in_parallel(
-            warehouse.spark,
-            lambda: copy(CUSTOMERS, lookup(customers, retired, ["customer_id"], "left_anti")),
-            lambda: copy(REGIONS, star.regions),
-            lambda: copy(FACTS, _repointed(facts, retired)),
-        )
+        survivors = lookup(customers, retired, ["customer_id"], "left_anti")
+        repaired = {CUSTOMERS: survivors, REGIONS: star.regions, FACTS: _repointed(facts, retired)}
+        release.clear(*repaired)
+        copies = (partial(append_standing, release, name, rows, star.gaps(name)) for name, rows in repaired.items())
+        in_parallel(warehouse.spark, *copies)
     return retired
 
 
@@ -99,13 +97,6 @@ def rescore_stored_facts(spark: SparkSession, data_dir: str, warehouse_dir: str
     return stored.select("claim_id", "customer_id", "charges_bucket", "risk_score", "previous_version", "job_version")
 
 
-def _store_in_full(release: Release, star: Star, table: str, rows: DataFrame) -> None:
-    """Store rows of `star` under all of the table's columns, and note those that standing rows lack."""
-    absent = release.read(table).drop(*rows.columns).columns
-    release.notes.setdefault(STANDING_GAPS, {})[table] = [*star.gaps(table), *absent]
-    release.replace(table, rows.withColumns(dict.fromkeys(absent, F.lit(None))))
-
-
 def _repointed(facts: DataFrame, retired: DataFrame) -> DataFrame:
     moved = lookup(facts, retired, ["customer_id"]).withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
     return moved.select(facts.columns)

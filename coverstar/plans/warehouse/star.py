@@ -165,8 +165,19 @@ def start_from_standing(warehouse: TableStore, data_dir: str) -> None:
             release.create(STAR_SCHEMAS)
             for name in missing:
                 release.attach(name, table_path(data_dir, STANDING_TABLES[name]))
-                standing = read_table(warehouse.spark, data_dir, STANDING_TABLES[name])
-                release.notes.setdefault(STANDING_GAPS, {})[name] = release.read(name).drop(*standing.columns).columns
+                note_gaps(release, name, read_table(warehouse.spark, data_dir, STANDING_TABLES[name]))
+
+
+def note_gaps(release: Release, table: str, standing: DataFrame, known: Collection[str] = ()) -> list[str]:
+    """Note the columns of a table that standing rows lack, beside those `known` to have gaps, and return them."""
+    absent = release.read(table).drop(*standing.columns).columns
+    release.notes.setdefault(STANDING_GAPS, {})[table] = [*known, *absent]
+    return absent
+
+
+def append_standing(release: Release, table: str, standing: DataFrame, known: Collection[str] = ()) -> None:
+    """Append rows that may lack some columns of the table. Those are null, and are noted by `note_gaps`."""
+    release.append(table, standing.withColumns(dict.fromkeys(note_gaps(release, table, standing, known), F.lit(None))))
 
 
 def take_census(enriched: DataFrame, optional: Collection[str]) -> DataFrame:
@@ -208,7 +219,9 @@ def claim_facts(
     for dimension, table in ((REGION_DIMENSION, regions), (CUSTOMER_DIMENSION, customers)):
         ids = table.select(*dimension.key, dimension.id_column)
         tally = tallies[dimension.table].withColumnRenamed("region", "region_name")
-        facts = lookup(facts, ids, dimension.key, "left", True, keys_like=tally, salt_by=["src_id"], weight="row_count")
+        facts = lookup(
+            facts, ids, dimension.key, null_safe=True, keys_like=tally, salt_by=["src_id"], weight="row_count"
+        )
     return arrival.apply(facts, "claim_id", after).withColumn("loaded_at", timestamp_literal(run_time))
 
 

@@ -178,6 +178,9 @@ def test_enforcing_constraints_survives_a_failed_load_and_a_rerun(spark, tmp_pat
     assert enforce() == enforce()
     assert rows_of(warehouse.read(REFUSED[FACTS])) == [(*facts[2], "null_value"), (*facts[1], "repeated_key")]
     assert check_unique_keys(spark, str(warehouse.path)).isEmpty()
+    assert all(values_of(check_not_null(spark, str(warehouse.path)), "passed"))
+    append_new_batches(frame(spark, [raw_row(7)], "raw_rows"), warehouse, RUN_TIME)
+    assert rows_of(warehouse.read(FACTS).select("claim_id", "src_id")) == [(1, None), (2, 7)]
 
 
 def test_standing_rows_gain_bands_and_are_not_blamed_for_columns_that_they_never_had(spark, tmp_path, warehouse):
