@@ -20,7 +20,7 @@ PIECE_FILL = 1 / 16
 # Only this many keys are salted. Any other holds less than a thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
 
-_ROUTE = "_route"
+_ROUTE, _DRAWN = "_route", "_drawn"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -62,7 +62,7 @@ def lookup(
     every row where it went before, and exact copies travel together only as far as they lay together.
 
     `keys_like` is a cheaper frame with about the same keys as `rows`, to find the hot keys in. With
-    `weight`, each of its rows stands for as many rows as that column says, and no sample is needed.
+    `weight`, each of its rows stands for as many rows as that column says.
     `salt_by` names columns that tell rows apart, so that the others need not be read for the salt.
     """
     if fits_broadcast(dimension):
@@ -106,8 +106,10 @@ def _theirs(key: str) -> str:
 
 def _hot_keys(rows: DataFrame, key_hash: Column, weight: str | None) -> dict[int, int]:
     """The hashes of the hot keys, hottest first, and into how many pieces each is to be cut."""
-    seen, size = (rows, F.col(weight)) if weight else (rows.sample(HOT_KEY_SAMPLE, seed=0), F.lit(1))
-    counts = seen.select(key_hash.alias("hash"), size.alias("size")).rollup("hash").agg(F.sum("size").alias("count"))
+    # A row that stands for many is drawn as often as they would be, give or take one.
+    drawn = F.floor((F.col(weight) if weight else F.lit(1)) * HOT_KEY_SAMPLE + F.rand(0))
+    sample = rows.withColumn(_DRAWN, drawn).where(F.col(_DRAWN) > 0).select(key_hash.alias("hash"), _DRAWN)
+    counts = sample.rollup("hash").agg(F.sum(_DRAWN).alias("count"))
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     per_task = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return {
