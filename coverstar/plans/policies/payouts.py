@@ -1,15 +1,29 @@
 """Claims against the money that was paid out on them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverstar.functions.columns import first_match, holds
-from coverstar.functions.dates import day_of
-from coverstar.functions.numbers import money_total
+from coverstar.functions.dates import day_of, utc_today
+from coverstar.functions.numbers import MONEY_TOTAL, money_total, or_zero
+from coverstar.functions.rating import Bands
+from coverstar.functions.text import clean_text
 from coverstar.operators.combine import stacked
-from coverstar.operators.feeds import asks_for_money
+from coverstar.operators.feeds import asks_for_money, distinct_claims
+from coverstar.operators.joins import lookup, measured
+from coverstar.scratch import materialize
 from coverstar.sources.tables import read_table
 
+# The days for which a claim has been waiting since it was reported.
+WAITING_BANDS = Bands("waiting_band", "days_waiting", (31, 61, 91, 181), ("0-30", "31-60", "61-90", "91-180", "181+"))
+
+
+def booked_payouts(payouts: DataFrame) -> DataFrame:
+    """Each payout that has an amount and a day, once."""
+    return payouts.dropna(subset=["amount", "paid_on"]).distinct()
+
 
 def settlements(claims: DataFrame, payouts: DataFrame) -> DataFrame:
     """Per claim number: the claim's amount, the sum paid, its status, and when it was settled for good.
@@ -18,14 +32,13 @@ def settlements(claims: DataFrame, payouts: DataFrame) -> DataFrame:
     nor a much repeated claim is a hot key, and the calendar bounds each running total.
     """
     reported = claims.select("claim_no", "claim_amount", day_of("reported_at").alias("reported_on"))
-    paid = payouts.dropna(subset=["amount", "paid_on"]).distinct()
+    both = stacked([reported.withColumn("is_known", F.lit(True)), booked_payouts(payouts)])
     of_claim = [F.max(name).alias(name) for name in ("is_known", "claim_amount", "reported_on")]
-    days = stacked([reported.withColumn("is_known", F.lit(True)), paid]).groupBy("claim_no", "paid_on")
-    so_far = F.sum("amount").over(Window.partitionBy("claim_no").orderBy(F.asc_nulls_first("paid_on")))
-    owed = F.max("claim_amount").over(Window.partitionBy("claim_no").orderBy(F.asc_nulls_first("paid_on")))
-    running = days.agg(F.sum("amount").alias("amount"), *of_claim).withColumn(
-        "reaches_amount", (so_far >= owed) & (so_far - F.col("amount") < owed)
-    )
+    days = both.groupBy("claim_no", "paid_on").agg(F.sum("amount").alias("amount"), *of_claim)
+    # The claim's own row has no day and comes first.
+    in_time = Window.partitionBy("claim_no").orderBy(F.asc_nulls_first("paid_on"))
+    so_far, owed = F.sum("amount").over(in_time), F.max("claim_amount").over(in_time)
+    running = days.withColumn("reaches_amount", (so_far >= owed) & (so_far - F.col("amount") < owed))
     totals = running.groupBy("claim_no").agg(
         money_total("amount").alias("paid_total"),
         F.max(F.when(F.col("reaches_amount"), F.col("paid_on"))).alias("last_reached"),
@@ -57,3 +70,47 @@ def reconcile_claim_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     on which its payouts reached its amount and never fell below it again.
     """
     return settlements(read_table(spark, data_dir, "claim_reports"), read_table(spark, data_dir, "claim_payouts"))
+
+
+def double_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sums that were paid more than once on a claim and have not come back, as a list for recovery.
+
+    Equal instalments are no mistake, so only overpaid claims count. Returns one row per such claim and sum.
+    `to_recover` is the surplus payouts of that sum, but at most what the claim is overpaid by.
+    """
+    payouts = booked_payouts(read_table(spark, data_dir, "claim_payouts"))
+    claims = distinct_claims(read_table(spark, data_dir, "claim_reports").where(asks_for_money()), "claim_amount")
+    is_out = F.col("amount") > 0
+    sums = materialize(
+        payouts.groupBy("claim_no", F.abs("amount").alias("payout_amount")).agg(
+            F.count_if(is_out).alias("times_paid"),
+            F.count_if(~is_out).alias("times_returned"),
+            F.max(F.when(is_out, F.col("paid_on"))).alias("last_paid_on"),
+        )
+    )
+    standing = F.col("times_paid") - F.col("times_returned")
+    paid = sums.groupBy("claim_no").agg(money_total(standing * F.col("payout_amount")).alias("paid"))
+    overpaid = paid.join(claims, "claim_no").where("paid > claim_amount")
+    surplus = F.least((standing - 1) * F.col("payout_amount"), F.col("paid") - F.col("claim_amount"))
+    doubled = lookup(sums.where(standing > 1), measured(overpaid), ["claim_no"], "inner")
+    return doubled.select(*sums.columns, surplus.cast(MONEY_TOTAL).alias("to_recover"))
+
+
+def unpaid_claims_aging(spark: SparkSession, data_dir: str, valuation_day: date | None = None) -> DataFrame:
+    """Total what is still owed on reported claims by how long they have waited, the part that `claim_reserves` lacks.
+
+    Claims and payouts count up to the valuation day. Returns one row per cleaned claim type, null
+    included, and band of days since reporting, with the open claims and their unpaid rest.
+    """
+    day = F.lit(valuation_day or utc_today())
+    reported = read_table(spark, data_dir, "claim_reports").where(asks_for_money() & (day_of("reported_at") <= day))
+    waiting = F.datediff(day, day_of("reported_at")).alias("days_waiting")
+    claims = distinct_claims(reported, clean_text("claim_type").alias("claim_type"), "claim_amount", waiting)
+    payouts = booked_payouts(read_table(spark, data_dir, "claim_payouts").where(F.col("paid_on") <= day))
+    paid = payouts.groupBy("claim_no").agg(F.sum("amount").alias("paid"))
+    # More money coming back than went out does not raise what a claim is owed.
+    unpaid = F.least("claim_amount", F.col("claim_amount") - or_zero("paid"))
+    open_claims = claims.join(paid, "claim_no", "left").where(unpaid > 0)
+    return open_claims.groupBy("claim_type", WAITING_BANDS.label()).agg(
+        F.count("*").alias("claim_count"), money_total(unpaid).alias("unpaid_total")
+    )

@@ -1,6 +1,6 @@
 WITH days AS (
     SELECT claim_no, paid_on, sum(sum(amount)) OVER (PARTITION BY claim_no ORDER BY paid_on) AS so_far
-    FROM (SELECT DISTINCT * FROM claim_payouts WHERE amount IS NOT NULL AND paid_on IS NOT NULL)
+    FROM payouts
     GROUP BY claim_no, paid_on
 ),
 lows AS (SELECT *, min(so_far) OVER (PARTITION BY claim_no ORDER BY paid_on DESC) AS lowest_since FROM days),

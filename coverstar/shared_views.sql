@@ -77,6 +77,9 @@ latest_policies AS (
 payments AS (
     SELECT DISTINCT * FROM premium_payments
 ),
+payouts AS (
+    SELECT DISTINCT * FROM claim_payouts WHERE amount IS NOT NULL AND paid_on IS NOT NULL
+),
 claims AS (
     SELECT *, trim(claim_date, ' ') AS date_text,
         CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'yyyy-MM-dd'

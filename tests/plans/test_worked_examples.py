@@ -37,6 +37,13 @@ def payment(payment_id, amount=None, **values):
     return {"payment_id": payment_id, "amount": money, "received_at": DAY1, **values}
 
 
+def payouts_in_january(*rows):
+    return [
+        (payout_id, claim_no, amount and Decimal(amount), day and date(2025, 1, day))
+        for payout_id, (claim_no, amount, day) in enumerate(rows)
+    ]
+
+
 def records(*rows):
     return [{"record_id": number, "policy_id": policy_id, **row} for number, (policy_id, row) in enumerate(rows)]
 
@@ -294,10 +301,7 @@ def test_a_claim_is_settled_once_its_payouts_stay_at_its_amount(check):
     claims = [claim(n, 100, reported_at=DAY2) for n in range(1, 5)] + [claim(5, 0), claim(6)]
     bounced, doubled = [(1, 100, 1), (1, -100, 2), (1, 100, 4)], [(2, 100, 1), (2, -100, 3), (2, 200, 3)]
     others = [(3, 40, 1), (3, 60, None), (5, 1, 1), (9, 2, 1), (None, 3, 1), (None, 4, 2), (8, None, 1)]
-    payouts = [
-        (n, claim_no, amount and Decimal(amount), day and date(2025, 1, day))
-        for n, (claim_no, amount, day) in enumerate(bounced + doubled + others)
-    ]
+    payouts = payouts_in_january(*bounced, *doubled, *others)
     unsettled = [(3, 100, 40, "part_paid"), (4, 100, 0, "unpaid"), (5, 0, 1, "not_payable")]
     unsettled += [(6, None, 0, "not_payable"), (9, None, 2, "unknown_claim"), (None, None, 7, "unknown_claim")]
     settled = [(1, 100, 100, "settled", DAY4.date(), 2), (2, 100, 200, "overpaid", DAY1.date(), -1)]
@@ -305,6 +309,21 @@ def test_a_claim_is_settled_once_its_payouts_stay_at_its_amount(check):
     check("reconcile_claim_payouts", expected, claim_reports=claims * 2, claim_payouts=payouts * 2)
 
 
+def test_a_sum_paid_twice_is_listed_unless_it_is_an_instalment_or_came_back(check):
+    twice, instalments = [(1, 100, 1), (1, 100, 2)], [(2, 50, 1), (2, 50, 2)]
+    recovered, partly = [(3, 100, 1), (3, 100, 2), (3, -100, 3)], [(4, 100, 1), (4, 100, 3), (4, -70, 4)]
+    payouts = payouts_in_january(*twice, *instalments, *recovered, *partly, (9, 5, 1), (9, 5, 2))
+    expected = [(1, 100, 2, 0, DAY2.date(), 100), (4, 100, 2, 0, DAY3.date(), 30)]
+    check("double_payouts", expected, claim_reports=[claim(n, 100) for n in range(1, 5)], claim_payouts=payouts * 2)
+
+
+def test_unpaid_claims_age_up_to_the_valuation_day(check):
+    claims = [claim(n, 100, reported_at=time) for n, time in enumerate((DAY1, DAY2, DAY2, DAY2, datetime(2025, 2, 2)))]
+    payouts = [*payouts_in_january((1, 40, 5), (2, 100, 5), (3, -10, 5)), (9, 0, Decimal(100), date(2025, 2, 2))]
+    expected, options = [(None, "31-60", 1, 100), (None, "0-30", 2, 160)], {"valuation_day": date(2025, 2, 1)}
+    check("unpaid_claims_aging", expected, options, claim_reports=claims * 2, claim_payouts=payouts)
+
+
 BROKEN_WAREHOUSE = {
     "wh_customers": [customer(1), customer(1), customer(2, bmi=NAN, sex="é" * 10), customer(None, smoker="never ")],
     "wh_regions": [(1, "a"), (1, "b"), (2, "a"), (3, "b")],
