@@ -34,7 +34,7 @@ CONNECTION_FIELDS = (
 PAYLOAD_FIELDS = ("content-encoding", "content-length", "content-md5", "content-range", "content-type")
 
 # At equal times a revisit comes first, so that only strictly earlier responses count.
-_TIMELINE = ["time", "is_response", "record_id", "tie"]
+_TIMELINE = ["time", "is_response", "record_id", "record_key"]
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     # Written before any filter, or each condition would parse the headers once more.
     captures = materialize(described.drop("payload"))
     on_timeline = captures.where("(is_revisit OR is_response) AND url IS NOT NULL AND time IS NOT NULL")
-    response = F.struct(*_TIMELINE, "http_headers", "declared_digest", "payload_key")
+    response = F.struct(*_TIMELINE, "http_headers", "declared_digest")
     offered = on_timeline.withColumn("response", F.when(F.col("is_response"), response))
     matched = Slices.of(on_timeline, _TIMELINE, by=["url"]).window(offered, original=_latest("response"))
 
@@ -75,12 +75,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("original.record_id").alias("original_id"),
         _utc(F.col("original.time")).alias("original_date"),
         F.when(resolved, merge_headers(F.col("original.http_headers"), F.col("http_headers"))).alias("http_headers"),
-        F.when(resolved, F.col("original.payload_key")).alias("payload_key"),
+        F.when(resolved, F.col("original.record_key")).alias("record_key"),
     )
     verdicts = materialize(verdicts)
-    payloads = described.select("payload_key", "payload").dropDuplicates(["payload_key"])
-    filled = lookup(verdicts.where(resolved), payloads, ["payload_key"])
-    return filled.unionByName(verdicts.where(~resolved), allowMissingColumns=True).drop("payload_key")
+    payloads = described.select("record_key", "payload").dropDuplicates(["record_key"])
+    filled = lookup(verdicts.where(resolved), payloads, ["record_key"])
+    return filled.unionByName(verdicts.where(~resolved), allowMissingColumns=True).drop("record_key")
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
@@ -109,8 +109,8 @@ def _describe(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.col("profile").contains(NOT_MODIFIED_PROFILE), F.lit(False)).alias("is_not_modified"),
         F.lower("payload-digest").alias("declared_digest"),
         "http_headers",
-        F.xxhash64("http_headers", "payload-digest", "payload").alias("tie"),
-        F.unhex(F.sha2("payload", 256)).alias("payload_key"),
+        # Never null, or the optimizer would guard the join with a filter that parses each record again.
+        F.struct(*(F.xxhash64(F.lit(lane), "record").alias(lane) for lane in ("high", "low"))).alias("record_key"),
         "payload",
     )
 

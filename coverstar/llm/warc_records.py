@@ -12,7 +12,7 @@ _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Split the binary column `record`, one uncompressed record per row, into four columns.
+    """The binary column `record`, one uncompressed record per row, and its four parts.
 
     warc_headers and http_headers are arrays of (name, value), with names in lower case and repeats
     kept. http_status is null if the record holds no HTTP response. payload is the body as it was sent.
@@ -20,8 +20,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     warc = records.select("record", _head(F.col("record")).alias("head")).withColumn("warc_headers", _fields("head"))
     declared = F.regexp_extract("head", r"(?im)^content-length:[ \t]*(\d+)", 1).try_cast("int")
     block = F.substring("record", _after("head"), F.coalesce(declared, F.length("record")))
-    http = warc.select("warc_headers", block.alias("block")).withColumn("head", _head(F.col("block")))
+    http = warc.select("record", "warc_headers", block.alias("block")).withColumn("head", _head(F.col("block")))
     return http.select(
+        "record",
         "warc_headers",
         F.regexp_extract("head", r"^HTTP/[\d.]+ +(\d{3})", 1).try_cast("int").alias("http_status"),
         _fields("head").alias("http_headers"),
