@@ -8,7 +8,7 @@ with a logarithmic number of numpy calls, however the items are divided into cha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +39,7 @@ class Chains:
     def of(cls, templates: Sequence[np.ndarray], chain: np.ndarray) -> Chains:
         """Hash the integer value that each template takes at each item."""
         values = np.array(templates, np.uint64) * _MIX + np.arange(len(templates), dtype=np.uint64)[:, None]
-        return cls(((values ^ values >> 32) * _MIX >> 64 - FEATURE_BITS).view(np.int64), chain)
+        return cls(((values ^ values >> 32) * _MIX >> 64 - FEATURE_BITS).astype(np.int32), chain.astype(np.int32))
 
     @property
     def is_first(self) -> np.ndarray:
@@ -57,11 +57,11 @@ class ChainModel:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, batches: Sequence[tuple[Chains, np.ndarray]]) -> ChainModel:
+    def fit(cls, batches: Iterable[tuple[Chains, np.ndarray]]) -> ChainModel:
         """Maximise the conditional likelihood of the labels with AdaGrad. Without any, label 0 always wins."""
         model = cls(np.zeros(1 << FEATURE_BITS, np.float32), np.array([[0.0, -2.0]] * 3))
         weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
-        batches = [(chains, labels.astype(int)) for chains, labels in batches if len(labels)]
+        batches = [(chains, labels.astype(np.int8)) for chains, labels in batches if len(labels)]
         for update in range(max(MIN_EPOCHS * len(batches), MIN_UPDATES) if batches else 0):
             weight_slopes, transition_slopes = model.gradient(*batches[update % len(batches)])
             _ascend(model.weights, weight_slopes, weight_squares)

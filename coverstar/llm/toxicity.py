@@ -10,6 +10,7 @@ word or stem is most strongly tied to toxic documents. No word list is built in.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -63,10 +64,13 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, sample: LabelledTexts) -> ToxicityModel:
-        batches = [(Tokens.of(texts), toxic) for texts, toxic in sample.batches()]
-        evidence = feature_evidence((tokens.chains, toxic) for tokens, toxic in batches)
-        tagger = ChainModel.fit([_label_tokens(tokens, toxic, evidence) for tokens, toxic in batches])
-        summaries = [_summaries(tokens, tagger.marginals(tokens.chains)) for tokens, _ in batches]
+        def batches() -> Iterator[tuple[Tokens, np.ndarray]]:
+            """Tokens take ten times the memory of their text, so each pass finds them anew."""
+            return ((Tokens.of(texts), toxic) for texts, toxic in sample.batches())
+
+        evidence = feature_evidence((tokens.chains, toxic) for tokens, toxic in batches())
+        tagger = ChainModel.fit(_label_tokens(tokens, toxic, evidence) for tokens, toxic in batches())
+        summaries = [_summaries(tokens, tagger.marginals(tokens.chains)) for tokens, _ in batches()]
         return cls(tagger, _fit_logistic(np.vstack([np.empty((0, 4)), *summaries]), sample.labels))
 
     def score(self, texts: pa.Array) -> dict[str, Any]:

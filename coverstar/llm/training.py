@@ -71,7 +71,7 @@ def feature_evidence(batches: Iterable[tuple[Chains, np.ndarray]]) -> np.ndarray
     votes, holders, totals = np.zeros((2, 1 << FEATURE_BITS)), np.zeros((2, 1 << FEATURE_BITS)), np.zeros(2)
     for chains, flagged in batches:
         items = chains.subset(~seen_before(pair_ids(chains.chain, chains.features.sum(axis=0))))
-        held, times = np.unique(items.chain << FEATURE_BITS | items.features, return_counts=True)
+        held, times = np.unique(items.chain.astype(np.int64) << FEATURE_BITS | items.features, return_counts=True)
         cells = (flagged[held >> FEATURE_BITS].astype(int), held % (1 << FEATURE_BITS))
         np.add.at(votes, cells, np.minimum(times, MAX_VOTES, dtype=float))
         np.add.at(holders, cells, 1.0)
