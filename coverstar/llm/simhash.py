@@ -65,9 +65,10 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash"))
     prints = materialize(add_simhash(docs.select(identity.alias("identity"), "text"), shingle_words).drop("text"))
     grouped = _with_least_of_group(prints, "identity", max_distance, MAX_NODE_VALUES)
-    stay = grouped.where("identity = least").select("identity").distinct()
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(stay, "identity").select("row.*")
+    # A struct would be cast for the join, which would shuffle the texts a second time.
+    stay = grouped.where("identity = least").select(F.col("identity").cast("string")).distinct()
+    rows = docs.select(identity.cast("string").alias("identity"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["identity"]).join(stay, "identity").select("row.*")
 
 
 def to_hex(simhash: Column) -> Column:
