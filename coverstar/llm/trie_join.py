@@ -5,8 +5,11 @@ exceeded the error budget is dropped, and with it all pairs of values below it.
 
 Spark walks the top of the trie, four bits per pass, until both nodes of a pair are small. Tasks walk
 on from there, one bit at a time. A crowded corner of the trie is simply split further, so no task holds
-more than two small nodes, and nothing is capped. At depth d and with a budget of 2, a node meets at most
-1 + d + d(d - 1)/2 others: about 200 for thirty billion values, at 8 bytes per value each time.
+more than two small nodes, and nothing is capped.
+
+Of two close values, one half has at most half the errors. So the first 32 levels get half the budget,
+and a second trie, with the halves swapped, finds the other pairs. With a budget of 2, a node at depth d
+then meets d others and not d²/2: for thirty billion values, each travels 42 times instead of 211.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coverstar.operators.joins import lookup, measured
 from coverstar.scratch import materialize
-from coverstar.session import shuffle_partitions
+from coverstar.session import in_parallel, shuffle_partitions
 from coverstar.small import small_frame
 from coverstar.workers import ship_library
 
@@ -38,30 +41,19 @@ def link_close_values(values: DataFrame, max_distance: int, max_node_values: int
     """
     if max_distance < 0 or max_node_values < 1:
         raise ValueError("max_distance must not be negative, and max_node_values must be positive")
-    spark = values.sparkSession
-    ship_library(spark)
-    values, settled = values.toDF("value"), []
-    pairs = small_frame(spark, [{"left": 0, "right": 0, "errors": 0}], "left bigint, right bigint, errors int")
-    for depth in range(STRIDE, BITS + 1, STRIDE):
-        placed = values.select("value", F.shiftrightunsigned("value", BITS - depth).alias("node"))
-        nodes = materialize(placed.groupBy("node").agg((F.count("*") <= max_node_values).alias("is_small")))
-        children = materialize(_child_pairs(pairs, nodes, max_distance))
-        members = lookup(placed, nodes.where("is_small").select("node"), ["node"], "left_semi")
-        settled.append(_with_members(children.where("both_small"), members).withColumn("depth", F.lit(depth)))
+    ship_library(values.sparkSession)
+    walks = (partial(_walk, trie, max_distance, max_node_values) for trie in (values, _halves_swapped(values)))
+    straight, swapped = in_parallel(values.sparkSession, *walks)
+    return straight.union(_halves_swapped(swapped))
 
-        pairs = children.where("NOT both_small").drop("both_small")
-        if pairs.isEmpty():
-            break
-        still_open = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-        values = materialize(lookup(placed, measured(still_open), ["node"], "left_semi").select("value"))
 
-    # These rows are few but slow, so they are spread over all tasks whatever their size.
-    spread = reduce(DataFrame.unionByName, settled).repartition(shuffle_partitions(spark), "depth", "left", "right")
-    return spread.mapInArrow(partial(_join_subtries, max_distance=max_distance), "node bigint, neighbour bigint")
+def error_budget(depth: int, max_distance: int) -> int:
+    """In how many bits the paths to two nodes of that depth may differ."""
+    return max_distance // 2 if depth <= BITS // 2 else max_distance
 
 
 def matches(values: np.ndarray, root: list[int], depth: int, max_distance: int) -> Iterator[np.ndarray]:
-    """The pairs of places in the sorted `values` that lie below a pair of nodes and within the distance.
+    """The pairs of places in the sorted `values` that lie below a pair of nodes and keep the budget.
 
     A node is the range of the values below it, and a pair is: start and end of the left node, those of
     the right one, and the errors so far. Two single values are compared in one step.
@@ -93,11 +85,36 @@ def matches(values: np.ndarray, root: list[int], depth: int, max_distance: int)
         )
         left, left_end, right, right_end, errors = children
         exist = (left < left_end) & (right < right_end)
-        alive = children.compress(exist & (left <= right) & (errors <= max_distance), axis=1)
+        alive = children.compress(exist & (left <= right) & (errors <= error_budget(depth + 1, max_distance)), axis=1)
         stack += ((depth + 1, alive[:, at : at + _PAIRS_AT_ONCE]) for at in range(0, alive.shape[1], _PAIRS_AT_ONCE))
 
 
-def _child_pairs(pairs: DataFrame, nodes: DataFrame, max_distance: int) -> DataFrame:
+def _walk(values: DataFrame, max_distance: int, max_node_values: int) -> DataFrame:
+    spark, values, settled = values.sparkSession, values.toDF("value"), []
+    pairs = small_frame(spark, [{"left": 0, "right": 0, "errors": 0}], "left bigint, right bigint, errors int")
+    for depth in range(STRIDE, BITS + 1, STRIDE):
+        placed = values.select("value", F.shiftrightunsigned("value", BITS - depth).alias("node"))
+        nodes = materialize(placed.groupBy("node").agg((F.count("*") <= max_node_values).alias("is_small")))
+        children = materialize(_child_pairs(pairs, nodes, error_budget(depth, max_distance)))
+        members = lookup(placed, nodes.where("is_small").select("node"), ["node"], "left_semi")
+        settled.append(_with_members(children.where("both_small"), members).withColumn("depth", F.lit(depth)))
+
+        pairs = children.where("NOT both_small").drop("both_small")
+        if pairs.isEmpty():
+            break
+        still_open = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+        values = materialize(lookup(placed, measured(still_open), ["node"], "left_semi").select("value"))
+
+    # These rows are few but slow, so they are spread over all tasks whatever their size.
+    spread = reduce(DataFrame.unionByName, settled).repartition(shuffle_partitions(spark), "depth", "left", "right")
+    return spread.mapInArrow(partial(_join_subtries, max_distance=max_distance), "node bigint, neighbour bigint")
+
+
+def _halves_swapped(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"{name} << {BITS // 2} | {name} >>> {BITS // 2} AS {name}" for name in rows.columns))
+
+
+def _child_pairs(pairs: DataFrame, nodes: DataFrame, budget: int) -> DataFrame:
     """Descend one stride on both sides. A node has 16 children at most, and mirrored pairs are left out."""
 
     def children(side: str) -> DataFrame:
@@ -110,7 +127,7 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame, max_distance: int) -> DataF
     errors = F.col("errors") + F.bit_count(branch("left").bitwiseXOR(branch("right")))
     in_order = (F.col("left") != F.col("right")) | (branch("left") <= branch("right"))
     descended = pairs.join(children("left"), "left").join(children("right"), "right")
-    alive = descended.where(in_order & (errors <= max_distance))
+    alive = descended.where(in_order & (errors <= budget))
     return alive.select("left_child", "right_child", errors, F.col("left_is_small") & F.col("right_is_small")).toDF(
         "left", "right", "errors", "both_small"
     )

@@ -46,10 +46,12 @@ def clustered_values(seed):
 
 
 @pytest.mark.parametrize("distance", range(5))
-def test_the_walk_finds_each_close_pair_once(distance):
+def test_the_walk_finds_each_close_pair_with_few_errors_in_its_upper_half_once(distance):
     values = clustered_values(distance)
-    found = np.hstack(list(matches(np.array(values, np.uint64), [0, len(values), 0, len(values), 0], 0, distance)))
-    assert sorted(map(tuple, found.T)) == close_pairs(values, distance)
+    walked = np.hstack(list(matches(np.array(values, np.uint64), [0, len(values), 0, len(values), 0], 0, distance)))
+    found, close = set(map(tuple, walked.T)), set(close_pairs(values, distance))
+    assert close & set(close_pairs([value >> 32 for value in values], distance // 2)) <= found <= close
+    assert len(found) == len(walked.T)
 
 
 @pytest.mark.parametrize(("distance", "max_node_values"), [(3, 1000), (2, 8)])
@@ -61,9 +63,9 @@ def test_the_links_give_the_components_of_all_close_pairs(spark, no_broadcast, d
     assert least_reachable(len(values), linked) == least_reachable(len(values), close_pairs(values, distance))
 
 
-def test_a_dense_cluster_gives_a_forest_and_not_all_its_pairs(spark):
-    values = [(1 << a | 1 << b,) for a, b in combinations(range(60), 2)]
-    assert link_close_values(frame(spark, values, "value bigint"), 2).count() == len(values) - 1
+def test_a_dense_cluster_gives_one_tree_per_trie_and_not_all_its_pairs(spark):
+    values = [(1 << a | 1 << b,) for a, b in combinations([*range(28), *range(32, 60)], 2)]
+    assert link_close_values(frame(spark, values, "value bigint"), 2).count() <= 2 * (len(values) - 1)
 
 
 def test_the_sample_documents_and_near_copies_agree_with_comparing_all_pairs(spark, sample_dir, tmp_path):
