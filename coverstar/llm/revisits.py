@@ -110,7 +110,7 @@ def _describe(parsed: DataFrame) -> DataFrame:
         F.lower("payload-digest").alias("declared_digest"),
         "http_headers",
         # Never null, or the optimizer would guard the join with a filter that parses each record again.
-        F.struct(*(F.xxhash64(F.lit(lane), "record").alias(lane) for lane in ("high", "low"))).alias("record_key"),
+        F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(lane), "record")) for lane in range(2))).alias("record_key"),
         "payload",
     )
 
