@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,10 +24,10 @@ from coverstar.workers import ship_library
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
-# These bound a worker's memory of words at about 200 MB.
-MAX_REMEMBERED_WORDS = 1 << 20
-MAX_REMEMBERED_BYTES = 32
+# A worker forgets its words when they and their ids exceed this, which is about a million words.
+MAX_REMEMBERED_BYTES = 48 << 20
 
+_NO_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 _PUNCTUATION = b".,;:!?"
 # The first bytes of all characters beyond ASCII that are white space, in two bytes and in three.
 _SPACE_LEAD_OF_TWO, _SPACE_LEADS_OF_THREE = 0xC2, (0xE1, 0xE2, 0xE3)
@@ -45,7 +46,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _NO_WORDS
         self.max_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
@@ -61,23 +62,28 @@ class Encoder:
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         _, offsets, ids = encoded.buffers()
         ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_ends)] // 4
         ended = np.insert(np.frombuffer(ids, "<u4", ends[-1]), ends, end_id)
         return np.split(ended, ends[:-1] + np.arange(1, len(ends)))
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], 512):
-            new = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                found[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[words[place]] = found[place]
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as bytes, from memory where possible."""
+        known = self._remembered if self._remembered.nbytes <= MAX_REMEMBERED_BYTES else _NO_WORDS
+        places = pc.index_in(known["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[found := places.drop_null().to_numpy()] = False
+        new_words = words.filter(is_new)
+        new_ids = pa.array(self._encode_each(new_words.to_pylist()), pa.large_binary())
+        self._remembered = pa.concat_tables([known, pa.table({"word": new_words, "ids": new_ids})])
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.append(found, np.flatnonzero(is_new))))
+
+    def _encode_each(self, texts: list[bytes]) -> Iterator[bytes]:
+        for some in batched((text.decode(errors="replace") for text in texts), 512):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoding.ids, "<u4").tobytes()
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
@@ -125,7 +131,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     that follows an ASCII letter.
     """
     is_separator = np.isin(np.arange(256), list(b" \n" + _PUNCTUATION))
-    places = np.flatnonzero(is_separator.take(data[3:])) + 3
+    places = np.flatnonzero(is_separator[data[3:]]) + 3
     before = data[places - 1]
     may_follow_space = (
         (before <= ord(" "))

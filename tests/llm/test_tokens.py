@@ -21,7 +21,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
 
 
 def test_odd_texts_also_when_the_memory_of_words_overflows(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 5)
     for _ in range(2):
         assert encoded(ENCODER, ODD_TEXTS) == [plain_ids(text, 2) for text in ODD_TEXTS]
 
