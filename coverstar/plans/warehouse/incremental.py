@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverstar.functions.columns import holds
 from coverstar.functions.dates import utc_now
 from coverstar.functions.numbers import or_zero
 from coverstar.operators.batches import batch_times, in_batches
@@ -53,7 +54,8 @@ def extend_star(
     facts = star.claim_facts(enriched, arrival, customers, regions, tallies, run_time, last["claim_id"])
     # A fact whose id is not above all stored ones could repeat one of them, and is missed in the count.
     added = release.append(FACTS, facts).where(F.col("claim_id") > last["claim_id"])
-    star.require_sound({CUSTOMERS: customers, REGIONS: regions, FACTS: added}, arrival.row_count)
+    owners = {CUSTOMERS: _owned_ids(customers, "customer_id", last), REGIONS: _owned_ids(regions, "region_id", last)}
+    star.require_sound(owners | {FACTS: added}, arrival.row_count)
     release.notes[star.SEEN_BATCHES] = sorted({*seen, *batches})
     release.notes[_LAST_IDS] = {
         "release": release.next_number,
@@ -175,6 +177,12 @@ def _extend_dimension(release: Release, dimension: Dimension, members: DataFrame
     return ids, last
 
 
+def _owned_ids(members: DataFrame, key: str, last: dict[str, int]) -> DataFrame:
+    """The ids of a load's members. A standing id may stand for several, which is not this load's fault."""
+    is_stored = holds(F.col(key) <= last[key])
+    return members.where(is_stored).select(key).distinct().union(members.where(~is_stored).select(key))
+
+
 def _last_ids(release: Release) -> dict[str, int]:
     """The greatest ids in use. Those that only orphaned facts hold count too, lest they gain an owner.
 
