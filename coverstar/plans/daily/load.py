@@ -50,12 +50,15 @@ def newest_typed_batch(listing: DataFrame, raw_rows: DataFrame) -> DataFrame:
         F.max(F.struct("last_modified", "file_id")).alias("newest"),
         F.min("file_id").alias("first_id"),
         F.max("file_id").alias("last_id"),
+        F.count("*").alias("files"),
     )
     batch = folders.orderBy(F.desc("newest")).first()
     if batch is None:
         raise SourceError("there is no Parquet batch")
-    # The range reaches the scan, which the join alone would not.
+    # The range reaches the scan, which the join alone would not. Without gaps it says all.
     in_range = raw_rows.where(F.col("file_id").between(batch.first_id, batch.last_id))
+    if batch.files == batch.last_id - batch.first_id + 1:
+        return in_range
     file_ids = measured(objects.where(F.col("folder") == batch.folder).select("file_id"))
     return lookup(in_range, file_ids, ["file_id"], "left_semi")
 

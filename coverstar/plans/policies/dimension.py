@@ -8,7 +8,7 @@ from coverstar.operators.joins import fits_broadcast, lookup
 from coverstar.operators.latest import latest_per_key
 from coverstar.operators.ordered import Slices, following, previous, row_number, stretches
 from coverstar.session import in_parallel
-from coverstar.sources.store import TableStore
+from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import SCHEMAS, read_table
 
 POLICIES, DELETED_POLICIES, UNASSIGNED_RECORDS = "dim_policies", "deleted_policies", "records_without_policy"
@@ -25,16 +25,7 @@ def merge_policy_load(records: DataFrame, warehouse: TableStore) -> None:
     reviving it. So loads may come in any cut and order, and more than once.
     """
     with warehouse.release() as release:
-        release.create(dict.fromkeys((POLICIES, DELETED_POLICIES, UNASSIGNED_RECORDS), SCHEMAS["policy_records"]))
-        merged = _merged(release.read(POLICIES).unionByName(release.read(DELETED_POLICIES)), records)
-        set_aside = release.read(UNASSIGNED_RECORDS)
-        unassigned = records.where(F.isnull("policy_id")).join(set_aside, "record_id", "left_anti")
-        release.clear(POLICIES, DELETED_POLICIES)
-        in_parallel(
-            warehouse.spark,
-            lambda: release.append_split(merged, ~is_deleted(), POLICIES, DELETED_POLICIES),
-            lambda: release.append(UNASSIGNED_RECORDS, unassigned),
-        )
+        in_parallel(warehouse.spark, lambda: _merge_into(release, records), lambda: _set_aside(release, records))
 
 
 def merge_dim_policies(
@@ -47,8 +38,11 @@ def merge_dim_policies(
     """
     records = read_table(spark, data_dir, "policy_records")
     warehouse = TableStore.for_output(spark, warehouse_dir)
+    with warehouse.release() as release:
+        _set_aside(release, records)
     for load in stretches(records, "record_id", loads):
-        merge_policy_load(load, warehouse)
+        with warehouse.release() as release:
+            _merge_into(release, load)
     policies = warehouse.read(POLICIES)
     return policies.select("policy_id", *policies.drop("policy_id").columns)
 
@@ -86,6 +80,19 @@ def policy_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         return release.replace(POLICY_VERSIONS, versions)
 
 
+def _set_aside(release: Release, records: DataFrame) -> None:
+    release.create({UNASSIGNED_RECORDS: SCHEMAS["policy_records"]})
+    unassigned = records.where(F.isnull("policy_id"))
+    release.append(UNASSIGNED_RECORDS, unassigned.join(release.read(UNASSIGNED_RECORDS), "record_id", "left_anti"))
+
+
+def _merge_into(release: Release, records: DataFrame) -> None:
+    release.create(dict.fromkeys((POLICIES, DELETED_POLICIES), SCHEMAS["policy_records"]))
+    merged = _merged(release.read(POLICIES).unionByName(release.read(DELETED_POLICIES)), records)
+    release.clear(POLICIES, DELETED_POLICIES)
+    release.append_split(merged, ~is_deleted(), POLICIES, DELETED_POLICIES)
+
+
 def _merged(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The latest record of every policy. The policies that a small load does not touch are not shuffled."""
     touched = records.select("policy_id").distinct()

@@ -1,12 +1,13 @@
 """Describing the raw columns as they are, before any validation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from coverstar.functions.numbers import is_finite, ratio, total
 from coverstar.operators.combine import stacked
 from coverstar.operators.copies import COPIES, fold_copies
+from coverstar.small import small_frame
 from coverstar.sources.csv_lines import EXTRACT_COLUMNS, NUMBER_COLUMNS
 from coverstar.sources.tables import read_table
 
@@ -14,54 +15,57 @@ SUSPICIOUS_SHARE = 0.01
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row of measures per column. Each is a scan of that column alone, and they run side by side."""
-    return stacked(_profile_column(rows, name) for name in rows.columns)
-
-
-def _profile_column(rows: DataFrame, name: str) -> DataFrame:
-    """All measures follow from the count of each value.
+    """One row of measures per column. All follow from the count of each value, which takes one scan.
 
     Values that are equally frequent weigh the same, so Spark's stable variance applies within such a
     level. The levels, of which n rows have at most the square root of 2n, are then pooled.
     """
-    value, copies = F.col(name), F.col(COPIES)
-    if isinstance(rows.schema[name].dataType, NumericType):
-        usable = number = F.when(is_finite(value), value.cast("double"))
-        length = F.lit(None).cast("int")
-    else:
-        usable, number, length = value, F.lit(None).cast("double"), F.length(value)
+    cells = rows.select(F.inline(F.array(*map(_cell, rows.schema))))
+    number = F.when(is_finite("number"), F.col("number"))
     levels = (
-        fold_copies(rows.select(name))
-        .groupBy(COPIES)
+        fold_copies(cells)
+        .groupBy("column_name", COPIES)
         .agg(
-            F.count_if(value.isNull()).alias("nulls"),
-            (F.count(value) - F.count(usable)).alias("non_finite"),
-            F.count(usable).alias("values"),
-            (F.count(number) * copies).alias("numbers"),
+            (F.count_if(F.isnull("number") & F.isnull("text")) * F.col(COPIES)).alias("nulls"),
+            ((F.count("number") - F.count(number)) * F.col(COPIES)).alias("non_finite"),
+            (F.count(number) + F.count("text")).alias("values"),
+            (F.count(number) * F.col(COPIES)).alias("numbers"),
             *(measure(number).alias(measure.__name__) for measure in (F.min, F.max, F.avg, F.var_pop)),
-            F.max(length).alias("length"),
+            F.max(F.length("text")).alias("length"),
         )
     )
     numbers = F.col("numbers")
     mean = ratio(F.sum(numbers * F.col("avg")), F.sum(numbers))
-    between = F.aggregate(
+    between_levels = F.aggregate(
         F.collect_list(F.when(numbers > 0, F.struct(numbers, "avg"))),
         F.lit(0.0),
         lambda squares, level: squares + level["numbers"] * (level["avg"] - mean) ** 2,
     )
-    return levels.agg(
-        F.lit(name).alias("column_name"),
-        total(copies * F.col("nulls")).alias("null_count"),
-        total(copies * F.col("non_finite")).alias("non_finite_count"),
-        total("values").alias("distinct_count"),
-        F.min("min").alias("min_value"),
-        F.max("max").alias("max_value"),
-        mean.alias("mean_value"),
-        F.sqrt(ratio(F.sum(numbers * F.col("var_pop")) + between, F.sum(numbers) - 1)).alias("stddev_value"),
-        F.max("length").alias("max_length"),
+    variance = ratio(F.sum(numbers * F.col("var_pop")) + between_levels, F.sum(numbers) - 1)
+    columns = small_frame(rows.sparkSession, ({"column_name": name} for name in rows.columns), "column_name string")
+    return (
+        stacked([levels, columns])
+        .groupBy("column_name")
+        .agg(
+            total("nulls").alias("null_count"),
+            total("non_finite").alias("non_finite_count"),
+            total("values").alias("distinct_count"),
+            F.min("min").alias("min_value"),
+            F.max("max").alias("max_value"),
+            mean.alias("mean_value"),
+            F.sqrt(variance).alias("stddev_value"),
+            F.max("length").alias("max_length"),
+        )
     )
 
 
+def _cell(column: StructField) -> Column:
+    value, nothing = F.col(column.name), F.lit(None)
+    number, text = (value, nothing) if isinstance(column.dataType, NumericType) else (nothing, value)
+    name = F.lit(column.name).alias("column_name")
+    return F.struct(name, number.cast("double").alias("number"), text.cast("string").alias("text"))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the seven extract columns as they arrive, to see what validation is up against.
 

@@ -132,7 +132,7 @@ class Release(Snapshot):
         table = self._table(name)
         for folder in table.folders_of(partitions):
             del table.folders[folder]
-        return self.append(name, rows)
+        return self.append(name, rows.repartition(F.expr(table.partition_by)))
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, matched to the table's columns by name, and return them as stored.
@@ -142,7 +142,7 @@ class Release(Snapshot):
         """
         conformed = self._conformed(name, rows, label)
         if partition_by := self._tables[name].partition_by:
-            divided = conformed.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+            divided = conformed.withColumn(_PARTITION, F.expr(partition_by))
             folder = self._write(name, divided, partition_by=_PARTITION)
             parts = [folder / part for part in folder.names() if part.startswith(_PARTITION)]
             return self._read(name, [self._add(name, part) for part in parts])

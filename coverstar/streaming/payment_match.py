@@ -8,7 +8,7 @@ from coverstar.functions.dates import day_of, month_number, month_of
 from coverstar.operators.as_of import join_as_of
 from coverstar.operators.combine import stacked
 from coverstar.operators.feeds import pay_days
-from coverstar.operators.joins import lookup
+from coverstar.operators.joins import lookup, measured
 from coverstar.scratch import materialize
 from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table
@@ -78,12 +78,12 @@ def _earlier_claims(tables: Snapshot, new_days: DataFrame) -> DataFrame:
     """The stored matches that lie in the grace period after their own policy's new pay days."""
     if not tables.folders(_MATCHES):
         return tables.read(_MATCHES)
-    last_day = F.date_add("day", GRACE_DAYS)
-    reach = new_days.withColumn("month", _months(F.col("day"), last_day)).groupBy("policy_id", "month")
-    reach = materialize(reach.agg(F.min("day").alias("first_day"), F.max(last_day).alias("last_day")))
-    stored = tables.read(_MATCHES, tables.partitions_of(_MATCHES, reach.select(F.col("month").alias("report_day"))))
-    reached = lookup(stored.withColumn("month", month_of("report_day")), reach, ["policy_id", "month"], "inner")
-    return reached.where("report_day BETWEEN first_day AND last_day").select(stored.columns)
+    reached = new_days.select(_months(F.col("day"), F.date_add("day", GRACE_DAYS)).alias("report_day"))
+    stored = tables.read(_MATCHES, tables.partitions_of(_MATCHES, reached))
+    # The days are distinct, so the calendar bounds a policy's list.
+    paid = measured(new_days.groupBy("policy_id").agg(F.collect_list("day").alias("days")))
+    is_reached = F.exists("days", lambda day: F.datediff("report_day", day).between(0, GRACE_DAYS))
+    return lookup(stored, paid, ["policy_id"], "inner").where(is_reached).drop("days")
 
 
 def _months(first_day: Column, last_day: Column) -> Column:
