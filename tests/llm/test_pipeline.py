@@ -37,7 +37,8 @@ def test_each_stage_removes_what_it_is_there_for_and_the_rest_is_packed(spark, c
         docs = kept
     assert removed[:3] == [LETTERLESS, TOXIC, COPIES]
     assert all(doc_id % 5 for doc_id in removed[3])
-    assert len(removed[3]) == pytest.approx((3001 + 256 * 81) / 3 / 81, abs=1)
+    thinned_tokens = sum(3001 if doc_id == 1 else 81 for doc_id in removed[3])
+    assert thinned_tokens == pytest.approx((3001 + 256 * 81) / 3, abs=81)
 
     packed = corpus_pipeline.run(spark, corpus_dir).groupBy("doc_id").sum("length")
     assert rows_of(packed) == rows_of((row.doc_id, len(plain_ids(row.text, 0))) for row in docs.collect())
