@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 FEATURE_BITS = 20
+# The number for a feature that the model does not know. Its weight stays 0.
+UNKNOWN_FEATURE = 0
 # Scores beyond this are certainties already, and their exponentials stay finite.
 MAX_SCORE = 40.0
 
@@ -28,6 +30,17 @@ _CHAIN_START = 2
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def feature_keys(templates: Sequence[np.ndarray]) -> np.ndarray:
+    """Hash the integer value that each template takes at each item to 64 bits."""
+    values = np.array(templates, np.uint64) * _MIX + np.arange(len(templates), dtype=np.uint64)[:, None]
+    return (values ^ values >> 32) * _MIX
+
+
+def feature_numbers(keys: np.ndarray) -> np.ndarray:
+    """Which of the model's weights stands for each key."""
+    return (keys >> 64 - FEATURE_BITS).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Chains:
     """Items in a row: one feature number per template and item, and the ascending number of each item's chain."""
@@ -37,9 +50,8 @@ class Chains:
 
     @classmethod
     def of(cls, templates: Sequence[np.ndarray], chain: np.ndarray) -> Chains:
-        """Hash the integer value that each template takes at each item."""
-        values = np.array(templates, np.uint64) * _MIX + np.arange(len(templates), dtype=np.uint64)[:, None]
-        return cls(((values ^ values >> 32) * _MIX >> 64 - FEATURE_BITS).astype(np.int32), chain.astype(np.int32))
+        """From the integer value that each template takes at each item. Different values may share a number."""
+        return cls(feature_numbers(feature_keys(templates)), chain.astype(np.int32))
 
     @property
     def is_first(self) -> np.ndarray:
@@ -64,6 +76,7 @@ class ChainModel:
         batches = [(chains, labels.astype(np.int8)) for chains, labels in batches if len(labels)]
         for update in range(max(MIN_EPOCHS * len(batches), MIN_UPDATES) if batches else 0):
             weight_slopes, transition_slopes = model.gradient(*batches[update % len(batches)])
+            weight_slopes[UNKNOWN_FEATURE] = 0
             _ascend(model.weights, weight_slopes, weight_squares)
             _ascend(model.transitions, transition_slopes, transition_squares)
         return model

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverstar.llm.batches import annotate
-from coverstar.llm.characters import Kind
+from coverstar.llm.characters import Kind, pair_ids, seen_before
 from coverstar.llm.crf import ChainModel, Chains
 from coverstar.llm.lines import Lines
 from coverstar.llm.training import LabelledTexts, SampleBound, feature_evidence
@@ -46,7 +46,7 @@ class LineLabeller:
         batches = [(Lines(texts), good) for texts, good in sample.batches()]
         templates = _templates([lines for lines, _ in batches])
         chains = [_chains(lines, templates) for lines, _ in batches]
-        evidence = feature_evidence(zip(chains, (~good for _, good in batches)))
+        evidence = feature_evidence(zip(map(_different_shapes, chains), (~good for _, good in batches)))
         examples = []
         for of_batch, (lines, good) in zip(chains, batches):
             strength = evidence[of_batch.features].sum(axis=0) * ~good[lines.text]
@@ -127,6 +127,11 @@ def _chains(lines: Lines, templates: np.ndarray) -> Chains:
     return Chains.of(features, lines.text)
 
 
+def _different_shapes(chains: Chains) -> Chains:
+    """The first line of each shape in each document."""
+    return chains.subset(~seen_before(pair_ids(chains.chain, chains.features.sum(axis=0))))
+
+
 def _templates(batches: Sequence[Lines]) -> np.ndarray:
     """Short lines that recur. Documents that are mostly recurring lines are near copies, and do not count."""
     recurring = _frequent([lines.hashes[~lines.is_repeat] for lines in batches])

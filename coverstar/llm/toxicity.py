@@ -6,11 +6,14 @@
 Annotators judge documents, but the field learns from labelled tokens, so verdicts are first handed
 down: every token of a clean document is clean, and in a toxic document the tokens are toxic whose
 word or stem is most strongly tied to toxic documents. No word list is built in.
+
+A large corpus has so many words that thousands of harmless ones hash to the weight of an insult. So each
+weight belongs to one word or stem, whose 32 further hash bits the vocabulary holds, and serves no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverstar.llm.batches import annotate
-from coverstar.llm.characters import Characters, Kind, SpanHasher, runs
-from coverstar.llm.crf import ChainModel, Chains
+from coverstar.llm.batches import annotate, small_batches
+from coverstar.llm.characters import Characters, Kind, SpanHasher, pair_ids, runs, seen_before
+from coverstar.llm.crf import FEATURE_BITS, UNKNOWN_FEATURE, ChainModel, Chains, feature_keys, feature_numbers
 from coverstar.llm.training import LabelledTexts, SampleBound, feature_evidence
 
 THRESHOLD = 0.7
@@ -31,15 +34,22 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MIN_EVIDENCE = 7.0
 MIN_SHARE_OF_BEST = 0.4
 RIDGE = 0.1
+# Toxic mass per token is taken as if a text had so many more clean tokens, since a few words prove little.
+PRIOR_TOKENS = 30
+REPEAT_POWER = 32
 
 _COLUMNS = "toxicity double, toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The runs of letters and digits in a batch of texts, with offsets into their own text."""
+    """The runs of letters and digits in a batch of texts, with offsets into their own text.
+
+    `keys` has a row of 64-bit hashes for the whole words, and one for the stems of each length.
+    """
 
-    chains: Chains
+    keys: np.ndarray
+    text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     text_count: int
@@ -52,13 +62,24 @@ class Tokens:
         stems = [hashes(starts, np.minimum(starts + length, ends)) for length in STEM_LENGTHS]
         text = characters.text_of(starts)
         origins = characters.starts[text]
-        return cls(Chains.of([hashes(starts, ends), *stems], text), starts - origins, ends - origins, len(texts))
+        return cls(feature_keys([hashes(starts, ends), *stems]), text, starts - origins, ends - origins, len(texts))
+
+    def chains(self, vocabulary: np.ndarray) -> Chains:
+        """The tokens with the numbers of those of their features that the vocabulary knows."""
+        numbers = feature_numbers(self.keys)
+        known = vocabulary.take(numbers) == self.keys.astype(np.uint32)
+        return Chains(np.where(known, numbers, UNKNOWN_FEATURE), self.text.astype(np.int32))
+
+    def is_repeat(self) -> np.ndarray:
+        """Whether each token's word came earlier in its text."""
+        return seen_before(pair_ids(self.text, pa.array(self.keys[0]).dictionary_encode().indices.to_numpy()))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The tagger, and logistic coefficients that turn a summary of its marginals into a document's score."""
+    """The vocabulary, the tagger, and logistic coefficients that turn its marginals into a document's score."""
 
+    vocabulary: np.ndarray
     tagger: ChainModel
     coefficients: np.ndarray
 
@@ -68,14 +89,18 @@ class ToxicityModel:
             """Tokens take ten times the memory of their text, so each pass finds them anew."""
             return ((Tokens.of(texts), toxic) for texts, toxic in sample.batches())
 
-        evidence = feature_evidence((tokens.chains, toxic) for tokens, toxic in batches())
-        tagger = ChainModel.fit(_label_tokens(tokens, toxic, evidence) for tokens, toxic in batches())
-        summaries = [_summaries(tokens, tagger.marginals(tokens.chains)) for tokens, _ in batches()]
-        return cls(tagger, _fit_logistic(np.vstack([np.empty((0, 4)), *summaries]), sample.labels))
+        vocabulary = _vocabulary(map(Tokens.of, small_batches(sample.texts.filter(sample.labels))))
+        evidence = feature_evidence(
+            (tokens.chains(vocabulary).subset(~tokens.is_repeat()), toxic) for tokens, toxic in batches()
+        )
+        examples = (_label_tokens(tokens.chains(vocabulary), toxic, evidence) for tokens, toxic in batches())
+        tagger = ChainModel.fit(examples)
+        summaries = [_summaries(tokens, tagger.marginals(tokens.chains(vocabulary))) for tokens, _ in batches()]
+        return cls(vocabulary, tagger, _fit_logistic(np.vstack([np.empty((0, 4)), *summaries]), sample.labels))
 
     def score(self, texts: pa.Array) -> dict[str, Any]:
         tokens = Tokens.of(texts)
-        marginals = self.tagger.marginals(tokens.chains)
+        marginals = self.tagger.marginals(tokens.chains(self.vocabulary))
         scores = _logistic(_summaries(tokens, marginals) @ self.coefficients)
         return {"toxicity": scores.round(9), "toxic_spans": _spans(tokens, marginals)}
 
@@ -100,36 +125,48 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return scored.withColumn("is_toxic", F.col("toxicity") >= threshold)
 
 
-def _label_tokens(tokens: Tokens, toxic: np.ndarray, evidence: np.ndarray) -> tuple[Chains, np.ndarray]:
+def _vocabulary(toxic: Iterable[Tokens]) -> np.ndarray:
+    """For each weight, the low bits of its key. Of the keys that recur in toxic documents, the most frequent wins."""
+    held = [tokens.keys[:, ~tokens.is_repeat()].ravel() for tokens in toxic]
+    keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
+    recurring = keys[counts > 1][np.argsort(-counts[counts > 1], kind="stable")]
+    numbers, winners = np.unique(feature_numbers(recurring), return_index=True)
+    vocabulary = np.zeros(1 << FEATURE_BITS, np.uint32)
+    vocabulary[numbers] = recurring[winners].astype(np.uint32)
+    return vocabulary
+
+
+def _label_tokens(chains: Chains, toxic: np.ndarray, evidence: np.ndarray) -> tuple[Chains, np.ndarray]:
     """The tokens whose label follows from the verdicts. Lesser suspects in toxic documents are left out."""
-    text = tokens.chains.chain
-    strength = evidence[tokens.chains.features].max(axis=0) * toxic[text]
-    best = np.zeros(tokens.text_count)
+    text = chains.chain
+    strength = evidence[chains.features].max(axis=0) * toxic[text]
+    best = np.zeros(len(toxic))
     np.maximum.at(best, text, strength)
     labels = strength >= np.maximum(MIN_EVIDENCE, MIN_SHARE_OF_BEST * best[text])
     known = labels | (strength == 0)
-    return tokens.chains.subset(known), labels[known]
+    return chains.subset(known), labels[known]
 
 
 def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, the greatest marginal, and toxic mass in all and per hundred tokens.
 
-    Marginals are squared, so that faint doubts about the many tokens of a long text do not add up.
+    Marginals are squared, so that faint doubts about the many tokens of a long text do not add up. Those
+    of a repeated word get a much higher power: an insult counts again, a mere doubt does not.
     """
-    text = tokens.chains.chain
+    text = tokens.text
     peak = np.zeros(tokens.text_count)
     np.maximum.at(peak, text, marginals)
-    mass = np.bincount(text, marginals**2, tokens.text_count)
-    density = 100 * mass / np.maximum(np.bincount(text, minlength=tokens.text_count), 1)
+    mass = np.bincount(text, marginals ** np.where(tokens.is_repeat(), REPEAT_POWER, 2), tokens.text_count)
+    density = 100 * mass / (np.bincount(text, minlength=tokens.text_count) + PRIOR_TOKENS)
     return np.column_stack([np.ones_like(peak), peak, np.log1p(mass), np.log1p(density)])
 
 
 def _spans(tokens: Tokens, marginals: np.ndarray) -> pa.Array:
     tagged = marginals > 0.5
-    continues = tagged & np.roll(tagged, 1) & ~tokens.chains.is_first
+    continues = tagged & np.roll(tagged, 1) & (np.diff(tokens.text, prepend=-1) == 0)
     first, last = np.flatnonzero(tagged & ~continues), np.flatnonzero(tagged & ~np.roll(continues, -1))
     fields = [tokens.starts[first], tokens.ends[last], np.maximum.reduceat(marginals, first).round(9)]
-    offsets = np.searchsorted(tokens.chains.chain[first], np.arange(tokens.text_count + 1))
+    offsets = np.searchsorted(tokens.text[first], np.arange(tokens.text_count + 1))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["start", "end", "probability"]))
 
 

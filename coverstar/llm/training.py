@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverstar.llm.batches import small_batches, text_bytes
-from coverstar.llm.characters import pair_ids, seen_before
-from coverstar.llm.crf import FEATURE_BITS, Chains
+from coverstar.llm.crf import FEATURE_BITS, UNKNOWN_FEATURE, Chains
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.small import small_frame
 
@@ -65,18 +64,18 @@ class LabelledTexts:
 def feature_evidence(batches: Iterable[tuple[Chains, np.ndarray]]) -> np.ndarray:
     """For each suspect feature, the log-likelihood ratio of its lean towards flagged documents; 0 for the others.
 
-    A batch is the chains of some documents, and whether each document is flagged. Each different item of
-    a document votes for its features, so a stem counts more if it comes in several inflections.
+    A batch is the different items of some documents, and whether each document is flagged. Each item
+    votes for its features, so a stem counts more if it comes in several inflections.
     """
     votes, holders, totals = np.zeros((2, 1 << FEATURE_BITS)), np.zeros((2, 1 << FEATURE_BITS)), np.zeros(2)
-    for chains, flagged in batches:
-        items = chains.subset(~seen_before(pair_ids(chains.chain, chains.features.sum(axis=0))))
+    for items, flagged in batches:
         held, times = np.unique(items.chain.astype(np.int64) << FEATURE_BITS | items.features, return_counts=True)
         cells = (flagged[held >> FEATURE_BITS].astype(int), held % (1 << FEATURE_BITS))
         np.add.at(votes, cells, np.minimum(times, MAX_VOTES, dtype=float))
         np.add.at(holders, cells, 1.0)
         totals += np.bincount(flagged, minlength=2)
     suspect = (holders[1] > 1) & (votes[1] * totals[0] > MIN_LIFT * votes[0] * totals[1])
+    suspect[UNKNOWN_FEATURE] = False
     counts = votes[:, suspect]
     by_chance = totals[:, None] * counts.sum(axis=0) / max(totals.sum(), 1)
     evidence = np.zeros(len(suspect))
