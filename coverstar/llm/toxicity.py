@@ -127,9 +127,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 def _vocabulary(toxic: Iterable[Tokens]) -> np.ndarray:
     """For each weight, the low bits of its key. Of the keys that recur in toxic documents, the most frequent wins."""
-    held = [tokens.keys[:, ~tokens.is_repeat()].ravel() for tokens in toxic]
-    keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-    recurring = keys[counts > 1][np.argsort(-counts[counts > 1], kind="stable")]
+    held = bytearray()
+    for tokens in toxic:
+        held += tokens.keys[:, ~tokens.is_repeat()].tobytes()
+    # Sorted in place: this is the largest array of a fit, and `np.unique` would copy it three times.
+    keys = np.frombuffer(held, np.uint64)
+    keys.sort()
+    first, last = runs(keys[1:] == keys[:-1])
+    recurring = keys[first][np.argsort(first - last, kind="stable")]
     numbers, winners = np.unique(feature_numbers(recurring), return_index=True)
     vocabulary = np.zeros(1 << FEATURE_BITS, np.uint32)
     vocabulary[numbers] = recurring[winners].astype(np.uint32)
