@@ -32,18 +32,25 @@ def small_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.
         yield texts[start:end]
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.Array], Mapping[str, Any]], columns: str) -> DataFrame:
-    """Add `columns`, given as DDL, which `compute` derives from a batch of texts. Only the texts leave the JVM."""
+def annotate(docs: DataFrame, compute: Callable[..., Mapping[str, Any]], columns: str, *beside: str) -> DataFrame:
+    """Add `columns`, given as DDL, which `compute` derives from a batch of texts and of each column in `beside`.
+
+    No other columns leave the JVM.
+    """
     ship_library(docs.sparkSession)
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
 
-    def annotations(texts: pa.Array) -> pa.Array:
-        parts = (pa.RecordBatch.from_pydict(compute(batch), schema) for batch in small_batches(texts))
-        return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(schema)).combine_chunks()
+    def annotations(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        parts, start = [], 0
+        for batch in small_batches(texts):
+            computed = compute(batch, *(other.slice(start, len(batch)) for other in others))
+            parts.append(pa.RecordBatch.from_pydict(computed, schema).to_struct_array())
+            start += len(batch)
+        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     # Unless it is marked so, the optimizer evaluates the function once more for a filter on its result.
     once = F.arrow_udf(annotations, fields).asNondeterministic()
     result = f"_{uuid.uuid4().hex}"
     added = {name: F.col(result)[name] for name in fields.names}
-    return docs.withColumn(result, once(text_bytes())).withColumns(added).drop(result)
+    return docs.withColumn(result, once(text_bytes(), *beside)).withColumns(added).drop(result)

@@ -6,12 +6,14 @@
 Annotators judge documents, so the lines to learn from are labelled by rule. Boilerplate are repeated
 lines, lines of a shape that marks poor documents, and templates: short lines that recur across documents
 which otherwise differ, such as menus and licence notes. Lines under no suspicion are content.
+Templates need no verdicts and are counted over all documents; only the weights are learnt from a sample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -23,10 +25,10 @@ from coverstar.llm.batches import annotate
 from coverstar.llm.characters import Kind, pair_ids, seen_before
 from coverstar.llm.crf import ChainModel, Chains
 from coverstar.llm.lines import Lines
+from coverstar.llm.templates import find_templates, is_template, sorted_hashes, templates_among, with_templates
 from coverstar.llm.training import LabelledTexts, SampleBound, feature_evidence
+from coverstar.operators.joins import fits_broadcast
 
-MAX_TEMPLATE_WORDS = 25
-MIN_TEMPLATE_DOCUMENTS = 3
 # The log-likelihood ratio against chance from which the shape of a line marks poor documents.
 MIN_EVIDENCE = 4.0
 
@@ -36,47 +38,43 @@ _COLUMNS = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines b
 
 @dataclass(frozen=True)
 class LineLabeller:
-    """The field, whose label 1 is boilerplate, and the sorted hashes of the templates in its training sample."""
+    """The field, whose label 1 is boilerplate, and the table of the templates in its corpus."""
 
     field: ChainModel
-    templates: np.ndarray
+    templates: DataFrame
 
     @classmethod
-    def fit(cls, sample: LabelledTexts) -> LineLabeller:
+    def fit(cls, sample: LabelledTexts, templates: DataFrame) -> LineLabeller:
         batches = [(Lines(texts), good) for texts, good in sample.batches()]
-        templates = _templates([lines for lines, _ in batches])
-        chains = [_chains(lines, templates) for lines, _ in batches]
+        in_sample = templates_among(templates, (lines for lines, _ in batches))
+        chains = [_chains(lines, in_sample) for lines, _ in batches]
         evidence = feature_evidence(zip(map(_different_shapes, chains), (~good for _, good in batches)))
         examples = []
         for of_batch, (lines, good) in zip(chains, batches):
             strength = evidence[of_batch.features].sum(axis=0) * ~good[lines.text]
-            boilerplate = (strength >= MIN_EVIDENCE) | lines.is_repeat | np.isin(lines.hashes, templates)
+            boilerplate = (strength >= MIN_EVIDENCE) | lines.is_repeat | is_template(lines, in_sample)
             known = boilerplate | (strength == 0)
             examples.append((of_batch.subset(known), boilerplate[known]))
         return cls(ChainModel.fit(examples), templates)
 
     def measure(self, texts: pa.Array) -> dict[str, Any]:
-        lines = Lines(texts)
-        boilerplate = self.field.viterbi(_chains(lines, self.templates))
-        word_chars = lines.per_text(lines.word_chars)
-        spans = pa.StructArray.from_arrays([lines.starts[boilerplate], lines.ends[boilerplate]], ["start", "end"])
-        return {
-            "n_words": lines.per_text(lines.words),
-            "word_chars": word_chars,
-            "n_symbols": lines.per_text(lines.symbols),
-            "n_dup_lines": lines.per_text(lines.is_repeat),
-            "n_repeat_words": lines.per_text(lines.repeat_words),
-            "content_share": lines.per_text(lines.word_chars * ~boilerplate) / np.maximum(word_chars, 1),
-            "boilerplate_spans": pa.ListArray.from_arrays(np.append(0, lines.per_text(boilerplate).cumsum()), spans),
-        }
+        """The counts and boilerplate of texts that are in memory. For a table, use `judge_quality`."""
+        lines, few = Lines(texts), self.few_templates
+        return _measure(self.field, lines, templates_among(self.templates, [lines]) if few is None else few)
+
+    @cached_property
+    def few_templates(self) -> np.ndarray | None:
+        """The sorted hashes of all templates, or None if they are too many to broadcast."""
+        return sorted_hashes(self.templates.toArrow()["line"]) if fits_broadcast(self.templates) else None
 
 
 def fit_line_labeller(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> LineLabeller:
-    """Learn from a sample, within `bound`, of the documents that have a verdict in `labels` (doc_id, quality).
+    """Find the templates of all `docs`, and learn the weights from those with a verdict in `labels` (doc_id, quality).
 
-    Null verdicts and null ids are ignored. Without any verdict, the model takes every line for content.
+    `bound` limits the sample for the weights, in which null verdicts and null ids are ignored. Without any verdict,
+    the model takes every line for content. Its templates are a scratch table, and live as long as those do.
     """
-    return LineLabeller.fit(LabelledTexts.draw(docs, labels, "quality", bound))
+    return LineLabeller.fit(LabelledTexts.draw(docs, labels, "quality", bound), find_templates(docs))
 
 
 def judge_quality(
@@ -86,7 +84,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
-    """Add counts and a verdict, from each row's whole text alone, without a shuffle.
+    """Add counts and a verdict, from each row's whole text and the model's templates.
 
     - n_words, word_chars: the words, which ASCII white space separates, and their code points.
     - n_symbols: the characters among `#*$%&|<>`.
@@ -98,9 +96,9 @@ def judge_quality(
     - kept: the base rules hold and content_share is at least `min_content_share`.
 
     A null, empty or blank text has counts and share 0 and is not kept. Repeated rows get equal results.
+    The rows are not shuffled, unless there are too many templates to broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    measured = annotate(docs, lambda texts: shared.value.measure(texts), _COLUMNS)
+    measured = _with_measures(docs, model)
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     return measured.withColumns(
@@ -108,6 +106,36 @@ def judge_quality(
     )
 
 
+def _with_measures(docs: DataFrame, model: LineLabeller) -> DataFrame:
+    """Tasks get all templates if they are few, and otherwise each row brings its own from a join."""
+    context = docs.sparkSession.sparkContext
+    field = context.broadcast(model.field)
+    if model.few_templates is not None:
+        templates = context.broadcast(model.few_templates)
+        return annotate(docs, lambda texts: _measure(field.value, Lines(texts), templates.value), _COLUMNS)
+
+    def measure(texts: pa.Array, held: pa.Array) -> dict[str, Any]:
+        return _measure(field.value, Lines(texts), sorted_hashes(held.flatten()))
+
+    name = f"_{uuid.uuid4().hex}"
+    return annotate(with_templates(docs, model.templates, name), measure, _COLUMNS, name).drop(name)
+
+
+def _measure(field: ChainModel, lines: Lines, templates: np.ndarray) -> dict[str, Any]:
+    boilerplate = field.viterbi(_chains(lines, templates))
+    word_chars = lines.per_text(lines.word_chars)
+    spans = pa.StructArray.from_arrays([lines.starts[boilerplate], lines.ends[boilerplate]], ["start", "end"])
+    return {
+        "n_words": lines.per_text(lines.words),
+        "word_chars": word_chars,
+        "n_symbols": lines.per_text(lines.symbols),
+        "n_dup_lines": lines.per_text(lines.is_repeat),
+        "n_repeat_words": lines.per_text(lines.repeat_words),
+        "content_share": lines.per_text(lines.word_chars * ~boilerplate) / np.maximum(word_chars, 1),
+        "boilerplate_spans": pa.ListArray.from_arrays(np.append(0, lines.per_text(boilerplate).cumsum()), spans),
+    }
+
+
 def _chains(lines: Lines, templates: np.ndarray) -> Chains:
     """Describe each line by its shape. Its words play no part, so any language will do.
 
@@ -122,7 +150,7 @@ def _chains(lines: Lines, templates: np.ndarray) -> Chains:
         *(np.ceil(steps * np.sqrt(share)) for share in shares for steps in (2, 5, 8)),
         lines.first_kind * len(Kind) + lines.last_kind,
         lines.is_repeat,
-        np.isin(lines.hashes, templates),
+        is_template(lines, templates),
     ]
     return Chains.of(features, lines.text)
 
@@ -130,19 +158,3 @@ def _chains(lines: Lines, templates: np.ndarray) -> Chains:
 def _different_shapes(chains: Chains) -> Chains:
     """The first line of each shape in each document."""
     return chains.subset(~seen_before(pair_ids(chains.chain, chains.features.sum(axis=0))))
-
-
-def _templates(batches: Sequence[Lines]) -> np.ndarray:
-    """Short lines that recur. Documents that are mostly recurring lines are near copies, and do not count."""
-    recurring = _frequent([lines.hashes[~lines.is_repeat] for lines in batches])
-    witnessed = []
-    for lines in batches:
-        recurring_chars = lines.per_text(lines.word_chars * np.isin(lines.hashes, recurring))
-        is_original = 2 * recurring_chars < lines.per_text(lines.word_chars)
-        witnessed.append(lines.hashes[is_original[lines.text] & ~lines.is_repeat & (lines.words <= MAX_TEMPLATE_WORDS)])
-    return _frequent(witnessed)
-
-
-def _frequent(hashes: Sequence[np.ndarray]) -> np.ndarray:
-    values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_counts=True)
-    return values[counts >= MIN_TEMPLATE_DOCUMENTS]

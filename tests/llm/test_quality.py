@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from coverstar.llm.quality import fit_line_labeller, judge_quality
 from coverstar.llm.queries import quality_verdicts
 from coverstar.llm.tables import read_corpus_table
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of, setting
 from tests.llm.corpus import ODD_ROWS, as_batch, prose, texts_frame, with_clashing, write_corpus
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -59,6 +60,36 @@ def test_the_content_share_decides(spark, model):
     assert index.content_share < 0.5 < article.content_share < short.content_share == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_templates_are_counted_over_all_documents_and_not_only_the_labelled(spark, broadcast_limit):
+    dice = random.Random(2)
+    # These footers are made up for the test, and have the shape of the prose above them.
+    thrice, twice, copied, in_near_copies, *known = (prose(dice, 12).replace("\n", " ") for _ in range(24))
+    labelled = [f"{prose(dice, 100)}\n{footer}" for footer in known * 3 + [""] * 90]
+    body, too_long = prose(dice, 100), prose(dice, 26).replace("\n", " ")
+    others = [f"{prose(dice, 100)}\n{footer}" for footer in [thrice] * 3 + [twice] * 2 + [too_long] * 3]
+    others += [f"{prose(dice, 100)}\n{copied}"] * 3
+    others += [f"{body}\n{prose(dice, 9)}\n{in_near_copies}" for _ in range(3)]
+    docs = texts_frame(spark, list(enumerate(labelled + others)))
+    labels = frame(spark, [(n, 1) for n in range(150)], "doc_id bigint, quality int")
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        fitted = fit_line_labeller(docs, labels)
+        judged = judge_quality(docs.where("doc_id >= 150"), fitted).collect()
+    assert [row.text[span.start : span.end] for row in judged for span in row.boilerplate_spans] == [thrice] * 3
+    assert fitted.templates.count() == len(known) + 1
+
+
+def test_templates_that_are_too_many_to_broadcast_give_the_same_verdicts(spark, model):
+    dice = random.Random(3)
+    rows = [(n, prose(dice, 1000) + f"\n{FOOTER}" * (n % 50 == 49)) for n in range(200)] + [(7, FOOTER)] * 500
+    docs = with_clashing(texts_frame(spark, rows + ODD_ROWS).coalesce(1), "row", "line", "text_hash", "origin", "a.b")
+    expected = judge_quality(docs, model).collect()
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = judge_quality(docs, replace(model))
+        assert "Join" in plan_of(joined)
+        assert Counter(map(repr, joined.collect())) == Counter(map(repr, expected))
+
+
 def test_odd_rows(spark, model):
     judged = judge_quality(with_clashing(texts_frame(spark, ODD_ROWS), "kept", "N_WORDS", "a.b"), model)
     expected = [(doc_id, "mine", *by_hand(text), by_hand(text)[0] >= 50) for doc_id, text in ODD_ROWS]
