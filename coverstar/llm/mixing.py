@@ -2,7 +2,9 @@
 
 A source's weight is its share of the tokens raised to an exponent, normalised. Exponent 1 leaves the
 corpus as it is, and 0 gives every source the same weight. Bisection finds the exponent that flattens
-the weights up to a target entropy, unless a source would be repeated too often before that.
+the weights up to a target entropy. A source that its weight would repeat too often is taken up to its
+limit, and the others share the rest. Tiny sources are mixed in like any other, but have no say in the
+exponent or in the size of the mixture, since no thinning of the others could give them their weight.
 
 The weights then become token budgets. A source is read in epochs, each a fresh permutation of its
 blocks of neighbouring ids, until its budget is spent. Since the permutations are hashes, one cut per
@@ -24,6 +26,8 @@ from coverstar.scratch import materialize
 # Each pass over the sources tries the midpoints of five halvings at once, so the exponent is found to 2^-20.
 HALVINGS_PER_PASS = 5
 PASSES = 4
+# The smallest sources are tiny as long as, together and at their limit, they fill this share of the mixture at most.
+TINY_SHARE = 0.01
 
 _RANK_BITS = 62
 
@@ -32,11 +36,11 @@ _RANK_BITS = 62
 class MixingPolicy:
     """What the mixture must meet.
 
-    `target_entropy` is a share of the entropy of equal weights; a corpus that has it already keeps its
-    shares. No source is read more than `max_epochs` times, and that limit holds the exponent up where need be.
+    `target_entropy` is a share of the entropy of equal weights, among the sources that are not tiny; a corpus
+    that has it already keeps its shares. No source is read more than `max_epochs` times.
 
     The mixture has `token_budget` tokens. Without one it is as large as the corpus, but may shrink to
-    the share `min_size` of it before the limit holds the exponent up. Blocks span 2^`block_bits` ids.
+    the share `min_size` of it before the limit cuts a source's weight. Blocks span 2^`block_bits` ids.
     """
 
     target_entropy: float = 0.99
@@ -100,31 +104,66 @@ def mix_sources(docs: DataFrame, policy: MixingPolicy = MixingPolicy(), tokens:
 
 def source_budgets(sources: DataFrame, policy: MixingPolicy) -> DataFrame:
     """Add exponent, weight and budget to `sources` (source, tokens), which has one row for each."""
-    found = _bisect(sources, policy)
+    corpus = sources.selectExpr("count(*) AS sources", "sum(tokens) AS tokens", "min(tokens) AS smallest").first()
+    if not corpus.sources:
+        return sources.withColumns({"exponent": F.lit(1.0), "weight": F.lit(0.0), "budget": F.lit(0).cast("bigint")})
     if policy.token_budget is None:
-        total = min(found.tokens, policy.max_epochs / found.epochs_per_token)
-    elif found.sources and policy.token_budget > policy.max_epochs * found.tokens:
-        raise ValueError(f"{policy.max_epochs} epochs of {found.tokens} tokens cannot fill the token budget")
+        least, most = policy.min_size * corpus.tokens, corpus.tokens
+    elif policy.token_budget > policy.max_epochs * corpus.tokens:
+        raise ValueError(f"{policy.max_epochs} epochs of {corpus.tokens} tokens cannot fill the token budget")
     else:
-        total = policy.token_budget
-    weight = F.pow("tokens", found.exponent) / found.norm
-    budget = F.least(F.round(weight * total), F.floor(F.col("tokens") * policy.max_epochs)).cast("bigint")
+        least = most = policy.token_budget
+
+    tiny = F.col("tokens") <= _largest_tiny(sources, corpus, least / policy.max_epochs)
+    found = _bisect(sources.where(~tiny), policy)
+    largest = policy.max_epochs * (1 / found.epochs_per_token + corpus.tokens - found.tokens)
+    total = min(max(largest, least), most)
+
+    limit = F.col("tokens") * policy.max_epochs
+    weight = _limited_weight(sources, F.pow("tokens", found.exponent), F.try_divide(limit, F.lit(total)))
+    budget = F.least(F.round(weight * total), F.floor(limit)).cast("bigint")
     return sources.withColumns({"exponent": F.lit(found.exponent), "weight": weight, "budget": budget})
 
 
+def _largest_tiny(sources: DataFrame, corpus: Row, epoch_tokens: float) -> int:
+    """The tokens of the largest tiny source, or 0. At their limit, `epoch_tokens` fill the least mixture.
+
+    A source that can fill an equal share is never tiny, and sources of equal size are tiny all or none.
+    """
+    room, equal_share = TINY_SHARE * epoch_tokens, epoch_tokens / corpus.sources
+    if corpus.smallest > room or corpus.smallest >= equal_share:
+        return 0
+    small = sources.where(F.col("tokens") < equal_share)
+    sizes = materialize(small.groupBy("tokens").agg(F.sum("tokens").alias("sum")))
+    summed = Slices.of(sizes, ["tokens"]).window(sizes, through=running_sum("sum"))
+    return summed.where(F.col("through") <= room).agg(F.max("tokens")).first()[0] or 0
+
+
+def _limited_weight(sources: DataFrame, power: Column, max_weight: Column) -> Column:
+    """Weights that add up to 1: `max_weight` where it is reached, and in proportion to `power` elsewhere.
+
+    What limited sources leave to the others can bring more of them to their limit, so this repeats until none joins.
+    """
+    limited, norm = 0, sources.agg(F.sum(power)).first()[0]
+    while True:
+        at_limit = power / norm > max_weight
+        count, taken, rest = sources.agg(
+            F.count_if(at_limit), F.sum(F.when(at_limit, max_weight)), F.sum(F.when(~at_limit, power))
+        ).first()
+        if count <= limited or rest is None or taken >= 1:
+            return F.least(power / norm, max_weight)
+        limited, norm = count, rest / (1 - taken)
+
+
 def _bisect(sources: DataFrame, policy: MixingPolicy) -> Row:
-    """The trial of the least exponent that exceeds neither entropy nor repetitions; both fall as it grows."""
+    """The trial of the least exponent that does not exceed the target entropy, which falls as it grows."""
 
     def overshoots(trial: Row) -> bool:
-        too_flat = trial.entropy > policy.target_entropy * math.log(trial.sources) + 1e-12
-        least_tokens = policy.min_size * trial.tokens if policy.token_budget is None else policy.token_budget
-        return too_flat or least_tokens * trial.epochs_per_token > policy.max_epochs
+        return trial.entropy > policy.target_entropy * math.log(trial.sources) + 1e-12
 
     low, high, parts = 0.0, 1.0, 1 << HALVINGS_PER_PASS
     for _ in range(PASSES):
         trials = _try_exponents(sources, [low + (high - low) * part / parts for part in range(parts + 1)])
-        if not trials:
-            return Row(exponent=1.0, sources=0, tokens=0, norm=1.0, epochs_per_token=1.0)
         best = next((trial for trial in trials if not overshoots(trial)), trials[-1])
         if best is trials[0] or overshoots(best):
             break

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import MIXING, balance_sources
 from coverstar.llm.mixing import MixingPolicy, mix_sources, source_budgets
 from coverstar.llm.queries import source_mixture
 from coverstar.operators import ordered
@@ -47,6 +48,34 @@ def test_a_tiny_source_shrinks_the_mixture_only_as_far_as_is_allowed(spark):
         assert plan.budget[0] == 2000
 
 
+def planned(spark, sizes, policy):
+    sources = frame(spark, [(str(n), size) for n, size in enumerate(sizes)], "source string, tokens bigint")
+    plan = source_budgets(sources, policy).orderBy(F.col("source").cast("int")).toPandas()
+    assert plan.weight.tolist() == pytest.approx(plan.budget / plan.budget.sum(), abs=1e-6)
+    return plan.budget.tolist()
+
+
+@pytest.mark.parametrize("policy", [MIXING, MixingPolicy()])
+def test_tiny_sources_do_not_stop_a_hot_source_from_being_thinned(spark, policy):
+    sizes, tiny = [1_600_000_000] + [168_000_000] * 19, [300, 1, 1, 2000]
+    without, mixed = planned(spark, sizes, policy), planned(spark, sizes + tiny, policy)
+    assert mixed[:20] == pytest.approx(without, rel=1e-5)
+    assert mixed[20:] == [policy.max_epochs * size for size in tiny]
+    assert mixed[0] / sum(mixed) == pytest.approx(0.112, abs=0.001)
+
+
+@pytest.mark.parametrize("sources", [1, 20])
+def test_one_row_without_a_source_does_not_shrink_an_even_corpus(spark, sources):
+    rows = [(n, str(n % sources) if n else None, "some words") for n in range(2001)]
+    docs = frame(spark, rows, "doc_id bigint, source string, text string")
+    assert rows_of(balance_sources(spark, docs, "")) == rows_of(rows)
+
+
+def test_sources_at_their_limit_stay_whole_while_the_hot_source_is_thinned(spark):
+    small = [300, 60_000, 139_700, 300_000, 500_000]
+    assert planned(spark, [*small, 2_000_000], MIXING) == [*small, 1_000_000]
+
+
 def test_a_corpus_that_is_even_enough_keeps_its_shares(spark):
     assert budgets(spark, target_entropy=0.1).budget.tolist() == TOKENS.tolist()
 
