@@ -13,7 +13,7 @@ were, and a frame that was read earlier keeps its rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -25,34 +25,30 @@ from pyspark.sql.types import StructType
 from coverstar.errors import SourceError
 from coverstar.paths import OwnFolder, SharedPath
 from coverstar.scratch import output_folder
-from coverstar.small import collect_small, small_frame
+from coverstar.small import small_frame
 from coverstar.sources.catalog_tables import point_table
 
 _RELEASES = "_releases"
-_SIDE, _PARTITION = "side", "partition"
+_SIDE = "side"
 
 
 @dataclass
 class _Table:
     """The columns of a table as DDL, and its folders with the number of the release that added each.
 
-    `partition_by` is an integer SQL expression by whose value the rows are divided into folders, and
     `database` is where Spark's catalog shows the table.
     """
 
     schema: str
     folders: dict[str, int] = field(default_factory=dict)
-    partition_by: str | None = None
     database: str | None = None
 
-    def folders_of(self, partitions: Collection[int] | None) -> list[str]:
-        if partitions is None:
-            return list(self.folders)
-        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in partitions]
-
 
 class Snapshot:
-    """The tables as of one release, and the `notes` that jobs keep with them, such as their progress."""
+    """The tables as of one release, and the `notes` that jobs keep with them, such as their progress.
+
+    `batches` names the published folders of data that a job writes and reads by itself.
+    """
 
     def __init__(self, root: SharedPath, number: int):
         self.spark = root.spark
@@ -60,7 +56,11 @@ class Snapshot:
         self._root = root
         content = _release_file(root, number).read_json() if number else {"tables": {}, "notes": {}}
         self.notes: dict[str, Any] = content["notes"]
-        self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
+        self.batches: dict[str, list[str]] = content.get("batches", {})
+        self._tables = {
+            name: _Table(table["schema"], table["folders"], table.get("database"))
+            for name, table in content["tables"].items()
+        }
 
     @property
     def table_names(self) -> list[str]:
@@ -70,14 +70,12 @@ class Snapshot:
         """The Parquet folders that make up a table, for any tool to read."""
         return self._located(self._table(name).folders)
 
-    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """A whole table, or only some partitions of a partitioned one."""
-        return self._read(name, self._table(name).folders_of(partitions))
+    def read(self, name: str) -> DataFrame:
+        return self._read(name, self._table(name).folders)
 
-    def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
-        """The partitions of a table into which `rows` would fall."""
-        values = rows.selectExpr(self._table(name).partition_by).distinct()
-        return {value for (value,) in collect_small(values, "partitions")}
+    def location(self, name: str) -> SharedPath:
+        """The folder under which the data of that name is written."""
+        return self._root / name
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -103,10 +101,10 @@ class Release(Snapshot):
         self.next_number = number + 1
         self._written: list[OwnFolder] = []
 
-    def create(self, schemas: Mapping[str, str], partition_by: Mapping[str, str] | None = None) -> None:
-        """Add those of the tables that are missing, without rows. `partition_by` has an expression for some."""
+    def create(self, schemas: Mapping[str, str]) -> None:
+        """Add those of the tables that are missing, without rows."""
         for name, schema in schemas.items():
-            self._tables.setdefault(name, _Table(schema, partition_by=(partition_by or {}).get(name)))
+            self._tables.setdefault(name, _Table(schema))
 
     def show_in_catalog(self, name: str, database: str) -> None:
         """Keep a table of that name in the database, which follows this release and all later ones."""
@@ -127,13 +125,6 @@ class Release(Snapshot):
         self.clear(name)
         return self.append(name, rows, label)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
-        """Put `rows` in place of those partitions, which they must belong to, and return them as stored."""
-        table = self._table(name)
-        for folder in table.folders_of(partitions):
-            del table.folders[folder]
-        return self.append(name, rows.repartition(F.expr(table.partition_by)))
-
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, matched to the table's columns by name, and return them as stored.
 
@@ -141,11 +132,6 @@ class Release(Snapshot):
         values that is no part of the table but is wanted in the returned frame.
         """
         conformed = self._conformed(name, rows, label)
-        if partition_by := self._tables[name].partition_by:
-            divided = conformed.withColumn(_PARTITION, F.expr(partition_by))
-            folder = self._write(name, divided, partition_by=_PARTITION)
-            parts = [folder / part for part in folder.names() if part.startswith(_PARTITION)]
-            return self._read(name, [self._add(name, part) for part in parts])
         folder = self._write(name, conformed, partition_by=label)
         self._add(name, folder)
         return self.spark.read.schema(conformed.schema).parquet(str(folder))
@@ -163,15 +149,23 @@ class Release(Snapshot):
         """Rewrite as one the folders that a table has gained after release `since`, so that it opens faster."""
         folders = self._table(name).folders
         recent = [folder for folder, number in folders.items() if number > since]
-        if len(recent) > len({folder.partition(f"/{_PARTITION}=")[2] for folder in recent}):
+        if len(recent) > 1:
             self.append(name, self._read(name, recent))
             for folder in recent:
                 del folders[folder]
 
+    def new_batch(self, name: str) -> SharedPath:
+        """A folder to write to, which joins `batches`. Its name sorts after those of all earlier ones."""
+        folder = OwnFolder(self.location(name), f"batch={self.next_number:010d}-{len(self._written):06d}")
+        self._written.append(folder)
+        self.batches.setdefault(name, []).append(folder.name)
+        return folder
+
     def publish(self) -> None:
         """Make the changes visible. Fails if another writer has published since this release began."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        _release_file(self._root, self.next_number).create_json({"tables": tables, "notes": self.notes})
+        content = {"tables": tables, "batches": self.batches, "notes": self.notes}
+        _release_file(self._root, self.next_number).create_json(content)
         self._update_catalog(name for name, table in self._tables.items() if table.database)
 
     def discard(self) -> None:
@@ -256,16 +250,19 @@ class TableStore:
         last = self.last_release()
         kept = [self.snapshot(number) for number in range(max(last - max(keep_releases, 1), 0) + 1, last + 1)]
         used = {
-            re.sub(rf"/({_SIDE}|{_PARTITION})=[^/]*$", "", folder)
+            re.sub(rf"/{_SIDE}=[^/]*$", "", folder)
             for tables in kept
             for name in tables.table_names
             for folder in tables.folders(name)
         }
+        for tables in kept:
+            used.update(f"{self.path}/{name}/{batch}" for name, batches in tables.batches.items() for batch in batches)
+        current = self.snapshot(last)
         return [
             f"{self.path}/{name}/{folder}"
-            for name in self.snapshot(last).table_names
+            for name in [*current.table_names, *current.batches]
             for folder in (self.path / name).names()
-            if _release_of(folder) in range(1, last + 1) and f"{self.path}/{name}/{folder}" not in used
+            if release_of(folder) in range(1, last + 1) and f"{self.path}/{name}/{folder}" not in used
         ]
 
 
@@ -273,7 +270,7 @@ def _release_file(root: SharedPath, number: int) -> SharedPath:
     return root / _RELEASES / f"{number:010d}.json"
 
 
-def _release_of(folder: str) -> int | None:
+def release_of(folder: str) -> int | None:
     """The number of the release that wrote a data folder; None for a name that no release gave."""
-    match = re.fullmatch(r"release-(\d+)-[0-9a-f]{32}", folder)
+    match = re.fullmatch(r"(?:release-|batch=)(\d+)(?:-\d{6})?-[0-9a-f]{32}", folder)
     return int(match[1]) if match else None

@@ -11,17 +11,20 @@ from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
-from coverstar.streaming.state import policy_bucket
+from coverstar.streaming.state import PolicyBuckets
 
 ACTIVE_POLICIES = "active_policies"
 
 _COLUMNS = ("policy_id", *RECORD_ORDER, "status", "smoker", "region", "charges")
 # A double has 53 significant bits; one more allows for a logarithm that was rounded up.
 _SIGNIFICANT_BITS, _SMALLEST_EXPONENT = 54, -1074
-_STATES, _SUMS = "policy_states", "active_policy_sums"
-_SCHEMAS = {
-    _STATES: """policy_id bigint, updated_at timestamp_ntz, record_id bigint,
+_STATES = PolicyBuckets(
+    "policy_states",
+    """policy_id bigint, updated_at timestamp_ntz, record_id bigint,
         status string, smoker string, region string, charges double""",
+)
+_SUMS = "active_policy_sums"
+_SCHEMAS = {
     _SUMS: "region string, unit double, policies bigint, smokers bigint, units decimal(38,0)",
     ACTIVE_POLICIES: "region string, policy_count bigint, smoker_count bigint, yearly_premium double",
 }
@@ -29,8 +32,7 @@ _SCHEMAS = {
 
 def track_active_policies(records: DataFrame, store: TableStore) -> DataStreamWriter:
     """Publish `ACTIVE_POLICIES` after each micro-batch, from the buckets of policies that the batch touches."""
-    buckets = {_STATES: policy_bucket(store.spark)}
-    return store_writer(records.select(*_COLUMNS), store, ACTIVE_POLICIES, _SCHEMAS, _apply_changes, buckets)
+    return store_writer(records.select(*_COLUMNS), store, ACTIVE_POLICIES, _SCHEMAS, _apply_changes, [_STATES])
 
 
 def stream_active_policies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -44,9 +46,9 @@ def stream_active_policies(spark: SparkSession, data_dir: str, store_dir: str |
 
 def _apply_changes(batch: DataFrame, release: Release) -> None:
     """Take back what the touched buckets contributed so far, and add what they contribute now."""
-    touched = release.partitions_of(_STATES, batch)
-    before = release.read(_STATES, touched)
-    after = release.replace_partitions(_STATES, latest_policies(batch.unionByName(before)), touched)
+    touched = _STATES.partitions_of(release, batch)
+    before = _STATES.read(release, touched)
+    after = _STATES.write(release, latest_policies(batch.unionByName(before)))
     changes = release.read(_SUMS).unionByName(_contributions(before, -1)).unionByName(_contributions(after, 1))
     sums = changes.groupBy("region", "unit").sum("policies", "smokers", "units").toDF(*changes.columns)
     stored = release.replace(_SUMS, sums.where(F.col("policies") > 0))

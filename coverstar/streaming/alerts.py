@@ -17,17 +17,20 @@ from coverstar.sources.store import Release, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
-from coverstar.streaming.state import policy_bucket, record_new_claims
+from coverstar.streaming.state import PolicyBuckets, record_new_claims
 
 ALERTS = "high_cost_alerts"
 HIGH_COST = Decimal(30_000)
 
 _KEY = ("policy_id", "claim_year")
-_SEEN_CLAIMS, _TOTALS = "alert_claims", "yearly_claim_totals"
-_SCHEMAS = {
-    # The figures from before the batch that last wrote a row show whether that batch crossed the line.
-    _TOTALS: f"""policy_id bigint, claim_year int, count bigint, total {MONEY_TOTAL},
+# The figures from before the batch that last wrote a row show whether that batch crossed the line.
+_TOTALS = PolicyBuckets(
+    "yearly_claim_totals",
+    f"""policy_id bigint, claim_year int, count bigint, total {MONEY_TOTAL},
         count_before bigint, total_before {MONEY_TOTAL}""",
+)
+_SEEN_CLAIMS = "alert_claims"
+_SCHEMAS = {
     _SEEN_CLAIMS: POLICY_CLAIM_SCHEMA,
     ALERTS: f"""policy_id bigint, claim_year int, claim_no bigint, received_at timestamp_ntz,
         claim_count bigint, running_total {MONEY_TOTAL}""",
@@ -37,7 +40,7 @@ _SCHEMAS = {
 def alert_on_high_costs(claims: DataFrame, store: TableStore, threshold: Decimal = HIGH_COST) -> DataStreamWriter:
     """Append to `ALERTS` the claim, in order of receipt, with which a policy's year reaches the threshold."""
     step = partial(_raise_alerts, threshold=threshold)
-    return store_writer(policy_claims(claims), store, ALERTS, _SCHEMAS, step, {_TOTALS: policy_bucket(store.spark)})
+    return store_writer(policy_claims(claims), store, ALERTS, _SCHEMAS, step, [_TOTALS])
 
 
 def stream_high_cost_alerts(
@@ -71,12 +74,12 @@ def _raise_alerts(batch: DataFrame, release: Release, threshold: Decimal) -> Non
 
 def _add_to_totals(new: DataFrame, release: Release) -> DataFrame:
     """Add the new claims to the figures of their buckets, and return those buckets as stored."""
-    touched = release.partitions_of(_TOTALS, new)
-    both = stacked([release.read(_TOTALS, touched), new.select(*_KEY, "claim_amount")])
+    touched = _TOTALS.partitions_of(release, new)
+    both = stacked([_TOTALS.read(release, touched), new.select(*_KEY, "claim_amount")])
     totals = both.groupBy(*_KEY).agg(
         (total("count") + F.count("claim_amount")).alias("count"),
         (money_total("total") + money_total("claim_amount")).alias("total"),
         total("count").alias("count_before"),
         money_total("total").alias("total_before"),
     )
-    return release.replace_partitions(_TOTALS, totals, touched)
+    return _TOTALS.write(release, totals)

@@ -14,28 +14,28 @@ from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
-from coverstar.streaming.state import policy_bucket, record_new_claims
+from coverstar.streaming.state import PolicyBuckets, record_new_claims
 
 # A claim that comes more than this long after the one before it starts a new episode.
 MAX_PAUSE = timedelta(days=14)
 
-_SEEN_CLAIMS, _EPISODES = "episode_claims", "claim_episodes"
-_SCHEMAS = {
-    _SEEN_CLAIMS: POLICY_CLAIM_SCHEMA,
-    _EPISODES: f"""policy_id bigint, first_reported timestamp_ntz, last_reported timestamp_ntz,
+_EPISODES = PolicyBuckets(
+    "claim_episodes",
+    f"""policy_id bigint, first_reported timestamp_ntz, last_reported timestamp_ntz,
         claim_count bigint, claim_total {MONEY_TOTAL}""",
-}
+)
+_SEEN_CLAIMS = "episode_claims"
+_SCHEMAS = {_SEEN_CLAIMS: POLICY_CLAIM_SCHEMA}
 
 
 def group_into_episodes(claims: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the result that `current_episodes` reads up to date. A late claim can join two episodes into one."""
-    buckets = {_EPISODES: policy_bucket(store.spark)}
-    return store_writer(policy_claims(claims), store, _EPISODES, _SCHEMAS, _extend_episodes, buckets)
+    return store_writer(policy_claims(claims), store, _EPISODES.name, _SCHEMAS, _extend_episodes, [_EPISODES])
 
 
 def current_episodes(tables: Snapshot) -> DataFrame:
     """One row per episode, as far as the claims have arrived."""
-    return tables.read(_EPISODES)
+    return _EPISODES.read(tables)
 
 
 def stream_claim_episodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -57,9 +57,9 @@ def _extend_episodes(batch: DataFrame, release: Release) -> None:
         F.count("*").alias("claim_count"),
         money_total("claim_amount").alias("claim_total"),
     )
-    touched = release.partitions_of(_EPISODES, new)
-    spans = release.read(_EPISODES, touched).unionByName(days.drop("day"))
-    release.replace_partitions(_EPISODES, _merge_spans(spans), touched)
+    touched = _EPISODES.partitions_of(release, new)
+    spans = _EPISODES.read(release, touched).unionByName(days.drop("day"))
+    _EPISODES.write(release, _merge_spans(spans))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

@@ -14,22 +14,18 @@ from coverstar.sources.store import Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table
 from coverstar.streaming.replay import replay
 from coverstar.streaming.sink import store_writer
+from coverstar.streaming.state import MonthlyLog
 
 # A policy is paid up if it paid on the day a claim was reported or in this many days before.
 GRACE_DAYS = 35
 
 _CLAIM = ("claim_no", "policy_id", "report_day")
 # A late payment can only move a claim's last pay day forward, so a correction is simply one more row.
-_MATCHES, _PAY_DAYS = "claim_payment_matches", "pay_days"
-_SCHEMAS = {
-    _MATCHES: "claim_no bigint, policy_id bigint, report_day date, last_paid date",
-    _PAY_DAYS: "policy_id bigint, day date",
-}
-# Both logs are partitioned by month, and a batch opens only the months that its own days can reach.
-_MONTHS = {
-    _MATCHES: "year(report_day) * 100 + month(report_day)",
-    _PAY_DAYS: "year(day) * 100 + month(day)",
-}
+_MATCHES = MonthlyLog(
+    "claim_payment_matches", "claim_no bigint, policy_id bigint, report_day date, last_paid date", "report_day"
+)
+# A batch opens only those months of both logs that its own days can reach.
+_PAY_DAYS = MonthlyLog("pay_days", "policy_id bigint, day date", "day")
 
 
 def match_claims_to_payments(claims: DataFrame, payments: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -39,12 +35,13 @@ def match_claims_to_payments(claims: DataFrame, payments: DataFrame, store: Tabl
     payments shrink to pay days, and each claim looks up only the last of them.
     """
     reported = claims.select("claim_no", "policy_id", day_of("reported_at").alias("report_day")).dropna()
-    return store_writer(stacked([reported, pay_days(payments)]), store, _MATCHES, _SCHEMAS, _match, _MONTHS)
+    both = stacked([reported, pay_days(payments)])
+    return store_writer(both, store, _MATCHES.name, {}, _match, [_MATCHES, _PAY_DAYS])
 
 
 def current_matches(tables: Snapshot) -> DataFrame:
     """One row per claim, with the last pay day that is known to cover it."""
-    matches = tables.read(_MATCHES).groupBy("claim_no", "policy_id").agg(F.max("last_paid").alias("last_paid"))
+    matches = _MATCHES.read(tables).groupBy("claim_no", "policy_id").agg(F.max("last_paid").alias("last_paid"))
     return matches.withColumn("paid_up", F.isnotnull("last_paid"))
 
 
@@ -61,25 +58,25 @@ def stream_claim_payment_match(spark: SparkSession, data_dir: str, store_dir: st
 
 def _match(batch: DataFrame, release: Release) -> None:
     """Match the arriving claims, and match anew the earlier ones that a new pay day could bear on."""
-    new_days = release.append(_PAY_DAYS, batch.select("policy_id", "day").dropna().distinct())
+    new_days = _PAY_DAYS.write(release, batch.select("policy_id", "day").dropna().distinct())
     earlier = _earlier_claims(release, new_days).withColumn("is_stored", F.lit(True))
     both = stacked([batch.select(*_CLAIM).dropna(), earlier])
     claims = materialize(both.groupBy(*_CLAIM).agg(*(F.max(name).alias(name) for name in ("last_paid", "is_stored"))))
 
     grace = claims.select(_months(F.date_sub("report_day", GRACE_DAYS), F.col("report_day")).alias("day"))
-    days = release.read(_PAY_DAYS, release.partitions_of(_PAY_DAYS, grace))
+    days = _PAY_DAYS.read(release, _PAY_DAYS.partitions_of(release, grace))
     matched = join_as_of(claims, days, "policy_id", "report_day", "day")
     last_paid = F.when(F.datediff("report_day", "day") <= GRACE_DAYS, F.col("day"))
     changed = matched.where(F.isnull("is_stored") | ~last_paid.eqNullSafe(F.col("last_paid")))
-    release.append(_MATCHES, changed.withColumn("last_paid", last_paid))
+    _MATCHES.write(release, changed.withColumn("last_paid", last_paid))
 
 
 def _earlier_claims(tables: Snapshot, new_days: DataFrame) -> DataFrame:
     """The stored matches that lie in the grace period after their own policy's new pay days."""
-    if not tables.folders(_MATCHES):
-        return tables.read(_MATCHES)
+    if not tables.batches[_MATCHES.name]:
+        return _MATCHES.read(tables)
     reached = new_days.select(_months(F.col("day"), F.date_add("day", GRACE_DAYS)).alias("report_day"))
-    stored = tables.read(_MATCHES, tables.partitions_of(_MATCHES, reached))
+    stored = _MATCHES.read(tables, _MATCHES.partitions_of(tables, reached))
     # The days are distinct, so the calendar bounds a policy's list.
     paid = measured(new_days.groupBy("policy_id").agg(F.collect_list("day").alias("days")))
     is_reached = F.exists("days", lambda day: F.datediff("report_day", day).between(0, GRACE_DAYS))

@@ -1,12 +1,13 @@
 """Applying each micro-batch to a table store exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from coverstar.scratch import scratch_scope
 from coverstar.sources.store import Release, TableStore
+from coverstar.streaming.state import StateTable
 
 # Every so many releases, the folders that they added are merged; so are that many merged ones, and so on.
 MERGE_EVERY = 50
@@ -20,17 +21,20 @@ def store_writer(
     name: str,
     schemas: Mapping[str, str],
     step: BatchStep,
-    partition_by: Mapping[str, str] | None = None,
+    state: Sequence[StateTable] = (),
 ) -> DataStreamWriter:
-    """A writer that creates the tables in `schemas` and then lets `step` change them with each micro-batch.
+    """A writer that creates the tables in `schemas` and `state`, and lets `step` change them with each micro-batch.
 
     The batch's number is published with its changes. If the process stops before Spark has recorded
     the batch as done, Spark offers it again after the restart, and it is recognised and skipped.
     The checkpoint lies in the store; to feed the same tables from a new source, set another one.
     """
-    if not set(schemas) <= set(store.snapshot().table_names):
+    stored = store.snapshot()
+    if not set(schemas) <= set(stored.table_names) or any(table.name not in stored.batches for table in state):
         with store.release() as release:
-            release.create(schemas, partition_by)
+            release.create(schemas)
+            for table in state:
+                table.create(release)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Each checkpoint counts its batches from zero, and has a query id of its own.
@@ -42,7 +46,7 @@ def store_writer(
             return
         with scratch_scope(), store.release() as release:
             step(batch, release)
-            _merge_small_folders(release, schemas)
+            _merge_small_folders(release, schemas, state)
             release.notes[progress] = batch_id
 
     checkpoint = store.path / "_streams" / name
@@ -54,7 +58,7 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _merge_small_folders(release: Release, tables: Iterable[str]) -> None:
+def _merge_small_folders(release: Release, tables: Iterable[str], state: Iterable[StateTable]) -> None:
     """Keep the folders of a table, and the rewrites of a row, logarithmic in the number of batches."""
     span = 1
     while release.next_number % (span * MERGE_EVERY) == 0:
@@ -62,3 +66,5 @@ def _merge_small_folders(release: Release, tables: Iterable[str]) -> None:
     if span > 1:
         for name in tables:
             release.merge_folders(name, since=release.next_number - span)
+        for table in state:
+            table.merge_batches(release, since=release.next_number - span)

@@ -3,21 +3,108 @@
 Rows count however late they come, so no watermark may expire this state, and one policy or one
 redelivered claim may be a third of a batch. Spark's per-key state operators would send all those
 rows to one task. Here a batch is first reduced by ordinary aggregation and then meets state that
-is kept in plain partitioned tables, published together with the job's output. A batch reads and
-overwrites only the partitions that its keys fall into.
+is kept in Parquet tables, partitioned by batch and by policy bucket or month. Spark prunes them by a
+filter on the partition column. The store only says which batches were published with the job's output,
+so what a failed attempt has left behind is never read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverstar.sources.store import Release
+from coverstar.errors import SourceError
+from coverstar.small import collect_small, small_frame
+from coverstar.sources.store import Release, Snapshot, release_of
 
 MIN_BUCKETS = 16
 
+_BATCH, _PARTITION = "batch", "partition"
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """Rows with the columns `schema`, given as DDL, under `name/batch=.../partition=...` in a store."""
+
+    name: str
+    schema: str
+
+    def create(self, release: Release) -> None:
+        """Add the table without rows, if it is missing."""
+        if self.name in release.table_names:
+            raise SourceError(f"{self.name} is not partitioned by batch; replay its history into a new store")
+        release.batches.setdefault(self.name, [])
+
+    def partitions_of(self, tables: Snapshot, rows: DataFrame) -> set[int]:
+        """The partitions into which `rows` would fall."""
+        return {value for (value,) in collect_small(rows.select(self._partition(tables)).distinct(), "partitions")}
+
+    def read(self, tables: Snapshot, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of some partitions."""
+        if self.name not in tables.batches:
+            raise SourceError(f"there is no state in {tables.location(self.name)} that is partitioned by batch")
+        return self._current(self._scan(tables, tables.batches[self.name], partitions)).drop(_BATCH, _PARTITION)
+
+    def write(self, release: Release, rows: DataFrame) -> DataFrame:
+        """Write `rows`, matched to the table's columns by name, as one more batch, and return them as stored."""
+        columns = small_frame(release.spark, [], self.schema).dtypes
+        conformed = rows.select(*(F.col(name).cast(kind) for name, kind in columns))
+        folder = release.new_batch(self.name)
+        divided = conformed.withColumn(_PARTITION, self._partition(release)).hint("rebalance", _PARTITION)
+        divided.write.parquet(str(folder), partitionBy=_PARTITION)
+        return self._scan(release, [folder.name]).drop(_BATCH, _PARTITION)
+
+    def merge_batches(self, release: Release, since: int = 0) -> None:
+        """Rewrite as one the batches that came after release `since`, so that Spark has few folders to list."""
+        recent = [batch for batch in release.batches[self.name] if release_of(batch) > since]
+        if len(recent) > 1:
+            self.write(release, self._current(self._scan(release, recent)))
+            release.batches[self.name] = [batch for batch in release.batches[self.name] if batch not in recent]
+
+    def _scan(self, tables: Snapshot, batches: Sequence[str], partitions: Collection[int] | None = None) -> DataFrame:
+        schema, root = f"{self.schema}, {_BATCH} string, {_PARTITION} bigint", tables.location(self.name)
+        if not batches:
+            return small_frame(tables.spark, [], schema)
+        reader = tables.spark.read.schema(schema).option("basePath", str(root))
+        rows = reader.parquet(*(f"{root}/{batch}" for batch in batches))
+        return rows if partitions is None else rows.where(F.col(_PARTITION).isin(list(partitions)))
+
+    def _partition(self, tables: Snapshot) -> Column:
+        raise NotImplementedError
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+@dataclass(frozen=True)
+class MonthlyLog(StateTable):
+    """A table to which each batch adds rows, partitioned by the month of the column `day`."""
+
+    day: str
+
+    def _partition(self, tables: Snapshot) -> Column:
+        return F.year(self.day) * 100 + F.month(self.day)
+
+
+class PolicyBuckets(StateTable):
+    """A table with one bucket of policies per core of the cluster that creates it.
+
+    A batch holds whole buckets, and a bucket's rows are those of the newest batch that has any.
+    """
+
+    def create(self, release: Release) -> None:
+        super().create(release)
+        cores = release.spark.sparkContext.defaultParallelism
+        release.notes.setdefault(f"{self.name}.buckets", max(MIN_BUCKETS, cores))
+
+    def _partition(self, tables: Snapshot) -> Column:
+        return F.pmod(F.xxhash64(F.col("policy_id").cast("bigint")), F.lit(tables.notes[f"{self.name}.buckets"]))
 
-def policy_bucket(spark: SparkSession) -> str:
-    """How to partition state by policy: one bucket per core of the cluster that creates the table."""
-    return f"pmod(xxhash64(policy_id), {max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)})"
+    def _current(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(_PARTITION).agg(F.max(_BATCH).alias(_BATCH))
+        version = F.concat_ws("/", _BATCH, _PARTITION)
+        return rows.where(version.isin([value for (value,) in collect_small(newest.select(version), "buckets")]))
 
 
 def unseen_claims(batch: DataFrame, seen: DataFrame) -> DataFrame:

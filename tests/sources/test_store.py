@@ -92,22 +92,6 @@ def test_earlier_releases_stay_readable_and_their_folders_can_be_listed_for_remo
     assert store.unused_folders(keep_releases=2) == []
 
 
-def test_partitions_are_read_replaced_and_merged_one_by_one(spark, store):
-    with store.release() as release:
-        release.create({"tens": "id bigint"}, {"tens": "id div 10"})
-        release.append("tens", spark.range(5, 25))
-        release.append("tens", spark.range(1))
-    with store.release() as release:
-        touched = release.partitions_of("tens", spark.range(11, 13))
-        assert values_of(release.read("tens", touched), "id") == list(range(10, 20))
-        assert values_of(release.replace_partitions("tens", spark.range(11, 13), touched), "id") == [11, 12]
-    assert store.unused_folders() == []
-    with store.release() as release:
-        release.merge_folders("tens")
-    assert values_of(store.read("tens"), "id") == [0, *range(5, 10), 11, 12, *range(20, 25)]
-    assert len(store.snapshot().folders("tens")) == 3
-
-
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(SourceError, match="no table absent"):
         store.read("absent")

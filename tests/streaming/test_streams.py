@@ -2,11 +2,13 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from inspect import getmodule
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from coverstar.errors import CoverstarError
 from coverstar.paths import SharedPath
@@ -37,6 +39,7 @@ from coverstar.streaming.extracts import (
 )
 from coverstar.streaming.payment_match import current_matches, match_claims_to_payments
 from coverstar.streaming.sink import run_available
+from coverstar.streaming.state import StateTable
 from tests.helpers import (
     BATCH_TS,
     arrow_table,
@@ -240,6 +243,10 @@ def monthly_payment(number):
     return payment(number % 1000) | {"payment_id": number, "policy_id": number}
 
 
+def files_of(rows):
+    return set(values_of(rows.select(F.input_file_name().alias("file")).distinct(), "file"))
+
+
 STATEFUL_JOBS = [
     (track_active_policies, {"policy_records": policy_record}),
     (group_into_episodes, {"claim_reports": monthly_claim}),
@@ -250,20 +257,20 @@ STATEFUL_JOBS = [
 
 @pytest.mark.parametrize(("job", "feeds"), STATEFUL_JOBS)
 def test_a_batch_of_one_row_opens_and_rewrites_a_small_part_of_a_large_state(spark, tmp_path, monkeypatch, job, feeds):
-    runner, opened, read = Runner(spark, tmp_path, job, *feeds), set(), Snapshot.read
+    runner, opened, read = Runner(spark, tmp_path, job, *feeds), set(), StateTable._scan
     before = runner.deliver(*([make(number) for number in range(20_000)] for make in feeds.values()))
-    partitioned = [name for name in before.table_names if "/partition=" in "".join(before.folders(name))]
-    files = {file for name in partitioned for file in before.read(name).inputFiles()}
+    partitioned = [table for table in vars(getmodule(job)).values() if isinstance(table, StateTable)]
+    files = {file for table in partitioned for file in files_of(table.read(before))}
 
     def recording_read(*arguments):
         rows = read(*arguments)
-        opened.update(rows.inputFiles())
+        opened.update(files_of(rows))
         return rows
 
     with monkeypatch.context() as patch:
-        patch.setattr(Snapshot, "read", recording_read)
+        patch.setattr(StateTable, "_scan", recording_read)
         after = runner.deliver(*([make(20_500)] for make in feeds.values()))
-    kept = {file for name in partitioned for file in after.read(name).inputFiles()}
+    kept = {file for table in partitioned for file in files_of(table.read(after))}
     assert 0 < len(files & opened) <= len(files) / 10
     assert len(files - kept) <= len(files) / 10
-    assert all(after.read(name).count() == 20_001 for name in partitioned)
+    assert all(table.read(after).count() == 20_001 for table in partitioned)
