@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -20,12 +20,17 @@ PIECE_FILL = 1 / 16
 # Only this many keys are salted. Any other holds less than a thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
 
-_ROUTE, _DRAWN = "_route", "_drawn"
+_SALT, _DRAWN = "_key_salt", "_drawn"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size bound for `rows` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
@@ -68,8 +73,7 @@ def lookup(
     if fits_broadcast(dimension):
         return join_on(rows, F.broadcast(dimension), keys, how, null_safe)
 
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.expr(f"try_cast(`{key}` AS {types[key]})") for key in keys))
+    key_hash = _key_hash(rows, keys, keys)
     hot = _hot_keys(rows if keys_like is None else keys_like, key_hash, weight)
     if not hot:
         return join_on(rows, dimension, keys, how, null_safe)
@@ -77,20 +81,48 @@ def lookup(
     is_hot = key_hash.isin(list(hot))
     salts = F.map_from_arrays(array_literal(hot, LongType()), array_literal(hot.values(), LongType()))[key_hash]
     row_hash = F.xxhash64(*salt_by) if salt_by else F.xxhash64(*rows.columns, F.spark_partition_id())
-    routed = rows.withColumn(_ROUTE, key_hash.bitwiseXOR(or_zero(F.when(is_hot, F.pmod(row_hash, salts)))))
+    salted = rows.withColumn(_SALT, or_zero(F.when(is_hot, F.pmod(row_hash, salts))))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = dimension.withColumn(_ROUTE, every_salt).withColumn(_ROUTE, key_hash.bitwiseXOR(F.col(_ROUTE)))
-    return _join_by_route(routed, copied, keys, how, null_safe)
+    return _join_by_route(salted, dimension.withColumn(_SALT, every_salt), keys, how, null_safe)
+
+
+def over_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to each row the aggregates of all rows with its key, in which null matches null.
+
+    A window would take all rows of a hot key to one task. Those few keys are aggregated and broadcast
+    back instead, so their rows are not shuffled at all, and the other rows once.
+    """
+    windowed = {name: aggregate.over(Window.partitionBy(*keys)) for name, aggregate in aggregates.items()}
+    key_hash = F.xxhash64(*keys)
+    hot = _hot_keys(rows, key_hash, None)
+    if not hot:
+        return rows.withColumns(windowed)
+
+    is_hot = key_hash.isin(list(hot))
+    totals = rows.where(is_hot).groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    joined = join_on(rows.where(is_hot), F.broadcast(totals), keys, "left", null_safe=True)
+    return rows.where(~is_hot).withColumns(windowed).unionByName(joined)
 
 
 def _join_by_route(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    """Shuffle and sort by the salted hash alone, which is one number, and compare the keys only on a match."""
+    """Shuffle and sort by the salted hash alone, which is one number, and compare the keys only on a match.
+
+    The hash is computed where it is needed. As a column it would add eight bytes to each row that do not compress.
+    """
     if not null_safe:
         other = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    renamed, same_keys = _pair_up(other.withColumnRenamed(_ROUTE, _theirs(_ROUTE)), keys, null_safe)
+    renamed, same_keys = _pair_up(other.withColumnRenamed(_SALT, _theirs(_SALT)), keys, null_safe)
+    route = _key_hash(rows, keys, keys).bitwiseXOR(F.col(_SALT))
+    their_route = _key_hash(rows, keys, list(map(_theirs, keys))).bitwiseXOR(F.col(_theirs(_SALT)))
     # Inside `greatest`, the optimizer does not turn the comparison into further join keys.
-    matches = (F.col(_ROUTE) == F.col(_theirs(_ROUTE))) & F.greatest(same_keys, F.lit(False))
-    return rows.join(renamed, matches, how).drop(_ROUTE, *map(_theirs, (_ROUTE, *keys)))
+    matches = (route == their_route) & F.greatest(same_keys, F.lit(False))
+    return rows.join(renamed, matches, how).drop(_SALT, *map(_theirs, (_SALT, *keys)))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Column:
+    """The hash of `columns`, read as the types that the `keys` have in `rows`."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.expr(f"try_cast(`{column}` AS {types[key]})") for key, column in zip(keys, columns)))
 
 
 def _pair_up(other: DataFrame, keys: Sequence[str], null_safe: bool) -> tuple[DataFrame, Column]:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverstar.operators.combine import stacked
 from coverstar.operators.joins import measured
 from coverstar.small import small_frame
 
@@ -24,6 +25,7 @@ BLOCK_BITS = 12
 GROUP_BITS = 12
 
 _BLOCK, _GROUP, _SIZE, _START = "_block", "_block_group", "_block_size", "_block_start"
+_COUNTED = "_counted"
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,33 @@ class Numbering:
         sizes = rows.groupBy(block_of(order)).agg(F.sum(weight) if weight else F.count("*"))
         return cls(order, *_block_starts(sizes))
 
-    def apply(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-        """Add a column that counts from `after` + 1. `rows` are the counted rows, with any further columns."""
-        place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(self.order))
-        placed = rows.withColumn(_BLOCK, block_of(self.order)).withColumn(name, place)
+    def apply(self, rows: DataFrame, name: str, after: int = 0, beside: DataFrame | None = None) -> DataFrame:
+        """Add a column that counts from `after` + 1. `rows` are the counted rows, with any further columns.
+
+        `beside` has at most one row per value of `order`, and is left-joined in the same shuffle.
+        """
+        if beside is None:
+            place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(self.order))
+            placed = self._by_block(rows).withColumn(name, place)
+        else:
+            placed = self._placed_beside(rows, beside, name)
         # The window has already partitioned the rows by block, so this join does not move them again.
         numbered = placed.join(self.starts, _BLOCK, "left").withColumn(name, F.col(_START) + F.col(name) + after)
         return numbered.drop(_BLOCK, _START)
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """The block becomes a column only after the shuffle, which so need not carry it."""
+        return rows.repartition(block_of(self.order)).withColumn(_BLOCK, block_of(self.order))
+
+    def _placed_beside(self, rows: DataFrame, beside: DataFrame, name: str) -> DataFrame:
+        """Sort both frames together, so that each row comes right after its partner and takes its columns."""
+        both = self._by_block(stacked([rows.withColumn(_COUNTED, F.lit(True)), beside]))
+        block = Window.partitionBy(_BLOCK).orderBy(self.order, _COUNTED)
+        has_partner = F.lag(self.order).over(block) == F.col(self.order)
+        taken = {column: F.when(has_partner, F.lag(column).over(block)) for column in beside.drop(self.order).columns}
+        place = F.count(_COUNTED).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return both.withColumns(taken | {name: place}).where(_COUNTED).drop(_COUNTED)
+
 
 def block_of(order: str) -> Column:
     """The block that a value of the column belongs to."""

@@ -26,7 +26,8 @@ def refresh_dimension(dimension: star.Dimension, raw_rows: DataFrame, warehouse:
         release.create(star.STAR_SCHEMAS)
         if release.folders(star.FACTS) and not release.read(star.FACTS).isEmpty():
             raise ConstraintError(f"facts refer to {dimension.table} in {warehouse.path}; refresh the whole star")
-        return dimension.replace(release, materialize(dimension.members(clean_valid(raw_rows))))
+        table, _ = dimension.replace(release, materialize(dimension.members(clean_valid(raw_rows))))
+        return table
 
 
 def refresh_star(raw_rows: DataFrame, warehouse: TableStore, run_time: datetime) -> None:

@@ -19,12 +19,12 @@ from coverstar.functions.rating import AGE_GROUPS, BMI_CATEGORIES, Bands
 from coverstar.operators.combine import stacked
 from coverstar.operators.constraints import audit_ids, ids_in
 from coverstar.operators.enrichment import CUSTOMER_KEY
-from coverstar.operators.joins import lookup
+from coverstar.operators.joins import broadcast_limit, fits_broadcast, lookup, over_key
 from coverstar.operators.numbering import Numbering, block_of
 from coverstar.scratch import materialize, scratch_scope
 from coverstar.session import in_parallel
 from coverstar.small import collect_small
-from coverstar.sources.store import Release, Snapshot, TableStore
+from coverstar.sources.store import COMPRESSION, Release, Snapshot, TableStore
 from coverstar.sources.tables import read_table, table_path
 
 CUSTOMERS, REGIONS, FACTS = "dim_customers", "dim_regions", "fact_claims"
@@ -50,6 +50,9 @@ OPTIONAL_COLUMNS = ("sex", "children")
 # for each table the columns that its standing rows came without.
 SEEN_BATCHES, LOADED_BATCHES, STANDING_GAPS = "seen_batches", "loaded_batches", "standing_gaps"
 
+# The bytes of a customer's natural key and id as a row in memory.
+CUSTOMER_BYTES = 72
+
 
 @dataclass(frozen=True)
 class Star:
@@ -117,10 +120,10 @@ class Dimension:
         numbered = arrival.apply(members, self.id_column, after)
         return numbered.select("*", *(bands.label() for bands in self.bands)), after + arrival.row_count
 
-    def replace(self, release: Release, members: DataFrame) -> DataFrame:
-        """Make `members`, numbered from 1, the whole table, and return it."""
+    def replace(self, release: Release, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Make `members`, numbered from 1, the whole table. Returns it, and the members with their ids."""
         numbered, _ = self.numbered(members)
-        return release.replace(self.table, numbered)
+        return release.replace(self.table, numbered), numbered
 
     def ids(self, stored: DataFrame) -> DataFrame:
         """One id per natural key of a table that may hold anything. Of several ids the smallest counts."""
@@ -131,6 +134,63 @@ CUSTOMER_DIMENSION = Dimension(CUSTOMERS, "customer_id", CUSTOMER_KEY, (AGE_GROU
 REGION_DIMENSION = Dimension(REGIONS, "region_id", ("region_name",))
 
 
+@dataclass(frozen=True)
+class People:
+    """The customers of a load: its `members`, and the `links` from each src_id to the first of the same customer.
+
+    With links, a fact finds its customer by numbers alone, and is not shuffled by the wide natural key.
+    """
+
+    members: DataFrame
+    links: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, stored: DataFrame | None = None) -> People:
+        """Compute the `Dimension.members` of cleaned rows once, and the links in the same shuffle where they help."""
+        both = CUSTOMER_DIMENSION.appearances(rows)
+        if not _is_worth_linking(both):
+            return cls(materialize(CUSTOMER_DIMENSION.members(rows, stored)))
+
+        firsts = {"first_src_id": F.min("src_id"), "first_ts": F.min("ingestion_ts")}
+        stored_id = F.lit(None).cast("bigint")
+        if stored is not None:
+            both = stacked([both, stored.select(*CUSTOMER_KEY, "customer_id")])
+            firsts["stored_id"], stored_id = F.min("customer_id"), F.col("stored_id")
+        # Led by the column with the most values, the rows sort faster and compress better afterwards.
+        key = sorted(CUSTOMER_KEY, key=lambda name: name != "bmi")
+        grouped = over_key(both, key, **firsts).dropna(subset="src_id")
+        is_first = F.col("src_id") == F.col("first_src_id")
+        linked = grouped.select(
+            "src_id",
+            stored_id.alias("customer_id"),
+            F.when(~is_first, F.col("first_src_id")).alias("first_src_id"),
+            F.when(is_first, F.col("first_ts")).alias("ingestion_ts"),
+            *(F.when(is_first, F.col(name)).alias(name) for name in key),
+        )
+        linked = materialize(linked, COMPRESSION)
+        members = linked.where(F.isnull("first_src_id")).drop("first_src_id")
+        return cls(members, linked.select("src_id", "first_src_id", "customer_id"))
+
+    def ids_by_row(self, numbered: DataFrame) -> DataFrame | None:
+        """The customer_id of each src_id, given the new members as `numbered`; None without links."""
+        if self.links is None:
+            return None
+        firsts = numbered.select("src_id", "customer_id")
+        later = self.links.where("customer_id IS NULL AND first_src_id IS NOT NULL").drop("customer_id")
+        later = lookup(later, firsts.withColumnRenamed("src_id", "first_src_id"), ["first_src_id"], salt_by=["src_id"])
+        return stacked([self.links.where("customer_id IS NOT NULL"), firsts, later]).drop("first_src_id")
+
+
+def _is_worth_linking(appearances: DataFrame) -> bool:
+    """Whether the customers are too many to broadcast, and no src_id names more than one row."""
+    if fits_broadcast(appearances):
+        return False
+    (customers,) = appearances.agg(F.approx_count_distinct(F.xxhash64(*CUSTOMER_KEY))).first()
+    if customers * CUSTOMER_BYTES <= broadcast_limit(appearances.sparkSession):
+        return False
+    return not any(audit.bad_ids for audit in audit_ids(ids_in(appearances, owned=["src_id"])).collect())
+
+
 @dataclass(frozen=True)
 class StarCounts:
     """The rows of each table, the ids that are null or repeated, and the facts' ids that lead nowhere."""
@@ -209,20 +269,25 @@ def claim_facts(
     tallies: Mapping[str, DataFrame],
     run_time: datetime,
     after: int = 0,
+    customer_ids: DataFrame | None = None,
 ) -> DataFrame:
     """One fact per enriched row, with claim ids above `after`. A dimension id that cannot be found is null.
 
     Each step trades wide natural keys for an id, so the shuffle that numbers the facts is the narrowest.
     `tallies` has for each dimension the `row_count` of its keys, which shows the hot ones without a scan.
+    `customer_ids`, from `People.ids_by_row`, meet the facts in that last shuffle and spare them the one by customer.
     """
     facts = enriched.withColumnRenamed("region", "region_name")
-    for dimension, table in ((REGION_DIMENSION, regions), (CUSTOMER_DIMENSION, customers)):
+    by_key = [(REGION_DIMENSION, regions)]
+    if customer_ids is None:
+        by_key.append((CUSTOMER_DIMENSION, customers))
+    for dimension, table in by_key:
         ids = table.select(*dimension.key, dimension.id_column)
         tally = tallies[dimension.table].withColumnRenamed("region", "region_name")
         facts = lookup(
             facts, ids, dimension.key, null_safe=True, keys_like=tally, salt_by=["src_id"], weight="row_count"
         )
-    return arrival.apply(facts, "claim_id", after).withColumn("loaded_at", timestamp_literal(run_time))
+    return arrival.apply(facts, "claim_id", after, customer_ids).withColumn("loaded_at", timestamp_literal(run_time))
 
 
 @scratch_scope()
@@ -231,20 +296,17 @@ def replace_star(
 ) -> StarCounts:
     """Write both dimensions and then the facts into `release`, and raise unless the result is sound."""
     release.create(STAR_SCHEMAS)
-    people, census = in_parallel(
-        release.spark,
-        lambda: materialize(CUSTOMER_DIMENSION.members(enriched)),
-        lambda: take_census(enriched, optional),
-    )
-    customers, regions, arrival, batches = in_parallel(
+    people, census = in_parallel(release.spark, lambda: People.of(enriched), lambda: take_census(enriched, optional))
+    (customers, numbered), (regions, _), arrival, batches = in_parallel(
         release.spark,
-        lambda: CUSTOMER_DIMENSION.replace(release, people),
+        lambda: CUSTOMER_DIMENSION.replace(release, people.members),
         lambda: REGION_DIMENSION.replace(release, REGION_DIMENSION.members(census)),
         lambda: Numbering.of(census, "src_id", weight="row_count"),
         lambda: checked_batches(census),
     )
     release.notes |= {SEEN_BATCHES: batches, LOADED_BATCHES: [], STANDING_GAPS: {}}
-    facts = claim_facts(enriched, arrival, customers, regions, {CUSTOMERS: people, REGIONS: census}, run_time)
+    tallies = {CUSTOMERS: people.members, REGIONS: census}
+    facts = claim_facts(enriched, arrival, customers, regions, tallies, run_time, 0, people.ids_by_row(numbered))
     stored = {CUSTOMERS: customers, REGIONS: regions, FACTS: release.replace(FACTS, facts)}
     return require_sound(stored, arrival.row_count)
 

@@ -42,13 +42,13 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     Outside a `scratch_scope`, the table lives until the application ends.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(str(folder))
+    rows.write.parquet(str(folder), compression=compression)
     if _scope.get() is None:
         folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

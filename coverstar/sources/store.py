@@ -28,6 +28,9 @@ from coverstar.scratch import output_folder
 from coverstar.small import small_frame
 from coverstar.sources.catalog_tables import point_table
 
+# Much of a table is ids, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 _RELEASES = "_releases"
 _SIDE = "side"
 
@@ -183,7 +186,7 @@ class Release(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> SharedPath:
         folder = OwnFolder(self._root / name, f"release-{self.next_number}")
         self._written.append(folder)
-        rows.write.parquet(str(folder), partitionBy=partition_by)
+        rows.write.parquet(str(folder), partitionBy=partition_by, compression=COMPRESSION)
         return folder
 
     def _add(self, name: str, folder: SharedPath) -> str:

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -56,6 +57,41 @@ def setting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the bytes that its tasks have `shuffled`, `written`, and `held` while writing."""
+    context = spark.sparkContext._jsc.sc()
+    work, first_stage = Counter(), context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work["shuffled"] += stage.shuffleWriteBytes()
+        if stage.outputBytes():
+            work.update(written=stage.outputBytes(), held=stage.peakExecutionMemory())
+
+
+def many_raw_rows(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up valid rows in three batches. One customer has a tenth of them, and most others come twice."""
+    person = f"if(id % 10 = 0, 0, id * 7919 % {count // 2}) AS person"
+    return (
+        spark.range(0, count, 1, 2)
+        .selectExpr("id", person)
+        .selectExpr(
+            "id * 3 - 5000 AS src_id",
+            "1L AS file_id",
+            f"timestamp_ntz '{BATCH_TS}' + make_dt_interval(int(id * 3 / {count})) AS batch_ts",
+            "int(18 + person % 47) AS age",
+            "get(array('female', 'male'), int(person % 3)) AS sex",
+            "round(16 + person / 1000, 3) AS bmi",
+            "nullif(int(person % 5), 0) AS children",
+            "if(person % 7 = 1, 'yes', 'no') AS smoker",
+            "concat('region ', pmod(hash(id), 5)) AS region",
+            "1000 + pmod(hash(id, 1), 4000000) / 100 AS charges",
+        )
+    )
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     records = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]

@@ -3,11 +3,12 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coverstar.operators import copies
 from coverstar.operators.as_of import join_as_of
-from coverstar.operators.joins import fits_broadcast, lookup, measured
+from coverstar.operators.joins import fits_broadcast, lookup, measured, over_key
 from coverstar.operators.latest import latest_per_key, unambiguous
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, setting, values_of
 
@@ -42,6 +43,14 @@ def test_exact_copies_of_a_row_do_not_end_up_in_one_task(spark, no_broadcast):
     assert max(sizes) < 20_000
 
 
+def test_aggregates_over_a_key_equal_a_window_without_taking_a_hot_key_to_one_task(spark):
+    rows = spark.range(0, 20_000, 1, 8).withColumn("key", F.expr("if(id % 2 = 0, NULL, id % 3001)"))
+    with setting(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = over_key(rows, ["key"], least=F.min("id"))
+        assert max(values_of(result.groupBy(F.spark_partition_id()).agg(F.count("least").alias("rows")), "rows")) < 4000
+    assert rows_of(result) == rows_of(rows.withColumn("least", F.min("id").over(Window.partitionBy("key"))))
+
+
 def test_folded_copies_come_back_and_a_huge_count_is_shared_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(copies, "MAX_COPIES_PER_TASK", 100)
     rows = frame(spark, [(None,)] * 5003 + [(1,)] * 100 + [(2,)], "key int")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverstar.operators.numbering import Numbering
-from tests.helpers import frame, plan_of, setting, values_of
+from tests.helpers import frame, plan_of, rows_of, setting, values_of
 
 _DICE = random.Random(0)
 IDS = {
@@ -26,6 +26,14 @@ def test_ids_count_on_without_gaps_in_the_order_of_the_column(spark, case):
     assert arrival.row_count == len(ids)
 
 
+def test_a_frame_beside_the_rows_is_left_joined_in_the_same_shuffle(spark):
+    rows = frame(spark, zip([5000, 3, 1, 2]), "id bigint")
+    names = frame(spark, [(0, "unasked"), (2, "two"), (5000, "far")], "id bigint, name string")
+    numbered = Numbering.of(rows, "id").apply(rows, "number", beside=names)
+    assert plan_of(numbered).count("Exchange hashpartitioning") == 1
+    assert rows_of(numbered) == [(1, None, 1), (2, "two", 2), (3, None, 3), (5000, "far", 4)]
+
+
 def test_rows_are_shuffled_once_and_spread_over_all_tasks(spark):
     rows = spark.range(1_000_000)
     with setting(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverstar.errors import ConstraintError, CoverstarError
+from coverstar.operators.batches import in_batch
 from coverstar.operators.enrichment import enrich
 from coverstar.plans.daily.load import load, load_warehouse
 from coverstar.plans.reports.export import export_segment
@@ -38,15 +39,18 @@ from tests.helpers import (
     RUN_TIME,
     assert_same_rows,
     frame,
+    many_raw_rows,
     query,
     raw_row,
     rows_of,
     setting,
     values_of,
+    work_done,
     write_tables,
 )
 
 NEXT_DAY = BATCH_TS + timedelta(days=1)
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 ROWS = [raw_row(30, region="islands"), raw_row(10, age=61, sex="male"), raw_row(20, charges=20_000.0)]
 
 
@@ -102,6 +106,30 @@ def test_a_dimension_is_not_renumbered_under_its_facts(spark, filled):
     assert filled.read(REGIONS).count() == 2
 
 
+def test_a_refresh_with_too_many_customers_to_broadcast_shuffles_few_bytes_a_row(spark, warehouse):
+    with setting(spark, SMALL_BROADCASTS), work_done(spark) as work:
+        refresh_star(many_raw_rows(spark, 60_000), warehouse, RUN_TIME)
+    assert warehouse.read(FACTS).count() == 60_000
+    assert work["shuffled"] < 90 * 60_000
+
+
+@pytest.mark.parametrize("repeated_src_ids", [False, True])
+def test_the_star_is_the_same_whether_or_not_its_customers_are_broadcast(spark, tmp_path, repeated_src_ids):
+    rows = many_raw_rows(spark, 9000)
+    rows = rows.union(rows.where("src_id % 11 = 0")) if repeated_src_ids else rows
+
+    def loaded(name):
+        warehouse = TableStore(spark, str(tmp_path / name))
+        refresh_star(rows.where(in_batch(NEXT_DAY)), warehouse, RUN_TIME)
+        append_new_batches(rows, warehouse, RUN_TIME)
+        return {table: rows_of(warehouse.read(table)) for table in star.STAR_SCHEMAS}
+
+    with setting(spark, SMALL_BROADCASTS):
+        shuffled = loaded("shuffled")
+    assert shuffled == loaded("broadcast")
+    assert len(shuffled[FACTS]) == rows.count()
+
+
 DAMAGES = {
     "repeated key": lambda facts: facts.withColumn("claim_id", F.lit(1)),
     "null key": lambda facts: facts.withColumn("region_id", F.lit(None)),
