@@ -38,20 +38,20 @@ def extend_star(
     enriched = _without_facts(enriched, release, seen)
     people, census, last = in_parallel(
         release.spark,
-        lambda: materialize(_members(release, CUSTOMER_DIMENSION, enriched)),
+        lambda: star.People.of(enriched, _stored_for(release, CUSTOMER_DIMENSION, enriched)),
         lambda: star.take_census(enriched, optional),
         lambda: _last_ids(release),
     )
-    places = _members(release, REGION_DIMENSION, census)
-    (customers, last_customer), (regions, last_region), arrival, batches = in_parallel(
+    places = REGION_DIMENSION.members(census, _stored_for(release, REGION_DIMENSION, census))
+    (customers, unseen, last_customer), (regions, _, last_region), arrival, batches = in_parallel(
         release.spark,
-        lambda: _extend_dimension(release, CUSTOMER_DIMENSION, people, last["customer_id"]),
+        lambda: _extend_dimension(release, CUSTOMER_DIMENSION, people.members, last["customer_id"]),
         lambda: _extend_dimension(release, REGION_DIMENSION, materialize(places), last["region_id"]),
         lambda: Numbering.of(census, "src_id", weight="row_count"),
         lambda: star.checked_batches(census),
     )
-    tallies = {CUSTOMERS: people, REGIONS: census}
-    facts = star.claim_facts(enriched, arrival, customers, regions, tallies, run_time, last["claim_id"])
+    tallies, customer_ids = {CUSTOMERS: people.members, REGIONS: census}, people.ids_by_row(unseen)
+    facts = star.claim_facts(enriched, arrival, customers, regions, tallies, run_time, last["claim_id"], customer_ids)
     # A fact whose id is not above all stored ones could repeat one of them, and is missed in the count.
     added = release.append(FACTS, facts).where(F.col("claim_id") > last["claim_id"])
     owners = {CUSTOMERS: _owned_ids(customers, "customer_id", last), REGIONS: _owned_ids(regions, "region_id", last)}
@@ -159,22 +159,24 @@ def _without_facts(enriched: DataFrame, release: Release, seen: list[str]) -> Da
     return enriched.where(~is_seen).unionByName(missing)
 
 
-def _members(release: Release, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """The members of `rows` with their stored ids. A large dimension is not shuffled for a small load."""
+def _stored_for(release: Release, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The stored members that `rows` may name. A large dimension is not shuffled for a small load."""
     stored, arriving = release.read(dimension.table), dimension.appearances(rows).select(*dimension.key)
     if not fits_broadcast(stored) and fits_broadcast(arriving):
         stored = lookup(stored, arriving.distinct(), dimension.key, "left_semi", null_safe=True)
-    return dimension.members(rows, stored)
+    return stored
 
 
-def _extend_dimension(release: Release, dimension: Dimension, members: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """Append those `members` that have no id yet. Returns all of them with their ids, and the last id in use."""
+def _extend_dimension(
+    release: Release, dimension: Dimension, members: DataFrame, after: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Append those `members` that have no id yet. Returns all and the new ones with their ids, and the last id."""
     id_column = dimension.id_column
     ids = members.dropna(subset=id_column)
     unseen, last = dimension.numbered(members.where(F.isnull(id_column)).drop(id_column), after)
     if last > after:
         ids = stacked([ids, release.append(dimension.table, unseen)])
-    return ids, last
+    return ids, unseen, last
 
 
 def _owned_ids(members: DataFrame, key: str, last: dict[str, int]) -> DataFrame:

@@ -3,8 +3,9 @@
 The jobs accept any session; none of these settings changes a result.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -23,6 +24,8 @@ SETTINGS = {
 }
 MAX_PARALLEL_STEPS = 8
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and its sizing come from spark-submit or `settings`."""
@@ -35,6 +38,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """In this block, a task of a partitioned write fills up to so many folders side by side.
+
+    By default it first sorts all its rows by folder, and so holds or spills all of them. Here it
+    sorts only the rows that are left once it meets one folder more.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps that wait for Spark or a file system side by side; returns when all have ended."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverstar.errors import CoverstarError
 from coverstar.operators.ordered import SLICE, Slices
 from coverstar.scratch import scratch_folder, scratch_scope
-from coverstar.session import in_parallel
-from coverstar.sources.store import Snapshot, TableStore
+from coverstar.session import in_parallel, unsorted_writes
+from coverstar.sources.store import COMPRESSION, Snapshot, TableStore
 from coverstar.streaming.sink import run_available
 
 INSTALMENTS = 3
@@ -21,7 +21,8 @@ class Instalments:
 
     def __init__(self, rows: DataFrame, order: str, count: int):
         self._folder = scratch_folder(rows.sparkSession)
-        Slices.of(rows, [order], count=count).assign(rows).write.parquet(f"{self._folder}/waiting", partitionBy=SLICE)
+        sliced = Slices.of(rows, [order], count=count).assign(rows)
+        sliced.write.parquet(f"{self._folder}/waiting", partitionBy=SLICE, compression=COMPRESSION)
         reader = rows.sparkSession.readStream.schema(rows.schema)
         self.stream = reader.parquet(f"{self._folder}/arrived/*")
 
@@ -49,7 +50,8 @@ def replay(
     store = TableStore.for_output(spark, store_dir)
     if store.last_release():
         raise CoverstarError(f"{store.path} is not empty, so a replay could count its rows twice")
-    feeds = in_parallel(spark, *(partial(Instalments, rows, order, instalments) for rows in tables))
+    with unsorted_writes(spark, instalments):
+        feeds = in_parallel(spark, *(partial(Instalments, rows, order, instalments) for rows in tables))
     writer = job(*(feed.stream for feed in feeds), store).option("checkpointLocation", str(scratch_folder(spark)))
     for number in range(instalments):
         for feed in feeds:
