@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coverstar.errors import SourceError
 from coverstar.functions.dates import STAMP_FORMAT
 from coverstar.paths import OwnFolder, SharedPath
+from coverstar.session import unsorted_writes
 
 ENRICHED_SCHEMA = """src_id bigint, batch_ts timestamp_ntz,
     age int, sex string, bmi double, children int, smoker string, region string, charges double,
@@ -18,6 +19,10 @@ ENRICHED_SCHEMA = """src_id bigint, batch_ts timestamp_ntz,
 # Where the earlier content of a batch that was redone is kept. Spark does not read such a name.
 REPLACED = "_replaced"
 
+# A task writes so many batches side by side, and holds at most one row group of each in memory.
+OPEN_BATCHES = 32
+ROW_GROUP_BYTES = 16 * 2**20
+
 _PREFIX = "batch="
 
 
@@ -45,7 +50,9 @@ class ProcessedFolder:
         """Store all batches that occur in `rows` in one job. Other batches stay as they are."""
         stamp = F.translate(F.col("batch_ts").cast("string"), " -:", "_")
         with OwnFolder(self.path, "_incoming") as incoming:
-            rows.withColumn("batch", stamp).write.parquet(str(incoming), partitionBy="batch")
+            with unsorted_writes(rows.sparkSession, OPEN_BATCHES):
+                writer = rows.withColumn("batch", stamp).write.option("parquet.block.size", ROW_GROUP_BYTES)
+                writer.parquet(str(incoming), partitionBy="batch")
             for folder in _batch_folders(incoming):
                 self._swap_in(folder, self.path / folder.name)
 

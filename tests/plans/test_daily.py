@@ -15,8 +15,8 @@ from coverstar.plans.daily.transform import backfill, redo_batch, transform, tra
 from coverstar.plans.quality.raw_files import read_raw_csv
 from coverstar.plans.warehouse.star import CUSTOMERS, FACTS, REGIONS
 from coverstar.sources.extracts import ExtractTables
-from coverstar.sources.processed_folder import REPLACED, ProcessedFolder
-from tests.helpers import BATCH_TS, RUN_TIME, frame, raw_row, rows_of, values_of, write_tables
+from coverstar.sources.processed_folder import OPEN_BATCHES, REPLACED, ProcessedFolder
+from tests.helpers import BATCH_TS, RUN_TIME, frame, many_raw_rows, raw_row, rows_of, values_of, work_done, write_tables
 
 HEADER = "age,sex,bmi,children,smoker,region,charges"
 NEWEST_FILE = [
@@ -127,6 +127,22 @@ def test_redoing_a_batch_replaces_it_even_by_nothing(spark, processed):
     assert values_of(processed.read_all(), "src_id") == [1]
 
 
+def test_a_backfill_neither_sorts_nor_shuffles_its_rows_and_leaves_the_session_as_it_was(spark, processed):
+    with work_done(spark) as work:
+        backfill(many_raw_rows(spark, 9000), processed)
+    assert (work["held"], work["shuffled"]) == (0, 0)
+    assert [processed.read_batch(BATCH_TS + timedelta(day)).count() for day in range(3)] == [3000] * 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_backfill_stores_more_batches_than_a_task_keeps_open(spark, processed):
+    times = [BATCH_TS + timedelta(day) for day in range(OPEN_BATCHES + 3)] * 2
+    rows = frame(spark, [raw_row(number, batch_ts=time) for number, time in enumerate(times)], "raw_rows")
+    backfill(rows.coalesce(1), processed)
+    stored = spark.read.parquet(str(processed.path)).select("src_id", F.concat(F.lit("batch="), "batch"))
+    assert rows_of(stored) == [(number, processed.folder_of(time).name) for number, time in enumerate(times)]
+
+
 def test_a_failed_redo_keeps_the_batch_and_a_redone_one_does_not_become_the_newest(spark, processed):
     rows = frame(spark, [raw_row(1), raw_row(2, batch_ts=RUN_TIME)], "raw_rows")
     backfill(rows, processed)
